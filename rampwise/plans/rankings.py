@@ -24,18 +24,21 @@ def publish_rankings(spark: SparkSession, score_file: str, output: str) -> DataF
 
 
 def _reranked(stored: DataFrame | None, added: DataFrame) -> DataFrame:
-    flights = added.withColumn("previous_rank", F.lit(None).cast("int"))
-    if stored is not None:
-        flights = flights.unionByName(stored.select(*added.columns, F.col("rank_in_day").alias("previous_rank")))
-    return with_rank_in_day(flights).withColumn("date_refreshed", F.lit(stored is not None))
+    if stored is None:
+        return with_rank_in_day(added).withColumns(
+            {"previous_rank": F.col("rank_in_day"), "date_refreshed": F.lit(False)}
+        )
+    earlier = stored.select(*added.columns, F.col("rank_in_day").alias("previous_rank"))
+    together = earlier.unionByName(added, allowMissingColumns=True)
+    return with_rank_in_day(together).withColumn("date_refreshed", F.lit(True))
 
 
 @dataclass(frozen=True)
 class StoredRankings:
     """Rankings stored by ``dep_date``, which always equal a full rebuild.
 
-    ``previous_rank`` is a flight's rank before its date last gained flights, null if it came with
-    them. ``date_refreshed`` tells whether the date has gained any since the table was first written.
+    ``date_refreshed`` tells whether a date has gained flights since the table was first written.
+    ``previous_rank`` is a flight's rank before the last such gain, and null if it came with that one.
     """
 
     spark: SparkSession
