@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.arithmetic import indicator
 from rampwise.operators.keyed import attach
-from rampwise.operators.percentiles import distribution, value_at_or_above
+from rampwise.operators.percentiles import count_distribution, value_at_or_above
 from rampwise.storage import materialize
 
 HUB_PERCENTILE = Fraction(95, 100)
@@ -30,7 +30,7 @@ def with_airport_details(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def hub_airports(flights: DataFrame, share: Fraction = HUB_PERCENTILE) -> DataFrame:
     """Each ``airport`` whose number of departures reaches that percentile among all origins."""
     departures = materialize(flights.groupBy(F.col("origin").alias("airport")).count()).dropna()
-    (cutoff,) = distribution(departures, [], "count").agg(value_at_or_above(share)).first()
+    (cutoff,) = count_distribution(departures, "count").agg(value_at_or_above(share)).first()
     return departures.where(F.col("count") >= cutoff).select("airport")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rampwise.columns import ROUTE
 from rampwise.operators.keyed import attach, drop_incomplete
-from rampwise.operators.rolling import days_before, last_observed, rolling_mean, rolling_median, rolling_share
+from rampwise.operators.rolling import Frame
+from rampwise.session import core_count
 
 DEPARTURE_SLOT = ("origin", "dep_hour")
 ARRIVAL_SLOT = ("dest", "arr_hour")
@@ -24,7 +25,7 @@ PRIOR_RATES = {"prior_dep_rate": DEPARTURE_SLOT, "prior_arr_rate": ARRIVAL_SLOT,
 
 
 def daily_series(flights: DataFrame, group: Sequence[str], *measures: Column) -> DataFrame:
-    """Count ``flights`` and ``difficult_flights`` per known group and ``dep_date``, with further measures."""
+    """Count ``flights`` and ``difficult_flights`` per known group and ``dep_date``, with more measures."""
     keys = [*group, "dep_date"]
     return (
         drop_incomplete(flights, keys)
@@ -33,27 +34,32 @@ def daily_series(flights: DataFrame, group: Sequence[str], *measures: Column) ->
     )
 
 
+def _on_all_cores(series: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A series has few bytes for the work that its windows do, so Spark would give it too few tasks."""
+    return series.repartition(core_count(series), *group)
+
+
 def _recent_share(part: str, group: Sequence[str]) -> Column:
-    return rolling_share(part, "flights", last_observed(group, "dep_date", RATE_DATES), RATE_MIN_DATES)
+    return Frame.last_observed(group, "dep_date", RATE_DATES).share(part, "flights", RATE_MIN_DATES)
 
 
 def departure_history(flights: DataFrame) -> DataFrame:
     """Per origin, hour and date: the rolling share of difficult flights and the trend of taxi-out times."""
     series = daily_series(flights, DEPARTURE_SLOT, F.avg("actual_taxi_out_minutes").alias("taxi_out_avg"))
-    recent = last_observed(DEPARTURE_SLOT, "dep_date", RECENT_TAXI_DATES)
-    usual = last_observed(DEPARTURE_SLOT, "dep_date", USUAL_TAXI_DATES)
-    return series.withColumns(
+    recent = Frame.last_observed(DEPARTURE_SLOT, "dep_date", RECENT_TAXI_DATES)
+    usual = Frame.last_observed(DEPARTURE_SLOT, "dep_date", USUAL_TAXI_DATES)
+    return _on_all_cores(series, DEPARTURE_SLOT).withColumns(
         {
             "dep_delay_rate_roll28": _recent_share("difficult_flights", DEPARTURE_SLOT),
-            "taxi_out_roll7": rolling_mean("taxi_out_avg", recent, RECENT_TAXI_MIN_DATES),
-            "taxi_out_long": rolling_median("taxi_out_avg", usual, USUAL_TAXI_MIN_DATES),
+            "taxi_out_roll7": recent.mean("taxi_out_avg", RECENT_TAXI_MIN_DATES),
+            "taxi_out_long": usual.median("taxi_out_avg", USUAL_TAXI_MIN_DATES),
         }
     ).withColumn("taxi_out_delta", F.col("taxi_out_roll7") - F.col("taxi_out_long"))
 
 
 def arrival_history(flights: DataFrame) -> DataFrame:
     """Per destination, arrival hour and departure date: the rolling share of difficult flights."""
-    series = daily_series(flights, ARRIVAL_SLOT)
+    series = _on_all_cores(daily_series(flights, ARRIVAL_SLOT), ARRIVAL_SLOT)
     return series.withColumn("arr_delay_rate_roll28", _recent_share("difficult_flights", ARRIVAL_SLOT))
 
 
@@ -72,6 +78,11 @@ def with_route_rates(series: DataFrame) -> DataFrame:
     )
 
 
+def route_history(flights: DataFrame) -> DataFrame:
+    """Per route and date: the rolling shares of difficult and of cancelled flights."""
+    return with_route_rates(_on_all_cores(route_series(flights), ROUTE))
+
+
 def _attach_by_date(flights: DataFrame, series: DataFrame, group: Sequence[str], *columns: str) -> DataFrame:
     keys = [*group, "dep_date"]
     return attach(flights, series.select(*keys, *columns), keys)
@@ -82,8 +93,7 @@ def with_history(flights: DataFrame, network: DataFrame) -> DataFrame:
 
     They include that date, and with it the flight's own outcome: they describe, but do not forecast.
     """
-    departures, arrivals = departure_history(network), arrival_history(network)
-    routes = with_route_rates(route_series(network))
+    departures, arrivals, routes = departure_history(network), arrival_history(network), route_history(network)
     return (
         flights.transform(_attach_by_date, departures, DEPARTURE_SLOT, "dep_delay_rate_roll28", "taxi_out_delta")
         .transform(_attach_by_date, arrivals, ARRIVAL_SLOT, "arr_delay_rate_roll28")
@@ -95,7 +105,6 @@ def with_prior_history(flights: DataFrame) -> DataFrame:
     """Add the shares of difficult flights over the calendar days before a flight's own, fit for forecasts."""
     enriched = flights
     for name, group in PRIOR_RATES.items():
-        earlier = days_before(group, "dep_date", RATE_DATES)
-        rate = rolling_share("difficult_flights", "flights", earlier, RATE_MIN_DATES)
+        rate = Frame.days_before(group, "dep_date", RATE_DATES).share("difficult_flights", "flights", RATE_MIN_DATES)
         enriched = _attach_by_date(enriched, daily_series(flights, group).withColumn(name, rate), group, name)
     return enriched

@@ -1,11 +1,12 @@
 """Reading raw strings as text, numbers, flags, dates and times.
 
 A value that does not fit its kind becomes null and never stops a job. Spark's casts alone are too
-lenient (they accept ``inf``, ``1d`` or ``2024-2``), so each kind is first matched against its grammar.
-"""
+lenient (they accept ``inf``, ``1d`` or ``2024-2``), so values must match a grammar first. Trimming
+Unicode white space costs several times more than scanning a row, so each reader lets the usual
+spelling through after a cheap test and trims only the rest.
 
-import math
-import re
+``raw`` is always a column name or a SQL expression of type string.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,62 +33,86 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_PADDING = r"\p{IsWhite_Space}*+"
-# Testing the first character spares most values the comparison with every marker.
-_MARKER_STARTS = re.escape("".join(sorted({marker[0] for marker in MISSING_MARKERS})))
-_MARKER = f"(?=[{_MARKER_STARTS}])(?:{'|'.join(map(re.escape, MISSING_MARKERS))})"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+
+_MISSING = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
 _NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_SECOND = r":\d\d"
+
+
+def _trimmed(raw: str) -> str:
+    return f"btrim({raw}, '{WHITE_SPACE}')"
 
 
-def _capture(raw: Column | str, grammar: str) -> Column:
-    """The first group of ``grammar`` if it matches all of ``raw`` but the padding, else null."""
-    return F.nullif(F.regexp_extract(raw, rf"\A{_PADDING}{grammar}{_PADDING}\z", 1), F.lit(""))
+def _matches(value: str, grammar: str) -> str:
+    return rf"{value} RLIKE r'\A(?:{grammar})\z'"
 
 
-def as_text(raw: Column | str) -> Column:
+def _padded(grammar: str) -> str:
+    return rf"\p{{IsWhite_Space}}*+(?:{grammar})\p{{IsWhite_Space}}*+"
+
+
+def _converted(raw: str, usual: str, grammar: str, kind: str) -> str:
+    return f"""try_cast(CASE WHEN {_matches(raw, usual)} THEN {raw}
+        WHEN {_matches(raw, _padded(grammar))} THEN {_trimmed(raw)} END AS {kind})"""
+
+
+def as_text(raw: str) -> Column:
     """Trim Unicode white space; null if nothing or only a missing marker is left."""
-    return _capture(raw, rf"(?!{_MARKER}{_PADDING}\z)((?s:.*)\P{{IsWhite_Space}})")
+    unpadded_ascii = f"{raw} > '!' AND substr({raw}, -1) > '!' AND length({raw}) = octet_length({raw})"
+    return F.expr(
+        f"""CASE WHEN {unpadded_ascii} AND {raw} NOT IN ({_MISSING}) THEN {raw}
+            WHEN {_trimmed(raw)} NOT IN ({_MISSING}) THEN {_trimmed(raw)} END"""
+    )
 
 
-def as_airport_code(raw: Column | str) -> Column:
+def as_airport_code(raw: str) -> Column:
     """Text in upper case."""
     return F.upper(as_text(raw))
 
 
-def as_cell(raw: Column | str) -> Column:
+def as_cell(raw: str) -> Column:
     """The value untrimmed; null if it is empty or exactly a missing marker."""
-    return F.regexp_substr(raw, F.lit(rf"\A(?!{_MARKER}\z)(?s:.+)"))
+    return F.expr(f"CASE WHEN {raw} NOT IN ({_MISSING}) THEN {raw} END")
 
 
-def as_number(raw: Column | str) -> Column:
+def as_number(raw: str) -> Column:
     """A finite decimal numeral as a double."""
-    number = _capture(raw, f"({_NUMERAL})").try_cast("double")
+    number = _converted(raw, r"\d+", _NUMERAL, "DOUBLE")
     # The remainder keeps finite values and turns an overflow such as 1e999 into NaN. A comparison
     # would mention the number twice, and Spark would then parse it twice.
-    return F.nanvl(number % math.inf, F.lit(None))
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
-def as_truth(raw: Column) -> Column:
+def as_truth(raw: str) -> Column:
     """1 for the number 1, ``y`` or ``true``; 0 for the number 0, ``n`` or ``false``; else null."""
-    number = as_number(raw)
-    return (
-        F.when((raw == "0") | raw.rlike(rf"(?i)\A{_PADDING}(?:n|false){_PADDING}\z"), 0)
-        .when(raw.rlike(rf"(?i)\A{_PADDING}(?:1|y|true){_PADDING}\z"), 1)
-        .when(number.isin(0.0, 1.0), number.cast("int"))
+    return F.expr(
+        f"""CASE WHEN {raw} IN ('0', 'N') OR {_matches(raw, _padded("(?i)n|false"))} THEN 0
+            WHEN {_matches(raw, _padded("(?i)1|y|true"))} THEN 1
+            WHEN {_matches(raw, _padded(_NUMERAL))}
+                THEN CASE try_cast({_trimmed(raw)} AS DOUBLE) WHEN 0 THEN 0 WHEN 1 THEN 1 END END"""
     )
 
 
-def as_flag(raw: Column) -> Column:
+def as_flag(raw: str) -> Column:
     """1 if the flag is set, else 0, also when it is missing or unreadable."""
     return F.coalesce(as_truth(raw), F.lit(0))
 
 
-def as_date(raw: Column | str) -> Column:
+def as_date(raw: str) -> Column:
     """A real day written as ``yyyy-MM-dd``."""
-    return _capture(raw, f"({_DATE})").try_cast("date")
+    return F.expr(_converted(raw, _DATE, _DATE, "DATE"))
 
 
-def as_time(raw: Column | str) -> Column:
+def as_time(raw: str) -> Column:
     """A wall-clock time: a date, ``T`` or a space, ``HH:mm`` and optional seconds. A final Z is ignored."""
-    return _capture(raw, rf"({_DATE}[T ]\d\d:\d\d(?::\d\d)?)Z?").try_cast("timestamp_ntz")
+    return F.expr(
+        f"""try_cast(CASE WHEN {_matches(raw, _MINUTE + _SECOND + "Z?")} THEN substr({raw}, 1, 19)
+            WHEN {_matches(raw, _padded(f"{_MINUTE}(?:{_SECOND})?Z?"))} THEN btrim({_trimmed(raw)}, 'Z')
+            END AS TIMESTAMP_NTZ)"""
+    )

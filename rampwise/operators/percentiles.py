@@ -7,7 +7,7 @@ counted, the counts are accumulated in slices, and an ordinary aggregate picks t
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampwise.operators.ordering import with_running_total
@@ -15,17 +15,32 @@ from rampwise.operators.ordering import with_running_total
 MEDIAN = Fraction(1, 2)
 
 
+def _value_counts(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    counts = rows.groupBy(*groups, F.col(column).alias("value"))
+    return counts.agg(F.count("*").alias("rows"), F.count(column).alias("known"))
+
+
 def distribution(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct ``value``, to be aggregated with the functions of this module.
 
     ``rows`` counts the value's rows. ``known`` does too, but is 0 for the null value.
     """
-    counts = (
-        rows.groupBy(*groups, F.col(column).alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("known", F.when(F.isnull("value"), 0).otherwise(F.col("rows")))
+    return with_running_total(_value_counts(rows, groups, column), groups, ["value"], "known")
+
+
+def count_distribution(rows: DataFrame, column: str) -> DataFrame:
+    """The ``distribution`` of a column that holds the sizes of the groups of some table.
+
+    Distinct sizes that add up to n number fewer than the square root of 2n, which is 1.4 million for
+    a trillion rows. They therefore need no slicing.
+    """
+    earlier = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    return _value_counts(rows, [], column).withColumns(
+        {
+            "weight_before": F.coalesce(F.sum("known").over(earlier), F.lit(0)),
+            "group_weight": F.sum("known").over(Window.partitionBy()),
+        }
     )
-    return with_running_total(counts, groups, ["value"], "known")
 
 
 def _scaled_position(share: Fraction) -> Column:

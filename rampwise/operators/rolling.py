@@ -5,32 +5,52 @@ stay small even for the busiest airport.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_START = Window.unboundedPreceding
 
-def last_observed(groups: Sequence[str], date: str, count: int) -> WindowSpec:
-    """A row's own date and the dates observed before it, ``count`` in all, however far back."""
-    return Window.partitionBy(*groups).orderBy(date).rowsBetween(1 - count, Window.currentRow)
 
+@dataclass(frozen=True)
+class Frame:
+    """A stretch of a series, with the rows up to its end and those before its beginning.
 
-def days_before(groups: Sequence[str], date: str, days: int) -> WindowSpec:
-    """The ``days`` calendar days before a row's own date, without that date."""
-    return Window.partitionBy(*groups).orderBy(F.unix_date(date)).rangeBetween(-days, -1)
+    Every statistic is null while fewer than ``min_dates`` rows of the stretch have a value.
+    """
 
+    rows: WindowSpec
+    through: WindowSpec
+    before: WindowSpec
 
-def rolling_share(part: str, whole: str, frame: WindowSpec, min_dates: int) -> Column:
-    """The frame's total of ``part`` over its total of ``whole``; null with fewer than ``min_dates``."""
-    share = F.sum(part).over(frame) / F.sum(whole).over(frame)
-    return F.when(F.count(whole).over(frame) >= min_dates, share)
+    @classmethod
+    def last_observed(cls, groups: Sequence[str], date: str, count: int) -> "Frame":
+        """A row's own date and the dates observed before it, ``count`` in all, however far back."""
+        between = Window.partitionBy(*groups).orderBy(date).rowsBetween
+        return cls(between(1 - count, 0), between(_START, 0), between(_START, -count))
 
+    @classmethod
+    def days_before(cls, groups: Sequence[str], date: str, days: int) -> "Frame":
+        """The ``days`` calendar days before a row's own date, without that date."""
+        between = Window.partitionBy(*groups).orderBy(F.unix_date(date)).rangeBetween
+        return cls(between(-days, -1), between(_START, -1), between(_START, -days - 1))
 
-def rolling_mean(value: str, frame: WindowSpec, min_dates: int) -> Column:
-    """The mean of the frame's known values; null with fewer than ``min_dates`` of them."""
-    return F.when(F.count(value).over(frame) >= min_dates, F.avg(value).over(frame))
+    def share(self, part: str, whole: str, min_dates: int) -> Column:
+        """The total of the counts in ``part`` over the total of those in ``whole``."""
+        return self._given_enough(whole, min_dates, self._total(F.sum(part)) / self._total(F.sum(whole)))
 
+    def mean(self, value: str, min_dates: int) -> Column:
+        """The mean of the known values."""
+        return self._given_enough(value, min_dates, F.avg(value).over(self.rows))
 
-def rolling_median(value: str, frame: WindowSpec, min_dates: int) -> Column:
-    """The exact median of the frame's known values; null with fewer than ``min_dates`` of them."""
-    return F.when(F.count(value).over(frame) >= min_dates, F.percentile(value, 0.5).over(frame))
+    def median(self, value: str, min_dates: int) -> Column:
+        """The exact median of the known values."""
+        return self._given_enough(value, min_dates, F.percentile(value, 0.5).over(self.rows))
+
+    def _total(self, whole_numbers: Column) -> Column:
+        # Spark adds up a sliding frame anew for every row, but extends a growing one by a single row.
+        return whole_numbers.over(self.through) - F.coalesce(whole_numbers.over(self.before), F.lit(0))
+
+    def _given_enough(self, value: str, min_dates: int, statistic: Column) -> Column:
+        return F.when(self._total(F.count(value)) >= min_dates, statistic)

@@ -117,7 +117,7 @@ def rolling_arrival_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_route_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The shares of difficult and of cancelled flights per route over its last 28 operating dates."""
-    return history.with_route_rates(history.route_series(extract.flights(spark, folder)))
+    return history.route_history(extract.flights(spark, folder))
 
 
 def taxi_out_trend(spark: SparkSession, folder: str) -> DataFrame:

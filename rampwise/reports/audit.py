@@ -19,7 +19,7 @@ _READERS = {"text": as_text, "number": as_number, "flag": as_truth, "date": as_d
 def _table_quality(table: str, raw: DataFrame) -> DataFrame:
     profiles = []
     for name in (name for name, kind in raw.dtypes if kind == "string"):
-        value = F.col(quoted(name))
+        value = quoted(name)
         present = F.count(as_text(value))
         kind = COLUMN_KINDS[table].get(name, "text")
         readable = present if kind == "text" else F.count(_READERS[kind](value))

@@ -13,7 +13,7 @@ from rampwise.functions.arithmetic import pearson, sum_or_zero
 from rampwise.operators.binning import bin_bounds, bin_numbers, quantile_bin, quantile_edges
 from rampwise.operators.keyed import label_counts
 from rampwise.operators.logistic import fit_logistic
-from rampwise.operators.percentiles import distribution
+from rampwise.operators.percentiles import count_distribution
 from rampwise.storage import materialize
 
 QUINTILES = 5
@@ -33,7 +33,7 @@ class LoadBins:
 
     @classmethod
     def of(cls, flights: DataFrame) -> "LoadBins":
-        return cls(flights, distribution(flights, [], "pnr_rows"))
+        return cls(flights, count_distribution(flights, "pnr_rows"))
 
     def assign(self, bins: int = QUINTILES) -> DataFrame:
         """The flights with ``load_bin``, ``lower_edge`` and ``upper_edge``."""

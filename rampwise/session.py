@@ -35,7 +35,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores. Larger scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_column)
+def core_count(rows: DataFrame) -> int:
+    """The number of tasks that the cluster behind ``rows`` runs at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -95,6 +95,6 @@ def cells(parsed: DataFrame) -> DataFrame:
         "record_no",
         (F.col("index") + 1).alias("column_no"),
         "column_name",
-        as_cell(F.get("fields", "index")).alias("cell_text"),
+        as_cell("get(fields, index)").alias("cell_text"),
         "file_encoding",
     )

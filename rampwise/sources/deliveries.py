@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rampwise.session import core_count
 from rampwise.sources.csv_files import parse_files, records
 from rampwise.sources.discovery import choose_files
 from rampwise.sources.headers import FIELDS, KEY_FIELDS, SCHEDULE_FIELDS, RecordLayout
@@ -67,7 +68,7 @@ class Deliveries:
         """Read the chosen files once and keep the outcome for all later questions."""
         chosen = choose_files(files).join(files, ["folder", "file_id"], "left")
         # Parsing costs far more than the size of the bytes suggests, so it gets all cores.
-        spread = chosen.repartition(files.sparkSession.sparkContext.defaultParallelism, "folder", "file_role")
+        spread = chosen.repartition(core_count(files), "folder", "file_role")
         roles = (
             parse_files(spread)
             .withColumn("positions", _field_positions())
@@ -88,7 +89,7 @@ class Deliveries:
         mappings = [
             F.struct(
                 F.lit(field.name).alias("canonical_name"),
-                layout[field.name].alias("source_column"),
+                F.expr(layout[field.name]).alias("source_column"),
                 F.lit(field.required).alias("is_required"),
             )
             for field in (*KEY_FIELDS, *SCHEDULE_FIELDS)

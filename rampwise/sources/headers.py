@@ -120,8 +120,8 @@ class Layout(Protocol):
     def has(self, name: str) -> Column:
         """Whether the source of a row has the field at all."""
 
-    def __getitem__(self, name: str) -> Column:
-        """The field's raw string; null if the source lacks it."""
+    def __getitem__(self, name: str) -> str:
+        """A SQL expression for the field's raw string, which is null if the source lacks the field."""
 
 
 def quoted(name: str) -> str:
@@ -141,9 +141,9 @@ class TableLayout:
     def has(self, name: str) -> Column:
         return F.lit(self._sources[name] is not None)
 
-    def __getitem__(self, name: str) -> Column:
+    def __getitem__(self, name: str) -> str:
         source = self._sources[name]
-        return F.expr(f"CAST({quoted(source) if source else 'NULL'} AS STRING)")
+        return f"CAST({quoted(source) if source else 'NULL'} AS STRING)"
 
 
 class RecordLayout:
@@ -152,5 +152,5 @@ class RecordLayout:
     def has(self, name: str) -> Column:
         return F.isnotnull(F.element_at("positions", name))
 
-    def __getitem__(self, name: str) -> Column:
-        return F.try_element_at("fields", F.element_at("positions", name))
+    def __getitem__(self, name: str) -> str:
+        return f"try_element_at(fields, positions['{name}'])"
