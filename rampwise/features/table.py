@@ -17,8 +17,8 @@ from rampwise.features.history import with_history
 from rampwise.features.loads import load_totals, with_loads
 from rampwise.features.seasons import peak_months, type_rates, with_peak_season, with_type_rate
 from rampwise.features.turns import typical_turns, with_turn_slack
-from rampwise.session import run_together
-from rampwise.sources.standard import standard_airports, standard_bags, standard_bookings
+from rampwise.session import run_together, spread
+from rampwise.sources.standard import standard_airports, standard_bags, standard_bookings, with_flight_id
 from rampwise.sources.tables import RawTables
 from rampwise.storage import materialize
 
@@ -34,7 +34,7 @@ def feature_table(
     ``load_keys`` matches bookings and bags to flights; ``DATED_FLIGHT_KEY`` gives totals per day.
     """
     spark = raw.flights.sparkSession
-    typed = labelled_flights(raw.flights, delay_minutes)
+    typed = labelled_flights(spread(with_flight_id(raw.flights), "flight_id"), delay_minutes)
     typed = typed.select(*(name for name in typed.columns if name in FEATURE_TYPES or name in load_keys))
     totals = load_totals(standard_bookings(raw.bookings), standard_bags(raw.bags), load_keys)
     airports = standard_airports(raw.airports)

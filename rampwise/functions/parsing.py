@@ -64,9 +64,9 @@ def _converted(raw: str, usual: str, grammar: str, kind: str) -> str:
 
 def as_text(raw: str) -> Column:
     """Trim Unicode white space; null if nothing or only a missing marker is left."""
-    unpadded_ascii = f"{raw} > '!' AND substr({raw}, -1) > '!' AND length({raw}) = octet_length({raw})"
+    unpadded = _matches(raw, "[!-~](?s:.*)(?<=[!-~])")
     return F.expr(
-        f"""CASE WHEN {unpadded_ascii} AND {raw} NOT IN ({_MISSING}) THEN {raw}
+        f"""CASE WHEN {unpadded} AND {raw} NOT IN ({_MISSING}) THEN {raw}
             WHEN {_trimmed(raw)} NOT IN ({_MISSING}) THEN {_trimmed(raw)} END"""
     )
 

@@ -18,12 +18,14 @@ from rampwise.model.folds import training_rows, with_time_folds
 from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_names, input_values, label_balance
 from rampwise.model.recalibration import fit_calibrators
 from rampwise.model.trees import NODE, Forest
+from rampwise.sources.tables import read_table, table_path, write_table
 from rampwise.storage import require_complete
 
-_SAVED_MEMBER = (
-    "fold int, edges array<array<double>>, start double, trees array<binary>, "
-    "knots array<double>, chances array<double>"
-)
+MODEL_TABLE = "model"
+_MODEL_SCHEMA = """inputs array<string>, members array<struct<
+    fold int, edges array<array<double>>, start double, trees array<binary>,
+    knots array<double>, chances array<double>
+>>"""
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ class DifficultyModel:
         @F.arrow_udf("double")
         def mean_chance(vectors: pa.Array) -> pa.Array:
             values = input_matrix(vectors)
-            return pa.array(sum(member.calibrated(member.forest.probability(values)) for member in members) / len(members))
+            chances = [member.calibrated(member.forest.probability(values)) for member in members]
+            return pa.array(sum(chances) / len(chances))
 
         chance = mean_chance(F.array(*input_values(self.inputs))) if members else F.lit(UNINFORMED_PROBABILITY)
         return (
@@ -120,8 +123,8 @@ class DifficultyModel:
             .withColumn("fds_bucket", score_bucket(F.col("fds")))
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as the table ``MODEL_TABLE`` of an output folder, replacing an earlier one."""
         rows = [
             {
                 "fold": fold,
@@ -133,14 +136,13 @@ class DifficultyModel:
             }
             for fold, member in self.members.items()
         ]
-        saved = spark.createDataFrame([(self.inputs, rows)], f"inputs array<string>, members array<struct<{_SAVED_MEMBER}>>")
-        saved.write.mode("overwrite").parquet(path)
+        write_table(spark.createDataFrame([(self.inputs, rows)], _MODEL_SCHEMA), folder, MODEL_TABLE)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DifficultyModel":
+    def load(cls, spark: SparkSession, folder: str) -> "DifficultyModel":
         """Read a model that ``save`` has finished writing."""
-        require_complete(spark, path)
-        (saved,) = spark.read.parquet(path).collect()
+        require_complete(spark, table_path(folder, MODEL_TABLE))
+        (saved,) = read_table(spark, folder, MODEL_TABLE).collect()
         members = {
             row.fold: Member(
                 Forest(row.edges, row.start, np.array([np.frombuffer(tree, NODE) for tree in row.trees])),

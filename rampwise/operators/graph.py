@@ -1,23 +1,26 @@
-"""Propagation along directed edges, given as a table with ``source`` and ``target``."""
+"""Propagation through graphs: shortest paths, and values that depend on those of their neighbours."""
 
 import math
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.operators.keyed import attach
 from rampwise.storage import materialize
 
-TOLERANCE = 1e-10
-_STEPS_PER_TABLE = 9
+TOLERANCE = 1e-12
+MAX_TERMS_PER_TASK = 1_000_000
+_STEPS_PER_TABLE = 8
 
 
 def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Search breadth first from all ``node`` values of ``starts`` at once, until nothing new is reached.
 
     Returns each reached ``node`` with its fewest ``hops`` and the lowest ``start`` that is so close.
-    ``edges`` is read once per hop, so it should be stored.
+    ``edges`` has ``source`` and ``target``. It is read once per hop, so it should be stored.
     """
     reached = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
     for hops in count():
@@ -33,31 +36,44 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = materialize(reached.unionByName(arrivals.withColumn("hops", F.lit(hops + 1))))
 
 
-def damped_average(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Solve ``value = (1 - damping) * own + damping * (weighted mean of the sources' values)``.
+def _iterate_within_groups(terms: DataFrame, group: str, steps: int) -> DataFrame:
+    def iterate(system: pd.DataFrame) -> pd.DataFrame:
+        targets, nodes = pd.factorize(system["node"])
+        sources, factors = nodes.get_indexer(system["source"]), system["factor"].to_numpy()
+        values = np.zeros(len(nodes))
+        for _ in range(steps):
+            values = np.bincount(targets, factors * np.where(sources < 0, 1, values[sources]))
+        return pd.DataFrame({group: system[group].iloc[0], "node": nodes, "value": values})
 
-    ``nodes`` has ``node`` and ``own``, from 0 to 1; a node without incoming edges keeps its own value.
-    ``edges`` has a ``weight``. Every step shrinks the error by the factor ``damping``, which fixes
-    how many steps bring it under ``TOLERANCE``. Returns ``node`` and ``value``.
-    """
-    inflow = edges.groupBy("target").agg(F.sum("weight").alias("inflow"))
-    shares = materialize(
-        attach(edges, inflow, ["target"]).select(
-            "source", "target", (damping * F.col("weight") / F.col("inflow")).alias("share")
-        )
-    )
-    kept = F.when(F.isnull("inflow"), 1.0).otherwise(1 - damping)
-    base = materialize(
-        attach(nodes, inflow.withColumnRenamed("target", "node"), ["node"]).select(
-            "node", (kept * F.col("own")).alias("value")
-        )
-    )
-    values = nodes.select("node", F.col("own").alias("value"))
-    for step in range(1, math.ceil(math.log(TOLERANCE, damping)) + 1):
-        received = attach(shares, values.withColumnRenamed("node", "source"), ["source"]).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("value")).alias("value")
+    schema = terms.select(group, "node", F.col("factor").alias("value")).schema
+    return terms.groupBy(group).applyInPandas(iterate, schema)
+
+
+def _iterate_with_joins(terms: DataFrame, group: str, steps: int) -> DataFrame:
+    values = terms.where(F.isnull("source")).select(group, "node", F.col("factor").alias("value"))
+    for step in range(1, steps):
+        values = (
+            attach(terms, values.withColumnRenamed("node", "source"), [group, "source"])
+            .groupBy(group, "node")
+            .agg(F.sum(F.col("factor") * F.coalesce("value", F.lit(1.0))).alias("value"))
         )
-        values = received.unionByName(base).groupBy("node").agg(F.sum("value").alias("value"))
         if step % _STEPS_PER_TABLE == 0:
             values = materialize(values)
     return values
+
+
+def fixed_point(
+    terms: DataFrame, group: str, contraction: float, max_terms_per_task: int = MAX_TERMS_PER_TASK
+) -> DataFrame:
+    """Solve one system per group, in which the ``value`` of a ``node`` is the sum of its terms.
+
+    A term is ``factor`` times the value of the node ``source``. Each node also has exactly one
+    constant term, whose source is null. Its other factors add up to at most ``contraction``, which is
+    below 1 and so fixes how many steps shrink the error to ``TOLERANCE``.
+
+    Systems that are measured to be small are each iterated inside a task; otherwise a step is a join.
+    """
+    terms = materialize(terms.select(group, "node", "source", "factor"))
+    steps = math.ceil(math.log(TOLERANCE, contraction))
+    all_small = terms.groupBy(group).count().where(F.col("count") > max_terms_per_task).isEmpty()
+    return (_iterate_within_groups if all_small else _iterate_with_joins)(terms, group, steps)

@@ -11,22 +11,18 @@ from rampwise.reports.charts import feature_charts, points, score_charts
 from rampwise.reports.load_effects import LoadBins
 from rampwise.reports.overview import HEADLINE_REPORTS, headline_figures
 from rampwise.session import run_together
-from rampwise.sources.csv_reports import read_report, report_path, write_reports
-from rampwise.sources.tables import RawTables
-from rampwise.storage import exists, materialize, store
+from rampwise.sources.csv_reports import read_report, report_path, write_report, write_reports
+from rampwise.sources.tables import RawTables, write_table
+from rampwise.storage import exists, materialize
 
+FEATURE_TABLE = "features"
 REQUEST_REPORT = "eda_ssr_vs_delay_by_load"
 EXPLORATORY_REPORTS = (*HEADLINE_REPORTS, REQUEST_REPORT)
 
 
-def features_path(output: str) -> str:
-    """Where the feature table lies in an output folder."""
-    return f"{output}/features.parquet"
-
-
 def publish_features(raw: RawTables, output: str) -> DataFrame:
     """Write the feature table and return it as read back."""
-    return store(feature_table(raw), features_path(output))
+    return write_table(feature_table(raw), output, FEATURE_TABLE)
 
 
 def write_exploratory_reports(features: DataFrame, output: str) -> DataFrame:
@@ -58,10 +54,11 @@ def publish_charts(raw: RawTables, scored: DataFrame | None, output: str) -> Dat
         lambda: {} if scored is None else score_charts(scored),
     )
     folder = f"{output}/charts"
-    charts = write_reports(spark, {name: chart.orderBy("point_no") for name, chart in (of_features | of_scores).items()}, folder)
+    in_order = {name: chart.orderBy("point_no") for name, chart in (of_features | of_scores).items()}
+    charts = write_reports(spark, in_order, folder)
 
     importance_path = report_path(output, IMPORTANCE_REPORT)
     if exists(spark, importance_path):
         top = most_important(read_report(spark, importance_path, "feature string, importance_gain double"))
-        write_reports(spark, {"top_features": points(top, "importance_rank", label="feature", y="importance_gain")}, folder)
+        write_report(points(top, "importance_rank", label="feature", y="importance_gain"), folder, "top_features")
     return reduce(DataFrame.union, (chart.select(F.lit(name).alias("chart"), "*") for name, chart in charts.items()))

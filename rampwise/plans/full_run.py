@@ -7,22 +7,23 @@ renews everything after it, and outputs of different models are never mixed.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.model.boosting import BoostingSettings
-from rampwise.model.ensemble import DifficultyModel
+from rampwise.model.ensemble import MODEL_TABLE, DifficultyModel
 from rampwise.model.explain import IMPORTANCE_REPORT
-from rampwise.plans.exploration import EXPLORATORY_REPORTS, features_path, publish_features, write_exploratory_reports
+from rampwise.plans.exploration import EXPLORATORY_REPORTS, FEATURE_TABLE, publish_features, write_exploratory_reports
 from rampwise.plans.insights import INSIGHT_REPORTS, publish_insights
 from rampwise.plans.rankings import RANKING_REPORTS, publish_rankings
-from rampwise.plans.scoring import model_path, write_model_scores
+from rampwise.plans.scoring import write_model_scores
 from rampwise.sources.csv_folder import CsvFolder
 from rampwise.sources.csv_reports import read_report, report_path
 from rampwise.sources.score_file import SCORE_FILE
+from rampwise.sources.tables import read_table, table_path
 from rampwise.storage import exists, read_note, require_complete, write_note
 
 MAIN_OUTPUTS = (
@@ -63,36 +64,34 @@ def _row_counts(spark: SparkSession, output: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def run_all(spark: SparkSession, folder: str, output: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+def run_all(
+    spark: SparkSession, folder: str, output: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Run the stages that are not finished yet, and return the number of rows of each of the ``MAIN_OUTPUTS``."""
     source = CsvFolder.find(spark, folder)
-    score_file = report_path(output, SCORE_FILE)
+    feature_table, score_file = table_path(output, FEATURE_TABLE), report_path(output, SCORE_FILE)
 
     def reports(*names: str) -> list[str]:
         return [report_path(output, name) for name in names]
 
     def features() -> DataFrame:
-        require_complete(spark, features_path(output))
-        return spark.read.parquet(features_path(output))
+        require_complete(spark, feature_table)
+        return read_table(spark, output, FEATURE_TABLE)
 
     def train() -> None:
-        DifficultyModel.train(features(), settings).save(spark, model_path(output))
+        DifficultyModel.train(features(), settings).save(spark, output)
 
     def score() -> None:
-        write_model_scores(DifficultyModel.load(spark, model_path(output)), features(), output)
+        write_model_scores(DifficultyModel.load(spark, output), features(), output)
+
+    def advise() -> None:
+        publish_insights(spark, score_file, output, source.playbook())
 
     stage = _Receipts(spark, output).run_once
-    built = stage(
-        "features", source.fingerprint(), [features_path(output)], lambda: publish_features(source.raw_tables(), output)
-    )
+    built = stage("features", source.fingerprint(), [feature_table], lambda: publish_features(source.tables(), output))
     stage("exploration", built, reports(*EXPLORATORY_REPORTS), lambda: write_exploratory_reports(features(), output))
-    trained = stage("training", f"{built}\n{settings}", [model_path(output)], train)
+    trained = stage("training", f"{built}\n{settings}", [table_path(output, MODEL_TABLE)], train)
     scored = stage("scoring", trained, reports(SCORE_FILE, IMPORTANCE_REPORT), score)
-    stage("rankings", scored, reports(*RANKING_REPORTS), partial(publish_rankings, spark, score_file, output))
-    stage(
-        "insights",
-        scored,
-        reports(*INSIGHT_REPORTS),
-        lambda: publish_insights(spark, score_file, output, source.playbook()),
-    )
+    stage("rankings", scored, reports(*RANKING_REPORTS), lambda: publish_rankings(spark, score_file, output))
+    stage("insights", scored, reports(*INSIGHT_REPORTS), advise)
     return _row_counts(spark, output)

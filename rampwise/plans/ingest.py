@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.columns import PUBLISHED_NAMES
-from rampwise.session import run_together
+from rampwise.session import run_together, spread
 from rampwise.sources.csv_files import cells, parse_csv_files, unreadable_files
 from rampwise.sources.csv_reports import write_report
 from rampwise.sources.deliveries import LOADED, Deliveries
-from rampwise.storage import materialize, store
+from rampwise.sources.tables import write_table
+from rampwise.storage import materialize
 
 
 def ingest(files: DataFrame, output: str) -> DataFrame:
@@ -23,7 +24,7 @@ def ingest(files: DataFrame, output: str) -> DataFrame:
     *stored, _ = run_together(
         files.sparkSession,
         *(
-            partial(store, rows.withColumnsRenamed(PUBLISHED_NAMES), f"{output}/{kind}s.parquet")
+            partial(write_table, rows.withColumnsRenamed(PUBLISHED_NAMES), output, f"{kind}s")
             for kind, rows in tables.items()
         ),
         lambda: write_report(deliveries.rejections(), output, "rejected_folders"),
@@ -41,6 +42,6 @@ def ingest(files: DataFrame, output: str) -> DataFrame:
 
 def extract_cells(files: DataFrame, output: str) -> DataFrame:
     """Return every cell of all readable CSV files, and list the others in the report ``unreadable_files``."""
-    parsed = materialize(parse_csv_files(files))
+    parsed = materialize(parse_csv_files(spread(files, "file_id")))
     write_report(unreadable_files(parsed), output, "unreadable_files")
     return cells(parsed)

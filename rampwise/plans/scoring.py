@@ -13,11 +13,6 @@ from rampwise.sources.score_file import write_score_file
 from rampwise.sources.tables import RawTables
 
 
-def model_path(output: str) -> str:
-    """Where the trained model lies in an output folder."""
-    return f"{output}/model"
-
-
 def write_model_scores(model: DifficultyModel, features: DataFrame, output: str) -> str:
     """Write a model's feature importances and its scores for all flights; return the score file's path."""
     write_report(importances(features.sparkSession, model), output, IMPORTANCE_REPORT)
@@ -28,7 +23,7 @@ def train_and_score(raw: RawTables, output: str, settings: BoostingSettings = Bo
     """Write the feature table, a model trained on it and that model's scores; return the score file's path."""
     features = publish_features(raw, output)
     model = DifficultyModel.train(features, settings)
-    model.save(features.sparkSession, model_path(output))
+    model.save(features.sparkSession, output)
     return write_model_scores(model, features, output)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rampwise.columns import ROUTE
 from rampwise.functions.arithmetic import ratio_or_zero
 from rampwise.functions.calendar import year_month
-from rampwise.operators.graph import damped_average, nearest_start
-from rampwise.operators.keyed import drop_incomplete
+from rampwise.operators.graph import fixed_point, nearest_start
+from rampwise.operators.keyed import attach, drop_incomplete
 from rampwise.storage import materialize
 
 # The part of an airport's exposure that its inbound flights bring along.
@@ -23,25 +23,32 @@ def hub_distances(flights: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def monthly_exposure(flights: DataFrame, inbound_share: float = INBOUND_SHARE) -> DataFrame:
-    """Blend each airport's own difficult share with the exposure of the airports its flights come from."""
+    """Blend each airport's own difficult share with the mean exposure of its arriving flights' origins.
+
+    Every month stands alone. An airport without arrivals keeps its own share.
+    """
     keys = ["dep_month", *ROUTE]
     routes = materialize(
         drop_incomplete(flights.withColumn("dep_month", year_month("dep_ts")), keys)
         .groupBy(*keys)
-        .agg(F.count("*").alias("weight"), F.sum("difficult").alias("difficult_flights"))
-    )
-    edges = routes.withColumns(
-        {end: F.struct("dep_month", F.col(code).alias("airport")) for end, code in zip(("source", "target"), ROUTE)}
+        .agg(F.count("*").alias("flights"), F.sum("difficult").alias("difficult_flights"))
     )
-    outbound = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("departures"), F.sum("difficult_flights").alias("difficult_flights")
-    )
-    inbound = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arrivals"))
+    place = ["dep_month", "node"]
+    inbound = routes.withColumnsRenamed({"dest": "node", "origin": "source"})
     airports = materialize(
-        outbound.join(inbound, "node", "full")
+        routes.groupBy("dep_month", F.col("origin").alias("node"))
+        .agg(F.sum("flights").alias("departures"), F.sum("difficult_flights").alias("difficult_departures"))
+        .join(inbound.groupBy(*place).agg(F.sum("flights").alias("arrivals")), place, "full")
         .fillna(0)
-        .withColumn("own", ratio_or_zero("difficult_flights", "departures"))
+        .withColumn("own_rate", ratio_or_zero("difficult_departures", "departures"))
     )
-    return airports.join(damped_average(airports, edges, inbound_share), "node").select(
-        "node.*", "departures", "arrivals", F.col("own").alias("own_rate"), F.col("value").alias("exposure")
+
+    arrivals = F.col("arrivals")
+    own = airports.withColumn("factor", F.when(arrivals > 0, 1 - inbound_share).otherwise(1) * F.col("own_rate"))
+    brought = attach(inbound, airports, place).withColumn("factor", inbound_share * F.col("flights") / arrivals)
+    exposures = fixed_point(own.unionByName(brought, allowMissingColumns=True), "dep_month", inbound_share)
+    return (
+        airports.join(exposures, place)
+        .select(*place, "departures", "arrivals", "own_rate", "value")
+        .withColumnsRenamed({"node": "airport", "value": "exposure"})
     )

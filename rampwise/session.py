@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets larger methods, which wide projections would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,3 +42,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def core_count(rows: DataFrame) -> int:
     """The number of tasks that the cluster behind ``rows`` runs at a time."""
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Give all cores a share of a file scan that has too few splits. A large scan is left as it is."""
+    cores = core_count(scan)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_column)

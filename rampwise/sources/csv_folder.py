@@ -91,7 +91,7 @@ class CsvFolder:
                 raise InputError(f"the {choice.file_role} file is {choice.status} in {folder}; it has {names}")
         return cls(spark, paths)
 
-    def raw_tables(self) -> RawTables:
+    def tables(self) -> RawTables:
         """Read flights, bookings, bags and airports."""
         read = partial(read_text_csv, self.spark)
         facts = [partial(read, self.paths[role]) for role in ("flights", "bookings", "bags")]

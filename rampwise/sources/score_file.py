@@ -8,7 +8,7 @@ from rampwise.errors import MissingColumnsError
 from rampwise.functions.parsing import as_date, as_number, as_time
 from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.headers import quoted
-from rampwise.sources.standard import flight_ids
+from rampwise.sources.standard import with_flight_id
 
 SCORE_FILE = "flight_scores"
 LEADING_COLUMNS = (*FLIGHT_KEY, "dep_ts", "arr_ts", "fds", "fds_bucket")
@@ -44,8 +44,8 @@ def read_score_file(spark: SparkSession, path: str) -> DataFrame:
     if "fds" not in rows.columns:
         raise MissingColumnsError(SCORE_FILE, ["fds"], rows.columns)
     rows = rows.withColumnsRenamed({code: name for code, name in _STATION_CODES.items() if name not in rows.columns})
-    typed = {name: _typed(name) for name in rows.columns if _TYPES.get(name, "string") != "string"}
-    return rows.withColumns(typed | {"flight_id": flight_ids(rows)})
+    typed = [name for name in rows.columns if name != "flight_id" and _TYPES.get(name, "string") != "string"]
+    return with_flight_id(rows.withColumns({name: _typed(name) for name in typed}))
 
 
 def score_summary(scored: DataFrame, *others: str) -> DataFrame:

@@ -91,16 +91,16 @@ def parse_bags(rows: DataFrame, raw: Layout, kept: Kept = ()) -> DataFrame:
     )
 
 
-def flight_ids(rows: DataFrame) -> Column:
-    """The table's own ``flight_id``; if it has none, an id that rises with a row's place in its file."""
+def with_flight_id(rows: DataFrame) -> DataFrame:
+    """Keep the table's own ``flight_id``; without one, add an id that rises with a row's place in its file."""
     own = "flight_id" in rows.columns
-    return (F.col("flight_id").cast("long") if own else F.monotonically_increasing_id()).alias("flight_id")
+    return rows.withColumn("flight_id", F.col("flight_id").cast("long") if own else F.monotonically_increasing_id())
 
 
 def standard_flights(raw: DataFrame) -> DataFrame:
     """Type a raw flights table or stream."""
     received = [F.col("received_at").try_cast("timestamp_ntz")] if "received_at" in raw.columns else []
-    return parse_flights(raw, TableLayout("flights", raw.columns), [flight_ids(raw), *received])
+    return parse_flights(with_flight_id(raw), TableLayout("flights", raw.columns), ["flight_id", *received])
 
 
 def standard_bookings(raw: DataFrame) -> DataFrame:

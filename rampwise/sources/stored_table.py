@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rampwise.errors import InputError
 from rampwise.operators.keyed import replace_by_key
-from rampwise.storage import list_folder, publish_note, read_note, scratch_path
+from rampwise.storage import list_folder, materialize, publish_note, read_note
 
 NO_VERSION = -1
 
@@ -60,7 +60,7 @@ class StoredTable:
         passes its batch number apply each batch exactly once.
         """
         # Computed even if then skipped: a stream saves its state only when its batch has been read.
-        changes = self._staged(changes)
+        changes = materialize(changes, self.spark)
         current = self.version()
         if version is not None and version <= current:
             return
@@ -85,12 +85,6 @@ class StoredTable:
             changes, lambda stored, new: new if stored is None else replace_by_key(stored, new, keys), version
         )
 
-    def _staged(self, changes: DataFrame) -> DataFrame:
-        """Compute the changes once, and bring them from a stream's session into this table's."""
-        path = scratch_path(self.spark, "changes")
-        changes.write.parquet(path)
-        return self.spark.read.schema(changes.schema).parquet(path)
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version}.json"
 

@@ -1,4 +1,4 @@
-"""The raw extract: its tables, what their string columns hold, and reading it from Parquet."""
+"""Parquet tables, and what the string columns of the raw extract hold."""
 
 from dataclasses import dataclass, fields
 from functools import partial
@@ -76,9 +76,20 @@ class RawTables:
     airports: DataFrame
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies in an extract or an output folder, as a file or a folder of parts."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the file or folder ``<name>.parquet`` of an extract."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read a table with the columns that it has, so that aliases and absent columns can be told."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table, replacing an earlier one, and return it as read back."""
+    rows.write.parquet(table_path(folder, name), mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:

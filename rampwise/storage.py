@@ -111,16 +111,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table, replacing an earlier one, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and read that in their own session or in ``reader``.
 
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
-
-    Unlike a cache, the table outlives a lost executor, ends the lineage, lets every reader prune
+    Unlike a cache, the table outlives a lost executor, ends the lineage, lets every query prune
     columns, and gives the planner a measured size to decide broadcasts by.
     """
-    return store(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

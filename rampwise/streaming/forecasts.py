@@ -1,18 +1,21 @@
 """Scoring newly reported flights with a saved forecaster."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rampwise.errors import InputError
 from rampwise.features.flights import labelled_flights
 from rampwise.functions.scores import difficulty_score, score_bucket
 from rampwise.model.forecast import fit_forecaster, timetable, with_forecast
-from rampwise.storage import exists, materialize, require_complete, write_note
+from rampwise.storage import materialize, publish_note, read_note
 from rampwise.streaming.live_table import resumable
 
+_MODEL_NOTE = "current-model"
 _SCHEMA = "flight_id bigint, difficult int, fds double, fds_bucket string"
 
 
@@ -25,16 +28,18 @@ class LiveScores:
 
     def train_once(self, flights: DataFrame) -> None:
         """Fit the forecaster to raw flights and save it with its inputs, unless the folder has one already."""
-        finished = f"{self.path}/model/_SUCCESS"
-        if not exists(self.spark, finished):
-            forecaster = fit_forecaster(materialize(timetable(labelled_flights(flights))))
-            forecaster.write().overwrite().save(f"{self.path}/model")
-            write_note(self.spark, finished, "")
+        if self._saved_model() is None:
+            # A model counts only once it is named, so one that was left half-written is never loaded.
+            name = f"model-{uuid4().hex}"
+            fit_forecaster(materialize(timetable(labelled_flights(flights)))).save(f"{self.path}/{name}")
+            publish_note(self.spark, f"{self.path}/{_MODEL_NOTE}", name)
 
     def forecaster(self) -> PipelineModel:
         """Load the saved forecaster."""
-        require_complete(self.spark, f"{self.path}/model")
-        return PipelineModel.load(f"{self.path}/model")
+        name = self._saved_model()
+        if name is None:
+            raise InputError(f"{self.path} holds no forecaster; train one first")
+        return PipelineModel.load(f"{self.path}/{name}")
 
     def start(self, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start scoring a stream of raw flights, or resume where that stopped."""
@@ -48,3 +53,6 @@ class LiveScores:
     def read(self) -> DataFrame:
         """The scores of all finished batches."""
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/scores")
+
+    def _saved_model(self) -> str | None:
+        return read_note(self.spark, f"{self.path}/{_MODEL_NOTE}")
