@@ -46,8 +46,8 @@ def _chance_parts(members: Sequence[Member], values: np.ndarray) -> np.ndarray:
         shift = contributions.sum(axis=1)
         baseline, chance = member.calibrated(sigmoid(start)), member.calibrated(sigmoid(start + shift))
         slope = np.divide(chance - baseline, shift, out=np.zeros_like(shift), where=shift != 0)
-        parts += np.column_stack([chance, np.full_like(chance, baseline), contributions * slope[:, None]]) / len(members)
-    return parts
+        parts += np.column_stack([chance, np.full_like(chance, baseline), contributions * slope[:, None]])
+    return parts / max(1, len(members))
 
 
 def explain_scores(model: DifficultyModel, features: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def explain_scores(model: DifficultyModel, features: DataFrame) -> DataFrame:
         return pa.FixedSizeListArray.from_arrays(parts.ravel(), parts.shape[1]).cast(pa.list_(pa.float64()))
 
     names = ["fds", "baseline_fds", *(f"{name}_points" for name in model.inputs)]
-    named_points = F.arrays_zip(F.slice("parts", 3, len(model.inputs)).alias("points"), F.lit(model.inputs).alias("input"))
+    input_points = F.slice("parts", 3, len(model.inputs))
+    named_points = F.arrays_zip(input_points.alias("points"), F.lit(model.inputs).alias("input"))
     raising = F.sort_array(F.filter(named_points, lambda part: part["points"] > 0), asc=False)
     return (
         features.select("flight_id", score_parts(F.array(*input_values(model.inputs))).alias("parts"))

@@ -43,6 +43,12 @@ def count_distribution(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def starts_share(shares: int) -> Column:
+    """Whether a value is the lowest in one of that many equal shares of its group. At most that many are."""
+    first, last = f"weight_before * {shares}", f"(weight_before + known) * {shares} - 1"
+    return F.expr(f"known > 0 AND ({last}) div group_weight * group_weight >= {first}")
+
+
 def _scaled_position(share: Fraction) -> Column:
     """The position ``share * (n - 1)`` times the share's denominator, which keeps it a whole number."""
     return (F.col("group_weight") - 1) * share.numerator

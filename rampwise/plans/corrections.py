@@ -39,8 +39,9 @@ class Departures:
 
     def merge(self, load: DataFrame) -> None:
         """Merge raw flights, rewriting only the months that they touch. Unidentifiable rows are quarantined."""
-        typed = parse_flights(load, TableLayout("flights", load.columns), ["flight_id", "received_at", F.struct("*").alias("raw")])
-        flights = materialize(with_difficulty(typed).withColumn("raw", F.when(~all_known(DEPARTURE_KEY), F.col("raw"))))
+        kept = ["flight_id", "received_at", F.struct("*").alias("raw")]
+        typed = with_difficulty(parse_flights(load, TableLayout("flights", load.columns), kept))
+        flights = materialize(typed.withColumn("raw", F.when(~all_known(DEPARTURE_KEY), F.col("raw"))))
         accepted = flights.where(F.isnull("raw")).drop("raw").withColumn("month", year_month("dep_ts"))
         rejected = flights.where(F.isnotnull("raw")).select("raw.*", year_month("received_at").alias("month"))
         run_together(

@@ -18,7 +18,8 @@ def publish_rankings(spark: SparkSession, score_file: str, output: str) -> DataF
     """Write the ``RANKING_REPORTS`` and return the full ranking together with each ``flight_id``."""
     ranking = daily_rankings(read_score_file(spark, score_file))
     in_order = ranking.drop("flight_id").orderBy("dep_date", "rank_in_day")
-    reports = (in_order, in_order.where(F.col("rank_in_day") <= TOP_FLIGHTS), daily_buckets(ranking).orderBy("dep_date"))
+    top = in_order.where(F.col("rank_in_day") <= TOP_FLIGHTS)
+    reports = (in_order, top, daily_buckets(ranking).orderBy("dep_date"))
     write_reports(spark, dict(zip(RANKING_REPORTS, reports)), output)
     return ranking
 
@@ -30,7 +31,7 @@ def _reranked(stored: DataFrame | None, added: DataFrame) -> DataFrame:
         )
     earlier = stored.select(*added.columns, F.col("rank_in_day").alias("previous_rank"))
     together = earlier.unionByName(added, allowMissingColumns=True)
-    return with_rank_in_day(together).withColumn("date_refreshed", F.lit(True))
+    return with_rank_in_day(together).withColumn("date_refreshed", F.lit(True)).select(*stored.columns)
 
 
 @dataclass(frozen=True)
@@ -59,4 +60,4 @@ class StoredRankings:
 
     def read(self) -> DataFrame:
         """The current rankings."""
-        return self._table.read().select("flight_id", "dep_date", "fds", "rank_in_day", "previous_rank", "date_refreshed")
+        return self._table.read().drop("dep_ts")

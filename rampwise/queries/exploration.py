@@ -26,7 +26,8 @@ def publish_chart_tables(spark: SparkSession, folder: str) -> DataFrame:
 def station_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Delays, tight turns and scores per departure airport and month, with airport and network totals."""
     outcomes = ("flight_id", "dep_ts", "difficult", "actual_departure_delay_minutes")
-    flights = extract.flights_with_slack(spark, folder, *outcomes, "scheduled_ground_time_minutes", "minimum_turn_minutes")
+    turn_plan = ("scheduled_ground_time_minutes", "minimum_turn_minutes")
+    flights = extract.flights_with_slack(spark, folder, *outcomes, *turn_plan)
     return overview.scorecard(scored_flights(flights, extract.risks(spark, folder), keep_unscored=True))
 
 

@@ -14,7 +14,8 @@ from rampwise.storage import materialize, scratch_path
 
 def publish_flight_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Write the score file with all features; its main columns as read back."""
-    path = publish_risk_scores(read_raw_tables(spark, folder), extract.risks(spark, folder), scratch_path(spark, "scores"))
+    output = scratch_path(spark, "scores")
+    path = publish_risk_scores(read_raw_tables(spark, folder), extract.risks(spark, folder), output)
     return score_summary(read_score_file(spark, path), "flight_id", "difficult", "route_ab", "pnr_rows", "turn_slack")
 
 

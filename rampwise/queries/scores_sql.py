@@ -80,12 +80,13 @@ SCORE_QUALITY_BY_MONTH = f"""
 WITH periods AS (
     SELECT unnest([year_month, 'all']) AS period, fds, fds_bucket, difficult
     FROM ({SCORED}) WHERE dep_date IS NOT NULL
+    UNION ALL SELECT 'all', NULL, NULL, NULL
 ), ranked AS (
     SELECT *, rank() OVER (PARTITION BY period ORDER BY fds)
         + (count(*) OVER (PARTITION BY period, fds) - 1) / 2 AS mean_rank
     FROM periods
 )
-SELECT period AS dep_month, count(*) AS flights, sum(difficult)::BIGINT AS difficult_flights,
+SELECT period AS dep_month, count(fds) AS flights, count(*) FILTER (difficult = 1) AS difficult_flights,
     (sum(mean_rank * difficult) - difficult_flights * (difficult_flights + 1) / 2)
         / nullif(difficult_flights * (flights - difficult_flights), 0) AS roc_area,
     avg(pow(fds / 100 - difficult, 2)) AS brier_score,

@@ -4,7 +4,11 @@ A table is a file ``<name>.csv`` or a folder of that name with part files. Table
 their names, and every column is read as a string.
 """
 
+import codecs
+import csv
 import hashlib
+import io
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rampwise.errors import InputError
 from rampwise.operators.ordering import with_position
@@ -19,18 +24,24 @@ from rampwise.session import run_together
 from rampwise.sources.csv_reports import CSV_DIALECT
 from rampwise.sources.discovery import FACT_FILE_KEYS, choose_files
 from rampwise.sources.tables import RawTables
-from rampwise.storage import list_folder, require_complete
+from rampwise.storage import list_folder, read_bytes, require_complete
 
 FILE_KEYS = FACT_FILE_KEYS | {"airports": ("airportsdata", "airports"), "playbook": ("playbook",)}
 OPTIONAL_ROLES = ("playbook",)
+MAX_HEADER_BYTES = 2**16
 _PLACE = "_place_in_source"
 
 
+def _literal(path: str) -> str:
+    """Keep Spark from reading brackets or asterisks in a file name as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _files_by_format(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
     """Group the files at ``path`` by their encoding and by whether a quoted field spans lines."""
     quotes = F.regexp_count("value", F.lit('"'))
     formats = (
-        spark.read.text(path)
+        spark.read.text(_literal(path))
         .groupBy(F.col("_metadata.file_path"))
         .agg(
             F.when(F.bool_and(F.is_valid_utf8("value")), "UTF-8").otherwise("ISO-8859-1"),
@@ -43,13 +54,24 @@ def _files_by_format(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     return files
 
 
+def _text_schema(spark: SparkSession, file: str, encoding: str) -> StructType:
+    """A string column per header name. Of equal names the leftmost is kept, where Spark would rename all."""
+    start = read_bytes(spark, file, MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
+    schema = StructType()
+    for position, name in enumerate(next(filter(None, csv.reader(io.StringIO(start, newline=""))), []), start=1):
+        is_new = name and name.lower() not in map(str.lower, schema.names)
+        schema.add(name if is_new else f"{name}#{position}", "string")
+    return schema
+
+
 def _read_with_place(spark: SparkSession, path: str) -> DataFrame:
     require_complete(spark, path)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    parts = [
-        spark.read.options(**CSV_DIALECT).csv(files, encoding=encoding, multiLine=spans_lines).withColumn(_PLACE, place)
-        for (encoding, spans_lines), files in _files_by_format(spark, path).items()
-    ]
+    parts = []
+    for (encoding, spans_lines), files in _files_by_format(spark, path).items():
+        reader = spark.read.schema(_text_schema(spark, files[0], encoding)).options(**CSV_DIALECT)
+        rows = reader.csv([_literal(file) for file in files], encoding=encoding, multiLine=spans_lines)
+        parts.append(rows.withColumn(_PLACE, place))
     if not parts:
         raise InputError(f"{path} has no header")
     return reduce(DataFrame.unionByName, parts)

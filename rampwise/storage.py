@@ -53,18 +53,21 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise InputError(f"{path} is half-written; run the job that writes it again")
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """Return the text of a small file, or None if there is none."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
+    """Return the first ``limit`` bytes of a file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Return the text of a small file, or None if there is none."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing its earlier text."""
     file_system, location = _locate(spark, path)

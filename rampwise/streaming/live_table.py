@@ -15,7 +15,10 @@ PART = "part"
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, oldest first, with the raw schema of ``table``."""
-    return spark.readStream.schema(RAW_SCHEMAS[table]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def resumable(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:

@@ -72,13 +72,11 @@ class BucketOutcomes(LiveTable):
         self.table.update(self._summed(None, batch), self._summed, number)
 
     def read(self) -> DataFrame:
-        flights = F.col("flights")
-        return (
-            super()
-            .read()
-            .withColumns({"observed_share": F.col("difficult_flights") / flights, "mean_fds": F.col("total_fds") / flights})
-            .drop("total_fds")
-        )
+        means = {
+            "observed_share": F.col("difficult_flights") / F.col("flights"),
+            "mean_fds": F.col("total_fds") / F.col("flights"),
+        }
+        return super().read().withColumns(means).drop("total_fds")
 
     def _watermarked(self, rows: DataFrame, moment: str, *columns: str) -> DataFrame:
         timed = rows.select("flight_id", *columns, as_instant("received_at").alias(moment))

@@ -18,7 +18,8 @@ from rampwise.streaming.live_table import PART, LiveTable
 
 
 def _movement(airport: str, moment: str, leaves: bool) -> Column:
-    return F.struct(F.col(airport).alias("airport"), hour_start(moment).alias("hour_start"), F.lit(leaves).alias("leaves"))
+    hour = hour_start(moment).alias("hour_start")
+    return F.struct(F.col(airport).alias("airport"), hour, F.lit(leaves).alias("leaves"))
 
 
 class HourlyCongestion(LiveTable):
