@@ -1,6 +1,7 @@
 """The feature table: exactly one row per flight, from which every report and model starts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,19 @@ from rampwise.features.airports import (
     with_congestion,
     with_hub_flags,
 )
-from rampwise.features.flights import DIFFICULT_DELAY_MINUTES, labelled_flights
+from rampwise.features.flights import DIFFICULT_DELAY_MINUTES, with_difficulty, with_schedule
 from rampwise.features.history import with_history
 from rampwise.features.loads import load_totals, with_loads
 from rampwise.features.seasons import peak_months, type_rates, with_peak_season, with_type_rate
 from rampwise.features.turns import typical_turns, with_turn_slack
 from rampwise.session import run_together, spread
-from rampwise.sources.standard import standard_airports, standard_bags, standard_bookings, with_flight_id
+from rampwise.sources.standard import (
+    standard_airports,
+    standard_bags,
+    standard_bookings,
+    standard_flights,
+    with_flight_id,
+)
 from rampwise.sources.tables import RawTables
 from rampwise.storage import materialize
 
@@ -34,13 +41,14 @@ def feature_table(
     ``load_keys`` matches bookings and bags to flights; ``DATED_FLIGHT_KEY`` gives totals per day.
     """
     spark = raw.flights.sparkSession
-    typed = labelled_flights(spread(with_flight_id(raw.flights), "flight_id"), delay_minutes)
+    typed = standard_flights(spread(with_flight_id(raw.flights), "flight_id"))
     typed = typed.select(*(name for name in typed.columns if name in FEATURE_TYPES or name in load_keys))
     totals = load_totals(standard_bookings(raw.bookings), standard_bags(raw.bags), load_keys)
     airports = standard_airports(raw.airports)
 
-    flights, totals = run_together(spark, lambda: materialize(typed), lambda: materialize(totals))
-    turns, hubs = run_together(spark, lambda: typical_turns(flights), lambda: hub_airports(flights))
+    typed, totals = run_together(spark, partial(materialize, typed), partial(materialize, totals))
+    flights = with_schedule(with_difficulty(typed, delay_minutes))
+    turns, hubs = run_together(spark, partial(typical_turns, flights), partial(hub_airports, flights))
     return (
         with_loads(flights, totals, load_keys)
         .transform(with_peak_season, peak_months(flights))

@@ -14,7 +14,6 @@ from rampwise.session import run_together
 from rampwise.sources.headers import TableLayout
 from rampwise.sources.standard import parse_flights
 from rampwise.sources.stored_table import StoredTable
-from rampwise.storage import materialize
 
 DEPARTURE_KEY = (*FLIGHT_KEY, "dep_ts")
 
@@ -40,10 +39,9 @@ class Departures:
     def merge(self, load: DataFrame) -> None:
         """Merge raw flights, rewriting only the months that they touch. Unidentifiable rows are quarantined."""
         kept = ["flight_id", "received_at", F.struct("*").alias("raw")]
-        typed = with_difficulty(parse_flights(load, TableLayout("flights", load.columns), kept))
-        flights = materialize(typed.withColumn("raw", F.when(~all_known(DEPARTURE_KEY), F.col("raw"))))
-        accepted = flights.where(F.isnull("raw")).drop("raw").withColumn("month", year_month("dep_ts"))
-        rejected = flights.where(F.isnotnull("raw")).select("raw.*", year_month("received_at").alias("month"))
+        flights = with_difficulty(parse_flights(load, TableLayout("flights", load.columns), kept))
+        accepted = drop_incomplete(flights.drop("raw"), DEPARTURE_KEY).withColumn("month", year_month("dep_ts"))
+        rejected = flights.where(~all_known(DEPARTURE_KEY)).select("raw.*", year_month("received_at").alias("month"))
         run_together(
             self.spark,
             lambda: self._table("current").update(accepted, _latest),
