@@ -88,12 +88,11 @@ def _attach_by_date(flights: DataFrame, series: DataFrame, group: Sequence[str],
     return attach(flights, series.select(*keys, *columns), keys)
 
 
-def with_history(flights: DataFrame, network: DataFrame) -> DataFrame:
-    """Add the rolling statistics of the flights in ``network`` as of each flight's departure date.
+def with_history(flights: DataFrame, departures: DataFrame, arrivals: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the statistics of the three histories as of each flight's departure date.
 
     They include that date, and with it the flight's own outcome: they describe, but do not forecast.
     """
-    departures, arrivals, routes = departure_history(network), arrival_history(network), route_history(network)
     return (
         flights.transform(_attach_by_date, departures, DEPARTURE_SLOT, "dep_delay_rate_roll28", "taxi_out_delta")
         .transform(_attach_by_date, arrivals, ARRIVAL_SLOT, "arr_delay_rate_roll28")

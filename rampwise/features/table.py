@@ -1,6 +1,6 @@
 """The feature table: exactly one row per flight, from which every report and model starts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from rampwise.features.airports import (
     with_hub_flags,
 )
 from rampwise.features.flights import DIFFICULT_DELAY_MINUTES, with_difficulty, with_schedule
-from rampwise.features.history import with_history
+from rampwise.features.history import arrival_history, departure_history, route_history, with_history
 from rampwise.features.loads import load_totals, with_loads
 from rampwise.features.seasons import peak_months, type_rates, with_peak_season, with_type_rate
 from rampwise.features.turns import typical_turns, with_turn_slack
@@ -30,33 +30,46 @@ from rampwise.sources.tables import RawTables
 from rampwise.storage import materialize
 
 
+def _with_network_features(flights: DataFrame) -> DataFrame:
+    """Add what all the stored flights together tell about each one.
+
+    Every statistic reads the few columns that it needs and is stored in turn. Its measured size then
+    decides whether it is broadcast, so the flights are never shuffled for a small one.
+    """
+
+    def stored(statistic: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: materialize(statistic(flights))
+
+    turns, hubs, peaks, rates, arrivals, *histories = run_together(
+        flights.sparkSession,
+        *map(stored, (typical_turns, hub_airports, peak_months, type_rates, hourly_arrivals)),
+        *map(stored, (departure_history, arrival_history, route_history)),
+    )
+    return (
+        flights.transform(with_history, *histories)
+        .transform(with_congestion, arrivals)
+        .transform(with_turn_slack, turns)
+        .transform(with_type_rate, rates)
+        .transform(with_peak_season, peaks)
+        .transform(with_hub_flags, hubs)
+    )
+
+
 def feature_table(
     raw: RawTables, delay_minutes: float = DIFFICULT_DELAY_MINUTES, load_keys: Sequence[str] = FLIGHT_KEY
 ) -> DataFrame:
     """Build the columns of ``FEATURE_TYPES`` for all flights, repeated and undated ones too.
 
-    The flights are parsed once and stored. Every statistic reads the few columns it needs from that
-    copy, not from the table as it widens, so the plan grows by one branch per feature.
-
-    ``load_keys`` matches bookings and bags to flights; ``DATED_FLIGHT_KEY`` gives totals per day.
+    Each raw table is read and parsed once. ``load_keys`` matches bookings and bags to flights;
+    ``DATED_FLIGHT_KEY`` gives totals per day instead of over all dates.
     """
-    spark = raw.flights.sparkSession
     typed = standard_flights(spread(with_flight_id(raw.flights), "flight_id"))
-    typed = typed.select(*(name for name in typed.columns if name in FEATURE_TYPES or name in load_keys))
     totals = load_totals(standard_bookings(raw.bookings), standard_bags(raw.bags), load_keys)
     airports = standard_airports(raw.airports)
 
-    typed, totals = run_together(spark, partial(materialize, typed), partial(materialize, totals))
-    flights = with_schedule(with_difficulty(typed, delay_minutes))
-    turns, hubs = run_together(spark, partial(typical_turns, flights), partial(hub_airports, flights))
-    return (
-        with_loads(flights, totals, load_keys)
-        .transform(with_peak_season, peak_months(flights))
-        .transform(with_type_rate, type_rates(flights))
-        .transform(with_turn_slack, turns)
-        .transform(with_history, flights)
-        .transform(with_congestion, hourly_arrivals(flights))
-        .transform(with_hub_flags, hubs)
-        .transform(with_airport_details, airports)
-        .select(*FEATURE_TYPES)
-    )
+    def flight_features() -> DataFrame:
+        kept = materialize(typed.select(*(name for name in typed.columns if name in (*FEATURE_TYPES, *load_keys))))
+        return _with_network_features(with_schedule(with_difficulty(kept, delay_minutes)))
+
+    flights, totals = run_together(raw.flights.sparkSession, flight_features, partial(materialize, totals))
+    return with_airport_details(with_loads(flights, totals, load_keys), airports).select(*FEATURE_TYPES)

@@ -76,17 +76,16 @@ class Forest:
         Every split on a row's path credits its input with the change in the expected leaf value.
         """
         bins = to_bins(values, self.edges)
-        row_starts = np.arange(len(values)) * len(self.edges)
-        baseline, contributions = self.start, np.zeros(values.size)
+        rows, parents = np.arange(len(values)), np.arange(self.trees.shape[1]) // 2
+        baseline, contributions = self.start, np.zeros(bins.size)
         for tree in self.trees:
             expected = _expected_values(tree)
             baseline += expected[1]
-            parents = np.arange(len(tree)) // 2
-            change, cause = expected - expected[parents], tree["input"][parents].astype(np.intp)
+            change, line_starts = expected - expected[parents], tree["input"][parents].astype(np.intp) * len(rows)
             _, *path = walk(tree, bins, tree_depth(tree))
             for nodes in path:
-                np.add.at(contributions, row_starts + cause.take(nodes), change.take(nodes))
-        return baseline, contributions.reshape(values.shape)
+                contributions[line_starts.take(nodes) + rows] += change.take(nodes)
+        return baseline, contributions.reshape(bins.shape).T
 
     def gains(self) -> np.ndarray:
         """For each input, the total loss reduction of the splits on it."""

@@ -39,8 +39,9 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataF
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
+    # With the size of the shifts measured, Spark does not start shuffling the rows for this join.
     return (
-        attach(sliced, shifts, [*groups, "_slice"], match_nulls=True)
+        attach(sliced, materialize(shifts), [*groups, "_slice"], match_nulls=True)
         .withColumn("position", F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )

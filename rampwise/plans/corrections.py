@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rampwise.columns import FLIGHT_KEY
 from rampwise.features.flights import with_difficulty
 from rampwise.functions.calendar import year_month
-from rampwise.operators.keyed import all_known
+from rampwise.operators.keyed import all_known, drop_incomplete
 from rampwise.operators.ordering import first_per_group
 from rampwise.session import run_together
 from rampwise.sources.headers import TableLayout

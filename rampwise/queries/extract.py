@@ -46,7 +46,7 @@ def flights_with_slack(spark: SparkSession, folder: str, *columns: str) -> DataF
     """The given columns of the flights, with their turn features."""
     needed = [*TURN_GROUP, "actual_ground_time_minutes", "planned_turn_minutes"]
     turns = materialize(flights(spark, folder).select(*needed, *columns))
-    return with_turn_slack(turns, typical_turns(turns))
+    return with_turn_slack(turns, materialize(typical_turns(turns)))
 
 
 def booked_flights(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def peak_season_flags(spark: SparkSession, folder: str) -> DataFrame:
 def type_difficulty_rate(spark: SparkSession, folder: str) -> DataFrame:
     """For each flight, the share of difficult flights of its aircraft type in that month of the year."""
     flights = extract.flights(spark, folder)
-    rated = seasons.with_type_rate(flights, seasons.type_rates(flights))
+    rated = seasons.with_type_rate(flights, materialize(seasons.type_rates(flights)))
     return rated.select("flight_id", "aircraft_type", "dep_month", "type_diff_rate")
 
 

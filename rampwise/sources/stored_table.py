@@ -2,8 +2,8 @@
 
 Overwriting partitions in place would lose their rows if the job stopped halfway. So an update writes
 the partitions that it changes to a new folder, and then publishes a small numbered manifest that
-names the current folder of every partition. Until then readers see the previous version. Folders
-that the newest manifest no longer names are left for the operator's retention policy.
+names the current folder of every partition. Until then readers see the previous version. Nothing is
+removed here, because a reader may still be at work; ``superseded`` lists what can go.
 """
 
 import json
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rampwise.errors import InputError
 from rampwise.operators.keyed import replace_by_key
-from rampwise.storage import list_folder, materialize, publish_note, read_note
+from rampwise.storage import list_folder, publish_note, read_note, staged
 
 NO_VERSION = -1
 
@@ -32,15 +32,11 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the newest version, or ``NO_VERSION`` before the first update."""
-        names = [entry.name for entry in list_folder(self.spark, f"{self.path}/manifests")]
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=NO_VERSION)
+        return max(self._versions(), default=NO_VERSION)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        version = self.version()
-        if version == NO_VERSION:
-            raise InputError(f"{self.path} holds no table yet")
-        return self._scan(self._manifest(version), partitions)
+        return self._scan(self._manifest(self.version()), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong. There are no more than dates or buckets."""
@@ -60,45 +56,51 @@ class StoredTable:
         passes its batch number apply each batch exactly once.
         """
         # Computed even if then skipped: a stream saves its state only when its batch has been read.
-        changes = materialize(changes, self.spark)
-        current = self.version()
-        if version is not None and version <= current:
-            return
-        touched = self.partitions_of(changes)
-        if current == NO_VERSION:
-            stored, writes = None, {}
-        elif touched:
-            manifest = self._manifest(current)
-            stored, writes = self._scan(manifest, touched), manifest["writes"]
-        else:
-            return
-
-        rows, write = combine(stored, changes), f"w{uuid4().hex}"
-        balanced = rows.hint("rebalance", self.partition_column)
-        balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/data/write={write}")
-        manifest = {"schema": rows.schema.toNullable().jsonValue(), "writes": writes | dict.fromkeys(touched, write)}
-        publish_note(self.spark, self._manifest_path(current + 1 if version is None else version), json.dumps(manifest))
+        with staged(self.spark, changes) as changes:
+            current = self.version()
+            version = current + 1 if version is None else version
+            touched = self.partitions_of(changes)
+            if current == NO_VERSION:
+                self._publish(version, combine(None, changes), touched, earlier={})
+            elif touched and version > current:
+                manifest = self._manifest(current)
+                self._publish(version, combine(self._scan(manifest, touched), changes), touched, manifest["folders"])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert new keys and replace the rows of known ones. The keys must determine the partition."""
-        self.update(
-            changes, lambda stored, new: new if stored is None else replace_by_key(stored, new, keys), version
-        )
+        self.update(changes, lambda stored, new: new if stored is None else replace_by_key(stored, new, keys), version)
+
+    def superseded(self) -> list[str]:
+        """The older manifests, and the folders that only they name."""
+        *older, current = self._versions() or [NO_VERSION]
+        folders = {folder for version in older for folder in self._manifest(version)["folders"].values()}
+        unused = sorted(folders - set(self._manifest(current)["folders"].values()))
+        return [f"{self.path}/{folder}" for folder in unused] + [self._manifest_path(version) for version in older]
+
+    def _versions(self) -> list[int]:
+        names = [entry.name for entry in list_folder(self.spark, f"{self.path}/manifests")]
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version}.json"
 
     def _manifest(self, version: int) -> dict:
+        if version == NO_VERSION:
+            raise InputError(f"{self.path} holds no table yet")
         return json.loads(read_note(self.spark, self._manifest_path(version)))
 
+    def _publish(self, version: int, rows: DataFrame, partitions: Collection[str], earlier: dict[str, str]) -> None:
+        write = f"data/write=v{version}-{uuid4().hex}"
+        balanced = rows.hint("rebalance", self.partition_column)
+        balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
+        written = {label: f"{write}/{self.partition_column}={label}" for label in partitions}
+        manifest = {"schema": rows.schema.toNullable().jsonValue(), "folders": earlier | written}
+        publish_note(self.spark, self._manifest_path(version), json.dumps(manifest))
+
     def _scan(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        folders = [
-            f"{self.path}/data/write={write}/{self.partition_column}={label}"
-            for label, write in manifest["writes"].items()
-            if partitions is None or label in partitions
-        ]
+        folders = [folder for label, folder in manifest["folders"].items() if partitions is None or label in partitions]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach, and scratch tables in the shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -114,12 +116,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and read that in their own session or in ``reader``.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table.
 
     Unlike a cache, the table outlives a lost executor, ends the lineage, lets every query prune
     columns, and gives the planner a measured size to decide broadcasts by.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table in ``spark`` that lasts for one block, so that a job without an end leaves none behind."""
+    path = scratch_path(spark, "staged")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

@@ -13,7 +13,7 @@ from rampwise.features.history import route_series, with_route_rates
 from rampwise.functions.calendar import hour_start, year_month
 from rampwise.operators.keyed import drop_incomplete, replace_by_key
 from rampwise.sources.stored_table import NO_VERSION
-from rampwise.storage import materialize
+from rampwise.storage import staged
 from rampwise.streaming.live_table import PART, LiveTable
 
 
@@ -53,11 +53,11 @@ class RouteRates(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Recompute the routes whose daily counts changed, and store only the rows that now differ."""
-        if self.table.version() == NO_VERSION:
-            revised = with_route_rates(batch)
-        else:
-            counts = materialize(batch)
-            stored = self.table.read().join(counts, list(ROUTE), "left_semi")
-            rates = with_route_rates(replace_by_key(stored.select(*counts.columns), counts, self.keys))
-            revised = rates.subtract(stored.select(*rates.columns))
-        super().apply(revised, number)
+        with staged(self.table.spark, batch) as counts:
+            if self.table.version() == NO_VERSION:
+                revised = with_route_rates(counts)
+            else:
+                stored = self.table.read().join(counts, list(ROUTE), "left_semi")
+                rates = with_route_rates(replace_by_key(stored.select(*counts.columns), counts, self.keys))
+                revised = rates.subtract(stored.select(*rates.columns))
+            super().apply(revised, number)

@@ -30,6 +30,7 @@ SOUND = {
     "PNR+Flight+Level+Data.csv": KEY + b",WCH,ssr_wheelchair,total_pax,total_pax\nzz,007,AAA,BBB,Y,0,2,9\nzz\n",
     "bags.csv": KEY + b",transfer_bag\r\n",
 }
+QUOTES_AND_BLANKS = '\ufeff\n\na,"b,\r\nc",a\r\n\r\n"NA", NA,007\n""\n \n"""x""","y\r\n\nz",é\u2028\n,\n"$1\\"'
 ODD_FOLDERS = {
     "sound": SOUND | {"old flights.csv": b"ignored", "bags.CSV": b"", "bags.csv.bak": b""},
     "no bags": {name: content for name, content in SOUND.items() if name != "bags.csv"},
@@ -40,7 +41,7 @@ ODD_FOLDERS = {
         "empty.csv": b"",
         "blank.csv": b"\xef\xbb\xbf\r\n\n",
         "latin.csv": b"\xef\xbb\xbfcity,\nS\xe3o,\x85\n",
-        "marks.csv": '\ufeff\n\na,"b,\r\nc",a\r\n\r\n"NA", NA,007\n""\n \n"""x""","y\r\n\nz",é\u2028\n,\n"$1\\"'.encode(),
+        "marks.csv": QUOTES_AND_BLANKS.encode(),
         "long.csv": b'note\n"' + b'a""\n' * 20_000 + b'"\n',
     },
 }

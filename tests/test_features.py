@@ -51,13 +51,15 @@ def test_peak_months_are_pooled_across_years_and_ties_go_to_the_earlier(flights)
 
 
 def test_flights_of_unknown_type_are_compared_with_one_another(flights):
-    rows = flights([{"scheduled_ground_time_minutes": "35", "actual_ground_time_minutes": x} for x in ("30", "50", "?")])
+    planned = {"scheduled_ground_time_minutes": "35"}
+    rows = flights([planned | {"actual_ground_time_minutes": minutes} for minutes in ("30", "50", "?")])
     assert column(turns.with_turn_slack(rows, turns.typical_turns(rows)), "turn_slack") == [-5, -5, -5]
 
 
 def test_a_flight_is_domestic_only_if_both_countries_are_known_and_equal(spark, flights):
     listed = [(1, "AAA", "NA"), (2, "BBB", "NA"), (3, "CCC", "XA"), (4, "DDD", None)]
-    known = standard_airports(table(spark, "airport_row int, airport_iata_code string, iso_country_code string", listed))
+    schema = "airport_row int, airport_iata_code string, iso_country_code string"
+    known = standard_airports(table(spark, schema, listed))
     rows = flights([{}, {"dest": "CCC"}, {"dest": "ZZZ"}, {"origin": "DDD", "dest": "DDD"}, {"origin": None}])
     assert column(airports.with_airport_details(rows, known), "intl_flag") == [0, 1, 1, 1, 1]
 

@@ -135,8 +135,8 @@ def test_scores_are_calibrated_and_cover_every_flight(model, features):
 
 def test_a_reloaded_model_gives_the_same_scores(spark, model, features, output):
     model.save(spark, output)
-    before, after = (each.score(features).select("flight_id", "fds") for each in (model, type(model).load(spark, output)))
-    assert_same_rows(after, before)
+    reloaded = DifficultyModel.load(spark, output)
+    assert_same_rows(*(each.score(features).select("flight_id", "fds") for each in (reloaded, model)))
 
 
 def test_importances_add_up_and_find_the_turn_times(spark, model):
@@ -158,7 +158,9 @@ def test_explanations_add_up_to_the_score_and_blame_tight_turns(model, features)
     assert (first_reasons + "_points").equals(points[raised].idxmax(axis=1))
 
 
-@pytest.mark.parametrize("labels", [[1] * 10, [0] * 8 + [1, 1], [0, 1]], ids=["one class", "late positives", "no folds"])
+@pytest.mark.parametrize(
+    "labels", [[1] * 10, [0] * 8 + [1, 1], [0, 1]], ids=["one class", "positives come too late", "too few flights"]
+)
 def test_without_a_usable_fold_every_flight_scores_fifty(spark, labels, output):
     flights = timeline(spark, labels)
     DifficultyModel.train(flights).save(spark, output)

@@ -14,6 +14,7 @@ from rampwise.operators.ordering import top_per_group, with_position, with_runni
 from rampwise.operators.percentiles import count_distribution, distribution, percentile, value_at_or_above
 from rampwise.operators.rank_statistics import ranked_values, roc_area, spearman
 from rampwise.operators.totals import repeat_for_totals
+from tests import plain_python
 from tests.support import assert_same_rows, column, pairwise_roc_area, settings, table
 
 
@@ -162,6 +163,12 @@ def test_isotonic_map_interpolates_and_is_flat_beyond_its_ends(spark):
     assert column(apply_isotonic(points, fitted, "x", "y"), "y", "x") == pytest.approx([0, 0.25, 0.5, 1, 1])
 
 
+def test_isotonic_fit_is_exact_across_partitions(rows, sample):
+    counts = label_counts(rows, ["x"], "label")
+    fitted = apply_isotonic(counts, fit_isotonic(counts, "x"), "x", "y")
+    assert_same_rows(fitted.select("x", "y"), zip(*plain_python.isotonic(sample.x, sample.label)))
+
+
 def test_logistic_fit_is_the_maximum_with_its_standard_errors(rows, sample):
     fit = fit_logistic(label_counts(rows, ["x", "id"], "label"), ["x", "id"])
     design = np.column_stack([np.ones(len(sample)), sample.x, sample.id])

@@ -13,7 +13,7 @@ from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.standard import standard_airports, standard_bookings, standard_flights
 from rampwise.sources.stored_table import StoredTable
-from rampwise.storage import CHECKPOINT_SETTING, materialize, publish_note, read_note
+from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, staged
 from tests.support import assert_same_rows, column, settings, table
 
 
@@ -27,6 +27,13 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_staged_table_is_gone_after_its_block(spark):
+    with staged(spark, spark.range(1, numPartitions=1)) as rows:
+        (file,) = rows.inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
+
+
 def test_a_published_note_is_never_replaced(spark, output):
     publish_note(spark, output, "first")
     with pytest.raises(FileExistsError):
@@ -79,7 +86,7 @@ def test_the_score_file_changes_no_value(spark, output):
         dep_iso_country_code string, route_ab string"""
     skipped_hour, early = datetime(2024, 3, 10, 2, 30, 1), datetime(1, 1, 1)
     rows = [
-        ("#z", "0042", 'a"b', "c,d", skipped_hour, early, 100 / 3, "Medium", 2**62 + 1, date(999, 1, 1), 3, "NA", "É→B"),
+        ("#z", "0042", 'a"b', "c,d", skipped_hour, early, 100 / 7, "Low", 2**62 + 1, date(999, 1, 1), 3, "NA", "É→B"),
         ("a\nb", "a\r\nb", "a\rb", "a\\", None, None, 1e-20, "Low", 2, None, None, " X ", '""'),
         (None, None, None, None, None, None, 0.0, None, 3, None, None, None, None),
     ]
@@ -152,6 +159,11 @@ class TestStoredTable:
         assert_same_rows(stored.read(), [("01", "a", 1), ("02", "b", 2), ("02", None, 4), ("03", "c", 5)])
         assert stored.read(["01"]).inputFiles() == untouched
 
+    def test_superseded_paths_leave_out_all_that_is_current(self, spark, stored):
+        (replaced,) = {str(Path(file.removeprefix("file://")).parent) for file in stored.read(["02"]).inputFiles()}
+        stored.upsert(table(spark, self.SCHEMA, [("02", "b", 4)]), ["key"])
+        assert stored.superseded() == [replaced, f"{stored.path}/manifests/0.json"]
+
     def test_a_failed_update_leaves_the_previous_version(self, spark, stored):
         with pytest.raises(PySparkException):
             changes = table(spark, self.SCHEMA, [("02", "b", 9)])
