@@ -18,7 +18,7 @@ from rampwise.plans.ingest import ingest
 from rampwise.plans.insights import publish_insights
 from rampwise.plans.rankings import StoredRankings, publish_rankings
 from rampwise.plans.scoring import publish_risk_scores, train_and_score
-from rampwise.queries import exploration, features, insights, intake, models, scores
+from rampwise.queries import exploration, features, insights, intake, models, monitoring, scores
 from rampwise.session import start_session
 from rampwise.sources.csv_files import read_inbox
 from rampwise.sources.csv_folder import CsvFolder
@@ -34,7 +34,7 @@ from rampwise.streaming.traffic import HourlyCongestion, RouteRates
 
 QUERIES = {
     name: function
-    for module in (intake, features, exploration, scores, insights, models)
+    for module in (intake, features, exploration, scores, insights, models, monitoring)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

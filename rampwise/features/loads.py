@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rampwise.columns import FLIGHT_KEY
 from rampwise.functions.arithmetic import ratio_or_zero, sum_or_zero
-from rampwise.operators.keyed import attach
+from rampwise.operators.keyed import attach, sums_by_key
 
 DATED_FLIGHT_KEY = (*FLIGHT_KEY, "service_date")
 BOOKING_TOTALS = ("pnr_rows", "pax_proxy", "children", "infants", "ssr_wch", "umnr", "ssr_rate")
@@ -68,15 +68,13 @@ def with_loads(flights: DataFrame, totals: DataFrame, keys: Sequence[str] = FLIG
 
 def with_day_loads(flights: DataFrame, bookings: DataFrame, bags: DataFrame) -> DataFrame:
     """Add the seats, passengers and bags of a flight's own day, with load factor and bags per passenger."""
-    capacity = flights.groupBy(*DATED_FLIGHT_KEY).agg(
-        F.count("*").alias("day_flights"), sum_or_zero("total_seats").alias("day_seats")
+    keys, one = DATED_FLIGHT_KEY, F.lit(1)
+    parts = (
+        flights.select(*keys, one.alias("day_flights"), F.zeroifnull("total_seats").alias("day_seats")),
+        bookings.select(*keys, one.alias("pnr_rows"), F.zeroifnull("total_pax").alias("pax")),
+        bags.select(*keys, F.zeroifnull("bag_count").alias("total_bags")),
     )
-    passengers = booking_totals(bookings, DATED_FLIGHT_KEY).withColumnRenamed("pax_proxy", "pax")
-    keys = list(DATED_FLIGHT_KEY)
-    days = (
-        capacity.join(passengers.select(*keys, "pnr_rows", "pax"), keys, "left")
-        .join(bag_totals(bags, keys).select(*keys, "total_bags"), keys, "left")
-        .withColumn("load_factor", F.try_divide("pax", "day_seats"))
-        .withColumn("bags_per_pax", F.try_divide("total_bags", "pax"))
+    days = sums_by_key(parts, keys).withColumns(
+        {"load_factor": F.try_divide("pax", "day_seats"), "bags_per_pax": F.try_divide("total_bags", "pax")}
     )
     return attach(flights, days, keys)

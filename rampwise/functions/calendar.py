@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Signed minutes from ``start`` to ``end``, with seconds as a fraction."""
     return (end - start).cast("long") / 60.0
@@ -21,4 +25,11 @@ def hour_start(moment: str) -> Column:
 
 def as_instant(moment: str) -> Column:
     """A wall-clock time column taken as UTC, for operations such as watermarks that need instants."""
-    return F.timestamp_seconds(F.lit(0)) + (F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_seconds(F.lit(0)) + (F.col(moment) - _epoch())
+
+
+def parse_wall_clock(text: Column, pattern: str) -> Column:
+    """Text read with one of Spark's datetime patterns, to the second; null if it does not fit."""
+    # Spark forgives bad input only when it parses an instant, so the text is read as one in UTC.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return _epoch() + (F.date_trunc("second", instant) - F.timestamp_seconds(F.lit(0)))

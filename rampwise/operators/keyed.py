@@ -1,7 +1,7 @@
 """Matching, selecting and counting rows by key."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -56,3 +56,10 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def label_counts(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Per key: the ``rows`` that have a 0/1 label, and the ``positives`` among them."""
     return rows.groupBy(*keys).agg(F.count(label).alias("rows"), sum_or_zero(label).alias("positives"))
+
+
+def sums_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Sum all other columns of several tables per complete key; null where a table lacks the key."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return drop_incomplete(rows, keys).groupBy(*keys).agg(*sums)

@@ -5,11 +5,10 @@ from rampwise.model.inputs import NEVER_INPUTS
 from rampwise.queries.extract_sql import FLIGHTS
 from rampwise.queries.features_sql import BUILD_FEATURE_TABLE
 
-_FILLED_INPUTS = ", ".join(
-    f"coalesce({name}, 0)::DOUBLE AS {name}"
-    for name, kind in FEATURE_TYPES.items()
-    if kind in ("int", "bigint", "double") and name not in NEVER_INPUTS
-)
+INPUT_NAMES = [
+    name for name, kind in FEATURE_TYPES.items() if kind in ("int", "bigint", "double") and name not in NEVER_INPUTS
+]
+_FILLED_INPUTS = ", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in INPUT_NAMES)
 
 MODEL_INPUTS = f"SELECT flight_id, difficult, {_FILLED_INPUTS} FROM ({BUILD_FEATURE_TABLE})"
 

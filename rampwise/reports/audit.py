@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.columns import FLIGHT_KEY
-from rampwise.functions.arithmetic import sum_or_zero
 from rampwise.functions.parsing import as_date, as_number, as_text, as_time, as_truth
-from rampwise.operators.keyed import drop_incomplete
+from rampwise.operators.keyed import sums_by_key
 from rampwise.sources.headers import quoted
 from rampwise.sources.tables import COLUMN_KINDS
 
@@ -49,11 +48,10 @@ def key_coverage(flights: DataFrame, bookings: DataFrame, bags: DataFrame) -> Da
         .agg(F.count("*").alias("flight_rows"), F.count("dep_ts").alias("dated_rows"))
         .withColumn("departures", F.isnotnull("dep_ts").cast("long"))
         .withColumn("repeated_rows", F.col("dated_rows") - F.col("departures"))
+        .drop("dep_ts", "dated_rows")
     )
     booked = bookings.select(*FLIGHT_KEY, F.lit(1).alias("booking_rows"))
     checked = bags.select(*FLIGHT_KEY, F.lit(1).alias("bag_rows"))
-    rows = flown.unionByName(booked, allowMissingColumns=True).unionByName(checked, allowMissingColumns=True)
-    counts = ("flight_rows", "departures", "repeated_rows", "booking_rows", "bag_rows")
     no_bookings, no_bags = F.col("booking_rows") == 0, F.col("bag_rows") == 0
     coverage = (
         F.when(F.col("flight_rows") == 0, "not_flown")
@@ -62,9 +60,4 @@ def key_coverage(flights: DataFrame, bookings: DataFrame, bags: DataFrame) -> Da
         .when(no_bags, "no_bags")
         .otherwise("matched")
     )
-    return (
-        drop_incomplete(rows, FLIGHT_KEY)
-        .groupBy(*FLIGHT_KEY)
-        .agg(*(sum_or_zero(name).alias(name) for name in counts))
-        .withColumn("coverage", coverage)
-    )
+    return sums_by_key([flown, booked, checked], FLIGHT_KEY).fillna(0).withColumn("coverage", coverage)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.session import core_count
+from rampwise.session import spread
 from rampwise.sources.csv_files import parse_files, records
 from rampwise.sources.discovery import choose_files
 from rampwise.sources.headers import FIELDS, KEY_FIELDS, SCHEDULE_FIELDS, RecordLayout
@@ -66,16 +66,14 @@ class Deliveries:
     @classmethod
     def inspect(cls, files: DataFrame) -> "Deliveries":
         """Read the chosen files once and keep the outcome for all later questions."""
-        chosen = choose_files(files).join(files, ["folder", "file_id"], "left")
-        # Parsing costs far more than the size of the bytes suggests, so it gets all cores.
-        spread = chosen.repartition(core_count(files), "folder", "file_role")
-        roles = (
-            parse_files(spread)
+        choices = materialize(choose_files(files))
+        found = (
+            parse_files(spread(files, "file_id").join(choices, ["folder", "file_id"]))
             .withColumn("positions", _field_positions())
             .withColumn("missing_keys", _missing_keys())
-            .withColumn("status", _role_status())
         )
-        return cls(files, materialize(roles))
+        roles = found.unionByName(choices.where(F.isnull("file_id")), allowMissingColumns=True)
+        return cls(files, materialize(roles.withColumn("status", _role_status())))
 
     def folders(self) -> DataFrame:
         """Each ``folder`` with its ``status``."""
@@ -95,7 +93,7 @@ class Deliveries:
             for field in (*KEY_FIELDS, *SCHEDULE_FIELDS)
         ]
         return (
-            self.roles.where(F.isnull("problem"))
+            self.roles.where(F.isnotnull("file_id") & F.isnull("problem"))
             .withColumnRenamed("header", "fields")
             .select("file_id", "positions", F.inline(F.array(*mappings)))
             .where(F.map_contains_key("positions", F.col("canonical_name")))

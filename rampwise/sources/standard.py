@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.errors import MissingColumnsError
-from rampwise.functions.calendar import minutes_between
+from rampwise.functions.calendar import minutes_between, parse_wall_clock
 from rampwise.functions.parsing import as_airport_code, as_date, as_flag, as_number, as_text, as_time
 from rampwise.operators.ordering import first_per_group
 from rampwise.sources.headers import Layout, TableLayout, quoted
@@ -97,6 +97,16 @@ def with_flight_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("flight_id", F.col("flight_id").cast("long") if own else F.monotonically_increasing_id())
 
 
+def respell_times(raw: DataFrame, columns: Sequence[str], patterns: Sequence[str]) -> DataFrame:
+    """Rewrite times that fit a pattern such as ``M/d/yyyy H:mm`` in the spelling that the library reads."""
+
+    def respelled(name: str) -> Column:
+        parsed = [parse_wall_clock(as_text(name), pattern).cast("string") for pattern in patterns]
+        return F.coalesce(*parsed, name)
+
+    return raw.withColumns({name: respelled(quoted(name)) for name in columns})
+
+
 def standard_flights(raw: DataFrame) -> DataFrame:
     """Type a raw flights table or stream."""
     received = [F.col("received_at").try_cast("timestamp_ntz")] if "received_at" in raw.columns else []

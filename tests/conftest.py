@@ -1,3 +1,7 @@
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rampwise.features.table import feature_table
@@ -6,6 +10,13 @@ from rampwise.sources.tables import read_raw_tables
 from rampwise.storage import materialize
 from tests.support import extract_folder, settings
 
+# Made up for the tests: values that are meant to trip up parsing, sorting and CSV files.
+ODD_STRINGS = (
+    *(None, "", " ", "NA", "all", 'a"b', "x,y", "two\r\nlines", "back\\", "#c", "\N{GRINNING FACE}", "é\N{EM SPACE}"),
+    *("1e3", "-0", "+1", ".5", "1e999", "0x10", "-5", "2024-02-30", "1582-10-10 10:00", "2024-03-10 02:30"),
+)
+ODD_PROBABILITIES = (None, float("nan"), float("inf"), -0.0, 0.3333, 0.6666, 5.0)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,6 +48,23 @@ def medium_extract():
     return extract_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_extract(medium_extract, tmp_path_factory):
+    """The medium extract in random row order, with one value in a hundred replaced by an odd one."""
+    folder, chance = tmp_path_factory.mktemp("dirty"), random.Random(1)
+    odd_values = {pa.string(): ODD_STRINGS, pa.float64(): ODD_PROBABILITIES}
+    left_alone = ("csv_files", "driver_playbook")
+    for name in ("flights", "bookings", "bags", "booking_remarks", "flight_risks", "airports", *left_alone):
+        table = pq.read_table(f"{medium_extract}/{name}.parquet")
+        rows = chance.sample(table.to_pylist(), table.num_rows)
+        for field in table.schema:
+            if field.type in odd_values and name not in left_alone:
+                for row in chance.sample(rows, len(rows) // 100):
+                    row[field.name] = chance.choice(odd_values[field.type])
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def features(spark, medium_extract):
     return materialize(feature_table(read_raw_tables(spark, medium_extract)))

@@ -1,21 +1,21 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from importlib import import_module
+
 import pytest
 
 from rampwise.cli import QUERIES
-from rampwise.queries import exploration_sql, features_sql, insights_sql, intake_sql, models_sql, scores_sql
 from tests.support import assert_same_rows, connect
 
 STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (intake_sql, features_sql, exploration_sql, scores_sql, insights_sql, models_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, medium_extract, name):
-    expected = connect(medium_extract).sql(STATEMENTS[name]).to_arrow_table()
+def test_query_matches_its_sql(spark, dirty_extract, name):
+    expected = connect(dirty_extract).sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, medium_extract), expected)
+    assert_same_rows(QUERIES[name](spark, dirty_extract), expected)

@@ -11,10 +11,10 @@ from rampwise.errors import InputError, MissingColumnsError
 from rampwise.sources.csv_folder import CsvFolder, read_text_csv
 from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.score_file import read_score_file, write_score_file
-from rampwise.sources.standard import standard_airports, standard_bookings, standard_flights
+from rampwise.sources.standard import respell_times, standard_airports, standard_bookings, standard_flights
 from rampwise.sources.stored_table import StoredTable
 from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, staged
-from tests.support import assert_same_rows, column, settings, table
+from tests.support import assert_same_rows, column, raw_table, settings, table
 
 
 def text_of(report: str) -> str:
@@ -51,6 +51,13 @@ def test_aliases_are_accepted_and_absent_columns_are_unknown(spark):
     assert flight.flight_id is not None
 
 
+def test_other_spellings_of_times_can_be_declared(spark):
+    spellings = ["3/10/2024 2:30", "2024-03-10 02:30:00.250", "2024-03-10T02:30Z", "2/30/2024 2:30"]
+    raw = raw_table(spark, "flights", [{"dep": spelling} for spelling in spellings])
+    raw = respell_times(raw, ["scheduled_departure_datetime_local"], ["M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss.SSS"])
+    assert column(standard_flights(raw), "dep_ts") == [datetime(2024, 3, 10, 2, 30)] * 3 + [None]
+
+
 def test_absent_keys_are_named_with_their_table(spark):
     raw = table(spark, "carrier string, origin string, dest string", [])
     with pytest.raises(MissingColumnsError, match=r"bookings lacks the columns \['flight_number'\]"):
