@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rampwise.session import changed_settings
 from rampwise.sources.stored_table import StoredTable
 from rampwise.sources.tables import RAW_SCHEMAS
 
@@ -51,10 +52,18 @@ class LiveTable(ABC):
         """Apply one batch of ``changes``; by default its rows replace those with the same keys."""
         self.table.upsert(batch, self.keys, number)
 
-    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the query on the raw ``sources``, or resume it where it stopped."""
+    def start(
+        self, *sources: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the query on the raw ``sources``, or resume it where it stopped.
+
+        ``state_partitions`` is fixed for good by the first start, by default at the session's number
+        of shuffle partitions. Every batch opens them all, so it should suit the size of the state.
+        """
         writer = resumable(self.changes(*sources), self.table.path, interval)
-        return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with changed_settings(self.table.spark, settings):
+            return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -17,7 +17,10 @@ from rampwise.streaming.live_table import PART, LiveTable
 
 
 class BookingTotals(LiveTable):
-    """Passengers and service requests per flight key, stored in ``buckets`` parts by the key's hash."""
+    """Passengers and service requests per flight key.
+
+    The table is stored in ``buckets`` parts by the key's hash, a number that must never change.
+    """
 
     keys = FLIGHT_KEY
 

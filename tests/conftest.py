@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from rampwise.features.table import feature_table
-from rampwise.session import start_session
+from rampwise.session import changed_settings, start_session
 from rampwise.sources.tables import read_raw_tables
 from rampwise.storage import materialize
-from tests.support import extract_folder, settings
+from tests.support import extract_folder
 
 # Made up for the tests: values that are meant to trip up parsing, sorting and CSV files.
 ODD_STRINGS = (
@@ -34,7 +34,7 @@ def spark():
 @pytest.fixture
 def many_slices(spark):
     """Keep every shuffle partition, so that a few rows span several tasks as a large table would."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

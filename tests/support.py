@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -47,19 +46,6 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def table(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame from tuples or dictionaries; names that a dictionary lacks are null."""
     struct = StructType.fromDDL(schema)

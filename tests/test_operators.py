@@ -14,8 +14,9 @@ from rampwise.operators.ordering import top_per_group, with_position, with_runni
 from rampwise.operators.percentiles import count_distribution, distribution, percentile, value_at_or_above
 from rampwise.operators.rank_statistics import ranked_values, roc_area, spearman
 from rampwise.operators.totals import repeat_for_totals
+from rampwise.session import changed_settings
 from tests import plain_python
-from tests.support import assert_same_rows, column, pairwise_roc_area, settings, table
+from tests.support import assert_same_rows, column, pairwise_roc_area, table
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, limits):
+    with changed_settings(spark, limits):
         assert "skew=true" in plan_of(attach(facts, facts.groupBy("key").count(), ["key"]))
 
 

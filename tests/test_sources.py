@@ -8,13 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rampwise.errors import InputError, MissingColumnsError
+from rampwise.session import changed_settings
 from rampwise.sources.csv_folder import CsvFolder, read_text_csv
 from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.standard import respell_times, standard_airports, standard_bookings, standard_flights
 from rampwise.sources.stored_table import StoredTable
 from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, staged
-from tests.support import assert_same_rows, column, raw_table, settings, table
+from tests.support import assert_same_rows, column, raw_table, table
 
 
 def text_of(report: str) -> str:
@@ -130,7 +131,7 @@ def test_csv_parts_are_each_read_in_their_own_encoding_and_numbered_in_order(spa
 def test_a_large_csv_file_is_split_over_tasks_and_still_numbered_in_order(spark, tmp_path):
     path = tmp_path / "numbers.csv"
     path.write_text("n\n" + "".join(f"{n}\n" for n in range(1, 2001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         assert read_text_csv(spark, str(path)).rdd.getNumPartitions() > 4
         assert column(read_text_csv(spark, str(path), "row"), "n", "row") == [str(n) for n in range(1, 2001)]
 
