@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from rampwise.columns import PUBLISHED_NAMES
+
 
 class InputError(Exception):
     """An input is absent, half-written or ambiguous."""
@@ -14,3 +16,10 @@ class MissingColumnsError(InputError):
         super().__init__(f"{table} lacks the columns {list(missing)}; it has {list(available)}")
         self.table = table
         self.missing = list(missing)
+
+
+def require_columns(table: str, available: Sequence[str], *required: str) -> None:
+    """Stop unless all ``required`` columns are among the ``available`` ones."""
+    missing = [name for name in required if name not in available]
+    if missing:
+        raise MissingColumnsError(table, [PUBLISHED_NAMES.get(name, name) for name in missing], available)

@@ -1,0 +1,81 @@
+"""Training rows packed into arrays, so that the many passes over them need not decode single rows."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rampwise.model.inputs import input_matrix
+from rampwise.model.trees import Forest, to_bins
+from rampwise.session import core_count
+
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+_ARRAY_TYPES = {"bins": "u1", "labels": "u1", "tickets": "<u4", "log_odds": "<f8"}
+BLOCK_SCHEMA = "fold int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
+
+
+@dataclass(frozen=True)
+class Block:
+    """One Arrow batch of one fold's rows, which Spark holds as a single row of ``BLOCK_SCHEMA``.
+
+    A row's ticket is a hash of its id. It decides which trees draw the row, so that neither the
+    partitioning nor a retried task changes the samples. ``log_odds`` is the prediction so far.
+    """
+
+    fold: int
+    bins: np.ndarray
+    labels: np.ndarray
+    tickets: np.ndarray
+    log_odds: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        """The block as a batch of one row."""
+        arrays = {name: [getattr(self, name).astype(kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
+        return pa.record_batch({"fold": pa.array([self.fold], pa.int32())} | arrays)
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in batches of ``BLOCK_SCHEMA``."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            bins, labels, tickets, log_odds = (np.frombuffer(row[name], kind) for name, kind in _ARRAY_TYPES.items())
+            yield Block(row["fold"], bins.reshape(-1, len(labels)), labels, tickets, log_odds)
+
+
+def _task_per_row(sizes: Mapping[int, int], cores: int) -> tuple[int, Column]:
+    """The number of tasks, and each row's task. A fold gets tasks of its own in proportion to its size."""
+    rows_per_task = min(max(sum(sizes.values()) / cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    tasks, placements = 0, []
+    for fold, size in sizes.items():
+        fold_tasks = max(1, round(size / rows_per_task))
+        placements.append(F.when(F.col("fold") == fold, tasks + F.pmod("ticket", F.lit(fold_tasks))))
+        tasks += fold_tasks
+    return tasks, F.coalesce(*placements)
+
+
+def pack(
+    rows: DataFrame, inputs: Sequence[str], forests: Mapping[int, Forest], sizes: Mapping[int, int], seed: int
+) -> DataFrame:
+    """Bin the rows of each fold by the edges of its untrained forest, and pack them into blocks."""
+    beginnings = {fold: (forest.edges, forest.start) for fold, forest in forests.items()}
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fold = batch["fold"][0].as_py()
+            edges, start = beginnings[fold]
+            bins = to_bins(input_matrix(batch["values"]), edges)
+            labels, tickets = batch["difficult"].to_numpy(), batch["ticket"].to_numpy()
+            yield Block(fold, bins, labels, tickets, np.full(len(batch), start)).packed()
+
+    ticket = F.hash("flight_id", F.lit(seed))
+    return (
+        rows.where(F.col("fold").isin(*sizes))
+        .select("fold", "difficult", ticket.alias("ticket"), F.array(*inputs).alias("values"))
+        .repartitionById(*_task_per_row(sizes, core_count(rows)))
+        .mapInArrow(to_blocks, BLOCK_SCHEMA)
+    )

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.functions.scores import difficulty_score, score_bucket
-from rampwise.model.boosting import BoostingSettings, fit_forests, input_matrix
+from rampwise.model.boosting import BoostingSettings, fit_forests
 from rampwise.model.folds import training_rows, with_time_folds
-from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_names, input_values, label_balance
+from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_matrix, input_names, input_values, label_balance
 from rampwise.model.recalibration import fit_calibrators
 from rampwise.model.trees import NODE, Forest
 from rampwise.sources.tables import read_table, table_path, write_table

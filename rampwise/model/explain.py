@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.functions.scores import score_bucket
-from rampwise.model.boosting import input_matrix
 from rampwise.model.ensemble import DifficultyModel, FoldClassifiers, Member
-from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_values
+from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_matrix, input_values
 from rampwise.model.trees import sigmoid
 from rampwise.operators.ordering import top_rows
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from rampwise.columns import quoted
 from rampwise.functions.arithmetic import clip
 
 # The id, the label, and the columns from which the label is defined.
@@ -31,7 +34,12 @@ def input_names(features: DataFrame) -> list[str]:
 
 def input_values(names: Sequence[str]) -> list[Column]:
     """The named columns as doubles, with 0 for an unknown value."""
-    return [F.expr(f"coalesce(CAST(`{name}` AS DOUBLE), 0) AS `{name}`") for name in names]
+    return [F.expr(f"coalesce(nanvl(CAST({name} AS DOUBLE), 0), 0) AS {name}") for name in map(quoted, names)]
+
+
+def input_matrix(vectors: pa.Array) -> np.ndarray:
+    """An Arrow column with an array of input values per row, as a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def training_table(features: DataFrame, inputs: Sequence[str] | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.errors import MissingColumnsError
+from rampwise.errors import require_columns
 from rampwise.reports.destinations import (
     DEPARTURE_COLUMNS,
     consistency_ranking,
@@ -41,8 +41,7 @@ def publish_insights(spark: SparkSession, score_file: str, output: str, playbook
     lacks are skipped, and a missing outcome is derived from the scores.
     """
     scored = read_score_file(spark, score_file)
-    if "dest" not in scored.columns:
-        raise MissingColumnsError(SCORE_FILE, ["scheduled_arrival_airport_code"], scored.columns)
+    require_columns(SCORE_FILE, scored.columns, "dest")
     scored = with_outcome(materialize(scored.select(*(name for name in _USED_COLUMNS if name in scored.columns))))
     playbook = default_playbook(spark) if playbook is None else playbook
 

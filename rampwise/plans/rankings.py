@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.errors import require_columns
 from rampwise.reports.rankings import TOP_FLIGHTS, daily_buckets, daily_rankings, rankable, with_rank_in_day
 from rampwise.sources.csv_reports import write_reports
-from rampwise.sources.score_file import read_score_file
+from rampwise.sources.score_file import SCORE_FILE, read_score_file, with_leading_columns
 from rampwise.sources.stored_table import NO_VERSION, StoredTable
 from rampwise.storage import materialize
 
@@ -16,7 +17,9 @@ RANKING_REPORTS = ("daily_rankings", "daily_rankings_top10", "daily_bucket_count
 
 def publish_rankings(spark: SparkSession, score_file: str, output: str) -> DataFrame:
     """Write the ``RANKING_REPORTS`` and return the full ranking together with each ``flight_id``."""
-    ranking = daily_rankings(read_score_file(spark, score_file))
+    scored = read_score_file(spark, score_file)
+    require_columns(SCORE_FILE, scored.columns, "dep_ts", "fds_bucket")
+    ranking = daily_rankings(with_leading_columns(scored))
     in_order = ranking.drop("flight_id").orderBy("dep_date", "rank_in_day")
     top = in_order.where(F.col("rank_in_day") <= TOP_FLIGHTS)
     reports = (in_order, top, daily_buckets(ranking).orderBy("dep_date"))

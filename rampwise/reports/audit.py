@@ -6,10 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.columns import FLIGHT_KEY
+from rampwise.columns import FLIGHT_KEY, quoted
 from rampwise.functions.parsing import as_date, as_number, as_text, as_time, as_truth
 from rampwise.operators.keyed import sums_by_key
-from rampwise.sources.headers import quoted
 from rampwise.sources.tables import COLUMN_KINDS
 
 _READERS = {"text": as_text, "number": as_number, "flag": as_truth, "date": as_date, "time": as_time}

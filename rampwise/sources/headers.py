@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rampwise.columns import quoted
 from rampwise.errors import MissingColumnsError
 
 
@@ -20,7 +21,8 @@ class Field:
     """A canonical column and the header names that stand for it.
 
     Its own name wins, then ``synonyms``, both matched exactly. After those, ``patterns`` are searched
-    in order, ignoring case. Among equally good columns the leftmost is taken.
+    in order, ignoring case. Among equally good columns the leftmost is taken. Without
+    ``match_own_name``, the field's own name is no better than any other that fits a pattern.
     """
 
     name: str
@@ -124,11 +126,6 @@ class Layout(Protocol):
         """A SQL expression for the field's raw string, which is null if the source lacks the field."""
 
 
-def quoted(name: str) -> str:
-    """A column name from outside, protected so that Spark does not read dots in it as paths."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 class TableLayout:
     """The layout of a flights, bookings or bags table. Creating it checks the required columns."""
 

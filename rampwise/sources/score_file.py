@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, PUBLISHED_NAMES, SHORT_NAMES
-from rampwise.errors import MissingColumnsError
+from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, PUBLISHED_NAMES, SHORT_NAMES, quoted
+from rampwise.errors import require_columns
 from rampwise.functions.parsing import as_date, as_number, as_time
+from rampwise.sources.csv_folder import read_text_csv
 from rampwise.sources.csv_reports import read_report, report_path, write_report
-from rampwise.sources.headers import quoted
 from rampwise.sources.standard import with_flight_id
+from rampwise.storage import is_folder
 
 SCORE_FILE = "flight_scores"
 LEADING_COLUMNS = (*FLIGHT_KEY, "dep_ts", "arr_ts", "fds", "fds_bucket")
@@ -16,16 +17,16 @@ _TYPES = FEATURE_TYPES | {"fds": "double", "fds_bucket": "string", "scheduled_de
 _STATION_CODES = {"scheduled_departure_station_code": "origin", "scheduled_arrival_station_code": "dest"}
 
 
-def write_score_file(scored: DataFrame, folder: str) -> str:
-    """Write the score file and return its path.
-
-    Key, times, score and bucket come first, empty if absent, and then every other column.
-    """
-    leading = [
-        name if name in scored.columns else F.lit(None).cast(_TYPES[name]).alias(name) for name in LEADING_COLUMNS
-    ]
+def with_leading_columns(scored: DataFrame) -> DataFrame:
+    """Put key, times, score and bucket first, as nulls if absent, and then every other column."""
+    absent = {name: F.lit(None).cast(_TYPES[name]) for name in LEADING_COLUMNS if name not in scored.columns}
     others = [quoted(name) for name in scored.columns if name not in LEADING_COLUMNS]
-    write_report(scored.select(*leading, *others).withColumnsRenamed(PUBLISHED_NAMES), folder, SCORE_FILE)
+    return scored.withColumns(absent).select(*LEADING_COLUMNS, *others)
+
+
+def write_score_file(scored: DataFrame, folder: str) -> str:
+    """Write the score file, replacing an earlier one, and return its path."""
+    write_report(with_leading_columns(scored).withColumnsRenamed(PUBLISHED_NAMES), folder, SCORE_FILE)
     return report_path(folder, SCORE_FILE)
 
 
@@ -40,9 +41,10 @@ def read_score_file(spark: SparkSession, path: str) -> DataFrame:
     Known columns get their types by name and all others stay text. Nothing is inferred, so flight
     number ``0042`` and country ``NA`` survive. Station codes stand in for absent airport codes.
     """
-    rows = read_report(spark, path).withColumnsRenamed(SHORT_NAMES)
-    if "fds" not in rows.columns:
-        raise MissingColumnsError(SCORE_FILE, ["fds"], rows.columns)
+    # A report comes in many parts, whereas a single file has to be examined before it can be split.
+    read = read_report if is_folder(spark, path) else read_text_csv
+    rows = read(spark, path).withColumnsRenamed(SHORT_NAMES)
+    require_columns(SCORE_FILE, rows.columns, "fds")
     rows = rows.withColumnsRenamed({code: name for code, name in _STATION_CODES.items() if name not in rows.columns})
     typed = [name for name in rows.columns if name != "flight_id" and _TYPES.get(name, "string") != "string"]
     return with_flight_id(rows.withColumns({name: _typed(name) for name in typed}))

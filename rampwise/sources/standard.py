@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.errors import MissingColumnsError
+from rampwise.columns import quoted
+from rampwise.errors import require_columns
 from rampwise.functions.calendar import minutes_between, parse_wall_clock
 from rampwise.functions.parsing import as_airport_code, as_date, as_flag, as_number, as_text, as_time
 from rampwise.operators.ordering import first_per_group
-from rampwise.sources.headers import Layout, TableLayout, quoted
+from rampwise.sources.headers import Layout, TableLayout
 
 FLIGHT_MEASURES = (
     "total_seats",
@@ -129,9 +130,7 @@ def standard_airports(raw: DataFrame) -> DataFrame:
     Header names are trimmed. Values stand as they are, so ``NA`` is a country; only "" is null.
     """
     airports = raw.toDF(*(name.strip() for name in raw.columns))
-    missing = [name for name in ("airport_iata_code", "airport_row") if name not in airports.columns]
-    if missing:
-        raise MissingColumnsError("airports", missing, raw.columns)
+    require_columns("airports", airports.columns, "airport_iata_code", "airport_row")
     absent = [name for name in ("iso_country_code", "airport_name") if name not in airports.columns]
     text = [name for name, kind in airports.dtypes if kind == "string"]
     airports = airports.withColumns(

@@ -19,7 +19,6 @@ class Entry:
     """A file or sub-folder in a listing."""
 
     name: str
-    is_folder: bool
     size: int
     modified_ms: int
 
@@ -35,23 +34,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """List a folder by name, without descending. An absent folder is empty."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(
-        Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
         for status in file_system.listStatus(location)
     )
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
     """Stop unless ``path`` is a plain file or a folder that Spark has finished writing."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         raise InputError(f"{path} is absent; run the job that writes it first")
-    if file_system.getFileStatus(location).isDirectory() and not exists(spark, f"{path}/_SUCCESS"):
+    if is_folder(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
         raise InputError(f"{path} is half-written; run the job that writes it again")
 
 

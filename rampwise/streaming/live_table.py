@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rampwise.session import changed_settings
@@ -68,3 +69,15 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self.table.read().drop(PART)
+
+
+class LiveSums(LiveTable):
+    """A live table whose ``changes`` are amounts, which are added to the stored totals of their keys."""
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.table.update(self._summed(None, batch), self._summed, number)
+
+    def _summed(self, stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        groups = (*self.keys, PART)
+        amounts = new if stored is None else stored.unionByName(new)
+        return amounts.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in new.columns if name not in groups))

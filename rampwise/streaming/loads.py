@@ -7,13 +7,13 @@ belongs in the RocksDB state store, which ``rampwise.session`` recommends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.columns import FLIGHT_KEY
+from rampwise.columns import FLIGHT_KEY, quoted
 from rampwise.features.loads import booking_totals
-from rampwise.functions.arithmetic import ratio_or_zero, sum_or_zero
+from rampwise.functions.arithmetic import ratio_or_zero
 from rampwise.functions.calendar import year_month
 from rampwise.operators.keyed import drop_incomplete
 from rampwise.sources.standard import standard_bags, standard_bookings
-from rampwise.streaming.live_table import PART, LiveTable
+from rampwise.streaming.live_table import PART, LiveSums, LiveTable
 
 
 class BookingTotals(LiveTable):
@@ -33,22 +33,32 @@ class BookingTotals(LiveTable):
         return totals.withColumn(PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
 
-class BagTotals(LiveTable):
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first occurs. Needs the update mode.
+
+    ``distinct`` would shuffle every copy of a row to one task, whereas an aggregate merges the copies
+    where they are read. The current time is that of the batch, and is the same if the batch is redone.
+    """
+    batch_time = F.current_timestamp()
+    sightings = stream.groupBy(*map(quoted, stream.columns)).agg((F.min(batch_time) == batch_time).alias("_is_new"))
+    return sightings.where("_is_new").drop("_is_new")
+
+
+class BagTotals(LiveSums):
     """Bags per complete flight key and day. Rows that differ only in ``received_at`` are one message."""
 
     keys = (*FLIGHT_KEY, "bag_date")
 
     def changes(self, bags: DataFrame) -> DataFrame:
-        messages = standard_bags(bags.drop("received_at").distinct()).withColumnRenamed("service_date", "bag_date")
-        return (
-            drop_incomplete(messages, self.keys)
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("messages"),
-                sum_or_zero("bag_count").alias("total_bags"),
-                sum_or_zero("transfer_bag_count").alias("transfer_bags"),
-                sum_or_zero("checked_bag_count").alias("checked_bags"),
-            )
-            .withColumn("transfer_checked_ratio", ratio_or_zero("transfer_bags", "checked_bags"))
-            .withColumn(PART, year_month("bag_date"))
+        messages = standard_bags(_first_sightings(bags.drop("received_at")))
+        return drop_incomplete(messages.withColumnRenamed("service_date", "bag_date"), self.keys).select(
+            *self.keys,
+            year_month("bag_date").alias(PART),
+            F.lit(1).alias("messages"),
+            F.zeroifnull("bag_count").alias("total_bags"),
+            F.zeroifnull("transfer_bag_count").alias("transfer_bags"),
+            F.zeroifnull("checked_bag_count").alias("checked_bags"),
         )
+
+    def read(self) -> DataFrame:
+        return super().read().withColumn("transfer_checked_ratio", ratio_or_zero("transfer_bags", "checked_bags"))

@@ -10,7 +10,7 @@ from rampwise.operators.ordering import top_per_group
 from rampwise.reports.rankings import TOP_FLIGHTS, hardest_first
 from rampwise.reports.scores import risk_scores, scored_flights
 from rampwise.storage import materialize
-from rampwise.streaming.live_table import PART, LiveTable
+from rampwise.streaming.live_table import PART, LiveSums, LiveTable
 
 
 class WatchLists(LiveTable):
@@ -37,7 +37,7 @@ class WatchLists(LiveTable):
         return top_per_group(contenders, self.keys, hardest_first(), TOP_FLIGHTS, "rank_at_origin")
 
 
-class BucketOutcomes(LiveTable):
+class BucketOutcomes(LiveSums):
     """How often the flights of each bucket turned out difficult, per departure date.
 
     A score and its flight match if they were received within ``match_within`` of each other, after
@@ -67,10 +67,6 @@ class BucketOutcomes(LiveTable):
             F.col("fds").alias("total_fds"),
         )
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        """Add the batch's matches to the stored totals."""
-        self.table.update(self._summed(None, batch), self._summed, number)
-
     def read(self) -> DataFrame:
         means = {
             "observed_share": F.col("difficult_flights") / F.col("flights"),
@@ -81,8 +77,3 @@ class BucketOutcomes(LiveTable):
     def _watermarked(self, rows: DataFrame, moment: str, *columns: str) -> DataFrame:
         timed = rows.select("flight_id", *columns, as_instant("received_at").alias(moment))
         return timed.withWatermark(moment, self.disorder)
-
-    def _summed(self, stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        parts = new if stored is None else stored.unionByName(new)
-        totals = (F.sum(name).alias(name) for name in ("flights", "difficult_flights", "total_fds"))
-        return parts.groupBy(*self.keys, PART).agg(*totals)

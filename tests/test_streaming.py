@@ -1,4 +1,4 @@
-"""Every job is stopped at the worst moment: after it has stored a batch, before it has noted its progress."""
+"""Every job is stopped twice in one batch: before it has stored it, and before it has noted that it did."""
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -37,12 +37,16 @@ def follow(spark, tmp_path):
             type(job).apply(job, batch, number)
             raise RuntimeError("stopped on purpose")
 
+        def read_and_stop(batch, number):
+            batch.collect()
+            raise RuntimeError("stopped on purpose")
+
         for wave in waves:
             for name, rows in wave.items():
                 raw_table(spark, name, rows).write.parquet(str(tmp_path / name), mode="append")
-            if wave is waves[1]:
+            for stop in (read_and_stop, apply_and_stop) if wave is waves[1] else ():
                 with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-                    patch.setattr(job, "apply", apply_and_stop)
+                    patch.setattr(job, "apply", stop)
                     catch_up()
             catch_up()
         return job.read()
@@ -61,7 +65,7 @@ def test_a_resent_bag_message_counts_once_however_late_it_comes(spark, follow, o
     message = {"bag_tag_number": "1", "bag_count": "3", "transfer_bag_count": "1", "checked_bag_count": "2"}
     first = [message, message, message | {"date": "TBD"}, message | {"dest": ""}]
     second = [message | {"received_at": datetime(2030, 1, 1)}, message | {"origin": "aaa"}]
-    totals = follow(BagTotals(spark, output), {"bags": first}, {"bags": second})
+    totals = follow(BagTotals(spark, output), {"bags": first}, {"bags": second}, {"bags": first + second})
     assert_same_rows(totals, [("ZZ", "1", "AAA", "BBB", date(2024, 3, 1), 2, 6.0, 2.0, 4.0, 0.5)])
 
 
