@@ -39,9 +39,13 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     ``distinct`` would shuffle every copy of a row to one task, whereas an aggregate merges the copies
     where they are read. The current time is that of the batch, and is the same if the batch is redone.
     """
-    batch_time = F.current_timestamp()
-    sightings = stream.groupBy(*map(quoted, stream.columns)).agg((F.min(batch_time) == batch_time).alias("_is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*map(quoted, stream.columns))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_in_one_batch"))
+        .where("_in_one_batch")
+        .drop("_in_one_batch")
+    )
 
 
 class BagTotals(LiveSums):
