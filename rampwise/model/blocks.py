@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from rampwise.model.trees import Forest, to_bins
 from rampwise.session import core_count
 
 MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 1_000_000
+# Arrow batches have 10,000 rows by default; a histogram stays in the cache for a whole block.
+BATCHES_PER_BLOCK = 6
 
 _ARRAY_TYPES = {"bins": "u1", "labels": "u1", "tickets": "<u4", "log_odds": "<f8"}
 BLOCK_SCHEMA = "fold int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
@@ -21,7 +24,7 @@ BLOCK_SCHEMA = "fold int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPE
 
 @dataclass(frozen=True)
 class Block:
-    """One Arrow batch of one fold's rows, which Spark holds as a single row of ``BLOCK_SCHEMA``.
+    """Some of one fold's rows, which Spark holds as a single row of ``BLOCK_SCHEMA``.
 
     A row's ticket is a hash of its id. It decides which trees draw the row, so that neither the
     partitioning nor a retried task changes the samples. ``log_odds`` is the prediction so far.
@@ -65,10 +68,10 @@ def pack(
     beginnings = {fold: (forest.edges, forest.start) for fold, forest in forests.items()}
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.Table.from_batches, batched(batches, BATCHES_PER_BLOCK)):
             fold = batch["fold"][0].as_py()
             edges, start = beginnings[fold]
-            bins = to_bins(input_matrix(batch["values"]), edges)
+            bins = to_bins(input_matrix(batch["values"].combine_chunks()), edges)
             labels, tickets = batch["difficult"].to_numpy(), batch["ticket"].to_numpy()
             yield Block(fold, bins, labels, tickets, np.full(len(batch), start)).packed()
 
