@@ -1,9 +1,12 @@
 """Recent history of a flight's departure slot, arrival slot and route.
 
 Flights are first summed to one row per group and departure date; only those series are windowed.
+The rolling statistics include a flight's own date, and with it its own outcome: they describe, but
+do not forecast. ``with_prior_history`` leaves that date out.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from pyspark.sql import functions as F
 from rampwise.columns import ROUTE
 from rampwise.operators.keyed import attach, drop_incomplete
 from rampwise.operators.rolling import Frame
-from rampwise.session import core_count
+from rampwise.session import core_count, run_together
+from rampwise.storage import materialize
 
 DEPARTURE_SLOT = ("origin", "dep_hour")
 ARRIVAL_SLOT = ("dest", "arr_hour")
@@ -83,27 +87,20 @@ def route_history(flights: DataFrame) -> DataFrame:
     return with_route_rates(_on_all_cores(route_series(flights), ROUTE))
 
 
-def _attach_by_date(flights: DataFrame, series: DataFrame, group: Sequence[str], *columns: str) -> DataFrame:
-    keys = [*group, "dep_date"]
-    return attach(flights, series.select(*keys, *columns), keys)
-
-
-def with_history(flights: DataFrame, departures: DataFrame, arrivals: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the statistics of the three histories as of each flight's departure date.
-
-    They include that date, and with it the flight's own outcome: they describe, but do not forecast.
-    """
-    return (
-        flights.transform(_attach_by_date, departures, DEPARTURE_SLOT, "dep_delay_rate_roll28", "taxi_out_delta")
-        .transform(_attach_by_date, arrivals, ARRIVAL_SLOT, "arr_delay_rate_roll28")
-        .transform(_attach_by_date, routes, ROUTE, "route_delay_rate_roll28", "route_cxl_rate_roll28")
-    )
+def with_series(flights: DataFrame, series: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the columns of a series as of each flight's group and departure date; null if one is unknown."""
+    return attach(flights, series, [*group, "dep_date"])
 
 
 def with_prior_history(flights: DataFrame) -> DataFrame:
     """Add the shares of difficult flights over the calendar days before a flight's own, fit for forecasts."""
-    enriched = flights
-    for name, group in PRIOR_RATES.items():
+
+    def prior_rates(name: str, group: Sequence[str]) -> DataFrame:
         rate = Frame.days_before(group, "dep_date", RATE_DATES).share("difficult_flights", "flights", RATE_MIN_DATES)
-        enriched = _attach_by_date(enriched, daily_series(flights, group).withColumn(name, rate), group, name)
+        return materialize(daily_series(flights, group).select(*group, "dep_date", rate.alias(name)))
+
+    series = run_together(flights.sparkSession, *(partial(prior_rates, *rate) for rate in PRIOR_RATES.items()))
+    enriched = flights
+    for rates, group in zip(series, PRIOR_RATES.values()):
+        enriched = with_series(enriched, rates, group)
     return enriched

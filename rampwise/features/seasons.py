@@ -1,25 +1,27 @@
 """Features by month of the year, pooled across years."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rampwise.functions.arithmetic import indicator
 from rampwise.operators.keyed import attach
 
 PEAK_MONTHS = 4
 _TYPE_MONTH = ("aircraft_type", "dep_month")
 
 
-def peak_months(flights: DataFrame, count: int = PEAK_MONTHS) -> DataFrame:
+def peak_months(flights: DataFrame, count: int = PEAK_MONTHS) -> list[int]:
     """The ``count`` months with most departures; ties go to the earlier month."""
     volumes = flights.groupBy("dep_month").agg(F.count("dep_month").alias("dated_flights"))
     busiest = volumes.where(F.col("dated_flights") > 0).orderBy(F.desc("dated_flights"), "dep_month")
-    return busiest.limit(count).select("dep_month")
+    return [row.dep_month for row in busiest.take(count)]
 
 
-def with_peak_season(flights: DataFrame, peaks: DataFrame) -> DataFrame:
+def with_peak_season(flights: DataFrame, peaks: Sequence[int]) -> DataFrame:
     """Add ``is_peak_season``: 1 if the flight leaves in one of the ``peak_months``."""
-    flagged = peaks.withColumn("is_peak_season", F.lit(1))
-    return attach(flights, flagged, ["dep_month"]).fillna(0, "is_peak_season")
+    return flights.withColumn("is_peak_season", indicator(F.col("dep_month").isin(*peaks)))
 
 
 def type_rates(flights: DataFrame) -> DataFrame:

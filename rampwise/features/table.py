@@ -5,53 +5,59 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY
-from rampwise.features.airports import (
-    hourly_arrivals,
-    hub_airports,
-    with_airport_details,
-    with_congestion,
-    with_hub_flags,
-)
+from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, ROUTE
+from rampwise.features import airports, history, loads, seasons, turns
 from rampwise.features.flights import DIFFICULT_DELAY_MINUTES, with_difficulty, with_schedule
-from rampwise.features.history import arrival_history, departure_history, route_history, with_history
-from rampwise.features.loads import load_totals, with_loads
-from rampwise.features.seasons import peak_months, type_rates, with_peak_season, with_type_rate
-from rampwise.features.turns import typical_turns, with_turn_slack
+from rampwise.operators.keyed import attach
 from rampwise.session import run_together, spread
-from rampwise.sources.standard import (
-    standard_airports,
-    standard_bags,
-    standard_bookings,
-    standard_flights,
-    with_flight_id,
-)
+from rampwise.sources import standard
 from rampwise.sources.tables import RawTables
 from rampwise.storage import materialize
 
 
-def _with_network_features(flights: DataFrame) -> DataFrame:
-    """Add what all the stored flights together tell about each one.
+def _stored_features(rows: DataFrame, *also: str) -> DataFrame:
+    """Store those columns of ``rows`` that go into the feature table."""
+    return materialize(rows.select(*(name for name in rows.columns if name in FEATURE_TYPES or name in also)))
 
-    Every statistic reads the few columns that it needs and is stored in turn. Its measured size then
-    decides whether it is broadcast, so the flights are never shuffled for a small one.
+
+def _departure_slots(flights: DataFrame) -> DataFrame:
+    return airports.with_congestion(history.departure_history(flights), airports.hourly_arrivals(flights))
+
+
+def _route_ends(flights: DataFrame, details: DataFrame) -> DataFrame:
+    routes = airports.with_hub_flags(flights.select(*ROUTE).distinct(), airports.hub_airports(flights))
+    return airports.with_airport_details(routes, details)
+
+
+def _with_network_features(flights: DataFrame, details: DataFrame) -> DataFrame:
+    """Add what the airport list and all the stored flights together tell about each flight.
+
+    Features that share a key are combined before they meet the flights, and every such lookup is
+    stored. Its measured size decides whether it is broadcast, so no small one costs a shuffle.
     """
 
-    def stored(statistic: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: materialize(statistic(flights))
+    def stored(lookup: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: _stored_features(lookup(flights))
 
-    turns, hubs, peaks, rates, arrivals, *histories = run_together(
+    typical, ends, departures, arrivals, routes, rates, peaks = run_together(
         flights.sparkSession,
-        *map(stored, (typical_turns, hub_airports, peak_months, type_rates, hourly_arrivals)),
-        *map(stored, (departure_history, arrival_history, route_history)),
+        stored(turns.typical_turns),
+        stored(partial(_route_ends, details=details)),
+        stored(_departure_slots),
+        stored(history.arrival_history),
+        stored(history.route_history),
+        stored(seasons.type_rates),
+        partial(seasons.peak_months, flights),
     )
     return (
-        flights.transform(with_history, *histories)
-        .transform(with_congestion, arrivals)
-        .transform(with_turn_slack, turns)
-        .transform(with_type_rate, rates)
-        .transform(with_peak_season, peaks)
-        .transform(with_hub_flags, hubs)
+        flights.transform(history.with_series, departures, history.DEPARTURE_SLOT)
+        .fillna(0, "arrivals_same_hour")
+        .transform(history.with_series, arrivals, history.ARRIVAL_SLOT)
+        .transform(history.with_series, routes, ROUTE)
+        .transform(attach, ends, ROUTE, match_nulls=True)
+        .transform(turns.with_turn_slack, typical)
+        .transform(seasons.with_type_rate, rates)
+        .transform(seasons.with_peak_season, peaks)
     )
 
 
@@ -63,13 +69,13 @@ def feature_table(
     Each raw table is read and parsed once. ``load_keys`` matches bookings and bags to flights;
     ``DATED_FLIGHT_KEY`` gives totals per day instead of over all dates.
     """
-    typed = standard_flights(spread(with_flight_id(raw.flights), "flight_id"))
-    totals = load_totals(standard_bookings(raw.bookings), standard_bags(raw.bags), load_keys)
-    airports = standard_airports(raw.airports)
+    typed = standard.standard_flights(spread(standard.with_flight_id(raw.flights), "flight_id"))
+    totals = loads.load_totals(standard.standard_bookings(raw.bookings), standard.standard_bags(raw.bags), load_keys)
+    details = standard.standard_airports(raw.airports)
 
     def flight_features() -> DataFrame:
-        kept = materialize(typed.select(*(name for name in typed.columns if name in (*FEATURE_TYPES, *load_keys))))
-        return _with_network_features(with_schedule(with_difficulty(kept, delay_minutes)))
+        labelled = with_difficulty(_stored_features(typed, *load_keys), delay_minutes)
+        return _with_network_features(with_schedule(labelled), details)
 
     flights, totals = run_together(raw.flights.sparkSession, flight_features, partial(materialize, totals))
-    return with_airport_details(with_loads(flights, totals, load_keys), airports).select(*FEATURE_TYPES)
+    return loads.with_loads(flights, totals, load_keys).select(*FEATURE_TYPES)

@@ -7,7 +7,7 @@ renews everything after it, and outputs of different models are never mixed.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from rampwise.plans.exploration import EXPLORATORY_REPORTS, FEATURE_TABLE, publi
 from rampwise.plans.insights import INSIGHT_REPORTS, publish_insights
 from rampwise.plans.rankings import RANKING_REPORTS, publish_rankings
 from rampwise.plans.scoring import write_model_scores
+from rampwise.session import run_together
 from rampwise.sources.csv_folder import CsvFolder
 from rampwise.sources.csv_reports import read_report, report_path
 from rampwise.sources.score_file import SCORE_FILE
@@ -54,14 +55,9 @@ class _Receipts:
         return receipt
 
 
-def _row_counts(spark: SparkSession, output: str) -> DataFrame:
-    counts = [
-        read_report(spark, report_path(output, name), "first_column string").agg(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count")
-        )
-        for name in MAIN_OUTPUTS
-    ]
-    return reduce(DataFrame.union, counts)
+def _row_count(spark: SparkSession, output: str, name: str) -> DataFrame:
+    rows = read_report(spark, report_path(output, name))
+    return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
 
 
 def run_all(
@@ -94,4 +90,5 @@ def run_all(
     scored = stage("scoring", trained, reports(SCORE_FILE, IMPORTANCE_REPORT), score)
     stage("rankings", scored, reports(*RANKING_REPORTS), lambda: publish_rankings(spark, score_file, output))
     stage("insights", scored, reports(*INSIGHT_REPORTS), advise)
-    return _row_counts(spark, output)
+    counts = run_together(spark, *(partial(_row_count, spark, output, name) for name in MAIN_OUTPUTS))
+    return reduce(DataFrame.union, counts)
