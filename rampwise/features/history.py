@@ -97,10 +97,11 @@ def with_prior_history(flights: DataFrame) -> DataFrame:
 
     def prior_rates(name: str, group: Sequence[str]) -> DataFrame:
         rate = Frame.days_before(group, "dep_date", RATE_DATES).share("difficult_flights", "flights", RATE_MIN_DATES)
-        return materialize(daily_series(flights, group).select(*group, "dep_date", rate.alias(name)))
+        series = _on_all_cores(daily_series(flights, group), group)
+        return materialize(series.select(*group, "dep_date", rate.alias(name)))
 
-    series = run_together(flights.sparkSession, *(partial(prior_rates, *rate) for rate in PRIOR_RATES.items()))
+    stored = run_together(flights.sparkSession, *(partial(prior_rates, *rate) for rate in PRIOR_RATES.items()))
     enriched = flights
-    for rates, group in zip(series, PRIOR_RATES.values()):
+    for rates, group in zip(stored, PRIOR_RATES.values()):
         enriched = with_series(enriched, rates, group)
     return enriched

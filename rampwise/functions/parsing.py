@@ -57,8 +57,8 @@ def _padded(grammar: str) -> str:
     return rf"\p{{IsWhite_Space}}*+(?:{grammar})\p{{IsWhite_Space}}*+"
 
 
-def _converted(raw: str, usual: str, grammar: str, kind: str) -> str:
-    return f"""try_cast(CASE WHEN {_matches(raw, usual)} THEN {raw}
+def _converted(raw: str, grammar: str, kind: str) -> str:
+    return f"""try_cast(CASE WHEN {_matches(raw, grammar)} THEN {raw}
         WHEN {_matches(raw, _padded(grammar))} THEN {_trimmed(raw)} END AS {kind})"""
 
 
@@ -83,7 +83,7 @@ def as_cell(raw: str) -> Column:
 
 def as_number(raw: str) -> Column:
     """A finite decimal numeral as a double."""
-    number = _converted(raw, r"\d+", _NUMERAL, "DOUBLE")
+    number = _converted(raw, _NUMERAL, "DOUBLE")
     # The remainder keeps finite values and turns an overflow such as 1e999 into NaN. A comparison
     # would mention the number twice, and Spark would then parse it twice.
     return F.expr(f"nanvl({number} % double('inf'), NULL)")
@@ -106,7 +106,7 @@ def as_flag(raw: str) -> Column:
 
 def as_date(raw: str) -> Column:
     """A real day written as ``yyyy-MM-dd``."""
-    return F.expr(_converted(raw, _DATE, _DATE, "DATE"))
+    return F.expr(_converted(raw, _DATE, "DATE"))
 
 
 def as_time(raw: str) -> Column:
