@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.columns import FLIGHT_KEY
+from rampwise.errors import require_columns
 from rampwise.features.flights import with_difficulty
 from rampwise.functions.calendar import year_month
 from rampwise.operators.keyed import all_known, drop_incomplete
@@ -38,6 +39,7 @@ class Departures:
 
     def merge(self, load: DataFrame) -> None:
         """Merge raw flights, rewriting only the months that they touch. Unidentifiable rows are quarantined."""
+        require_columns("flights", load.columns, "flight_id", "received_at")
         kept = ["flight_id", "received_at", F.struct("*").alias("raw")]
         flights = with_difficulty(parse_flights(load, TableLayout("flights", load.columns), kept))
         accepted = drop_incomplete(flights.drop("raw"), DEPARTURE_KEY).withColumn("month", year_month("dep_ts"))

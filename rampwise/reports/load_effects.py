@@ -33,6 +33,7 @@ class LoadBins:
 
     @classmethod
     def of(cls, flights: DataFrame) -> "LoadBins":
+        """Prepare the binning of these flights."""
         return cls(flights, count_distribution(flights, "pnr_rows"))
 
     def assign(self, bins: int = QUINTILES) -> DataFrame:
@@ -76,7 +77,7 @@ class LoadBins:
         return self.flights.withColumn("load_bin", quantile_bin(F.col("pnr_rows"), edges))
 
     def _curve(self, most_bins: int, column: str, mean: str) -> DataFrame:
-        bins = self.flights.select("pnr_rows").dropna().distinct().limit(most_bins).count()
+        bins = min(most_bins, self.flights.select("pnr_rows").dropna().distinct().count())
         return (
             self._binned(quantile_edges(self.loads, bins))
             .dropna(subset="load_bin")

@@ -52,14 +52,18 @@ class StoredTable:
         """Replace the partitions that occur in ``changes`` by ``combine(their stored rows, changes)``.
 
         The stored rows are None in the first update, and ``combine`` must leave no partition empty.
-        An update whose ``version`` has been reached already is skipped, which lets a stream that
-        passes its batch number apply each batch exactly once.
+        An update whose ``version`` is the current one is skipped, which lets a stream that passes its
+        batch number apply each batch exactly once.
         """
         # Computed even if then skipped: a stream saves its state only when its batch has been read.
         with staged(self.spark, changes) as changes:
             current = self.version()
             version = current + 1 if version is None else version
+            if version < current:
+                raise InputError(f"{self.path} is past version {version}; has its stream lost its checkpoint?")
             touched = self.partitions_of(changes)
+            if None in touched:
+                raise InputError(f"rows for {self.path} have no {self.partition_column}")
             if current == NO_VERSION:
                 self._publish(version, combine(None, changes), touched, earlier={})
             elif touched and version > current:

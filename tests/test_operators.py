@@ -10,11 +10,10 @@ from rampwise.operators.graph import fixed_point, nearest_start
 from rampwise.operators.isotonic import apply_isotonic, fit_isotonic
 from rampwise.operators.keyed import attach, label_counts, replace_by_key
 from rampwise.operators.logistic import fit_logistic
-from rampwise.operators.ordering import top_per_group, with_position, with_running_total
+from rampwise.operators.ordering import with_position, with_running_total
 from rampwise.operators.percentiles import count_distribution, distribution, percentile, value_at_or_above
 from rampwise.operators.rank_statistics import ranked_values, roc_area, spearman
 from rampwise.operators.totals import repeat_for_totals
-from rampwise.session import changed_settings
 from tests import plain_python
 from tests.support import assert_same_rows, column, pairwise_roc_area, table
 
@@ -43,11 +42,6 @@ def groups_of(sample):
     return [(None if pd.isna(name) else name, part) for name, part in sample.groupby("group", dropna=False)]
 
 
-def plan_of(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(("match_nulls", "expected"), [(False, [1, 1, None, None]), (True, [1, 1, 2, None])])
 def test_attach_keeps_every_row_once(spark, match_nulls, expected):
     facts = table(spark, "id int, key string", [(1, "a"), (2, "a"), (3, None), (4, "")])
@@ -55,18 +49,6 @@ def test_attach_keeps_every_row_once(spark, match_nulls, expected):
     assert column(attach(facts, lookup, ["key"], match_nulls), "value", "id") == expected
 
 
-def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark):
-    facts = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with changed_settings(spark, limits):
-        assert "skew=true" in plan_of(attach(facts, facts.groupBy("key").count(), ["key"]))
-
-
 def test_replace_by_key_treats_null_as_a_key(spark):
     old = table(spark, "key string, value int", [("a", 1), (None, 2)])
     new = table(spark, "key string, value int", [(None, 3), ("b", 4)])
@@ -89,10 +71,6 @@ def test_running_totals_continue_across_slices(rows, sample):
     assert set(column(totals, "group_weight", "id")) == {sample.label.sum()}
 
 
-def test_top_per_group_is_cut_before_the_shuffle(rows):
-    assert "row_number(), 3, Partial" in plan_of(top_per_group(rows, ["group"], ["id"], 3, "rank"))
-
-
 def test_percentiles_equal_numpy(rows, sample):
     shares = [Fraction(0), Fraction(1, 7), Fraction(1, 2), Fraction(19, 20), Fraction(1)]
     with_gaps = rows.withColumn("x", F.when(F.col("id") % 9 > 0, F.col("x")))

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.standard import respell_times, standard_airports, standard_bookings, standard_flights
 from rampwise.sources.stored_table import StoredTable
-from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, staged
+from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, scratch_path, staged
 from tests.support import assert_same_rows, column, raw_table, table
 
 
@@ -28,6 +29,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match=CHECKPOINT_SETTING):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_a_staged_table_is_gone_after_its_block(spark):
     with staged(spark, spark.range(1, numPartitions=1)) as rows:
         (file,) = rows.inputFiles()
@@ -183,6 +190,12 @@ class TestStoredTable:
             stored.update(table(spark, self.SCHEMA, [("01", "a", 7)]), lambda old, new: old.union(new), version=5)
         assert (stored.version(), column(stored.read(), "value", "value")) == (5, [1, 2, 3, 7])
 
+    @pytest.mark.parametrize(("month", "version"), [("01", 1), (None, 9)], ids=["old version", "no partition"])
+    def test_an_update_that_would_lose_rows_is_refused(self, spark, stored, month, version):
+        stored.upsert(table(spark, self.SCHEMA, [("01", "a", 1)]), ["key"], version=2)
+        with pytest.raises(InputError):
+            stored.upsert(table(spark, self.SCHEMA, [(month, "c", 4)]), ["key"], version)
+
     def test_a_table_can_start_empty(self, spark, output):
         stored = StoredTable(spark, output, "month")
         with pytest.raises(InputError):
