@@ -59,7 +59,7 @@ ARGUMENTS = {
     "table": {"help": "folder of the stored table"},
     "risks": {"help": "Parquet table with flight_id and probability"},
     "load": {"help": "Parquet table of raw flights"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of the queries listed below"},
     "job": {"choices": list(STREAMS)},
     "trees": {"type": int, "help": "trees per fold (default: %(default)s)"},
     "rows": {"type": int, "help": "rows to show (default: %(default)s)"},
@@ -175,6 +175,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
+    """A sub-command per function: its parameters are the arguments, optional if they have a default."""
     parser = argparse.ArgumentParser(prog="rampwise", description="Flight-operations analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8] (default: that of spark-submit)")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -186,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
             else:
                 command.add_argument(f"--{parameter.name}", default=parameter.default, **ARGUMENTS[parameter.name])
+
+    show = commands.choices["show"]
+    show.formatter_class = argparse.RawDescriptionHelpFormatter
+    show.epilog = "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

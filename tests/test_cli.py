@@ -34,3 +34,10 @@ def test_a_query_is_shown(small_extract, capsys):
 def test_faulty_input_ends_with_a_message(output):
     with pytest.raises(SystemExit, match="rampwise: .* is absent"):
         cli.main(["insights", output])
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["show", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in cli.QUERIES.items())
