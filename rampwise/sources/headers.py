@@ -33,6 +33,7 @@ class Field:
 
     @property
     def exact_names(self) -> tuple[str, ...]:
+        """The names that are matched exactly, best first."""
         return (self.name, *self.synonyms) if self.match_own_name else self.synonyms
 
     def find(self, header: Sequence[str]) -> str | None:

@@ -75,6 +75,7 @@ class LiveSums(LiveTable):
     """A live table whose ``changes`` are amounts, which are added to the stored totals of their keys."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Sum the batch per key and add it to the table."""
         self.table.update(self._summed(None, batch), self._summed, number)
 
     def _summed(self, stored: DataFrame | None, new: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class BookingTotals(LiveTable):
         self.buckets = buckets
 
     def changes(self, bookings: DataFrame) -> DataFrame:
+        """The new totals of every key that gains a booking."""
         totals = booking_totals(standard_bookings(bookings))
         return totals.withColumn(PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
@@ -54,6 +55,7 @@ class BagTotals(LiveSums):
     keys = (*FLIGHT_KEY, "bag_date")
 
     def changes(self, bags: DataFrame) -> DataFrame:
+        """One row of amounts for each message that has not been seen before."""
         messages = standard_bags(_first_sightings(bags.drop("received_at")))
         return drop_incomplete(messages.withColumnRenamed("service_date", "bag_date"), self.keys).select(
             *self.keys,
@@ -65,4 +67,5 @@ class BagTotals(LiveSums):
         )
 
     def read(self) -> DataFrame:
+        """The totals, with the ratio of transfer bags to checked bags."""
         return super().read().withColumn("transfer_checked_ratio", ratio_or_zero("transfer_bags", "checked_bags"))

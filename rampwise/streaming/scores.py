@@ -30,6 +30,7 @@ class WatchLists(LiveTable):
         self.table.update(self._hardest(None, batch), self._hardest, number)
 
     def read(self) -> DataFrame:
+        """The lists, with each flight's ``rank_at_origin``."""
         return super().read().select(*self.keys, "rank_at_origin", "flight_id", "fds", "fds_bucket")
 
     def _hardest(self, listed: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ class BucketOutcomes(LiveSums):
         self.disorder = disorder
 
     def changes(self, flights: DataFrame, risks: DataFrame) -> DataFrame:
+        """One row of amounts for each dated flight that meets its score in time."""
         outcomes = self._watermarked(labelled_flights(flights), "reported_at", "dep_date", "difficult")
         scores = self._watermarked(risk_scores(risks), "scored_at", "fds", "fds_bucket")
         reach = F.expr(f"INTERVAL {self.match_within}")
@@ -68,6 +70,7 @@ class BucketOutcomes(LiveSums):
         )
 
     def read(self) -> DataFrame:
+        """The counts, with the observed share of difficult flights next to their mean score."""
         means = {
             "observed_share": F.col("difficult_flights") / F.col("flights"),
             "mean_fds": F.col("total_fds") / F.col("flights"),

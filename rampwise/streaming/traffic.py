@@ -28,6 +28,7 @@ class HourlyCongestion(LiveTable):
     keys = ("airport", "hour_start")
 
     def changes(self, flights: DataFrame) -> DataFrame:
+        """The new counts of every hour that gains a movement. Each end of a flight counts on its own."""
         both_ends = F.array(_movement("origin", "dep_ts", leaves=True), _movement("dest", "arr_ts", leaves=False))
         movements = labelled_flights(flights).select(F.inline(both_ends), "difficult")
         leaves = F.col("leaves")
@@ -49,6 +50,7 @@ class RouteRates(LiveTable):
     keys = (*ROUTE, "dep_date")
 
     def changes(self, flights: DataFrame) -> DataFrame:
+        """The new daily counts of every route and date that gains a flight."""
         return route_series(labelled_flights(flights)).withColumn(PART, year_month("dep_date"))
 
     def apply(self, batch: DataFrame, number: int) -> None:

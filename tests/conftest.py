@@ -25,6 +25,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = start_session("local[4]", overrides)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,7 @@
 """Properties of plans and partitions that decide whether the jobs hold up on large, skewed data."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,24 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed, many_slices):
     assert hot.where("position <> id / 3 + 1").isEmpty()
 
 
+def test_row_numbers_survive_the_loss_of_shuffle_output(spark, skewed, many_slices):
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_the_executor_again_and_again():
+        for _ in range(30):
+            if not finished.wait(0.05):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose_the_executor_again_and_again)
+    losses.start()
+    try:
+        placed = with_position(skewed.repartition(5), [], ["id"])
+    finally:
+        finished.set()
+        losses.join()
+    assert placed.where("position = id + 1").count() == placed.count() == ROWS
+
+
 def test_top_rows_of_a_group_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in final_plan(top_per_group(skewed, ["key"], ["id"], 3, "rank"))
 
