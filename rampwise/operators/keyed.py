@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.arithmetic import sum_or_zero
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def _side_by_side(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[Column], list[str]]:
     """``other`` with its keys renamed, the null-safe comparison of the keys, and their new names."""
@@ -33,6 +35,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], match_nulls:
     return rows.join(lookup, conditions, "left").drop(*twins)
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of a few numbers per row, and have it broadcast only if it is within the bound."""
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def replace_by_key(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``replacements`` together with the rows whose key they lack. Null is a key value of its own."""
     replaced, conditions, _ = _side_by_side(replacements.select(*keys), keys)

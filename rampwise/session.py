@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,7 +48,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

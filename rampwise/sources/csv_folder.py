@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate, islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,10 @@ from rampwise.session import run_together
 from rampwise.sources.csv_reports import CSV_DIALECT
 from rampwise.sources.discovery import FACT_FILE_KEYS, choose_files
 from rampwise.sources.tables import RawTables
-from rampwise.storage import list_folder, read_bytes, require_complete
+from rampwise.storage import list_folder, read_blocks, require_complete
 
 FILE_KEYS = FACT_FILE_KEYS | {"airports": ("airportsdata", "airports"), "playbook": ("playbook",)}
 OPTIONAL_ROLES = ("playbook",)
-MAX_HEADER_BYTES = 2**16
 _PLACE = "_place_in_source"
 
 
@@ -54,11 +54,20 @@ def _files_by_format(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     return files
 
 
+def _header(spark: SparkSession, file: str, encoding: str) -> list[str]:
+    """The first record, however long. It is whole once a second one has begun."""
+    records = []
+    for start in accumulate(read_blocks(spark, file)):
+        text = start.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
+        if len(records := list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2))) > 1:
+            break
+    return records[0] if records else []
+
+
 def _text_schema(spark: SparkSession, file: str, encoding: str) -> StructType:
     """A string column per header name. Of equal names the leftmost is kept, where Spark would rename all."""
-    start = read_bytes(spark, file, MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
     schema = StructType()
-    for position, name in enumerate(next(filter(None, csv.reader(io.StringIO(start, newline=""))), []), start=1):
+    for position, name in enumerate(_header(spark, file, encoding), start=1):
         is_new = name and name.lower() not in map(str.lower, schema.names)
         schema.add(name if is_new else f"{name}#{position}", "string")
     return schema

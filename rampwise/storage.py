@@ -1,8 +1,9 @@
 """Paths on any file system that Spark can reach, and scratch tables in the shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from rampwise.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_ID = uuid4().hex
+_BLOCK_BYTES = 1 << 16
+_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 @dataclass(frozen=True, order=True)
@@ -51,6 +54,18 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_complete(spark: SparkSession, path: str) -> None:
     """Stop unless ``path`` is a plain file or a folder that Spark has finished writing."""
     if not exists(spark, path):
@@ -59,19 +74,20 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise InputError(f"{path} is half-written; run the job that writes it again")
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
-    """Return the first ``limit`` bytes of a file."""
+def read_blocks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """Yield the bytes of a file from its beginning, for as long as the caller asks."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readNBytes(limit))
+        while block := bytes(stream.readNBytes(_BLOCK_BYTES)):
+            yield block
     finally:
         stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """Return the text of a small file, or None if there is none."""
-    return read_bytes(spark, path).decode() if exists(spark, path) else None
+    return b"".join(read_blocks(spark, path)).decode() if exists(spark, path) else None
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -100,7 +116,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rampwise-"))
+    file_system, location = _locate(spark, tempfile.mkdtemp(prefix="rampwise-"))
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
@@ -120,24 +138,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
+def _store(spark: SparkSession, rows: DataFrame, made: list[str]) -> DataFrame:
+    path = scratch_path(spark, "table")
+    made.append(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
+    """Compute ``rows`` once, into a table that lasts as long as the current ``scratch_scope``, if any.
 
     Unlike a cache, the table outlives a lost executor, ends the lineage, lets every query prune
     columns, and gives the planner a measured size to decide broadcasts by.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows.sparkSession, rows, _scope.get([]))
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """A scratch table in ``spark`` that lasts for one block, so that a job without an end leaves none behind."""
-    path = scratch_path(spark, "staged")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the scratch tables that were made within it."""
+    made: list[str] = []
+    token = _scope.set(made)
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        _scope.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def keep_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    outer = _scope.get([])
+    with scratch_scope(spark):
+        return _store(spark, build(), outer)
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_scope`` that begins by storing ``rows`` as a table of the session ``spark``."""
+    with scratch_scope(spark):
+        yield _store(spark, rows, _scope.get())
