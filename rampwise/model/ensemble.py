@@ -12,19 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.errors import require_columns
 from rampwise.functions.scores import difficulty_score, score_bucket
 from rampwise.model.boosting import BoostingSettings, fit_forests
 from rampwise.model.folds import training_rows, with_time_folds
 from rampwise.model.inputs import UNINFORMED_PROBABILITY, input_matrix, input_names, input_values, label_balance
 from rampwise.model.recalibration import fit_calibrators
-from rampwise.model.trees import NODE, Forest
+from rampwise.model.trees import FOREST_FIELDS, Forest
 from rampwise.sources.tables import read_table, table_path, write_table
 from rampwise.storage import require_complete
 
 MODEL_TABLE = "model"
-_MODEL_SCHEMA = """inputs array<string>, members array<struct<
-    fold int, edges array<array<double>>, start double, trees array<binary>,
-    knots array<double>, chances array<double>
+_MODEL_SCHEMA = f"""inputs array<string>, members array<struct<
+    fold int, {FOREST_FIELDS}, knots array<double>, chances array<double>
 >>"""
 
 
@@ -42,6 +42,7 @@ class FoldClassifiers:
     ) -> "FoldClassifiers":
         """Train on a stored feature table, weighting difficult flights up to balance the classes."""
         inputs = list(inputs or input_names(features))
+        require_columns("features", input_names(features), *inputs)
         balance = label_balance(features).first()
         flights = with_time_folds(features.select("flight_id", "dep_ts", "difficult", *input_values(inputs)))
         forests = fit_forests(training_rows(flights), inputs, balance.prior_share, balance.positive_weight, settings)
@@ -108,6 +109,7 @@ class DifficultyModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``fds`` and ``fds_bucket`` to a table or stream that has the model's inputs."""
+        require_columns("features", features.columns, *self.inputs)
         members = list(self.members.values())
 
         @F.arrow_udf("double")
@@ -128,9 +130,7 @@ class DifficultyModel:
         rows = [
             {
                 "fold": fold,
-                "edges": member.forest.edges,
-                "start": member.forest.start,
-                "trees": [tree.tobytes() for tree in member.forest.trees],
+                **member.forest.as_fields(),
                 "knots": member.knots.tolist(),
                 "chances": member.chances.tolist(),
             }
@@ -144,11 +144,7 @@ class DifficultyModel:
         require_complete(spark, table_path(folder, MODEL_TABLE))
         (saved,) = read_table(spark, folder, MODEL_TABLE).collect()
         members = {
-            row.fold: Member(
-                Forest(row.edges, row.start, np.array([np.frombuffer(tree, NODE) for tree in row.trees])),
-                np.array(row.knots),
-                np.array(row.chances),
-            )
+            row.fold: Member(Forest.from_fields(row), np.array(row.knots), np.array(row.chances))
             for row in saved.members
         }
         return cls(saved.inputs, members)

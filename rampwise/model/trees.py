@@ -8,10 +8,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Row
 
 NODE = np.dtype([("input", "<i2"), ("last_left_bin", "u1"), ("gain", "<f4"), ("cover", "<f4"), ("value", "<f8")])
 # No bin number exceeds this, so a node that has it sends all its rows to the left.
 NO_SPLIT = 255
+FOREST_FIELDS = "edges array<array<double>>, start double, trees array<binary>"
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
@@ -66,6 +68,15 @@ class Forest:
     start: float
     trees: np.ndarray
 
+    @classmethod
+    def from_fields(cls, row: Row) -> "Forest":
+        """The forest in a row that has the ``FOREST_FIELDS``."""
+        return cls(row.edges, row.start, np.array([np.frombuffer(tree, NODE) for tree in row.trees]))
+
+    def as_fields(self) -> dict:
+        """The values of the ``FOREST_FIELDS``."""
+        return {"edges": self.edges, "start": self.start, "trees": [tree.tobytes() for tree in self.trees]}
+
     def probability(self, values: np.ndarray) -> np.ndarray:
         """The uncalibrated probability of the positive class for rows of input values."""
         return sigmoid(self.start + leaf_sum(self.trees, to_bins(values, self.edges)))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rampwise.model.boosting import TREES_PER_SNAPSHOT, BoostingSettings, fit_forests
+from rampwise.model.boosting import BoostingSettings, boost, fit_forests
 from rampwise.model.ensemble import DifficultyModel, FoldClassifiers
 from rampwise.model.explain import explain_scores, importances, most_important
 from rampwise.model.folds import training_rows, with_time_folds
@@ -82,15 +82,13 @@ def test_label_balance(spark, labels, expected):
 @pytest.mark.parametrize(
     "shape",
     [
-        pytest.param({"trees": 1, "depth": 4, "trees_per_pass": 1}, id="one deep tree"),
-        pytest.param({"trees": 5, "depth": 1, "trees_per_pass": 1}, id="trees in sequence"),
-        pytest.param(
-            {"trees": 2 * TREES_PER_SNAPSHOT, "depth": 1, "trees_per_pass": 50, "learning_rate": 0.01},
-            id="trees side by side, across a snapshot",
-        ),
+        pytest.param({"trees": 1, "depth": 4}, id="one deep tree"),
+        pytest.param({"trees": 100, "depth": 1}, id="many stumps"),
+        pytest.param({"trees": 10, "depth": 3}, id="ten trees of depth three"),
+        pytest.param({"trees": 10, "depth": 6, "learning_rate": 0.1}, id="branches that end early, larger steps"),
     ],
 )
-def test_distributed_trees_equal_an_exhaustive_search(spark, shape):
+def test_trees_equal_a_plain_sequential_fit_that_tries_every_split(spark, shape):
     settings = replace(BoostingSettings(row_share=1, input_share=1), **shape)
     generator = np.random.default_rng(5)
     values = generator.integers(0, 6, (30_000, 3)).astype(float)
@@ -100,13 +98,47 @@ def test_distributed_trees_equal_an_exhaustive_search(spark, shape):
     (forest,) = fit_forests(flights, ["a", "b", "c"], prior=0.2, positive_weight=3, settings=settings).values()
 
     log_odds, weights = np.full(len(values), np.log(0.2 / 0.8)), np.where(labels, 3, 1)
-    for _ in range(settings.trees // settings.trees_per_pass):
+    for _ in range(settings.trees):
         chance = 1 / (1 + np.exp(-log_odds))
         derivatives = weights * (chance - labels), weights * chance * (1 - chance)
-        log_odds += settings.trees_per_pass * exhaustive_tree(values, *derivatives, settings.depth, settings)
+        log_odds += exhaustive_tree(values, *derivatives, settings.depth, settings)
     assert forest.probability(values) == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-6)
 
 
+def test_a_continuous_input_is_cut_into_256_bins():
+    values = np.arange(2560.0)[:, None]
+    forest = boost(values, values[:, 0] >= 1290, 0.5, 1, BoostingSettings(trees=1, depth=1, row_share=1))
+    assert len(forest.edges[0]) == 255
+    assert (forest.probability(values) > 0.5).sum() == 2560 - 1290
+
+
+def test_a_fold_learns_from_exactly_its_bound_whatever_the_partitioning(spark):
+    rows = spark.range(5000).selectExpr("id AS flight_id", "1 AS fold", "int(id % 2) AS difficult", "id % 10 AS a")
+    settings = BoostingSettings(trees=1, depth=1, row_share=1, max_training_rows=400)
+    first, second = (fit_forests(own, ["a"], 0.5, 1, settings)[1].trees for own in (rows, rows.repartition(3)))
+    assert first["cover"].sum() == 400 * 0.5 * 0.5 and first.tobytes() == second.tobytes()
+
+
+def test_the_fold_query_predicts_the_last_four_fifths(spark, small_extract):
+    folds = models.time_folds(spark, small_extract).selectExpr("flight_id", "calibration_fold AS fold").dropna()
+    predicted = models.fold_classifiers(spark, small_extract).where("raw_probability BETWEEN 0 AND 1")
+    assert_same_rows(predicted.select("flight_id", "fold"), folds)
+
+
+def test_the_score_query_and_the_explanation_query_agree(spark, small_extract):
+    scored = models.train_and_score_flights(spark, small_extract).toPandas().sort_values("flight_id")
+    explained = models.explain_flight_scores(spark, small_extract)
+    assert len(scored) == extract.flights(spark, small_extract).count()
+    assert column(explained, "fds") == pytest.approx(scored.fds.tolist(), abs=1e-6)
+    assert pairwise_roc_area(scored.fds, scored.difficult) > 0.75
+
+
+def test_the_importance_query_marks_the_fifteen_largest_gains(spark, small_extract):
+    ranked = models.feature_importance(spark, small_extract).toPandas().sort_values("importance_rank")
+    assert ranked.in_top_15.tolist() == [True] * 15 + [False] * 25
+    assert ranked.importance_gain.is_monotonic_decreasing and ranked.importance_gain.sum() == pytest.approx(1)
+
+
 def test_every_fold_separates_the_flights_that_it_has_not_seen(classifiers, features):
     predictions = classifiers.held_out_predictions().toPandas()
     assert predictions.groupby("fold").size().tolist() == [features.count() // 5] * 4
