@@ -3,16 +3,13 @@
 import math
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.operators.keyed import attach
-from rampwise.storage import materialize
+from rampwise.storage import keep_result, materialize
 
 TOLERANCE = 1e-12
-MAX_TERMS_PER_TASK = 1_000_000
 _STEPS_PER_TABLE = 8
 
 
@@ -36,44 +33,25 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = materialize(reached.unionByName(arrivals.withColumn("hops", F.lit(hops + 1))))
 
 
-def _iterate_within_groups(terms: DataFrame, group: str, steps: int) -> DataFrame:
-    def iterate(system: pd.DataFrame) -> pd.DataFrame:
-        targets, nodes = pd.factorize(system["node"])
-        sources, factors = nodes.get_indexer(system["source"]), system["factor"].to_numpy()
-        values = np.zeros(len(nodes))
-        for _ in range(steps):
-            values = np.bincount(targets, factors * np.where(sources < 0, 1, values[sources]))
-        return pd.DataFrame({group: system[group].iloc[0], "node": nodes, "value": values})
-
-    schema = terms.select(group, "node", F.col("factor").alias("value")).schema
-    return terms.groupBy(group).applyInPandas(iterate, schema)
-
-
-def _iterate_with_joins(terms: DataFrame, group: str, steps: int) -> DataFrame:
-    values = terms.where(F.isnull("source")).select(group, "node", F.col("factor").alias("value"))
-    for step in range(1, steps):
-        values = (
-            attach(terms, values.withColumnRenamed("node", "source"), [group, "source"])
-            .groupBy(group, "node")
-            .agg(F.sum(F.col("factor") * F.coalesce("value", F.lit(1.0))).alias("value"))
-        )
-        if step % _STEPS_PER_TABLE == 0:
-            values = materialize(values)
-    return values
-
-
-def fixed_point(
-    terms: DataFrame, group: str, contraction: float, max_terms_per_task: int = MAX_TERMS_PER_TASK
-) -> DataFrame:
+def fixed_point(terms: DataFrame, group: str, contraction: float) -> DataFrame:
     """Solve one system per group, in which the ``value`` of a ``node`` is the sum of its terms.
 
     A term is ``factor`` times the value of the node ``source``. Each node also has exactly one
     constant term, whose source is null. Its other factors add up to at most ``contraction``, which is
-    below 1 and so fixes how many steps shrink the error to ``TOLERANCE``.
-
-    Systems that are measured to be small are each iterated inside a task; otherwise a step is a join.
+    below 1 and so fixes how many steps shrink the error to ``TOLERANCE``. A step is a join and a sum.
     """
-    terms = materialize(terms.select(group, "node", "source", "factor"))
-    steps = math.ceil(math.log(TOLERANCE, contraction))
-    all_small = terms.groupBy(group).count().where(F.col("count") > max_terms_per_task).isEmpty()
-    return (_iterate_within_groups if all_small else _iterate_with_joins)(terms, group, steps)
+
+    def iterate() -> DataFrame:
+        stored = materialize(terms.select(group, "node", "source", "factor"))
+        values = stored.where(F.isnull("source")).select(group, "node", F.col("factor").alias("value"))
+        for step in range(1, math.ceil(math.log(TOLERANCE, contraction))):
+            values = (
+                attach(stored, values.withColumnRenamed("node", "source"), [group, "source"])
+                .groupBy(group, "node")
+                .agg(F.sum(F.col("factor") * F.coalesce("value", F.lit(1.0))).alias("value"))
+            )
+            if step % _STEPS_PER_TABLE == 0:
+                values = materialize(values)
+        return values
+
+    return keep_result(terms.sparkSession, iterate)

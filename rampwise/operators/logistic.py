@@ -66,7 +66,7 @@ def _maximise(points: DataFrame, terms: Sequence[str], beta: np.ndarray) -> tupl
         step = np.linalg.solve(information, gradient)
         if np.abs(step).max() < STEP_TOLERANCE * (1 + np.abs(beta).max()):
             return beta + step, information
-    return None
+    raise ArithmeticError(f"the likelihood still rises after {MAX_STEPS} steps")
 
 
 def fit_logistic(counts: DataFrame, inputs: Sequence[str]) -> LogisticFit | None:

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rampwise.operators import logistic
 from rampwise.operators.binning import histogram, quantile_bin, quantile_edges
 from rampwise.operators.graph import fixed_point, nearest_start
 from rampwise.operators.isotonic import apply_isotonic, fit_isotonic
@@ -172,6 +173,12 @@ def test_logistic_fit_declines_without_a_unique_finite_maximum(spark, counts):
     assert fit_logistic(table(spark, "a double, b double, rows long, positives long", counts), ["a", "b"]) is None
 
 
+def test_logistic_fit_does_not_pass_off_too_few_steps_as_no_maximum(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        fit_logistic(label_counts(rows, ["x"], "label"), ["x"])
+
+
 def test_nearest_start_follows_directions_and_prefers_the_lower_start(spark):
     pairs = ["ZM", "AM", "MN", "NO", "OM", "OA", "ZZ", "UA"]
     edges = table(spark, "source string, target string", pairs)
@@ -179,8 +186,7 @@ def test_nearest_start_follows_directions_and_prefers_the_lower_start(spark):
     assert_same_rows(reached, [("A", 0, "A"), ("Z", 0, "Z"), ("M", 1, "A"), ("N", 2, "A"), ("O", 3, "A")])
 
 
-@pytest.mark.parametrize("max_terms_per_task", [1000, 3], ids=["within tasks", "with joins"])
-def test_fixed_point_solves_each_system(spark, max_terms_per_task):
+def test_fixed_point_solves_each_system(spark):
     generator = np.random.default_rng(3)
     terms, expected = [], []
     for system in ("first", "second"):
@@ -189,4 +195,4 @@ def test_fixed_point_solves_each_system(spark, max_terms_per_task):
         terms += [(system, node, source, factor) for (node, source), factor in np.ndenumerate(factors)]
         expected += [(system, *pair) for pair in enumerate(np.linalg.solve(np.eye(5) - factors, constants))]
     systems = table(spark, "system string, node int, source int, factor double", terms)
-    assert_same_rows(fixed_point(systems, "system", 0.1, max_terms_per_task), expected)
+    assert_same_rows(fixed_point(systems, "system", 0.1), expected)
