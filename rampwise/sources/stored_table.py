@@ -1,14 +1,15 @@
 """A partitioned Parquet table that one job keeps current while others read it.
 
 Overwriting partitions in place would lose their rows if the job stopped halfway. So an update writes
-the partitions that it changes to a new folder, and then publishes a small numbered manifest that
-names the current folder of every partition. Until then readers see the previous version. Nothing is
-removed here, because a reader may still be at work; ``superseded`` lists what can go.
+to a new folder, and then publishes a small numbered manifest that names the current folders of every
+partition. Until then readers see the previous version. Nothing is removed here, because a reader may
+still be at work; ``superseded`` lists what can go.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,23 @@ from rampwise.operators.keyed import replace_by_key
 from rampwise.storage import list_folder, publish_note, read_note, staged
 
 NO_VERSION = -1
+FOLDERS_PER_MERGE = 8
+
+Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+
+def _folders_after(appends: int) -> int:
+    """Folders merge as the digits of a counter carry, so a partition has as many as its count's digit sum."""
+    return appends and appends % FOLDERS_PER_MERGE + _folders_after(appends // FOLDERS_PER_MERGE)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, partitioned by a column of dates, months or bucket numbers without nulls."""
+    """A table at ``path``, partitioned by a column of dates, months or bucket numbers without nulls.
+
+    A change whose ``version`` is the current one is skipped, which lets a stream that passes its batch
+    number apply each batch exactly once.
+    """
 
     spark: SparkSession
     path: str
@@ -36,51 +49,76 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        return self._scan(self._manifest(self.version()), partitions)
+        manifest = self._manifest(self.version())
+        wanted = (own for label, own in manifest["folders"].items() if partitions is None or label in partitions)
+        return self._scan(manifest, wanted)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong. There are no more than dates or buckets."""
         labels = rows.select(F.col(self.partition_column).cast("string")).distinct()
         return {label for (label,) in labels.collect()}
 
-    def update(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
+    def update(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
         """Replace the partitions that occur in ``changes`` by ``combine(their stored rows, changes)``.
 
         The stored rows are None in the first update, and ``combine`` must leave no partition empty.
-        An update whose ``version`` is the current one is skipped, which lets a stream that passes its
-        batch number apply each batch exactly once.
         """
-        # Computed even if then skipped: a stream saves its state only when its batch has been read.
-        with staged(self.spark, changes) as changes:
-            current = self.version()
-            version = current + 1 if version is None else version
-            if version < current:
-                raise InputError(f"{self.path} is past version {version}; has its stream lost its checkpoint?")
-            touched = self.partitions_of(changes)
-            if None in touched:
-                raise InputError(f"rows for {self.path} have no {self.partition_column}")
-            if current == NO_VERSION:
-                self._publish(version, combine(None, changes), touched, earlier={})
-            elif touched and version > current:
-                manifest = self._manifest(current)
-                self._publish(version, combine(self._scan(manifest, touched), changes), touched, manifest["folders"])
+        self._change(changes, combine, version, folders_after=lambda _: 1)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert new keys and replace the rows of known ones. The keys must determine the partition."""
         self.update(changes, lambda stored, new: new if stored is None else replace_by_key(stored, new, keys), version)
 
+    def append(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
+        """Add rows beside the stored ones. Readers must apply ``merge``, which reduces rows to one state per key.
+
+        Now and then the latest folders of a partition are merged, so that the number of its folders, and of the
+        times that a row is rewritten, grows only with the logarithm of the number of appends.
+        """
+
+        def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            return merge(stored.unionByName(new)) if stored is not None and stored.inputFiles() else new
+
+        self._change(changes, combine, version, _folders_after)
+
     def superseded(self) -> list[str]:
         """The older manifests, and the folders that only they name."""
         *older, current = self._versions() or [NO_VERSION]
-        folders = {folder for version in older for folder in self._manifest(version)["folders"].values()}
-        unused = sorted(folders - set(self._manifest(current)["folders"].values()))
+
+        def named_by(*versions: int) -> set[str]:
+            return {folder for version in versions for folder in chain(*self._manifest(version)["folders"].values())}
+
+        unused = sorted(named_by(*older) - named_by(current))
         return [f"{self.path}/{folder}" for folder in unused] + [self._manifest_path(version) for version in older]
 
+    def _change(
+        self, changes: DataFrame, combine: Combine, version: int | None, folders_after: Callable[[int], int]
+    ) -> None:
+        # Computed even if then skipped: a stream saves its state only when its batch has been read.
+        with staged(self.spark, changes) as changes:
+            current = self.version()
+            version = current + 1 if version is None else version
+            if version < current:
+                raise InputError(f"{self.path} is past version {version}; has its stream lost its checkpoint?")
+            touched = self.partitions_of(changes)
+            if None in touched:
+                raise InputError(f"rows for {self.path} have no {self.partition_column}")
+            if current != NO_VERSION and (version == current or not touched):
+                return
+
+            manifest = {"folders": {}, "changes": {}} if current == NO_VERSION else self._manifest(current)
+            write, replaced = f"data/write=v{version}-{uuid4().hex}", []
+            for label in touched:
+                count = manifest["changes"][label] = manifest["changes"].get(label, 0) + 1
+                folders, kept = manifest["folders"].setdefault(label, []), folders_after(count) - 1
+                replaced.append(folders[kept:])
+                folders[kept:] = [f"{write}/{self.partition_column}={label}"]
+            rows = combine(None if current == NO_VERSION else self._scan(manifest, replaced), changes)
+            balanced = rows.hint("rebalance", self.partition_column)
+            balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
+            manifest["schema"] = rows.schema.toNullable().jsonValue()
+            publish_note(self.spark, self._manifest_path(version), json.dumps(manifest))
+
     def _versions(self) -> list[int]:
         names = [entry.name for entry in list_folder(self.spark, f"{self.path}/manifests")]
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
@@ -93,18 +131,10 @@ class StoredTable:
             raise InputError(f"{self.path} holds no table yet")
         return json.loads(read_note(self.spark, self._manifest_path(version)))
 
-    def _publish(self, version: int, rows: DataFrame, partitions: Collection[str], earlier: dict[str, str]) -> None:
-        write = f"data/write=v{version}-{uuid4().hex}"
-        balanced = rows.hint("rebalance", self.partition_column)
-        balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{write}")
-        written = {label: f"{write}/{self.partition_column}={label}" for label in partitions}
-        manifest = {"schema": rows.schema.toNullable().jsonValue(), "folders": earlier | written}
-        publish_note(self.spark, self._manifest_path(version), json.dumps(manifest))
-
-    def _scan(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
+    def _scan(self, manifest: dict, folders: Iterable[list[str]]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        folders = [folder for label, folder in manifest["folders"].items() if partitions is None or label in partitions]
-        if not folders:
+        paths = [f"{self.path}/{folder}" for folder in chain(*folders)]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rampwise.operators.ordering import first_per_group
 from rampwise.session import changed_settings
 from rampwise.sources.stored_table import StoredTable
 from rampwise.sources.tables import RAW_SCHEMAS
 
-# The column by which a live table is stored. A batch rewrites only the parts that it touches.
+# The column by which a live table is stored, and the one that tells which of a key's rows is the latest.
 PART = "part"
+BATCH = "batch"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,6 +37,7 @@ def resumable(stream: DataFrame, path: str, interval: str | None) -> DataStreamW
 class LiveTable(ABC):
     """A stored table that one streaming query maintains.
 
+    A batch only appends its own changes, so its cost does not grow with the table; reading merges them.
     The query's progress lies in the table's own folder and each batch number becomes a table version,
     so a batch that is delivered again after a stop is recognised and skipped.
     """
@@ -49,9 +52,13 @@ class LiveTable(ABC):
     def changes(self, *sources: DataFrame) -> DataFrame:
         """The stream of rows to be applied, each with its ``PART``."""
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce the stored rows of any run of batches to their outcome; by default each key's latest row."""
+        return first_per_group(rows, self.keys, [F.desc(BATCH)])
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Apply one batch of ``changes``; by default its rows replace those with the same keys."""
-        self.table.upsert(batch, self.keys, number)
+        """Store one batch of ``changes``."""
+        self.table.append(batch.withColumn(BATCH, F.lit(number).cast("long")), self.merge, number)
 
     def start(
         self, *sources: DataFrame, interval: str | None = None, state_partitions: int | None = None
@@ -68,17 +75,17 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read().drop(PART)
+        return self.merge(self.table.read()).drop(PART, BATCH)
 
 
 class LiveSums(LiveTable):
     """A live table whose ``changes`` are amounts, which are added to the stored totals of their keys."""
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        """Sum the batch per key and add it to the table."""
-        self.table.update(self._summed(None, batch), self._summed, number)
-
-    def _summed(self, stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Sum amounts per key."""
         groups = (*self.keys, PART)
-        amounts = new if stored is None else stored.unionByName(new)
-        return amounts.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in new.columns if name not in groups))
+        return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in groups))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Store the batch's sums."""
+        self.table.append(self.merge(batch), self.merge, number)

@@ -4,7 +4,7 @@ No row is too late to count, so there is no watermark and the state is never evi
 belongs in the RocksDB state store, which ``rampwise.session`` recommends.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.columns import FLIGHT_KEY, quoted
@@ -12,52 +12,40 @@ from rampwise.features.loads import booking_totals
 from rampwise.functions.arithmetic import ratio_or_zero
 from rampwise.functions.calendar import year_month
 from rampwise.operators.keyed import drop_incomplete
-from rampwise.sources.standard import standard_bags, standard_bookings
+from rampwise.sources.headers import TableLayout
+from rampwise.sources.standard import parse_bags, standard_bookings
+from rampwise.storage import staged
 from rampwise.streaming.live_table import PART, LiveSums, LiveTable
 
 
 class BookingTotals(LiveTable):
-    """Passengers and service requests per flight key.
-
-    The table is stored in ``buckets`` parts by the key's hash, a number that must never change.
-    """
+    """Passengers and service requests per flight key."""
 
     keys = FLIGHT_KEY
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        super().__init__(spark, path)
-        self.buckets = buckets
-
     def changes(self, bookings: DataFrame) -> DataFrame:
         """The new totals of every key that gains a booking."""
-        totals = booking_totals(standard_bookings(bookings))
-        return totals.withColumn(PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+        return booking_totals(standard_bookings(bookings)).withColumn(PART, F.lit(0))
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first occurs. Needs the update mode.
+class BagTotals(LiveSums):
+    """Bags per complete flight key and day. Rows that differ only in ``received_at`` are one message.
 
-    ``distinct`` would shuffle every copy of a row to one task, whereas an aggregate merges the copies
-    where they are read. The current time is that of the batch, and is the same if the batch is redone.
+    Of each message the stream remembers only a digest and when it was first seen. That is an aggregate, which
+    merges the copies of a message where they are read, whereas ``dropDuplicates`` would send them to one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(quoted, stream.columns))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_in_one_batch"))
-        .where("_in_one_batch")
-        .drop("_in_one_batch")
-    )
-
-
-class BagTotals(LiveSums):
-    """Bags per complete flight key and day. Rows that differ only in ``received_at`` are one message."""
 
     keys = (*FLIGHT_KEY, "bag_date")
 
     def changes(self, bags: DataFrame) -> DataFrame:
-        """One row of amounts for each message that has not been seen before."""
-        messages = standard_bags(_first_sightings(bags.drop("received_at")))
-        return drop_incomplete(messages.withColumnRenamed("service_date", "bag_date"), self.keys).select(
+        """The batch's messages with their amounts, and for each digest a row that says when it was first seen."""
+        fields = F.array(*(quoted(name) for name in bags.columns if name != "received_at"))
+        digest = F.unhex(F.sha2(F.to_json(fields.cast("array<binary>")), 256)).alias("digest")
+        typed = parse_bags(bags, TableLayout("bags", bags.columns), [digest])
+        # The current time is that of the batch, and is the same if the batch is redone.
+        messages = drop_incomplete(typed.withColumnRenamed("service_date", "bag_date"), self.keys).select(
+            "digest",
+            F.current_timestamp().alias("seen_at"),
             *self.keys,
             year_month("bag_date").alias(PART),
             F.lit(1).alias("messages"),
@@ -65,6 +53,16 @@ class BagTotals(LiveSums):
             F.zeroifnull("transfer_bag_count").alias("transfer_bags"),
             F.zeroifnull("checked_bag_count").alias("checked_bags"),
         )
+        sightings = bags.select(digest, F.current_timestamp().alias("seen_at"))
+        first_sightings = sightings.groupBy("digest").agg(F.min("seen_at").alias("seen_at"))
+        return messages.unionByName(first_sightings, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Add one copy of each message that was first seen in this batch."""
+        with staged(self.table.spark, batch) as rows:
+            sighting = ["digest", "seen_at"]
+            messages, first_sightings = rows.dropna(subset="messages").distinct(), rows.where(F.isnull("messages"))
+            super().apply(messages.join(first_sightings, sighting, "left_semi").drop(*sighting), number)
 
     def read(self) -> DataFrame:
         """The totals, with the ratio of transfer bags to checked bags."""

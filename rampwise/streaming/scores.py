@@ -1,5 +1,9 @@
 """Following arriving scores: the hardest flights at each airport, and how the buckets turn out."""
 
+import json
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,66 +12,128 @@ from rampwise.functions.calendar import as_instant, year_month
 from rampwise.operators.keyed import drop_incomplete
 from rampwise.operators.ordering import top_per_group
 from rampwise.reports.rankings import TOP_FLIGHTS, hardest_first
-from rampwise.reports.scores import risk_scores, scored_flights
-from rampwise.storage import materialize
+from rampwise.reports.scores import risk_scores
+from rampwise.sources.stored_table import NO_VERSION, StoredTable
+from rampwise.storage import read_note, scratch_path, staged, write_note
 from rampwise.streaming.live_table import PART, LiveSums, LiveTable
 
+FLIGHTS_PER_RANGE = 1_000_000
+DISORDER = "24 hours"
+
+
+class FlightsById:
+    """A fixed table, stored in ranges of ``flight_id`` so that a lookup reads only the ranges that it needs."""
+
+    def __init__(self, flights: DataFrame, flights_per_range: int = FLIGHTS_PER_RANGE):
+        spark = flights.sparkSession
+        self._table = StoredTable(spark, scratch_path(spark, "flights"), "id_range")
+        with staged(spark, flights) as stored:
+            ranges = max(2, math.ceil(stored.count() / flights_per_range))
+            cuts = stored.approxQuantile("flight_id", [part / ranges for part in range(1, ranges)], 0.25 / ranges)
+            splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+            self._ranges = Bucketizer(splits=splits, inputCol="flight_id", outputCol="id_range")
+            self._table.update(self._with_range(stored), lambda _, rows: rows)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        ranged = self._ranges.transform(rows.dropna(subset="flight_id"))
+        return ranged.withColumn("id_range", F.col("id_range").cast("int"))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The stored ``rows`` whose ``flight_id`` is known, with the columns of their flight."""
+        nearby = self._table.read(self._table.partitions_of(self._with_range(rows)))
+        return rows.join(nearby.drop("id_range"), "flight_id")
+
 
 class WatchLists(LiveTable):
     """Each departure airport's hardest flights of each day. The stored lists are the only state."""
 
     keys = ("origin", "dep_date")
     output_mode = "append"
+    _flights: FlightsById
 
     def changes(self, risks: DataFrame, flights: DataFrame) -> DataFrame:
-        """Match the stream ``risks`` with the fixed table ``flights``, which is parsed only once."""
-        placed = drop_incomplete(labelled_flights(flights), self.keys)
-        known = materialize(placed.select(*self.keys, "flight_id", "dep_ts", year_month("dep_date").alias(PART)))
-        return scored_flights(known, risks).drop("probability")
+        """The scores in the stream ``risks``. The fixed table ``flights`` is parsed and stored once, here."""
+        placed = drop_incomplete(labelled_flights(flights), self.keys).withColumn(PART, year_month("dep_date"))
+        self._flights = FlightsById(placed.select(*self.keys, "flight_id", "dep_ts", PART))
+        return risk_scores(risks).select("flight_id", "fds", "fds_bucket")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """The hardest of all contenders, with their ``rank_at_origin``."""
+        return top_per_group(rows, self.keys, hardest_first(), TOP_FLIGHTS, "rank_at_origin")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Let the batch's own hardest flights compete with those on the lists."""
-        self.table.update(self._hardest(None, batch), self._hardest, number)
+        """Store the batch's own hardest flights, to compete with those on the lists."""
+        with staged(self.table.spark, batch) as scores:
+            self.table.append(self.merge(self._flights.join(scores)), self.merge, number)
 
     def read(self) -> DataFrame:
         """The lists, with each flight's ``rank_at_origin``."""
         return super().read().select(*self.keys, "rank_at_origin", "flight_id", "fds", "fds_bucket")
 
-    def _hardest(self, listed: DataFrame | None, new: DataFrame) -> DataFrame:
-        contenders = new if listed is None else listed.unionByName(new)
-        return top_per_group(contenders, self.keys, hardest_first(), TOP_FLIGHTS, "rank_at_origin")
-
 
 class BucketOutcomes(LiveSums):
     """How often the flights of each bucket turned out difficult, per departure date.
 
     A score and its flight match if they were received within ``match_within`` of each other, after
     which the join forgets them. Each stream must come in the order of ``received_at``, give or take
-    ``disorder``. The totals are kept in the table, so no date has to wait for the watermark.
+    ``disorder``; a row that comes later may miss its partner, and is listed in ``late_rows``. The totals are
+    kept in the table, so no date has to wait for the watermark.
     """
 
     keys = ("dep_date", "fds_bucket")
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str, match_within: str = "168 hours", disorder: str = "24 hours"):
+    def __init__(self, spark: SparkSession, path: str, match_within: str = "168 hours", disorder: str = DISORDER):
         super().__init__(spark, path)
         self.match_within = match_within
         self.disorder = disorder
+        self._late = StoredTable(spark, f"{path}/late", "stream")
 
     def changes(self, flights: DataFrame, risks: DataFrame) -> DataFrame:
-        """One row of amounts for each dated flight that meets its score in time."""
+        """One row of amounts for each dated flight that meets its score in time, and one row per arrival."""
         outcomes = self._watermarked(labelled_flights(flights), "reported_at", "dep_date", "difficult")
         scores = self._watermarked(risk_scores(risks), "scored_at", "fds", "fds_bucket")
         reach = F.expr(f"INTERVAL {self.match_within}")
         close_in_time = F.col("scored_at").between(F.col("reported_at") - reach, F.col("reported_at") + reach)
         matched = outcomes.join(scores, (outcomes["flight_id"] == scores["flight_id"]) & close_in_time)
-        return drop_incomplete(matched, ["dep_date"]).select(
+        amounts = drop_incomplete(matched, ["dep_date"]).select(
             *self.keys,
             year_month("dep_date").alias(PART),
             F.lit(1).alias("flights"),
             F.col("difficult").alias("difficult_flights"),
             F.col("fds").alias("total_fds"),
         )
+        reported, scored = (
+            rows.select(F.lit(name).alias("stream"), "flight_id", "received_at")
+            for name, rows in (("flights", flights), ("flight_risks", risks))
+        )
+        return amounts.unionByName(reported.union(scored), allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Add the batch's amounts, and record its late arrivals."""
+        arrival = ("stream", "flight_id", "received_at")
+        with staged(self.table.spark, batch) as rows:
+            self._record_late(rows.dropna(subset="stream").select(*arrival), number)
+            super().apply(rows.where(F.isnull("stream")).drop(*arrival), number)
+
+    def _record_late(self, arrivals: DataFrame, number: int) -> None:
+        # Batches take turns at two notes, so that one which is redone still finds that of its predecessor.
+        spark, (own, previous) = self.table.spark, (f"{self._late.path}/seen-{(number - back) % 2}" for back in (0, 1))
+        latest, moment = json.loads(read_note(spark, previous) or "{}"), as_instant("received_at")
+        if latest:
+            seen = F.coalesce(*(F.when(F.col("stream") == name, micros) for name, micros in latest.items()))
+            late = arrivals.where(moment <= F.timestamp_micros(seen) - F.expr(f"INTERVAL {self.disorder}"))
+            if not late.isEmpty():
+                self._late.append(late, lambda rows: rows, number)
+        for name, micros in arrivals.dropna().groupBy("stream").agg(F.unix_micros(F.max(moment))).collect():
+            latest[name] = max(micros, latest.get(name, micros))
+        write_note(spark, own, json.dumps(latest))
+
+    def late_rows(self) -> DataFrame:
+        """The rows that came ``disorder`` or more behind an earlier batch of their ``stream``."""
+        if self._late.version() == NO_VERSION:
+            return self.table.spark.createDataFrame([], "stream string, flight_id bigint, received_at timestamp_ntz")
+        return self._late.read()
 
     def read(self) -> DataFrame:
         """The counts, with the observed share of difficult flights next to their mean score."""

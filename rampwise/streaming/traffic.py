@@ -4,18 +4,23 @@ Late flights always count. The state is one row per airport and hour, or per rou
 grows with the network and the calendar but not with the number of flights.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rampwise.columns import ROUTE
 from rampwise.features.flights import labelled_flights
-from rampwise.features.history import route_series, with_route_rates
+from rampwise.features.history import RATE_DATES, route_series, with_route_rates
 from rampwise.functions.calendar import hour_start, year_month
-from rampwise.operators.keyed import drop_incomplete, replace_by_key
-from rampwise.sources.stored_table import NO_VERSION
-from rampwise.storage import staged
+from rampwise.operators.keyed import attach, drop_incomplete, replace_by_key
+from rampwise.operators.rolling import Frame
+from rampwise.sources.stored_table import NO_VERSION, StoredTable
+from rampwise.storage import materialize, staged
 from rampwise.streaming.live_table import PART, LiveTable
 
+# Stored calendars depend on this number, so it must never change.
+CALENDAR_BUCKETS = 16
+_ROUTE_MONTH = [*ROUTE, PART]
+
 
 def _movement(airport: str, moment: str, leaves: bool) -> Column:
     hour = hour_start(moment).alias("hour_start")
@@ -44,22 +49,54 @@ class HourlyCongestion(LiveTable):
         )
 
 
+def _merged_days(calendar: DataFrame) -> DataFrame:
+    return calendar.groupBy("bucket", *_ROUTE_MONTH).agg(F.bit_or("days").alias("days"))
+
+
 class RouteRates(LiveTable):
-    """Rolling shares of difficult and cancelled flights per route and date."""
+    """Rolling shares of difficult and cancelled flights per route and date.
+
+    A second table, the calendar, has one bit for each day of a month on which a route flew. It tells which
+    months lie within reach of a change, and only those are read.
+    """
 
     keys = (*ROUTE, "dep_date")
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.calendar = StoredTable(spark, f"{path}/calendar", "bucket")
+
     def changes(self, flights: DataFrame) -> DataFrame:
         """The new daily counts of every route and date that gains a flight."""
         return route_series(labelled_flights(flights)).withColumn(PART, year_month("dep_date"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Recompute the routes whose daily counts changed, and store only the rows that now differ."""
+        """Store new rates for the dates whose counts changed, and for the later ones that look back on them."""
         with staged(self.table.spark, batch) as counts:
-            if self.table.version() == NO_VERSION:
-                revised = with_route_rates(counts)
-            else:
-                stored = self.table.read().join(counts, list(ROUTE), "left_semi")
-                rates = with_route_rates(replace_by_key(stored.select(*counts.columns), counts, self.keys))
-                revised = rates.subtract(stored.select(*rates.columns))
-            super().apply(revised, number)
+            bucket = F.pmod(F.xxhash64(*ROUTE), F.lit(CALENDAR_BUCKETS))
+            days = _merged_days(counts.withColumns({"bucket": bucket, "days": F.expr("shiftleft(1L, day(dep_date))")}))
+            self.calendar.append(days, _merged_days, number)
+            series = counts.withColumn("changed", F.lit(True))
+            if self.table.version() != NO_VERSION:
+                stored = self._within_reach(days).select(*counts.columns, F.lit(False).alias("changed"))
+                series = replace_by_key(stored, series, self.keys)
+            looks_at_change = F.max("changed").over(Frame.last_observed(ROUTE, "dep_date", RATE_DATES).rows)
+            revised = with_route_rates(series).withColumn("changed", looks_at_change).where("changed")
+            super().apply(revised.drop("changed"), number)
+
+    def _within_reach(self, changed_days: DataFrame) -> DataFrame:
+        """The stored rows of each route's months that have fewer than a rate's dates between them and a change."""
+        calendar = self.calendar.read(self.calendar.partitions_of(changed_days))
+        months = _merged_days(calendar.join(changed_days, list(ROUTE), "left_semi"))
+        months = attach(months, changed_days.select(*_ROUTE_MONTH, F.lit(True).alias("changed")), _ROUTE_MONTH)
+        so_far = Window.partitionBy(*ROUTE).orderBy(PART)
+        from_here = so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        last, first = F.col("dates"), F.col("dates") - F.bit_count("days") + 1
+        since_change = first - F.max(F.when(F.col("changed"), last)).over(so_far)
+        until_change = F.min(F.when(F.col("changed"), first)).over(from_here) - last
+        needed = materialize(
+            months.withColumn("dates", F.sum(F.bit_count("days")).over(so_far))
+            .select(*_ROUTE_MONTH, F.least(since_change, until_change).alias("distance"))
+            .where(F.col("distance") < RATE_DATES)
+        )
+        return self.merge(self.table.read(self.table.partitions_of(needed)).join(needed, _ROUTE_MONTH, "left_semi"))

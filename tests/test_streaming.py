@@ -13,11 +13,12 @@ from rampwise.features.history import route_history
 from rampwise.features.loads import booking_totals
 from rampwise.model.forecast import fit_forecaster, with_forecast
 from rampwise.sources.standard import standard_bookings
+from rampwise.sources.stored_table import StoredTable
 from rampwise.sources.tables import read_table
 from rampwise.streaming.forecasts import LiveScores
 from rampwise.streaming.live_table import read_arrivals
 from rampwise.streaming.loads import BagTotals, BookingTotals
-from rampwise.streaming.scores import BucketOutcomes, WatchLists
+from rampwise.streaming.scores import BucketOutcomes, FlightsById, WatchLists
 from rampwise.streaming.traffic import HourlyCongestion, RouteRates
 from tests.support import assert_same_rows, column, pairwise_roc_area, raw_table
 
@@ -54,6 +55,45 @@ def follow(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files of stored tables that were opened for reading, in the order of the reads."""
+    reads, scan = [], StoredTable._scan
+
+    def noting(*arguments):
+        reads.append((rows := scan(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "_scan", noting)
+    return reads
+
+
+def written_by_batch(spark, output, number):
+    return spark.read.parquet(*map(str, Path(output, "data").glob(f"write=v{number}-*")))
+
+
+def test_one_booking_neither_reads_nor_rewrites_other_keys(spark, follow, output, files_read):
+    history = [{"flight_number": str(number)} for number in range(50)]
+    assert follow(BookingTotals(spark, output), {"bookings": history}, {"bookings": [{}]}).count() == 50
+    assert not any(files_read[:-1]) and column(written_by_batch(spark, output, 1), "pnr_rows", "dest") == [2]
+
+
+def test_one_flight_reads_and_revises_only_the_dates_within_its_reach(spark, follow, output, files_read):
+    year = [{"dep": f"{START + timedelta(day):%F %R}", "dest": dest} for day in range(365) for dest in ("BBB", "CCC")]
+    late = [{"dep": "2024-07-27 10:00", "cancelled": "1"}]
+    rates = follow(RouteRates(spark, output), {"flights": year}, {"flights": late})
+    assert_same_rows(rates, route_history(labelled_flights(raw_table(spark, "flights", year + late))))
+    months = {Path(file).parent.name for files in files_read[:-1] for file in files if "/calendar/" not in file}
+    assert months == {"part=2024-06", "part=2024-07", "part=2024-08"}
+    assert written_by_batch(spark, output, 1).count() == 28
+
+
+def test_one_score_reads_only_the_range_of_its_flight(spark):
+    flights = FlightsById(spark.range(800).selectExpr("id * id AS flight_id", "id"), flights_per_range=100)
+    found = flights.join(spark.range(1).selectExpr("250000L AS flight_id"))
+    assert found.collect() == [(250_000, 500)] and spark.read.parquet(*found.inputFiles()).count() <= 150
+
+
 def test_booking_totals_equal_the_batch_result(spark, follow, output):
     first = [{"total_pax": "2"}, {"company_id": None}, {"flight_number": "2", "is_child": "Y"}]
     second = [{"total_pax": "2"}, {"company_id": "NA", "ssr_wheelchair": "1"}, {"origin": "aaa ", "total_pax": "?"}]
@@ -67,6 +107,8 @@ def test_a_resent_bag_message_counts_once_however_late_it_comes(spark, follow, o
     second = [message | {"received_at": datetime(2030, 1, 1)}, message | {"origin": "aaa"}]
     totals = follow(BagTotals(spark, output), {"bags": first}, {"bags": second}, {"bags": first + second})
     assert_same_rows(totals, [("ZZ", "1", "AAA", "BBB", date(2024, 3, 1), 2, 6.0, 2.0, 4.0, 0.5)])
+    state = spark.read.format("statestore").load(f"{output}/checkpoint").select("key.*", "value.*")
+    assert [kind for _, kind in state.dtypes] == ["binary", "timestamp"]
 
 
 def test_each_end_of_a_flight_counts_towards_congestion_on_its_own(spark, follow, output):
@@ -110,6 +152,16 @@ def test_scores_and_outcomes_match_across_batches_within_seven_days(spark, follo
     assert_same_rows(outcomes, [(date(2024, 3, 1), "Low", 3, 1, 1 / 3, 15.0)])
 
 
+def test_rows_that_come_too_far_out_of_order_are_reported(spark, follow, output):
+    def pair(number, day):
+        row = {"flight_id": number, "received_at": START + timedelta(day)}
+        return {"flights": [row | {"dep": "2024-03-01 10:00"}], "flight_risks": [row | {"probability": 0.1}]}
+
+    job = BucketOutcomes(spark, output)
+    assert follow(job, pair(1, 10), pair(2, 7), pair(3, 9.5)).first().flights == 2
+    assert_same_rows(job.late_rows().select("stream", "flight_id"), [("flights", 2), ("flight_risks", 2)])
+
+
 def test_streamed_scores_equal_those_of_the_unsaved_model(spark, medium_extract, tmp_path, output):
     flights = read_table(spark, medium_extract, "flights")
     is_new = F.year("received_at") > 2024
