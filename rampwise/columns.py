@@ -3,6 +3,7 @@
 # Identifies a scheduled service. It holds no date, so it recurs on every day the service is flown.
 FLIGHT_KEY = ("company_id", "flight_number", "origin", "dest")
 ROUTE = ("origin", "dest")
+SCORE_COLUMNS = ("fds", "fds_bucket")
 
 # The short names used in code, and the names under which files carry the same columns.
 PUBLISHED_NAMES = {

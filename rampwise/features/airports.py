@@ -12,7 +12,7 @@ from rampwise.storage import materialize
 
 HUB_PERCENTILE = Fraction(95, 100)
 # The prefix of each end's features, and the column that holds its airport.
-_ENDS = {"dep": "origin", "arr": "dest"}
+ENDS = {"dep": "origin", "arr": "dest"}
 
 
 def with_airport_details(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def with_airport_details(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
     Also adds ``intl_flag``, which is 0 only if both countries are known to be the same.
     """
-    for prefix, end in _ENDS.items():
+    for prefix, end in ENDS.items():
         names = [end if name == "airport_iata_code" else f"{prefix}_{name}" for name in airports.columns]
         flights = attach(flights, airports.toDF(*names), [end])
     domestic = F.col("dep_iso_country_code") == F.col("arr_iso_country_code")
@@ -36,7 +36,7 @@ def hub_airports(flights: DataFrame, share: Fraction = HUB_PERCENTILE) -> DataFr
 
 def with_hub_flags(flights: DataFrame, hubs: DataFrame) -> DataFrame:
     """Add ``dep_hub_flag`` and ``arr_hub_flag``: 1 if that end is one of the ``hub_airports``."""
-    for prefix, end in _ENDS.items():
+    for prefix, end in ENDS.items():
         flag = f"{prefix}_hub_flag"
         flights = attach(flights, hubs.toDF(end).withColumn(flag, F.lit(1)), [end]).fillna(0, flag)
     return flights

@@ -40,7 +40,8 @@ def daily_series(flights: DataFrame, group: Sequence[str], *measures: Column) ->
 
 def _on_all_cores(series: DataFrame, group: Sequence[str]) -> DataFrame:
     """A series has few bytes for the work that its windows do, so Spark would give it too few tasks."""
-    return series.repartition(core_count(series), *group)
+    configured = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(max(configured, core_count(series)), *group)
 
 
 def _recent_share(part: str, group: Sequence[str]) -> Column:

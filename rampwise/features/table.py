@@ -1,13 +1,16 @@
 """The feature table: exactly one row per flight, from which every report and model starts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, ROUTE
+from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, PUBLISHED_NAMES, ROUTE, SCORE_COLUMNS, quoted
 from rampwise.features import airports, history, loads, seasons, turns
 from rampwise.features.flights import DIFFICULT_DELAY_MINUTES, with_difficulty, with_schedule
+from rampwise.functions.parsing import as_text
 from rampwise.operators.keyed import attach
 from rampwise.session import run_together, spread
 from rampwise.sources import standard
@@ -15,6 +18,22 @@ from rampwise.sources.tables import RawTables
 from rampwise.storage import materialize
 
 
+@dataclass(frozen=True)
+class ExtractSettings:
+    """What may differ from one airline's extract to another's.
+
+    ``time_formats`` are Spark datetime patterns, such as ``M/d/yyyy H:mm``, that are tried before the ISO spelling.
+    ``delay_minutes`` is the delay from which a flight is difficult. ``load_keys`` match bookings and bags to
+    flights; ``DATED_FLIGHT_KEY`` gives totals per day instead of over all dates. ``keep_columns`` carries all
+    further flight and airport columns along as text, those of the airports prefixed ``dep_`` and ``arr_``.
+    """
+
+    time_formats: tuple[str, ...] = ()
+    delay_minutes: float = DIFFICULT_DELAY_MINUTES
+    load_keys: tuple[str, ...] = FLIGHT_KEY
+    keep_columns: bool = False
+
+
 def _stored_features(rows: DataFrame, *also: str) -> DataFrame:
     """Store those columns of ``rows`` that go into the feature table."""
     return materialize(rows.select(*(name for name in rows.columns if name in FEATURE_TYPES or name in also)))
@@ -61,21 +80,38 @@ def _with_network_features(flights: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(
-    raw: RawTables, delay_minutes: float = DIFFICULT_DELAY_MINUTES, load_keys: Sequence[str] = FLIGHT_KEY
-) -> DataFrame:
+def _further(names: Sequence[str], also_taken: Sequence[str] = ()) -> list[str]:
+    """The names that a score file does not have already, in any case."""
+    taken = {name.lower() for name in (*FEATURE_TYPES, *PUBLISHED_NAMES.values(), *SCORE_COLUMNS, *also_taken)}
+    return [name for name in names if name.lower() not in taken]
+
+
+def _with_further_airport_columns(features: DataFrame, details: DataFrame) -> DataFrame:
+    for prefix, end in airports.ENDS.items():
+        sources = {f"{prefix}_{name}": F.col(quoted(name)) for name in details.columns}
+        further = [sources[name].cast("string").alias(name) for name in _further(list(sources), features.columns)]
+        features = attach(features, details.select(F.col("airport_iata_code").alias(end), *further), [end])
+    return features
+
+
+def feature_table(raw: RawTables, settings: ExtractSettings = ExtractSettings()) -> DataFrame:
     """Build the columns of ``FEATURE_TYPES`` for all flights, repeated and undated ones too.
 
-    Each raw table is read and parsed once. ``load_keys`` matches bookings and bags to flights;
-    ``DATED_FLIGHT_KEY`` gives totals per day instead of over all dates.
+    Each raw table is read and parsed once.
     """
-    typed = standard.standard_flights(spread(standard.with_flight_id(raw.flights), "flight_id"))
-    totals = loads.load_totals(standard.standard_bookings(raw.bookings), standard.standard_bags(raw.bags), load_keys)
+    keys, further = settings.load_keys, _further(raw.flights.columns) if settings.keep_columns else []
+    # Further columns travel under names of their own, which cannot clash with any that is made on the way.
+    carried = {f"_further_{index}": name for index, name in enumerate(further)}
+    kept = [as_text(f"CAST({quoted(name)} AS STRING)").alias(alias) for alias, name in carried.items()]
+    identified = spread(standard.with_flight_id(raw.flights), "flight_id")
+    typed = standard.standard_flights(identified, settings.time_formats, kept)
+    totals = loads.load_totals(standard.standard_bookings(raw.bookings), standard.standard_bags(raw.bags), keys)
     details = standard.standard_airports(raw.airports)
 
     def flight_features() -> DataFrame:
-        labelled = with_difficulty(_stored_features(typed, *load_keys), delay_minutes)
-        return _with_network_features(with_schedule(labelled), details)
+        labelled = with_difficulty(_stored_features(typed, *keys, *carried), settings.delay_minutes)
+        return _with_network_features(with_schedule(labelled), details.select("airport_iata_code", "iso_country_code"))
 
     flights, totals = run_together(raw.flights.sparkSession, flight_features, partial(materialize, totals))
-    return loads.with_loads(flights, totals, load_keys).select(*FEATURE_TYPES)
+    features = loads.with_loads(flights, totals, keys).select(*FEATURE_TYPES, *carried).withColumnsRenamed(carried)
+    return _with_further_airport_columns(features, details) if settings.keep_columns else features

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.operators.keyed import attach
-from rampwise.operators.percentiles import MEDIAN, distribution, percentile
 
 # Turns are alike if they agree in these columns. Unknown values are compared with one another.
 TURN_GROUP = ("aircraft_type", "origin", "dep_hour")
 
 
 def typical_turns(flights: DataFrame) -> DataFrame:
-    """Per kind of turn: ``flights``, ``known_turns`` and their exact median, ``std_turn_minutes``."""
-    return (
-        distribution(flights, TURN_GROUP, "actual_ground_time_minutes")
-        .groupBy(*TURN_GROUP)
-        .agg(
-            F.sum("rows").alias("flights"),
-            F.sum("known").alias("known_turns"),
-            percentile(MEDIAN).alias("std_turn_minutes"),
-        )
+    """Per kind of turn: ``flights``, ``known_turns`` and their exact median, ``std_turn_minutes``.
+
+    Ground times take few distinct values, so even the busiest kind of turn is a short list of counts.
+    """
+    minutes = "actual_ground_time_minutes"
+    counts = flights.groupBy(*TURN_GROUP, minutes).agg(F.count("*").alias("rows"), F.count(minutes).alias("known"))
+    return counts.groupBy(*TURN_GROUP).agg(
+        F.sum("rows").alias("flights"),
+        F.sum("known").alias("known_turns"),
+        F.percentile(minutes, 0.5, F.col("known")).alias("std_turn_minutes"),
     )
 
 

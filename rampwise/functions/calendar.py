@@ -13,7 +13,7 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long") / 60.0
 
 
-def year_month(moment: str) -> Column:
+def year_month(moment: Column | str) -> Column:
     """The month of a date or time column as ``yyyy-MM``."""
     return F.substring(F.to_date(moment).cast("string"), 1, 7)
 

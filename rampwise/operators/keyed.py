@@ -36,7 +36,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], match_nulls:
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of a few numbers per row, and have it broadcast only if it is within the bound."""
+    """Count a stored table of short rows, and have it broadcast only if it is within the bound."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rampwise.operators.keyed import attach
-from rampwise.storage import materialize
+from rampwise.operators.keyed import MAX_BROADCAST_ROWS, attach
+from rampwise.storage import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -20,16 +20,17 @@ def _sum_before(value: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Add ``position``, from 1 within each group, and ``group_size``. The order must leave no ties."""
-    # Slice boundaries come from a random sample, so the slices are stored before they are read twice.
-    sliced = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Slice boundaries come from a random sample, so the slices must be stored before they are read twice."""
+    return rows.orderBy(*groups, *order).withColumns(
+        {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
+
+
+def _shifts(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*groups)
-    shifts = (
+    # With the size of the shifts measured, Spark does not start shuffling the rows to join them.
+    return materialize(
         sliced.groupBy(*groups, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(
@@ -39,14 +40,38 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataF
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
-    # With the size of the shifts measured, Spark does not start shuffling the rows for this join.
+
+
+def _numbered(sliced: DataFrame, shifts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return (
-        attach(sliced, materialize(shifts), [*groups, "_slice"], match_nulls=True)
+        attach(sliced, shifts, [*groups, "_slice"], match_nulls=True)
         .withColumn("position", F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )
 
 
+def with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Add ``position``, from 1 within each group, and ``group_size``. The order must leave no ties.
+
+    ``rows`` is read twice, so it should be stored if it is costly to compute.
+    """
+    sliced = materialize(_sorted_slices(rows, groups, order))
+    return _numbered(sliced, _shifts(sliced, groups), groups)
+
+
+def sorted_with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """``with_position`` with the rows left in order, ready to be written without another sort.
+
+    A checkpoint keeps the order of its slices, as does a broadcast join. Only if the groups are too
+    many for a broadcast are the rows sorted again.
+    """
+    sliced = checkpoint(_sorted_slices(rows, groups, order))
+    shifts = _shifts(sliced, groups)
+    if shifts.count() <= MAX_BROADCAST_ROWS:
+        return _numbered(sliced, F.broadcast(shifts), groups)
+    return _numbered(sliced, shifts, groups).orderBy(*groups, "position")
+
+
 def with_running_total(rows: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``weight_before`` and ``group_weight``: ``weight`` summed over a group's earlier and all rows."""
     sliced = materialize(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))

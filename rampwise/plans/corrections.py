@@ -5,23 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.columns import FLIGHT_KEY
 from rampwise.errors import require_columns
+from rampwise.features.current import DEPARTURE_KEY, current_flights
 from rampwise.features.flights import with_difficulty
 from rampwise.functions.calendar import year_month
 from rampwise.operators.keyed import all_known, drop_incomplete
-from rampwise.operators.ordering import first_per_group
 from rampwise.session import run_together
 from rampwise.sources.headers import TableLayout
 from rampwise.sources.standard import parse_flights
 from rampwise.sources.stored_table import StoredTable
 
-DEPARTURE_KEY = (*FLIGHT_KEY, "dep_ts")
-
 
 def _latest(stored: DataFrame | None, load: DataFrame) -> DataFrame:
-    versions = load if stored is None else stored.unionByName(load)
-    return first_per_group(versions, DEPARTURE_KEY, [F.desc("received_at"), F.desc("flight_id")])
+    return current_flights(load if stored is None else stored.unionByName(load))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.features.table import feature_table
+from rampwise.features.table import ExtractSettings, feature_table
 from rampwise.model.explain import IMPORTANCE_REPORT, most_important
 from rampwise.reports.charts import feature_charts, points, score_charts
 from rampwise.reports.load_effects import LoadBins
@@ -13,16 +13,17 @@ from rampwise.reports.overview import HEADLINE_REPORTS, headline_figures
 from rampwise.session import run_together
 from rampwise.sources.csv_reports import read_report, report_path, write_report, write_reports
 from rampwise.sources.tables import RawTables, write_table
-from rampwise.storage import exists, materialize
+from rampwise.storage import exists, materialize, scratch_scope
 
 FEATURE_TABLE = "features"
 REQUEST_REPORT = "eda_ssr_vs_delay_by_load"
 EXPLORATORY_REPORTS = (*HEADLINE_REPORTS, REQUEST_REPORT)
 
 
-def publish_features(raw: RawTables, output: str) -> DataFrame:
+def publish_features(raw: RawTables, output: str, settings: ExtractSettings = ExtractSettings()) -> DataFrame:
     """Write the feature table and return it as read back."""
-    return write_table(feature_table(raw), output, FEATURE_TABLE)
+    with scratch_scope(raw.flights.sparkSession):
+        return write_table(feature_table(raw, settings), output, FEATURE_TABLE)
 
 
 def write_exploratory_reports(features: DataFrame, output: str) -> DataFrame:
@@ -36,12 +37,14 @@ def write_exploratory_reports(features: DataFrame, output: str) -> DataFrame:
     return figures
 
 
-def explore(raw: RawTables, output: str) -> DataFrame:
+def explore(raw: RawTables, output: str, settings: ExtractSettings = ExtractSettings()) -> DataFrame:
     """Write the feature table and the exploratory reports; return the headline figures."""
-    return write_exploratory_reports(publish_features(raw, output), output)
+    return write_exploratory_reports(publish_features(raw, output, settings), output)
 
 
-def publish_charts(raw: RawTables, scored: DataFrame | None, output: str) -> DataFrame:
+def publish_charts(
+    raw: RawTables, scored: DataFrame | None, output: str, settings: ExtractSettings = ExtractSettings()
+) -> DataFrame:
     """Write each chart's data beneath ``charts``, and return the points of all charts as read back.
 
     The two score charts are skipped without ``scored`` flights. If training has left feature
@@ -50,7 +53,7 @@ def publish_charts(raw: RawTables, scored: DataFrame | None, output: str) -> Dat
     spark = raw.flights.sparkSession
     of_features, of_scores = run_together(
         spark,
-        lambda: feature_charts(publish_features(raw, output)),
+        lambda: feature_charts(publish_features(raw, output, settings)),
         lambda: {} if scored is None else score_charts(scored),
     )
     folder = f"{output}/charts"

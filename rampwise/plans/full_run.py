@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.features.table import ExtractSettings
 from rampwise.model.boosting import BoostingSettings
 from rampwise.model.ensemble import MODEL_TABLE, DifficultyModel
 from rampwise.model.explain import IMPORTANCE_REPORT
@@ -25,7 +26,7 @@ from rampwise.sources.csv_folder import CsvFolder
 from rampwise.sources.csv_reports import read_report, report_path
 from rampwise.sources.score_file import SCORE_FILE
 from rampwise.sources.tables import read_table, table_path
-from rampwise.storage import exists, read_note, require_complete, write_note
+from rampwise.storage import exists, read_note, require_complete, scratch_scope, write_note
 
 MAIN_OUTPUTS = (
     *EXPLORATORY_REPORTS,
@@ -49,7 +50,8 @@ class _Receipts:
         if receipt.startswith(f"{basis}\n") and all(exists(self.spark, f"{part}/_SUCCESS") for part in outputs):
             return receipt
         write_note(self.spark, path, "")
-        work()
+        with scratch_scope(self.spark):
+            work()
         receipt = f"{basis}\n{stage} {uuid4().hex}"
         write_note(self.spark, path, receipt)
         return receipt
@@ -61,7 +63,12 @@ def _row_count(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 
 def run_all(
-    spark: SparkSession, folder: str, output: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    boosting: BoostingSettings = BoostingSettings(),
+    settings: ExtractSettings = ExtractSettings(),
+    inputs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return the number of rows of each of the ``MAIN_OUTPUTS``."""
     source = CsvFolder.find(spark, folder)
@@ -74,8 +81,11 @@ def run_all(
         require_complete(spark, feature_table)
         return read_table(spark, output, FEATURE_TABLE)
 
+    def build() -> None:
+        publish_features(source.tables(), output, settings)
+
     def train() -> None:
-        DifficultyModel.train(features(), settings).save(spark, output)
+        DifficultyModel.train(features(), boosting, inputs).save(spark, output)
 
     def score() -> None:
         write_model_scores(DifficultyModel.load(spark, output), features(), output)
@@ -84,9 +94,9 @@ def run_all(
         publish_insights(spark, score_file, output, source.playbook())
 
     stage = _Receipts(spark, output).run_once
-    built = stage("features", source.fingerprint(), [feature_table], lambda: publish_features(source.tables(), output))
+    built = stage("features", f"{source.fingerprint()}\n{settings}", [feature_table], build)
     stage("exploration", built, reports(*EXPLORATORY_REPORTS), lambda: write_exploratory_reports(features(), output))
-    trained = stage("training", f"{built}\n{settings}", [table_path(output, MODEL_TABLE)], train)
+    trained = stage("training", f"{built}\n{boosting} {inputs}", [table_path(output, MODEL_TABLE)], train)
     scored = stage("scoring", trained, reports(SCORE_FILE, IMPORTANCE_REPORT), score)
     stage("rankings", scored, reports(*RANKING_REPORTS), lambda: publish_rankings(spark, score_file, output))
     stage("insights", scored, reports(*INSIGHT_REPORTS), advise)

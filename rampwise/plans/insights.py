@@ -21,7 +21,7 @@ from rampwise.reports.drivers import (
 )
 from rampwise.sources.csv_reports import write_reports
 from rampwise.sources.score_file import SCORE_FILE, read_score_file
-from rampwise.storage import materialize
+from rampwise.storage import keep_result, materialize
 
 INSIGHT_REPORTS = (
     "destination_consistency",
@@ -40,6 +40,10 @@ def publish_insights(spark: SparkSession, score_file: str, output: str, playbook
     The score file needs only a destination, a departure time or date and ``fds``. Drivers that it
     lacks are skipped, and a missing outcome is derived from the scores.
     """
+    return keep_result(spark, lambda: _write_insights(spark, score_file, output, playbook))
+
+
+def _write_insights(spark: SparkSession, score_file: str, output: str, playbook: DataFrame | None) -> DataFrame:
     scored = read_score_file(spark, score_file)
     require_columns(SCORE_FILE, scored.columns, "dest")
     scored = with_outcome(materialize(scored.select(*(name for name in _USED_COLUMNS if name in scored.columns))))

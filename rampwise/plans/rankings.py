@@ -5,22 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.errors import require_columns
+from rampwise.errors import InputError, require_columns
 from rampwise.reports.rankings import TOP_FLIGHTS, daily_buckets, daily_rankings, rankable, with_rank_in_day
 from rampwise.sources.csv_reports import write_reports
 from rampwise.sources.score_file import SCORE_FILE, read_score_file, with_leading_columns
+from rampwise.sources.standard import with_flight_id
 from rampwise.sources.stored_table import NO_VERSION, StoredTable
-from rampwise.storage import materialize
+from rampwise.storage import materialize, scratch_scope
 
 RANKING_REPORTS = ("daily_rankings", "daily_rankings_top10", "daily_bucket_counts")
+_IDENTITY = ["flight_id", "dep_date"]
 
 
 def publish_rankings(spark: SparkSession, score_file: str, output: str) -> DataFrame:
     """Write the ``RANKING_REPORTS`` and return the full ranking together with each ``flight_id``."""
     scored = read_score_file(spark, score_file)
     require_columns(SCORE_FILE, scored.columns, "dep_ts", "fds_bucket")
-    ranking = daily_rankings(with_leading_columns(scored))
-    in_order = ranking.drop("flight_id").orderBy("dep_date", "rank_in_day")
+    ranking = daily_rankings(with_leading_columns(with_flight_id(scored)))
+    in_order = ranking.drop("flight_id")
     top = in_order.where(F.col("rank_in_day") <= TOP_FLIGHTS)
     reports = (in_order, top, daily_buckets(ranking).orderBy("dep_date"))
     write_reports(spark, dict(zip(RANKING_REPORTS, reports)), output)
@@ -33,7 +35,8 @@ def _reranked(stored: DataFrame | None, added: DataFrame) -> DataFrame:
             {"previous_rank": F.col("rank_in_day"), "date_refreshed": F.lit(False)}
         )
     earlier = stored.select(*added.columns, F.col("rank_in_day").alias("previous_rank"))
-    together = earlier.unionByName(added, allowMissingColumns=True)
+    rescored = added.join(earlier.select(*_IDENTITY, "previous_rank"), _IDENTITY, "left")
+    together = earlier.join(added, _IDENTITY, "left_anti").unionByName(rescored)
     return with_rank_in_day(together).withColumn("date_refreshed", F.lit(True)).select(*stored.columns)
 
 
@@ -41,8 +44,8 @@ def _reranked(stored: DataFrame | None, added: DataFrame) -> DataFrame:
 class StoredRankings:
     """Rankings stored by ``dep_date``, which always equal a full rebuild.
 
-    ``date_refreshed`` tells whether a date has gained flights since the table was first written.
-    ``previous_rank`` is a flight's rank before the last such gain, and null if it came with that one.
+    ``date_refreshed`` tells whether a date has gained flights or scores since the table was first written.
+    ``previous_rank`` is a flight's rank before the last such change, and null if it came with that one.
     """
 
     spark: SparkSession
@@ -53,13 +56,19 @@ class StoredRankings:
         return StoredTable(self.spark, self.path, "dep_date")
 
     def add(self, scored: DataFrame) -> None:
-        """Rank in the flights that are not stored yet, rewriting only their dates."""
+        """Rank in the flights that are new to their date or have a new score, rewriting only those dates.
+
+        Flights are recognised by ``flight_id``, so scores without one are refused.
+        """
+        require_columns("scores", scored.columns, "flight_id", "dep_ts", "fds")
         table = self._table
-        flights = rankable(scored).select("flight_id", "dep_date", "dep_ts", "fds")
-        if table.version() != NO_VERSION:
-            flights = materialize(flights)
-            flights = flights.join(table.read(table.partitions_of(flights)), "flight_id", "left_anti")
-        table.update(flights, _reranked)
+        with scratch_scope(self.spark):
+            flights = materialize(rankable(scored).select(*_IDENTITY, "dep_ts", "fds"))
+            if not flights.where(F.isnull("flight_id")).isEmpty():
+                raise InputError("some scores have no flight_id")
+            if table.version() != NO_VERSION:
+                flights = flights.join(table.read(table.partitions_of(flights)), flights.columns, "left_anti")
+            table.update(flights, _reranked)
 
     def read(self) -> DataFrame:
         """The current rankings."""

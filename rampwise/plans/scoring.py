@@ -1,16 +1,20 @@
 """From raw tables to the score file, by a trained model or from an outside forecaster's probabilities."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from rampwise.features.table import feature_table
+from rampwise.columns import SCORE_COLUMNS
+from rampwise.features.table import ExtractSettings, feature_table
 from rampwise.model.boosting import BoostingSettings
 from rampwise.model.ensemble import DifficultyModel
 from rampwise.model.explain import IMPORTANCE_REPORT, importances
-from rampwise.plans.exploration import publish_features
-from rampwise.reports.scores import scored_flights
+from rampwise.plans.exploration import FEATURE_TABLE, publish_features
+from rampwise.reports.scores import risk_scores
 from rampwise.sources.csv_reports import write_report
 from rampwise.sources.score_file import write_score_file
-from rampwise.sources.tables import RawTables
+from rampwise.sources.tables import RawTables, read_table
+from rampwise.storage import scratch_scope
 
 
 def write_model_scores(model: DifficultyModel, features: DataFrame, output: str) -> str:
@@ -19,14 +23,45 @@ def write_model_scores(model: DifficultyModel, features: DataFrame, output: str)
     return write_score_file(model.score(features), output)
 
 
-def train_and_score(raw: RawTables, output: str, settings: BoostingSettings = BoostingSettings()) -> str:
-    """Write the feature table, a model trained on it and that model's scores; return the score file's path."""
-    features = publish_features(raw, output)
-    model = DifficultyModel.train(features, settings)
+def train_model(
+    raw: RawTables,
+    output: str,
+    boosting: BoostingSettings = BoostingSettings(),
+    settings: ExtractSettings = ExtractSettings(),
+    inputs: Sequence[str] | None = None,
+) -> DifficultyModel:
+    """Write the feature table and a model trained on it, by default with all its numeric features as ``inputs``."""
+    features = publish_features(raw, output, settings)
+    with scratch_scope(features.sparkSession):
+        model = DifficultyModel.train(features, boosting, inputs)
     model.save(features.sparkSession, output)
-    return write_model_scores(model, features, output)
+    return model
+
+
+def train_and_score(
+    raw: RawTables,
+    output: str,
+    boosting: BoostingSettings = BoostingSettings(),
+    settings: ExtractSettings = ExtractSettings(),
+    inputs: Sequence[str] | None = None,
+) -> str:
+    """Run ``train_model`` and write that model's scores for the same flights; return the score file's path."""
+    model = train_model(raw, output, boosting, settings, inputs)
+    return write_model_scores(model, read_table(raw.flights.sparkSession, output, FEATURE_TABLE), output)
+
+
+def apply_model(model_folder: str, raw: RawTables, output: str, settings: ExtractSettings = ExtractSettings()) -> str:
+    """Score another extract with a saved model, training nothing; return the score file's path."""
+    spark = raw.flights.sparkSession
+    model = DifficultyModel.load(spark, model_folder)
+    with scratch_scope(spark):
+        return write_score_file(model.score(feature_table(raw, settings)), output)
 
 
-def publish_risk_scores(raw: RawTables, risks: DataFrame, output: str) -> str:
+def publish_risk_scores(
+    raw: RawTables, risks: DataFrame, output: str, settings: ExtractSettings = ExtractSettings()
+) -> str:
     """Write the flights that have a usable probability in ``risks`` as the score file; return its path."""
-    return write_score_file(scored_flights(feature_table(raw), risks).drop("probability"), output)
+    scores = risk_scores(risks).select("flight_id", *SCORE_COLUMNS)
+    with scratch_scope(risks.sparkSession):
+        return write_score_file(feature_table(raw, settings).join(scores, "flight_id"), output)

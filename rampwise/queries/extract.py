@@ -9,7 +9,7 @@ from rampwise.features.turns import TURN_GROUP, typical_turns, with_turn_slack
 from rampwise.reports.scores import scored_flights
 from rampwise.sources.standard import standard_bags, standard_bookings
 from rampwise.sources.tables import read_raw_tables, read_table
-from rampwise.storage import materialize
+from rampwise.storage import keep_result, materialize
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,11 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(read_raw_tables(spark, folder))
 
 
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table, stored for repeated reading."""
+    return keep_result(spark, lambda: features(spark, folder))
+
+
 def flights_with_slack(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The given columns of the flights, with their turn features."""
     needed = [*TURN_GROUP, "actual_ground_time_minutes", "planned_turn_minutes"]

@@ -9,7 +9,7 @@ from rampwise.reports import destinations, drivers
 from rampwise.reports.scores import scored_flights
 from rampwise.session import run_together
 from rampwise.sources.tables import read_raw_tables, read_table
-from rampwise.storage import scratch_path
+from rampwise.storage import keep_result, scratch_path
 
 
 def destination_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,18 +36,17 @@ def _drivers_and_ranking(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 def destination_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each candidate feature goes with difficulty at the twenty hardest destinations."""
-    correlations, _ = _drivers_and_ranking(spark, folder)
-    return correlations
+    return keep_result(spark, lambda: _drivers_and_ranking(spark, folder)[0])
 
 
 def driver_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Those correlations for the ten hardest destinations, one column per feature."""
-    return drivers.strength_matrix(*_drivers_and_ranking(spark, folder))
+    return keep_result(spark, lambda: drivers.strength_matrix(*_drivers_and_ranking(spark, folder)))
 
 
 def network_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate features, ranked by how strongly they go with difficulty over all flights."""
-    return drivers.drivers_of_network(extract.features(spark, folder))
+    return keep_result(spark, lambda: drivers.drivers_of_network(extract.features(spark, folder)))
 
 
 def publish_destination_insights(spark: SparkSession, folder: str) -> DataFrame:

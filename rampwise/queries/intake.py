@@ -15,8 +15,8 @@ from rampwise.sources.tables import COLUMN_KINDS, read_table
 from rampwise.storage import scratch_path
 
 
-def _deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    return Deliveries.inspect(read_table(spark, folder, "csv_files"))
+def _deliveries(spark: SparkSession, folder: str, keep_records: bool = True) -> Deliveries:
+    return Deliveries.inspect(read_table(spark, folder, "csv_files"), keep_records)
 
 
 def find_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def read_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Which of each delivered file's own columns stands for each canonical one."""
-    return _deliveries(spark, folder).header_mapping()
+    return _deliveries(spark, folder, keep_records=False).header_mapping()
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """What to tell each partner whose folder was rejected: the fault, and the names found instead."""
-    return _deliveries(spark, folder).rejections()
+    return _deliveries(spark, folder, keep_records=False).rejections()
 
 
 def delivered_flight_labels(spark: SparkSession, folder: str) -> DataFrame:

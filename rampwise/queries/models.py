@@ -28,12 +28,12 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight's position in time, the fold that it calibrates and the number that it trains."""
-    return with_time_folds(extract.flights(spark, folder).select("flight_id", "dep_ts")).drop("dep_ts")
+    return with_time_folds(materialize(extract.flights(spark, folder).select("flight_id", "dep_ts"))).drop("dep_ts")
 
 
 def fold_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Train boosted trees per time fold; their raw predictions for the flights after each training period."""
-    return FoldClassifiers.train(materialize(extract.features(spark, folder))).held_out_predictions()
+    return FoldClassifiers.train(extract.stored_features(spark, folder)).held_out_predictions()
 
 
 def train_and_score_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def train_and_score_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much each input matters to the trained trees, ranked, with the fifteen that matter most marked."""
-    classifiers = FoldClassifiers.train(materialize(extract.features(spark, folder)))
+    classifiers = FoldClassifiers.train(extract.stored_features(spark, folder))
     shares = explain.importances(spark, classifiers)
     written = write_report(shares, scratch_path(spark, "training"), explain.IMPORTANCE_REPORT)
     ranked = explain.most_important(written, len(classifiers.inputs))
@@ -53,7 +53,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_flight_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight's trained score, split into a baseline and the points that each input adds or takes."""
-    features = materialize(extract.features(spark, folder))
+    features = extract.stored_features(spark, folder)
     return explain.explain_scores(DifficultyModel.train(features), features)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rampwise.errors import MissingColumnsError
 from rampwise.functions.arithmetic import clip, comparable
 from rampwise.functions.calendar import year_month
+from rampwise.functions.parsing import as_date
 from rampwise.operators.keyed import drop_incomplete
 from rampwise.operators.ordering import top_rows, with_position
 from rampwise.reports.scores import label_from_bucket, with_label_from_score
@@ -26,16 +27,17 @@ def with_outcome(scored: DataFrame) -> DataFrame:
     return with_label_from_score(scored, "difficult").drop("cutoff")
 
 
-def _departure_column(scored: DataFrame) -> str:
+def _departure(scored: DataFrame) -> Column:
+    kinds = dict(scored.dtypes)
     for name in DEPARTURE_COLUMNS:
-        if name in scored.columns:
-            return name
+        if name in kinds:
+            return as_date(name) if kinds[name] == "string" else F.col(name)
     raise MissingColumnsError("scores", ["dep_ts"], scored.columns)
 
 
 def monthly_difficulty(scored: DataFrame) -> DataFrame:
     """Per destination (``arr_ap``, possibly null) and month: flights, difficult share and mean score."""
-    months = scored.withColumn("dep_month", year_month(_departure_column(scored)))
+    months = scored.withColumn("dep_month", year_month(_departure(scored)))
     return (
         drop_incomplete(months, ["dep_month"])
         .groupBy(F.col("dest").alias("arr_ap"), "dep_month")

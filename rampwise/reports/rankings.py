@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rampwise.columns import FLIGHT_KEY, PUBLISHED_NAMES
 from rampwise.functions.scores import BUCKETS
 from rampwise.operators.keyed import drop_incomplete
-from rampwise.operators.ordering import top_per_group, with_position
+from rampwise.operators.ordering import sorted_with_position, top_per_group
 from rampwise.reports.scores import bucket_counts
+from rampwise.storage import materialize
 
 TOP_FLIGHTS = 10
 _DESCRIPTION = (*FLIGHT_KEY, "fds", "fds_bucket", "flight_id")
@@ -24,8 +25,8 @@ def rankable(scored: DataFrame) -> DataFrame:
 
 
 def with_rank_in_day(flights: DataFrame) -> DataFrame:
-    """Add ``rank_in_day`` to ``rankable`` flights. A very busy day is ranked by many tasks."""
-    placed = with_position(flights, ["dep_date"], hardest_first())
+    """Sort ``rankable`` flights by date and add ``rank_in_day``. A very busy day is ranked by many tasks."""
+    placed = sorted_with_position(flights, ["dep_date"], hardest_first())
     return placed.withColumn("rank_in_day", F.col("position").cast("int")).drop("position", "group_size")
 
 
@@ -34,8 +35,8 @@ def _as_published(ranked: DataFrame) -> DataFrame:
 
 
 def daily_rankings(scored: DataFrame) -> DataFrame:
-    """Every flight with its rank among all flights of its day."""
-    return _as_published(with_rank_in_day(rankable(scored.select("dep_ts", *_DESCRIPTION))))
+    """Every flight with its rank among all flights of its day, in that order. ``scored`` is read once."""
+    return _as_published(with_rank_in_day(materialize(rankable(scored.select("dep_ts", *_DESCRIPTION)))))
 
 
 def daily_top(scored: DataFrame, count: int = TOP_FLIGHTS) -> DataFrame:

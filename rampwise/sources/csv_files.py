@@ -2,9 +2,12 @@
 
 Spark's CSV source applies one schema and one encoding to a whole scan, so it would need a scan per
 layout. Here each file is a row (``file_id``, ``folder``, ``file_name``, ``file_bytes``) that is split
-where it lies, without a shuffle. For a few large files, see ``rampwise.sources.csv_folder``.
+where it lies, without a shuffle. For a few large files, see ``rampwise.sources.csv_records``.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +15,19 @@ from rampwise.functions.parsing import as_cell
 from rampwise.sources.discovery import is_csv_file
 
 # All repetition is possessive, so that a long field needs neither backtracking nor stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{QUOTED_CONTENT}")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """Load every non-empty file beneath ``root`` as a table of file contents."""
+    """Load every file beneath ``root`` as a table of file contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
+    # Spark lists empty files but gives them no row.
+    paths = [unquote(address).replace(":///", ":/", 1) for address in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return empty.unionByName(files.select(*empty.columns)).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -29,11 +36,12 @@ def read_inbox(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    inner = F.regexp_replace(field, rf'\A"({QUOTED_CONTENT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
 
@@ -53,7 +61,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     split = files.withColumns(
         {
             "file_encoding": F.when(is_utf8, "utf-8").otherwise("latin-1"),
-            "_rows": F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields),
+            "_rows": F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), split_fields),
         }
     )
     header = F.get("_rows", 0)

@@ -4,98 +4,22 @@ A table is a file ``<name>.csv`` or a folder of that name with part files. Table
 their names, and every column is read as a string.
 """
 
-import codecs
-import csv
 import hashlib
-import io
-import re
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate, islice
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rampwise.errors import InputError
-from rampwise.operators.ordering import with_position
 from rampwise.session import run_together
-from rampwise.sources.csv_reports import CSV_DIALECT
+from rampwise.sources.csv_records import read_text_csv
 from rampwise.sources.discovery import FACT_FILE_KEYS, choose_files
 from rampwise.sources.tables import RawTables
-from rampwise.storage import list_folder, read_blocks, require_complete
+from rampwise.storage import list_folder
 
 FILE_KEYS = FACT_FILE_KEYS | {"airports": ("airportsdata", "airports"), "playbook": ("playbook",)}
 OPTIONAL_ROLES = ("playbook",)
-_PLACE = "_place_in_source"
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading brackets or asterisks in a file name as a pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
-
-
-def _files_by_format(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """Group the files at ``path`` by their encoding and by whether a quoted field spans lines."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    formats = (
-        spark.read.text(_literal(path))
-        .groupBy(F.col("_metadata.file_path"))
-        .agg(
-            F.when(F.bool_and(F.is_valid_utf8("value")), "UTF-8").otherwise("ISO-8859-1"),
-            F.bool_or(F.contains("value", F.lit('"')) & (quotes % 2 == 1)),
-        )
-    )
-    files = defaultdict(list)
-    for file, encoding, spans_lines in sorted(formats.collect()):
-        files[encoding, spans_lines].append(unquote(file))
-    return files
-
-
-def _header(spark: SparkSession, file: str, encoding: str) -> list[str]:
-    """The first record, however long. It is whole once a second one has begun."""
-    records = []
-    for start in accumulate(read_blocks(spark, file)):
-        text = start.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
-        if len(records := list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2))) > 1:
-            break
-    return records[0] if records else []
-
-
-def _text_schema(spark: SparkSession, file: str, encoding: str) -> StructType:
-    """A string column per header name. Of equal names the leftmost is kept, where Spark would rename all."""
-    schema = StructType()
-    for position, name in enumerate(_header(spark, file, encoding), start=1):
-        is_new = name and name.lower() not in map(str.lower, schema.names)
-        schema.add(name if is_new else f"{name}#{position}", "string")
-    return schema
-
-
-def _read_with_place(spark: SparkSession, path: str) -> DataFrame:
-    require_complete(spark, path)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    parts = []
-    for (encoding, spans_lines), files in _files_by_format(spark, path).items():
-        reader = spark.read.schema(_text_schema(spark, files[0], encoding)).options(**CSV_DIALECT)
-        rows = reader.csv([_literal(file) for file in files], encoding=encoding, multiLine=spans_lines)
-        parts.append(rows.withColumn(_PLACE, place))
-    if not parts:
-        raise InputError(f"{path} has no header")
-    return reduce(DataFrame.unionByName, parts)
-
-
-def read_text_csv(spark: SparkSession, path: str, row_number: str | None = None) -> DataFrame:
-    """Read CSV as strings, each file as UTF-8 or, if it is not valid as such, as Latin-1.
-
-    Only files with line breaks inside quotes are read in one piece; all others are split over tasks.
-    If ``row_number`` names a column that the files lack, it is added and numbers the rows from 1.
-    """
-    rows = _read_with_place(spark, path)
-    if row_number and row_number not in map(str.strip, rows.columns):
-        rows = with_position(rows, [], [_PLACE]).withColumnRenamed("position", row_number).drop("group_size")
-    return rows.drop(_PLACE)
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,13 @@ their names, the parts are in the report's order, so even the largest one is wri
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rampwise.columns import quoted
 from rampwise.session import run_together
-from rampwise.storage import require_complete
+from rampwise.storage import exists, require_complete, write_note
 
 # RFC 4180 quoting, and no trimming in either direction.
 CSV_DIALECT = {
@@ -21,6 +23,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# Left in a report in which no value holds a line break, so that readers may split its parts anywhere.
+SPLITTABLE_NOTE = "_ONE_LINE_PER_RECORD"
 
 
 def report_path(folder: str, name: str) -> str:
@@ -31,7 +35,12 @@ def report_path(folder: str, name: str) -> str:
 def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a report, replacing an earlier one, and return it as read back. An empty one keeps its header."""
     path = report_path(folder, name)
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    strings = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+    text = F.concat_ws("", F.lit("".join(rows.columns)), *strings)
+    breaks, written = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks"), Observation()
+    rows.observe(written, breaks).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    if written.get["breaks"] == 0:
+        write_note(rows.sparkSession, f"{path}/{SPLITTABLE_NOTE}", "")
     return read_report(rows.sparkSession, path, rows.schema)
 
 
@@ -44,4 +53,5 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
 def read_report(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a finished report, as strings unless a schema is given."""
     require_complete(spark, path)
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=True)
+    spans_lines = not exists(spark, f"{path}/{SPLITTABLE_NOTE}")
+    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=spans_lines)

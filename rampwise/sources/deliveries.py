@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rampwise.operators.keyed import broadcast_if_few
 from rampwise.session import spread
 from rampwise.sources.csv_files import parse_files, records
 from rampwise.sources.discovery import choose_files
@@ -64,16 +65,18 @@ class Deliveries:
     roles: DataFrame
 
     @classmethod
-    def inspect(cls, files: DataFrame) -> "Deliveries":
-        """Read the chosen files once and keep the outcome for all later questions."""
+    def inspect(cls, files: DataFrame, keep_records: bool = True) -> "Deliveries":
+        """Read the chosen files once and keep the outcome; their records too, unless only headers are of interest."""
         choices = materialize(choose_files(files))
+        chosen = broadcast_if_few(choices.drop("folder"))
         found = (
-            parse_files(spread(files, "file_id").join(choices, ["folder", "file_id"]))
+            parse_files(spread(files, "file_id").join(chosen, "file_id"))
             .withColumn("positions", _field_positions())
             .withColumn("missing_keys", _missing_keys())
         )
         roles = found.unionByName(choices.where(F.isnull("file_id")), allowMissingColumns=True)
-        return cls(files, materialize(roles.withColumn("status", _role_status())))
+        roles = roles.withColumn("status", _role_status())
+        return cls(files, materialize(roles if keep_records else roles.drop("records")))
 
     def folders(self) -> DataFrame:
         """Each ``folder`` with its ``status``."""
@@ -118,8 +121,9 @@ class Deliveries:
         )
 
     def _loaded_records(self, role: str) -> DataFrame:
-        loaded = self.folders().where(F.col("status") == LOADED)
-        return records(self.roles.where(F.col("file_role") == role).join(loaded, "folder", "left_semi"))
+        """Faults are rare, so it is they that are joined, which mostly spares the records a shuffle."""
+        faults = broadcast_if_few(self.roles.where(F.col("status") != LOADED).select("folder"))
+        return records(self.roles.where(F.col("file_role") == role).join(faults, "folder", "left_anti"))
 
     def flights(self) -> DataFrame:
         """The flights of all accepted folders in standard form, each with its source."""

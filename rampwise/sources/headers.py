@@ -136,6 +136,10 @@ class TableLayout:
         if missing:
             raise MissingColumnsError(table, missing, header)
 
+    def columns_of(self, *names: str) -> list[str]:
+        """The table's own names for those of the given fields that it has."""
+        return [self._sources[name] for name in names if self._sources[name]]
+
     def has(self, name: str) -> Column:
         return F.lit(self._sources[name] is not None)
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, PUBLISHED_NAMES, SHORT_NAMES, quoted
 from rampwise.errors import require_columns
 from rampwise.functions.parsing import as_date, as_number, as_time
-from rampwise.sources.csv_folder import read_text_csv
+from rampwise.sources.csv_records import read_text_csv
 from rampwise.sources.csv_reports import read_report, report_path, write_report
-from rampwise.sources.standard import with_flight_id
 from rampwise.storage import is_folder
 
 SCORE_FILE = "flight_scores"
 LEADING_COLUMNS = (*FLIGHT_KEY, "dep_ts", "arr_ts", "fds", "fds_bucket")
-_TYPES = FEATURE_TYPES | {"fds": "double", "fds_bucket": "string", "scheduled_departure_date_local": "date"}
+_TYPES = FEATURE_TYPES | {"fds": "double", "fds_bucket": "string"}
 _STATION_CODES = {"scheduled_departure_station_code": "origin", "scheduled_arrival_station_code": "dest"}
 
 
@@ -31,6 +30,8 @@ def write_score_file(scored: DataFrame, folder: str) -> str:
 
 
 def _typed(name: str) -> Column:
+    if name == "flight_id":
+        return F.col(name).cast(_TYPES[name])
     parse = {"timestamp_ntz": as_time, "date": as_date}.get(_TYPES[name], as_number)
     return parse(name).try_cast(_TYPES[name])
 
@@ -46,8 +47,8 @@ def read_score_file(spark: SparkSession, path: str) -> DataFrame:
     rows = read(spark, path).withColumnsRenamed(SHORT_NAMES)
     require_columns(SCORE_FILE, rows.columns, "fds")
     rows = rows.withColumnsRenamed({code: name for code, name in _STATION_CODES.items() if name not in rows.columns})
-    typed = [name for name in rows.columns if name != "flight_id" and _TYPES.get(name, "string") != "string"]
-    return with_flight_id(rows.withColumns({name: _typed(name) for name in typed}))
+    typed = [name for name in rows.columns if _TYPES.get(name, "string") != "string"]
+    return rows.withColumns({name: _typed(name) for name in typed})
 
 
 def score_summary(scored: DataFrame, *others: str) -> DataFrame:

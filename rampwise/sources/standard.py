@@ -23,6 +23,12 @@ FLIGHT_MEASURES = (
     "actual_ground_time_minutes",
     "actual_taxi_out_minutes",
 )
+FLIGHT_TIMES = (
+    "scheduled_departure_datetime_local",
+    "scheduled_arrival_datetime_local",
+    "actual_departure_datetime_local",
+    "actual_arrival_datetime_local",
+)
 FLIGHT_FLAGS = ("cancellation_flag", "diversion_flag")
 # Each delay, with the scheduled and the actual time from which it is derived if a source lacks it.
 DELAYS = {
@@ -108,10 +114,14 @@ def respell_times(raw: DataFrame, columns: Sequence[str], patterns: Sequence[str
     return raw.withColumns({name: respelled(quoted(name)) for name in columns})
 
 
-def standard_flights(raw: DataFrame) -> DataFrame:
-    """Type a raw flights table or stream."""
+def standard_flights(raw: DataFrame, time_formats: Sequence[str] = (), kept: Sequence[Column] = ()) -> DataFrame:
+    """Type a raw flights table or stream, whose times may also be spelled by any of the ``time_formats``."""
+    layout, names = TableLayout("flights", raw.columns), raw.select(*kept).columns
     received = [F.col("received_at").try_cast("timestamp_ntz")] if "received_at" in raw.columns else []
-    return parse_flights(with_flight_id(raw), TableLayout("flights", raw.columns), ["flight_id", *received])
+    rows = with_flight_id(raw).select("*", *kept)
+    if time_formats:
+        rows = respell_times(rows, layout.columns_of(*FLIGHT_TIMES), time_formats)
+    return parse_flights(rows, layout, ["flight_id", *received, *names])
 
 
 def standard_bookings(raw: DataFrame) -> DataFrame:
@@ -124,6 +134,25 @@ def standard_bags(raw: DataFrame) -> DataFrame:
     return parse_bags(raw, TableLayout("bags", raw.columns))
 
 
+def tagged_bags(raw: DataFrame) -> DataFrame:
+    """``standard_bags`` with their ``bag_tag_number``."""
+    require_columns("bags", raw.columns, "bag_tag_number")
+    return parse_bags(raw, TableLayout("bags", raw.columns), [as_text("bag_tag_number").alias("bag_tag_number")])
+
+
+def standard_bag_owners(raw: DataFrame) -> DataFrame:
+    """Type a table that gives each ``bag_tag_number`` to a ``record_locator``."""
+    names = ("bag_tag_number", "record_locator")
+    require_columns("bag_owners", raw.columns, *names)
+    return raw.select(*(as_text(name).alias(name) for name in names))
+
+
+def standard_aircraft(raw: DataFrame) -> DataFrame:
+    """Type a table that gives each ``flight_id`` its ``tail_number``."""
+    require_columns("flight_aircraft", raw.columns, "flight_id", "tail_number")
+    return raw.select("flight_id", as_text("tail_number").alias("tail_number"))
+
+
 def standard_airports(raw: DataFrame) -> DataFrame:
     """Reduce an airport list to the row with the lowest ``airport_row`` for each code.
 
@@ -137,4 +166,5 @@ def standard_airports(raw: DataFrame) -> DataFrame:
         {name: F.nullif(quoted(name), F.lit("")) for name in text}
         | {name: F.lit(None).cast("string") for name in absent}
     )
-    return first_per_group(airports.dropna(subset="airport_iata_code"), ["airport_iata_code"], ["airport_row"])
+    coded = airports.where(F.isnotnull("airport_iata_code"))
+    return first_per_group(coded, ["airport_iata_code"], [F.col("airport_row").cast("long")])

@@ -154,6 +154,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows.sparkSession, rows, _scope.get([]))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike a scratch table, this keeps partitions and order."""
+    context, folder = rows.sparkSession.sparkContext, _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove at the end of a block the scratch tables that were made within it."""

@@ -250,3 +250,10 @@ def test_inbox_is_read_from_nested_folders(spark, tmp_path):
         (folder / name).write_bytes(content)
     inbox = read_inbox(spark, str(tmp_path))
     assert_same_rows(inbox.drop("file_id"), [(f"file:{folder}", name, content) for name, content in SOUND.items()])
+
+
+def test_an_empty_file_in_an_inbox_is_unreadable_and_not_missing(spark, tmp_path):
+    for position, (name, content) in enumerate(SOUND.items()):
+        (tmp_path / name).write_bytes(content if position else b"")
+    inspected = Deliveries.inspect(read_inbox(spark, str(tmp_path)), keep_records=False)
+    assert inspected.folders().collect() == [(f"file:{tmp_path}", "unreadable_file")]

@@ -17,6 +17,7 @@ from rampwise.plans.rankings import StoredRankings, publish_rankings
 from rampwise.queries import exploration_sql, insights_sql, scores_sql
 from rampwise.sources import stored_table
 from rampwise.sources.csv_reports import write_report
+from rampwise.sources.score_file import read_score_file
 from rampwise.sources.tables import read_raw_tables
 from tests.support import assert_same_rows, column, connect, raw_table, table
 
@@ -142,6 +143,21 @@ def test_a_refresh_touches_only_its_dates_survives_a_stop_and_can_be_repeated(sp
     assert untouched and files_of_first_day() == untouched
 
 
+def test_a_refresh_takes_a_changed_score_and_refuses_flights_without_an_id(spark, tmp_path, output):
+    def refresh(name, text):
+        (tmp_path / name).write_text(text)
+        StoredRankings(spark, output).add(read_score_file(spark, str(tmp_path / name)))
+
+    header = "scheduled_departure_datetime_local,fds"
+    refresh("first.csv", f"{header},flight_id\n2024-03-01 08:00,10,1\n2024-03-01 08:00,20,2")
+    refresh("second.csv", f"{header},flight_id\n2024-03-01 08:00,99,1")
+    ranks = StoredRankings(spark, output).read().select("flight_id", "fds", "rank_in_day", "previous_rank")
+    assert_same_rows(ranks, [(1, 99.0, 1, 2), (2, 20.0, 2, 1)])
+    for name, columns in (("no ids.csv", header), ("empty ids.csv", f"{header},flight_id")):
+        with pytest.raises(InputError, match="flight_id"):
+            refresh(name, f"{columns}\n2024-03-01 08:00,99")
+
+
 @pytest.mark.parametrize("loads", [[(1, 4), (2, 3, 5)], [(3, 5), (1, 2, 4), (3, 5)]], ids=["in order", "shuffled"])
 def test_the_latest_version_of_a_departure_wins_however_the_loads_are_cut(spark, loads, output):
     later = {"received_at": datetime(2024, 3, 9)}

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rampwise.features.table import feature_table
+from rampwise.operators.graph import fixed_point
 from rampwise.operators.keyed import attach
 from rampwise.operators.ordering import top_per_group, with_position
 from rampwise.queries.features import rolling_route_rates
+from rampwise.queries.scores import publish_daily_rankings
 from rampwise.session import changed_settings
 from rampwise.sources.tables import read_raw_tables
 
@@ -26,6 +28,33 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plans_run_by(spark, job) -> list[str]:
+    """The final plan of each query that a job runs."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(index) for index in range(max(0, listed.size() - 50), listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    job()
+    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+    return [plan.partition("== Initial Plan ==")[0].partition("\n\n")[0] for plan in plans]
+
+
+def test_rankings_parse_the_score_file_once_and_sort_the_flights_once(spark, small_extract):
+    plans = plans_run_by(spark, lambda: publish_daily_rankings(spark, small_extract))
+    (parsing,) = (plan for plan in plans if "Scan csv" in plan)
+    assert "Exchange" not in parsing
+    assert sum(" Sort " in plan and "Aggregate" not in plan for plan in plans) == 1
+
+
+def test_a_fixed_point_is_found_by_joins_alone(spark):
+    terms = spark.sql("FROM VALUES (0, 1, NULL, 1D), (0, 1, 1, 0.01D) AS terms(system, node, source, factor)")
+    plans = "".join(plans_run_by(spark, lambda: fixed_point(terms, "system", 0.01)))
+    assert "Join" in plans and not any(step in plans for step in ("Python", "Pandas", "Arrow"))
+
+
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, skewed):
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,5 +1,7 @@
 """Files and stored tables. All file contents are made up, and some are broken on purpose."""
 
+import csv
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,13 +11,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rampwise.errors import InputError, MissingColumnsError
-from rampwise.session import changed_settings
-from rampwise.sources.csv_folder import CsvFolder, read_text_csv
+from rampwise.session import changed_settings, run_together
+from rampwise.sources.csv_folder import CsvFolder
+from rampwise.sources.csv_records import read_text_csv
 from rampwise.sources.csv_reports import read_report, report_path, write_report
 from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.standard import respell_times, standard_airports, standard_bookings, standard_flights
 from rampwise.sources.stored_table import StoredTable
-from rampwise.storage import CHECKPOINT_SETTING, exists, materialize, publish_note, read_note, scratch_path, staged
+from rampwise.storage import (
+    CHECKPOINT_SETTING,
+    exists,
+    keep_result,
+    materialize,
+    publish_note,
+    read_note,
+    scratch_path,
+    staged,
+)
 from tests.support import assert_same_rows, column, raw_table, table
 
 
@@ -42,6 +54,23 @@ def test_a_staged_table_is_gone_after_its_block(spark):
     assert not exists(spark, file)
 
 
+def test_only_the_result_outlasts_the_scratch_tables_of_a_job_and_its_threads(spark):
+    files = []
+
+    def job():
+        (step,) = run_together(spark, lambda: materialize(spark.range(3)))
+        files.extend(step.inputFiles())
+        return step
+
+    assert keep_result(spark, job).count() == 3
+    assert files and not any(exists(spark, file) for file in files)
+
+
+def test_a_long_note_is_read_whole(spark, output):
+    publish_note(spark, output, "é" * 100_000)
+    assert read_note(spark, output) == "é" * 100_000
+
+
 def test_a_published_note_is_never_replaced(spark, output):
     publish_note(spark, output, "first")
     with pytest.raises(FileExistsError):
@@ -80,6 +109,21 @@ def test_airports_keep_the_first_row_of_each_code_as_it_stands(spark):
     assert_same_rows(standard_airports(raw), [(1, "AAA", "NA", None), (3, "aaa ", None, None)])
 
 
+def test_airport_rows_that_came_as_text_are_ordered_as_numbers(spark):
+    schema = "airport_row string, airport_iata_code string, iso_country_code string"
+    first = standard_airports(table(spark, schema, [("10", "AAA", "XX"), ("9", "AAA", "US")])).first()
+    assert first.iso_country_code == "US"
+
+
+@pytest.mark.parametrize("value", ["one line", "two\nlines"])
+def test_a_report_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, output, value):
+    rows = spark.range(500, numPartitions=1).withColumn("note", F.lit(value))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        written = write_report(rows, output, "report")
+        assert (written.rdd.getNumPartitions() > 1) == ("\n" not in value)
+        assert_same_rows(written, rows)
+
+
 def test_a_report_replaces_the_earlier_one_and_keeps_its_header_when_empty(spark, output):
     rows = table(spark, "a int, b string", [(1, "x")])
     write_report(rows, output, "report")
@@ -143,6 +187,42 @@ def test_a_large_csv_file_is_split_over_tasks_and_still_numbered_in_order(spark,
         assert column(read_text_csv(spark, str(path), "row"), "n", "row") == [str(n) for n in range(1, 2001)]
 
 
+def test_a_long_header_keeps_every_column(spark, tmp_path):
+    names = [*(f"{'n' * 2000}{number}" for number in range(100)), 'a "quoted", name', "cancellation_flag"]
+    with open(tmp_path / "wide.csv", "w", newline="") as file:
+        csv.writer(file).writerows([names, range(len(names))])
+    rows = read_text_csv(spark, file.name)
+    assert rows.columns == names and rows.first().cancellation_flag == "101"
+
+
+@pytest.mark.parametrize("records", ["1,2\n3,4,5", '"1,1",2,', '"1\n1",2\n3,"4\n4",5'])
+def test_an_overlong_record_is_reported(spark, tmp_path, records):
+    (tmp_path / "bad.csv").write_text(f"a,b\n{records}\n")
+    with pytest.raises(InputError, match="bad.csv has an overlong record: 3 fields, not 2"):
+        read_text_csv(spark, str(tmp_path / "bad.csv"))
+
+
+def test_a_quote_inside_a_field_leaves_a_file_split(spark, tmp_path):
+    path = tmp_path / "bags.csv"
+    path.write_text("n,size\n" + '1,24" bag\n2,"a, b"\n' * 500)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_text_csv(spark, str(path))
+        assert rows.inputFiles() == [path.as_uri()] and rows.rdd.getNumPartitions() > 4
+        assert_same_rows(rows, [("1", '24" bag'), ("2", "a, b")] * 500)
+
+
+def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, many_slices):
+    chance = random.Random(4)
+    pieces = ["a", ",", '"', "\n", "\r\n", " "]
+    records = [["".join(chance.choices(pieces, k=chance.randint(1, 8))) for _ in range(3)] for _ in range(400)]
+    records[200][1] = "longer than a split\n" * 150
+    with open(tmp_path / "remarks.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["a", "b\nb", "c"], *records])
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_text_csv(spark, file.name, row_number="row")
+    assert_same_rows(rows, [(*record, number) for number, record in enumerate(records, start=1)])
+
+
 def test_a_csv_folder_gives_each_file_one_role_and_refuses_gaps_and_rivals(spark, tmp_path):
     for name in ("Flight Level Data.csv", "PNR+Flight+Level+Data.csv", "Bag+Level+Data.csv"):
         (tmp_path / name).touch()
@@ -196,6 +276,17 @@ class TestStoredTable:
         with pytest.raises(InputError):
             stored.upsert(table(spark, self.SCHEMA, [(month, "c", 4)]), ["key"], version)
 
+    def test_appends_leave_earlier_folders_alone_until_enough_have_gathered(self, spark, output, monkeypatch):
+        def summed(rows):
+            return rows.groupBy("month", "key").agg(F.sum("value").cast("int").alias("value"))
+
+        monkeypatch.setattr("rampwise.sources.stored_table.FOLDERS_PER_MERGE", 2)
+        stored, history = StoredTable(spark, output, "month"), []
+        for _ in range(6):
+            stored.append(table(spark, self.SCHEMA, [("01", "a", 1)]), summed)
+            history.append(column(stored.read(), "value", "value"))
+        assert history == [[1], [2], [1, 2], [4], [1, 4], [2, 4]]
+
     def test_a_table_can_start_empty(self, spark, output):
         stored = StoredTable(spark, output, "month")
         with pytest.raises(InputError):
