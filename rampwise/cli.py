@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rampwise.errors import InputError
+from rampwise.features.loads import DATED_FLIGHT_KEY
+from rampwise.features.table import ExtractSettings
 from rampwise.model.boosting import BoostingSettings
 from rampwise.model.ensemble import DifficultyModel
 from rampwise.model.explain import explain_scores
@@ -17,8 +19,8 @@ from rampwise.plans.full_run import run_all
 from rampwise.plans.ingest import ingest
 from rampwise.plans.insights import publish_insights
 from rampwise.plans.rankings import StoredRankings, publish_rankings
-from rampwise.plans.scoring import publish_risk_scores, train_and_score
-from rampwise.queries import exploration, features, insights, intake, models, monitoring, scores
+from rampwise.plans.scoring import apply_model, publish_risk_scores, train_and_score
+from rampwise.queries import exploration, features, insights, intake, models, monitoring, operations, scores
 from rampwise.session import start_session
 from rampwise.sources.csv_files import read_inbox
 from rampwise.sources.csv_folder import CsvFolder
@@ -29,12 +31,12 @@ from rampwise.storage import exists
 from rampwise.streaming.forecasts import LiveScores
 from rampwise.streaming.live_table import read_arrivals
 from rampwise.streaming.loads import BagTotals, BookingTotals
-from rampwise.streaming.scores import BucketOutcomes, WatchLists
+from rampwise.streaming.scores import DISORDER, BucketOutcomes, WatchLists
 from rampwise.streaming.traffic import HourlyCongestion, RouteRates
 
 QUERIES = {
     name: function
-    for module in (intake, features, exploration, scores, insights, models, monitoring)
+    for module in (intake, features, exploration, scores, insights, models, monitoring, operations)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -61,11 +63,39 @@ ARGUMENTS = {
     "load": {"help": "Parquet table of raw flights"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of the queries listed below"},
     "job": {"choices": list(STREAMS)},
-    "trees": {"type": int, "help": "trees per fold (default: %(default)s)"},
+    "model": {"help": "output folder of an earlier training"},
+    "inputs": {"nargs": "+", "metavar": "FEATURE", "help": "the inputs of the model (default: all numeric ones)"},
+    "disorder": {"help": "how far out of order rows may come for bucket-outcomes (default: %(default)s)"},
     "rows": {"type": int, "help": "rows to show (default: %(default)s)"},
     "flights": {"help": "Parquet table of raw flights: those to watch, or those to learn from"},
     "interval": {"help": "keep running with a batch per interval, such as '1 minute' (default: catch up and stop)"},
 }
+# For each kind of settings: the fields that can be given, with their options.
+SETTINGS = {
+    BoostingSettings: {
+        "trees": ("--trees", {"type": int, "help": "trees per fold (default: %(default)s)"}),
+        "learning_rate": ("--learning-rate", {"type": float, "help": "step of each tree (default: %(default)s)"}),
+        "max_training_rows": (
+            "--max-training-rows",
+            {"type": int, "help": "most flights that a fold learns from (default: %(default)s)"},
+        ),
+    },
+    ExtractSettings: {
+        "time_formats": (
+            "--time-formats",
+            {"nargs": "+", "metavar": "PATTERN", "help": "other spellings of times, such as 'M/d/yyyy H:mm'"},
+        ),
+        "delay_minutes": (
+            "--delay-minutes",
+            {"type": float, "help": "delay from which a flight is difficult (default: %(default)s)"},
+        ),
+        "load_keys": (
+            "--dated-loads",
+            {"action": "store_const", "const": DATED_FLIGHT_KEY, "help": "match bookings and bags by day as well"},
+        ),
+        "keep_columns": ("--keep-columns", {"action": "store_true", "help": "keep further flight and airport columns"}),
+    },
+}
 
 
 def _raw_tables(spark: SparkSession, extract: str) -> RawTables:
@@ -73,9 +103,16 @@ def _raw_tables(spark: SparkSession, extract: str) -> RawTables:
     return read_raw_tables(spark, extract) if is_parquet else CsvFolder.find(spark, extract).tables()
 
 
-def _run(spark: SparkSession, csv_folder: str, output: str, trees: int = BoostingSettings.trees) -> None:
+def _run(
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    boosting: BoostingSettings,
+    settings: ExtractSettings,
+    inputs: Sequence[str] | None = None,
+) -> None:
     """run every stage that is not finished yet"""
-    run_all(spark, csv_folder, output, BoostingSettings(trees=trees)).show(truncate=False)
+    run_all(spark, csv_folder, output, boosting, settings, inputs).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, inbox: str, output: str) -> None:
@@ -83,24 +120,36 @@ def _ingest(spark: SparkSession, inbox: str, output: str) -> None:
     write_report(ingest(read_inbox(spark, inbox), output), output, "deliveries").groupBy("status").count().show()
 
 
-def _features(spark: SparkSession, extract: str, output: str) -> None:
+def _features(spark: SparkSession, extract: str, output: str, settings: ExtractSettings) -> None:
     """write the feature table"""
-    publish_features(_raw_tables(spark, extract), output)
+    publish_features(_raw_tables(spark, extract), output, settings)
 
 
-def _explore(spark: SparkSession, extract: str, output: str) -> None:
+def _explore(spark: SparkSession, extract: str, output: str, settings: ExtractSettings) -> None:
     """write the exploratory reports"""
-    explore(_raw_tables(spark, extract), output).show(vertical=True)
+    explore(_raw_tables(spark, extract), output, settings).show(vertical=True)
 
 
-def _train(spark: SparkSession, extract: str, output: str, trees: int = BoostingSettings.trees) -> None:
+def _train(
+    spark: SparkSession,
+    extract: str,
+    output: str,
+    boosting: BoostingSettings,
+    settings: ExtractSettings,
+    inputs: Sequence[str] | None = None,
+) -> None:
     """train the difficulty model and write the score file"""
-    train_and_score(_raw_tables(spark, extract), output, BoostingSettings(trees=trees))
+    train_and_score(_raw_tables(spark, extract), output, boosting, settings, inputs)
+
+
+def _predict(spark: SparkSession, model: str, extract: str, output: str, settings: ExtractSettings) -> None:
+    """write the score file of another extract with a model that was trained earlier"""
+    apply_model(model, _raw_tables(spark, extract), output, settings)
 
 
-def _score(spark: SparkSession, extract: str, risks: str, output: str) -> None:
+def _score(spark: SparkSession, extract: str, risks: str, output: str, settings: ExtractSettings) -> None:
     """write the score file from an outside forecaster's probabilities"""
-    publish_risk_scores(_raw_tables(spark, extract), spark.read.parquet(risks), output)
+    publish_risk_scores(_raw_tables(spark, extract), spark.read.parquet(risks), output, settings)
 
 
 def _explain(spark: SparkSession, output: str) -> None:
@@ -119,15 +168,15 @@ def _insights(spark: SparkSession, output: str) -> None:
     publish_insights(spark, report_path(output, SCORE_FILE), output)
 
 
-def _charts(spark: SparkSession, extract: str, output: str) -> None:
+def _charts(spark: SparkSession, extract: str, output: str, settings: ExtractSettings) -> None:
     """write the data behind the overview charts"""
     score_file = report_path(output, SCORE_FILE)
     scored = read_score_file(spark, score_file) if exists(spark, score_file) else None
-    publish_charts(_raw_tables(spark, extract), scored, output)
+    publish_charts(_raw_tables(spark, extract), scored, output, settings)
 
 
 def _refresh(spark: SparkSession, output: str, table: str) -> None:
-    """add the new flights of the score file to stored rankings"""
+    """add the new flights and scores of the score file to stored rankings"""
     StoredRankings(spark, table).add(read_score_file(spark, report_path(output, SCORE_FILE)))
 
 
@@ -137,11 +186,18 @@ def _merge(spark: SparkSession, load: str, table: str) -> None:
 
 
 def _follow(
-    spark: SparkSession, job: str, arrivals: str, table: str, flights: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    job: str,
+    arrivals: str,
+    table: str,
+    flights: str | None = None,
+    interval: str | None = None,
+    disorder: str = DISORDER,
 ) -> None:
     """keep a stored table current while files arrive"""
     kind, streamed = STREAMS[job]
-    live, sources = kind(spark, table), [read_arrivals(spark, f"{arrivals}/{name}", name) for name in streamed]
+    live = kind(spark, table, disorder=disorder) if kind is BucketOutcomes else kind(spark, table)
+    sources = [read_arrivals(spark, f"{arrivals}/{name}", name) for name in streamed]
     if kind is WatchLists:
         if flights is None:
             raise InputError(f"{job} needs --flights")
@@ -149,6 +205,8 @@ def _follow(
     if kind is LiveScores and flights is not None:
         live.train_once(spark.read.parquet(flights))
     live.start(*sources, interval=interval).awaitTermination()
+    if kind is BucketOutcomes and (late := live.late_rows().count()):
+        print(f"rampwise: {late} rows came {disorder} or more out of order and may not count; see {table}/late")
 
 
 def _show(spark: SparkSession, query: str, parquet_folder: str, rows: int = 20) -> None:
@@ -162,6 +220,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "features": _features,
     "explore": _explore,
     "train": _train,
+    "predict": _predict,
     "score": _score,
     "explain": _explain,
     "rank": _rank,
@@ -183,7 +242,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
+            if parameter.annotation in SETTINGS:
+                for field, (option, details) in SETTINGS[parameter.annotation].items():
+                    command.add_argument(option, dest=field, default=getattr(parameter.annotation, field), **details)
+            elif parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
             else:
                 command.add_argument(f"--{parameter.name}", default=parameter.default, **ARGUMENTS[parameter.name])
@@ -198,6 +260,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faulty input ends it with a message instead of a stack trace."""
     arguments = vars(_parser().parse_args(argv))
     command, spark = COMMANDS[arguments.pop("command")], start_session(arguments.pop("master"))
+    for name, kind in inspect.get_annotations(command).items():
+        if kind in SETTINGS:
+            arguments[name] = kind(**{field: arguments.pop(field) for field in SETTINGS[kind]})
     try:
         command(spark, **arguments)
     except InputError as error:

@@ -1,8 +1,11 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from rampwise import cli
+from rampwise.model.ensemble import DifficultyModel
+from rampwise.sources.score_file import read_score_file
 from rampwise.streaming.loads import BookingTotals
 from tests.support import raw_table
 
@@ -20,6 +23,37 @@ def test_commands_hand_their_results_on_through_the_output_folder(small_extract,
     assert {"features", "model", "feature_importance", "score_explanations", "daily_rankings"} <= finished
 
 
+def foreign_extract(folder: Path, month: int) -> str:
+    """A made-up extract in which small aircraft leave 35 minutes late."""
+    folder.mkdir()
+    key = "carrier,flight,origin,dest,scheduled_departure_date_local"
+    flights = [f"{key},scheduled_departure_datetime_local,actual_departure_datetime_local,total_seats,gate.no"]
+    for day in range(1, 29):
+        for hour, minute, seats in ((4, 35, 50), (5, 0, 200), (6, 35, 50), (7, 0, 200)):
+            times = f"{month}/{day}/2024 {hour}:00,{month}/{day}/2024 {hour}:{minute:02}"
+            flights.append(f"ZZ,1,AAA,BBB,2024-0{month}-{day:02},{times},{seats},007")
+    (folder / "flights.csv").write_text("\n".join(flights))
+    for name in ("pnr_flights", "bags"):
+        (folder / f"{name}.csv").write_text(f"{key}\nZZ,1,AAA,BBB,2024-0{month}-01\nZZ,1,AAA,BBB,2024-0{month}-02")
+    (folder / "airports.csv").write_text("airport_iata_code,city\nAAA,Alpha")
+    return str(folder)
+
+
+def test_a_model_trained_under_foreign_settings_scores_a_second_extract(spark, tmp_path, output):
+    settings = ["--time-formats", "M/d/yyyy H:mm", "--delay-minutes", "30", "--dated-loads", "--keep-columns"]
+    model, new = str(tmp_path / "model"), foreign_extract(tmp_path / "new", 9)
+    with pytest.raises(SystemExit, match="model.parquet is absent"):
+        cli.main(["predict", model, new, output])
+    cli.main(["train", foreign_extract(tmp_path / "old", 8), model, *settings, "--inputs", "total_seats"])
+    cli.main(["predict", model, new, output, *settings])
+
+    assert DifficultyModel.load(spark, model).inputs == ["total_seats"]
+    scored = read_score_file(spark, f"{output}/flight_scores.csv").orderBy("dep_ts").collect()
+    assert [(row.difficult, row.fds_bucket) for row in scored] == [(1, "High"), (0, "Low")] * 56
+    first = [scored[0][name] for name in ("dep_ts", "pnr_rows", "gate.no", "dep_city", "arr_city")]
+    assert first == [datetime(2024, 9, 1, 4), 1, "007", "Alpha", None]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, output):
     raw_table(spark, "bookings", [{}, {}]).write.parquet(str(tmp_path / "bookings"))
     cli.main(["follow", "booking-totals", str(tmp_path), output])
