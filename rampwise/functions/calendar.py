@@ -32,4 +32,4 @@ def parse_wall_clock(text: Column, pattern: str) -> Column:
     """Text read with one of Spark's datetime patterns, to the second; null if it does not fit."""
     # Spark forgives bad input only when it parses an instant, so the text is read as one in UTC.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return _epoch() + (F.date_trunc("second", instant) - F.timestamp_seconds(F.lit(0)))
+    return _epoch() + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
