@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from rampwise.llm.arrays import HashIndex, from_binary, from_lists, offsets_of, ranges, to_binary, to_lists
 from rampwise.llm.batches import array_function, broadcast_object, whole_text
-from rampwise.llm.segments import TEXT_BYTES_PER_CALL, SegmentCache
+from rampwise.llm.segments import SegmentCache
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,6 +51,7 @@ class Merger:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = _tokens_by_id(ranks)
+        self._cache = SegmentCache(len(self._tokens))
         self._byte_ids = np.array([ranks[bytes([code])] for code in range(256)], np.int32)
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -137,14 +138,18 @@ class Merger:
         ids, piece_offsets = from_lists(self.encode_pieces(pieces.dictionary).take(pieces.indices))
         return to_lists(ids, piece_offsets[offsets_of(np.fromiter(map(len, matches), np.int64))])
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The same ids as ``encode_texts``, with each frequent word merged only once."""
+        return self._cache.encode(texts, self.encode_texts)
+
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, without a shuffle. A null or empty text has none.
 
     The spelling of a special token is ordinary text. Executors need no copy of ``ranks_file``.
     """
-    encoder = broadcast_object(docs.sparkSession, SegmentCache(Merger(read_ranks(ranks_file)).encode_texts))
-    ids_of = array_function(lambda texts: encoder.value.encode(texts), "array<int>", TEXT_BYTES_PER_CALL)
+    encoder = broadcast_object(docs.sparkSession, Merger(read_ranks(ranks_file)))
+    ids_of = array_function(lambda texts: encoder.value.encode(texts), "array<int>")
     return docs.withColumn("ids", ids_of(whole_text()))
 
 

@@ -1,19 +1,22 @@
 """Tokenising each distinct word once.
 
-The split pattern of byte-level BPE always starts a new piece at a space that precedes a visible
-character, and where ASCII letters give way to other ASCII characters. A text's ids are therefore
-those of the segments between such places, one after another.
+The split pattern of byte-level BPE always starts a new piece before a space, and on both sides of a line
+feed, that precedes a visible character, and also where ASCII letters give way to other ASCII characters.
+A text's ids are therefore those of the segments between such places, one after another.
 """
 
 from collections.abc import Callable
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 
-from rampwise.llm.arrays import from_binary, from_lists, to_binary, to_lists
+from rampwise.llm.arrays import GOLDEN, from_binary, from_lists, mix, offsets_of, ranges, to_binary, to_lists
 
-TEXT_BYTES_PER_CALL = 6 << 20
-MAX_CACHED_BYTES = 16 << 20
+CACHE_SLOTS = 1 << 20
+_KEY_BYTES, _MAX_IDS = 24, 11
+
+Encode = Callable[[list[str]], pa.ListArray]
 
 # The first bytes of all white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -26,6 +29,9 @@ def split_segments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = _STARTS_VISIBLE[data[1:][spaces]]
+    line_feeds = np.flatnonzero(data[:-1] == 0x0A)
+    line_feeds = line_feeds[_STARTS_VISIBLE[data[1:][line_feeds]]]
+    is_cut[line_feeds] = is_cut[line_feeds + 1] = True
     is_letter = (data | 0x20) - ord("a") < 26
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[text_starts] = True
@@ -33,26 +39,55 @@ def split_segments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, text_starts)
 
 
+def _keys(segments: pa.Array) -> np.ndarray:
+    """Each segment's first bytes and, in the last byte, its length; a longer one than fits says ``_KEY_BYTES``."""
+    data, offsets = from_binary(segments)
+    lengths, keys = np.minimum(np.diff(offsets), _KEY_BYTES), np.zeros((len(segments), _KEY_BYTES), np.uint8)
+    keys[np.arange(_KEY_BYTES) < lengths[:, None]] = data[ranges(offsets[:-1], lengths)]
+    keys[:, -1] = lengths
+    return keys
+
+
 class SegmentCache:
-    """Encodes texts, asking ``encode_segments`` only for the segments that it does not remember."""
+    """Remembers the ids of short segments in a table of fixed size, where a newcomer evicts its slot's tenant."""
+
+    def __init__(self, largest_id: int, slots: int = CACHE_SLOTS):
+        self._slots = slots
+        ids = "ids", np.min_scalar_type(largest_id), _MAX_IDS
+        self._entry = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("count", np.uint8), ids], align=True)
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        """The entries as plain bytes, which NumPy copies much faster than fields."""
+        return np.zeros(self._slots, f"V{self._entry.itemsize}")
+
+    def _encode_distinct(self, segments: pa.Array, encode_segments: Encode) -> pa.ListArray:
+        key_bytes = _keys(segments)
+        keys = key_bytes.view(np.uint64)
+        slots = (reduce(lambda hashed, part: mix(hashed + part), keys.T, GOLDEN) % self._slots).view(np.int64)
+        entries = self._table.take(slots).view(self._entry)
+        missing = np.flatnonzero((entries["key"] != keys).any(axis=1))
+        entries["count"][missing] = 0
+        known_ids = entries["ids"][np.arange(_MAX_IDS) < entries["count"][:, None]]
+        known = to_lists(known_ids.astype(np.int32), offsets_of(entries["count"]))
+        learned = encode_segments(segments.take(missing).to_pylist())
+
+        counts = learned.value_lengths().to_numpy()
+        fits = (counts <= _MAX_IDS) & (key_bytes[missing, -1] < _KEY_BYTES)
+        new = np.zeros(fits.sum(), self._entry)
+        new["key"], new["count"] = keys[missing[fits]], counts[fits]
+        new["ids"][np.arange(_MAX_IDS) < new["count"][:, None]] = learned.filter(fits).flatten().to_numpy()
+        self._table[slots[missing[fits]]] = new.view(self._table.dtype)
 
-    def __init__(self, encode_segments: Callable[[list[str]], pa.ListArray], max_bytes: int = MAX_CACHED_BYTES):
-        self._encode_segments = encode_segments
-        self._max_bytes = max_bytes
-        self._segments = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        sources = np.arange(len(segments))
+        sources[missing] = len(segments) + np.arange(len(missing))
+        return pa.concat_arrays([known, learned]).take(sources)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array, encode_segments: Encode) -> pa.ListArray:
+        """The ids of each text. ``encode_segments`` is asked once for each segment that is not remembered."""
         segments, offsets = split_segments(texts)
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._ids, self._encode_segments(coded.dictionary[known:].to_pylist())])
-        ids, segment_offsets = from_lists(all_ids.take(coded.indices[known:]))
-
-        # Frequent segments are met early, so it is the later half that is forgotten.
-        kept = len(all_ids)
-        while kept and coded.dictionary[:kept].nbytes + all_ids[:kept].nbytes > self._max_bytes:
-            kept //= 2
-        self._segments, self._ids = coded.dictionary[:kept], all_ids[:kept]
-        return to_lists(ids, segment_offsets[offsets])
+        coded = segments.dictionary_encode()
+        ids, segment_offsets = from_lists(self._encode_distinct(coded.dictionary, encode_segments))
+        occurrences = coded.indices.to_numpy()
+        counts = np.diff(segment_offsets)[occurrences]
+        return to_lists(ids[ranges(segment_offsets[occurrences], counts)], offsets_of(counts)[offsets])

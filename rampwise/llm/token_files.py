@@ -16,6 +16,7 @@ import os
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -25,16 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from rampwise.llm.arrays import from_lists, offsets_of, to_binary, to_lists
+from rampwise.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from rampwise.llm.batches import broadcast_object, slices, whole_text
 from rampwise.llm.files import claim_folder, deal_files, new_file, open_file, read_parquet
-from rampwise.llm.segments import TEXT_BYTES_PER_CALL, SegmentCache
+from rampwise.llm.segments import SegmentCache
 from rampwise.sources.tables import read_table, table_path
 from rampwise.storage import full_address, require_complete
 
 INDEX_TABLE = "index"
-_TEXTS_PER_CALL = 128
+_SEGMENTS_PER_CALL = 32
 _FILE_SCHEMA = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 
 
@@ -43,7 +45,10 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer = None
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self.largest_id = max(vocabulary.values())
+        # A byte-level vocabulary spells each byte with one character.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         splits_by_pattern_alone = (
@@ -52,24 +57,35 @@ class TextEncoder:
             and not splitter["add_prefix_space"]
             and parts["normalizer"] is None
             and all(token["special"] for token in parts["added_tokens"])
+            and not any(map(parts["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and set(ByteLevel.alphabet()) <= vocabulary.keys()
         )
-        self._cache = SegmentCache(self._encode_each) if splits_by_pattern_alone else None
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        if self._tokenizer is None:
-            # A task has one core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._tokenizer.encode_special_tokens = True
-        encode = self._tokenizer.encode_batch_fast
-        batches = (encode(batch, add_special_tokens=False) for batch in batched(texts, _TEXTS_PER_CALL))
-        return pa.array([encoding.ids for encoding in chain.from_iterable(batches)], pa.list_(pa.int32()))
+        self._cache = SegmentCache(self.largest_id) if splits_by_pattern_alone else None
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _ids(self, text: str | tuple[str, ...]) -> list[int]:
+        options = {"is_pretokenized": isinstance(text, tuple), "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([text], **options)[0].ids
+
+    def _encode_segments(self, segments: list[str]) -> pa.ListArray:
+        ids = np.fromiter(chain.from_iterable(map(self._ids, batched(segments, _SEGMENTS_PER_CALL))), np.int32)
+        _, byte_offsets = from_binary(pa.array(segments, pa.string()))
+        return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
+        if self._cache:
+            return self._cache.encode(texts, self._encode_segments)
+        return pa.array(list(map(self._ids, texts.to_pylist())), pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
@@ -123,13 +139,13 @@ def write_token_files(
     A null or empty text is its end id alone. Null ids come first, equal ids are ordered by a hash of
     their texts, and repeated rows are all written. An empty table gives an empty index and no file.
     """
-    spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    layout = _Layout(np.uint16 if largest_id < 2**16 else np.uint32, end_id, sequence_length, sequences_per_batch)
-    encoder, folder = broadcast_object(spark, TextEncoder(definition)), claim_folder(spark, folder)
+    spark, text_encoder = docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    id_type = np.uint16 if max(end_id, text_encoder.largest_id) < 2**16 else np.uint32
+    layout = _Layout(id_type, end_id, sequence_length, sequences_per_batch)
+    encoder, folder = broadcast_object(spark, text_encoder), claim_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in slices(batch, TEXT_BYTES_PER_CALL))
+        parts = (part for batch in batches for part in slices(batch))
         packed = layout.pack((part["doc_id"], encoder.value.encode(part["text"])) for part in parts)
         if (first := next(packed, None)) is None:
             return

@@ -32,9 +32,14 @@ def library(ranks):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("stlA1'. \n\t\x1c\x85\xa0 　é漢—", max_size=30), max_size=8))
 def test_cached_segments_give_the_ids_of_the_whole_text(merger, library, texts):
-    forgetful = SegmentCache(merger.encode_texts, max_bytes=100)
+    forgetful = SegmentCache(largest_id=60_000, slots=7)
     for batch in (texts, texts[::-1]):
-        assert forgetful.encode(pa.array(batch, pa.string())).to_pylist() == list(map(library, batch))
+        assert forgetful.encode(pa.array(batch, pa.string()), merger.encode_texts).to_pylist() == list(map(library, batch))
+
+
+def test_segments_that_begin_alike_are_not_taken_for_each_other(merger, library):
+    for text in (letter * size for size in range(1, 30) for letter in "a\x00é"):
+        assert merger.encode(pa.array([text])).to_pylist() == [library(text)]
 
 
 @pytest.mark.parametrize("letters", ["a", "ab", "=-", "etaoinshré漢"])
