@@ -1,8 +1,8 @@
 """Dealing documents into shards by vector bin packing.
 
-A group of documents is a vector of bytes, tokens and rows, in units of one shard's capacity. Largest first,
-each group goes to the shard whose residual capacity has the highest dot product with it, among those that
-still have room for its bytes. Bytes thus come out near equal always, and tokens and rows wherever they can.
+A group of documents is a vector of bytes, tokens and rows, in units of one shard's capacity. Each group
+goes to the shard whose residual capacity has the highest dot product with it, among those that still
+have room for its bytes. Bytes thus come out near equal always, and tokens and rows wherever they can.
 
 The few large groups are placed together first. All others are hashed into lanes of bounded size, and each
 lane packs its groups into its own share of what is left of every shard.
@@ -25,6 +25,17 @@ _LOADS = ("bytes", "tokens", "rows")
 # A group is large if it alone takes this much of a lane's share of one shard.
 _LARGE_SHARE = 1 / 16
 _MAX_LARGE_GROUPS = 100_000
+_SWEEPS = 4
+
+
+def _packing_order(loads: np.ndarray) -> np.ndarray:
+    """Several sweeps from large to small, with all groups in the first that are a sizeable part of a bin.
+
+    After a single sweep, a bin with too many rows could make up its bytes only from the very smallest groups.
+    """
+    descending = np.argsort(-loads.sum(axis=1), kind="stable")
+    latest_sweep = np.maximum(_SWEEPS - 1 - np.floor(loads[descending].max(axis=1) * _SWEEPS**2), 0)
+    return descending[np.argsort(np.minimum(np.arange(len(loads)) % _SWEEPS, latest_sweep), kind="stable")]
 
 
 def pack(loads: np.ndarray, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +44,7 @@ def pack(loads: np.ndarray, residual: np.ndarray) -> tuple[np.ndarray, np.ndarra
     A group for whose bytes no bin has room goes where most room is. Ties go to the earlier group and bin.
     """
     residual, bins = residual.copy(), np.zeros(len(loads), np.int32)
-    for group in np.argsort(-loads[:, 0], kind="stable"):
+    for group in _packing_order(loads):
         load, room = loads[group], residual[:, 0]
         best = np.where(room >= load[0], residual @ load, -np.inf).argmax()
         bins[group] = best if room[best] >= load[0] else room.argmax()
