@@ -144,6 +144,7 @@ def _buckets(signatures: DataFrame, settings: MinHash) -> DataFrame:
 def _confirmed_components(docs: DataFrame, signatures: DataFrame, settings: MinHash, chunk: int) -> DataFrame:
     needed, threshold = settings.shared_minima, Fraction(settings.threshold).limit_denominator(10**6)
     candidates = materialize(_buckets(signatures, settings))
+    signatures = signatures.join(broadcast_if_few(candidates.select("id")), "id", "left_semi")
     in_buckets = candidates.join(signatures, "id").select(
         F.explode("groups").alias("group"), "id", "centrality", F.col("signature").alias("payload")
     )
@@ -173,11 +174,13 @@ def near_duplicates(
 
     def find() -> DataFrame:
         sketches = materialize(docs.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"))
-        distinct = materialize(first_per_group(sketches.where(can_link), ["digest"], ["id"]))
-        components = _confirmed_components(docs, distinct.select("id", "signature"), settings, members_per_chunk)
-        classes = attach(distinct.select("digest", F.col("id").alias("node")), components, ["node"])
+        sets = sketches.where(can_link).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+        copied = broadcast_if_few(materialize(sets.where("rows > 1").drop("rows")))
+        nodes = attach(sketches, copied, ["digest"]).withColumn("node", F.coalesce("first", "id"))
+        signatures = nodes.where(can_link & (F.col("id") == F.col("node"))).select("id", "signature")
+        components = _confirmed_components(docs, signatures, settings, members_per_chunk)
         component = F.when(can_link, F.coalesce("component_id", "node")).otherwise(F.col("id"))
-        return attach(sketches, classes, ["digest"]).select(
+        return attach(nodes, broadcast_if_few(components), ["node"]).select(
             F.col("id").alias("doc_id"),
             "n_shingles",
             component.alias("component_id"),
