@@ -48,3 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         return current.toDF("node", "component_id")
 
     return keep_result(links.sparkSession, contract)
+
+
+def memberships(components: DataFrame) -> DataFrame:
+    """``connected_components`` together with the smallest node of each."""
+    return components.union(components.select("component_id", "component_id").distinct())

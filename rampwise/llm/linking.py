@@ -4,6 +4,7 @@ A group is cut into chunks of bounded size. Each chunk is tested within itself,
 group's most central member. Members that this connects with the centre need no further test among each
 other, which settles even a huge group of near copies in linear time. The rest, the strays, are tested against
 all other chunks, block by block, so no link is lost. Only links that span each block's components leave it.
+Blocks take quadratic time where strays are many, so a caller can settle such groups in its own way.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +21,8 @@ from rampwise.storage import keep_result, materialize
 
 MEMBERS_PER_CHUNK = 256
 BYTES_PER_CHUNK = 2 << 20
+# Up to this many chunks of strays, testing them against a whole group takes only a few passes over it.
+FEW_STRAY_CHUNKS = 3
 
 # Takes the payloads of a block as bytes and offsets, and returns the square matrix of which are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -68,23 +71,28 @@ def _every_chunk(chunks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
 
 
-def _stray_links(members: DataFrame, strays: DataFrame, test: PairTest, members_per_chunk: int) -> DataFrame:
+def _stray_links(members: DataFrame, test: PairTest) -> DataFrame:
     """Test each chunk of a group's strays against each chunk of all its members."""
-    counts = strays.groupBy("group").agg(_chunk_count(members_per_chunk).alias("stray_chunks"))
-    counts = broadcast_if_few(materialize(counts))
-    visitors = strays.join(counts, "group").withColumn("stray_chunk", _own_chunk("stray_chunks"))
-    hosts = members.join(counts, "group").withColumn("chunk", _own_chunk("chunks"))
+    visitors = members.where("stray").withColumn("stray_chunk", _own_chunk("stray_chunks"))
+    hosts = members.withColumn("chunk", _own_chunk("chunks"))
     meetings = visitors.withColumn("chunk", _every_chunk("chunks")).unionByName(
         hosts.withColumn("stray_chunk", _every_chunk("stray_chunks"))
     )
     return _connect_blocks(meetings, ["chunk", "stray_chunk"], test)
 
 
-def spanning_links(members: DataFrame, test: PairTest, members_per_chunk: int = MEMBERS_PER_CHUNK) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    test: PairTest,
+    members_per_chunk: int = MEMBERS_PER_CHUNK,
+    with_many_strays: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links of ``id`` and ``root`` that connect exactly what all passing pairs within each group would.
 
     ``members`` has the 64-bit ``group`` and ``id``, the binary ``payload`` that the test reads, and a
     ``centrality`` that should be highest for the member most like the others. It affects only the cost.
+    ``with_many_strays`` gets the members of the groups that have many, each with the ``centre`` of its group and
+    whether it is a ``stray``, and returns the remaining links.
     """
 
     def link() -> DataFrame:
@@ -96,10 +104,17 @@ def spanning_links(members: DataFrame, test: PairTest, members_per_chunk: int =
         chunks = F.when(F.col("is_centre"), F.sequence(F.lit(0), F.col("chunks") - 1))
         dealt = sized.withColumn("chunk", F.explode(chunks.otherwise(F.array(_own_chunk("chunks")))))
         reached = materialize(_connect_blocks(dealt, ["chunk"], test))
-        strays = materialize(reached.where("NOT central").join(large, "group", "left_semi").select("group", "id"))
+        links, strays = reached.select("id", "root"), reached.where("NOT central").join(large, "group", "left_semi")
+        strays = materialize(strays.select("group", "id", F.lit(True).alias("stray")).distinct())
         if not strays.isEmpty():
-            strays = materialize(sized.join(broadcast_if_few(strays), ["group", "id"], "left_semi"))
-            reached = reached.unionByName(_stray_links(sized, strays, test, members_per_chunk))
-        return reached.where("id != root").select("id", "root")
+            marked = attach(sized, broadcast_if_few(strays), ["group", "id"]).fillna({"stray": False})
+            counts = marked.where("stray").groupBy("group").agg(_chunk_count(members_per_chunk).alias("stray_chunks"))
+            counts, has_many = materialize(counts), F.col("stray_chunks") > FEW_STRAY_CHUNKS
+            unsettled = marked.join(broadcast_if_few(counts), "group")
+            if with_many_strays and not counts.where(has_many).isEmpty():
+                links = links.union(with_many_strays(unsettled.where(has_many)))
+                unsettled = unsettled.where(~has_many)
+            links = links.union(_stray_links(unsettled, test).select("id", "root"))
+        return links.where("id != root")
 
     return keep_result(members.sparkSession, link)

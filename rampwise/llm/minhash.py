@@ -5,7 +5,8 @@
 2. Texts that share a band fall into one bucket. Similar texts share many bands, so each text may leave its
    most crowded buckets and still meets all its partners. That empties the buckets that boilerplate makes.
 3. Within buckets, whole signatures are compared; what they connect is a cluster of suspects.
-4. Within clusters, links are confirmed on the full sets, and connected components follow.
+4. Within clusters, links are confirmed on the full sets, and connected components follow. A large
+   cluster that is not a group of near copies is first split by its texts' rarest shingles.
 
 No link is ever false. A pair exactly at the threshold is overlooked by steps 2 and 3 with a chance of at
 most ``MISS_CHANCE`` each, and a more similar pair with far less.
@@ -14,6 +15,7 @@ most ``MISS_CHANCE`` each, and a more similar pair with far less.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 
 from rampwise.llm.arrays import GOLDEN, mix, owners, row_sets, row_sums, to_binary
 from rampwise.llm.batches import array_function, record
-from rampwise.llm.components import connected_components
+from rampwise.llm.components import connected_components, memberships
 from rampwise.llm.linking import MEMBERS_PER_CHUNK, spanning_links
+from rampwise.llm.prefixes import regroup_by_rare_elements
 from rampwise.llm.words import WHITE_SPACE, Words, shingles
 from rampwise.operators.keyed import attach, broadcast_if_few
 from rampwise.operators.ordering import first_per_group
@@ -141,22 +144,30 @@ def _buckets(signatures: DataFrame, settings: MinHash) -> DataFrame:
     return per_text.select("id", "centrality", F.array_distinct(least_crowded).alias("groups"))
 
 
-def _confirmed_components(docs: DataFrame, signatures: DataFrame, settings: MinHash, chunk: int) -> DataFrame:
-    needed, threshold = settings.shared_minima, Fraction(settings.threshold).limit_denominator(10**6)
+def _suspects(signatures: DataFrame, settings: MinHash, chunk: int) -> DataFrame:
+    """The ``id``, ``centrality`` and cluster, as ``group``, of each text that its signature does not clear."""
     candidates = materialize(_buckets(signatures, settings))
     signatures = signatures.join(broadcast_if_few(candidates.select("id")), "id", "left_semi")
     in_buckets = candidates.join(signatures, "id").select(
         F.explode("groups").alias("group"), "id", "centrality", F.col("signature").alias("payload")
     )
-    suspected = spanning_links(in_buckets, lambda *block: _signatures_agree(*block, needed), chunk)
+    agree = partial(_signatures_agree, needed=settings.shared_minima)
+    # A large bucket that signatures do not settle is suspect as a whole, and left to the full sets.
+    links = spanning_links(in_buckets, agree, chunk, with_many_strays=lambda bucket: bucket.select("id", "centre"))
+    clusters = memberships(connected_components(links)).toDF("id", "group")
+    return clusters.join(candidates.select("id", "centrality"), "id")
 
-    clusters = connected_components(suspected)
-    suspects = clusters.select(F.explode(F.array("node", "component_id")).alias("id"), "component_id").distinct()
-    suspects = materialize(suspects.toDF("id", "group").join(candidates.select("id", "centrality"), "id"))
-    full_set = array_function(settings.full_sets, "binary")("text")
-    in_clusters = docs.join(broadcast_if_few(suspects), "id").withColumn("payload", full_set).drop("text")
-    in_clusters = in_clusters.where(F.length("payload") > 0)
-    return connected_components(spanning_links(in_clusters, lambda *block: _sets_are_similar(*block, threshold), chunk))
+
+def _confirmed_links(suspects: DataFrame, settings: MinHash, chunk: int) -> DataFrame:
+    """Links that connect exactly what the similar pairs among ``_suspects``, given with their ``text``, would."""
+    threshold = Fraction(settings.threshold).limit_denominator(10**6)
+    similar = partial(_sets_are_similar, threshold=threshold)
+
+    def in_smaller_groups(cluster: DataFrame) -> DataFrame:
+        return spanning_links(regroup_by_rare_elements(cluster, threshold), similar, chunk)
+
+    sets = suspects.withColumn("payload", array_function(settings.full_sets, "binary")("text")).drop("text")
+    return spanning_links(sets.where(F.length("payload") > 0), similar, chunk, with_many_strays=in_smaller_groups)
 
 
 def near_duplicates(
@@ -178,7 +189,9 @@ def near_duplicates(
         copied = broadcast_if_few(materialize(sets.where("rows > 1").drop("rows")))
         nodes = attach(sketches, copied, ["digest"]).withColumn("node", F.coalesce("first", "id"))
         signatures = nodes.where(can_link & (F.col("id") == F.col("node"))).select("id", "signature")
-        components = _confirmed_components(docs, signatures, settings, members_per_chunk)
+        suspects = keep_result(docs.sparkSession, lambda: _suspects(signatures, settings, members_per_chunk))
+        links = _confirmed_links(docs.join(broadcast_if_few(suspects), "id"), settings, members_per_chunk)
+        components = connected_components(links)
         component = F.when(can_link, F.coalesce("component_id", "node")).otherwise(F.col("id"))
         return attach(nodes, broadcast_if_few(components), ["node"]).select(
             F.col("id").alias("doc_id"),
@@ -195,9 +208,9 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Of rows that repeat an id, one stays. Rows without an id all stay.
     """
-    verdicts = near_duplicates(docs, settings).dropna(subset="doc_id").groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = materialize(verdicts.where("NOT kept OR rows > 1"))
+    per_id = near_duplicates(docs, settings).dropna(subset="doc_id").groupBy("doc_id")
+    per_id = per_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(per_id.where("NOT kept OR rows > 1"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():

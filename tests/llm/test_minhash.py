@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from rampwise.llm.components import connected_components
 from rampwise.llm.linking import spanning_links
 from rampwise.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from rampwise.llm.prefixes import regroup_by_rare_elements
 from rampwise.llm.queries import near_duplicate_groups
 from rampwise.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words
@@ -57,6 +59,15 @@ def test_a_large_group_that_its_centre_connects_is_tested_in_linear_time(spark):
     assert set(smallest_reachable(range(3000), links).values()) == {0}
 
 
+def test_fillings_of_one_template_fall_apart_but_their_near_copies_stay_together(spark):
+    sets = {number: [*range(90), *range(1000 * number, 1000 * number + 10)] for number in range(1, 200)}
+    sets |= {201: sets[1][:-1], 202: [*sets[2], -1]}
+    rows = [(0, number, True, 0, np.array(own, np.int64).tobytes()) for number, own in sets.items()]
+    members = table(spark, "group long, id long, stray boolean, centrality long, payload binary", rows)
+    regrouped = regroup_by_rare_elements(members, Fraction(85, 100)).select("id", "group")
+    assert_same_rows(regrouped, [(1, 1), (201, 1), (2, 2), (202, 2)])
+
+
 def test_components_equal_those_of_all_pairs_even_where_groups_span_many_chunks(spark):
     chance, base, long = random.Random(2), words("base", 150), [f"w{number}" for number in range(400)]
 
