@@ -35,7 +35,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name).where(~is_held_out()) for name in ("documents", "labels")]
+    return [rows.where(~is_held_out()) for rows in (_documents(spark, folder), read_table(spark, folder, "labels"))]
 
 
 def quality_model(spark: SparkSession, folder: str) -> ChainCrf:
@@ -48,7 +48,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     return toxicity.train_from_labels(*_training_tables(spark, folder))
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _decision(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
 
@@ -56,13 +56,14 @@ def _verdict(threshold: float) -> list[Column | str]:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is in good lines, and is that enough to keep it?"""
     scored = quality.score_quality(_documents(spark, folder), quality_model(spark, folder))
-    return scored.select(*_verdict(quality.KEEP_FROM), "n_lines", F.size("bad_lines").cast("long").alias("n_bad_lines"))
+    n_bad_lines = F.size("bad_lines").cast("long")
+    return scored.select(*_decision(quality.KEEP_FROM), "n_lines", n_bad_lines.alias("n_bad_lines"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document to be toxic, judging by the confirmed examples?"""
     scored = toxicity.score_toxicity(_documents(spark, folder), toxicity_model(spark, folder))
-    return scored.select(*_verdict(toxicity.TOXIC_FROM))
+    return scored.select(*_decision(toxicity.TOXIC_FROM))
 
 
 def token_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,13 @@ Moderators confirm toxic documents but seldom clean ones. The classifier therefo
 examples and from unlabelled text, of which a known share, the class prior, is toxic too. Its risk on clean
 text is estimated as its risk on unlabelled text less that share of its risk on confirmed examples; whenever
 this estimate falls below zero, which only overfitting can cause, the step is spent on raising it again.
+
+The whole corpus serves as unlabelled text. It is hashed into lanes, each lane fits a classifier against the
+confirmed examples, and the weights of all lanes are averaged.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,30 +19,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.llm.arrays import HashIndex, from_lists, offsets_of, owners, row_sets, to_lists
-from rampwise.llm.batches import array_function, record, whole_text
+from rampwise.llm.arrays import HashIndex, from_lists, mix, offsets_of, owners, row_sets, to_lists
+from rampwise.llm.batches import array_function, broadcast_object, record, slices, whole_text, with_fields
 from rampwise.llm.training import draw, known_labels, with_texts
 from rampwise.llm.words import NOT_ALPHANUMERIC, Words
 from rampwise.model.trees import sigmoid
 from rampwise.operators.ordering import first_per_group
-from rampwise.storage import materialize, scratch_scope
+from rampwise.storage import staged
 
 TOXIC_FROM = 0.5
 STEM_BYTES = (5, 7)
-# Texts whose so many smallest term hashes are equal are taken for copies, and teach only once.
+# Texts that have the same smallest term under so many hash functions are taken for copies, and teach only once.
 _COPY_KEY_TERMS = 4
 
 
 @dataclass(frozen=True)
 class PuSettings:
-    """Bounds on the training sample and the vocabulary, and how the weights are fitted.
+    """The bound on the confirmed examples that are learned from, the size of the vocabulary, and the fit.
 
-    A term enters the vocabulary if confirmed examples have it ``min_lift`` times as often as unlabelled text,
-    with a log-likelihood ratio of ``min_evidence``; the best ``min_terms`` need no such evidence.
+    Of the ``max_candidates`` terms that most confirmed examples have, one enters the vocabulary if they have it
+    ``min_lift`` times as often as the corpus does, with a log-likelihood ratio of ``min_evidence``; the best
+    ``min_terms`` need no such evidence.
     """
 
     max_confirmed: int = 5_000
-    max_unlabelled: int = 20_000
+    texts_per_lane: int = 20_000
+    max_candidates: int = 200_000
     min_terms: int = 24
     max_terms: int = 4_096
     min_lift: float = 3.0
@@ -86,7 +93,7 @@ def fit_weights(
     """Minimise the non-negative risk by Adam steps. No term's weight may fall below zero."""
     weights = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, settings.steps + 1 if terms else 0):
+    for step in range(1, settings.steps + 1):
         on_confirmed, confirmed_slope = confirmed.mean_chance(weights)
         on_unlabelled, unlabelled_slope = unlabelled.mean_chance(weights)
         clean_risk, clean_slope = on_unlabelled - prior * on_confirmed, unlabelled_slope - prior * confirmed_slope
@@ -116,31 +123,64 @@ def _known_terms(vocabulary: HashIndex, hashes: np.ndarray, offsets: np.ndarray)
     return row_sets(terms, np.searchsorted(found, offsets))
 
 
-def _term_sets(texts: pa.Array) -> pa.StructArray:
-    hashes, offsets, n_words = _terms(texts)
-    return record(terms=to_lists(*row_sets(hashes.view(np.int64), offsets)), n_words=n_words)
-
-
-def _telling_terms(examples: DataFrame, prior: float, settings: PuSettings) -> np.ndarray:
-    """The hashes of the terms that confirmed examples have markedly more often than unlabelled text."""
-    sizes = examples.groupBy("confirmed").agg(F.count("*").alias("texts"), F.sum("n_terms").alias("terms"))
-    sizes = {row.confirmed: row for row in sizes.where("terms > 0").collect()}
-    if len(sizes) < 2:
-        return np.zeros(0, np.uint64)
-    # Unlabelled text has a term at least as often as its toxic share does.
-    least = F.col("seen") * prior * sizes[False].texts / sizes[True].texts
-    expected = F.greatest("elsewhere", least) * sizes[True].terms / sizes[False].terms
-    best = (
-        examples.select("confirmed", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("confirmed").alias("seen"), F.count_if(~F.col("confirmed")).alias("elsewhere"))
-        .where((F.col("seen") > 1) & (F.col("seen") > settings.min_lift * expected))
-        .select("term", (F.col("seen") * (F.ln(F.col("seen") / expected) - 1) + expected).alias("evidence"))
-        .orderBy(F.desc("evidence"), "term")
-        .take(settings.max_terms)
-    )
-    count = max(settings.min_terms, sum(row.evidence >= settings.min_evidence for row in best))
-    return np.array([row.term for row in best[:count]], np.int64).view(np.uint64)
+def _copy_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    keys, has_terms = np.zeros(len(offsets) - 1, np.uint64), np.diff(offsets) > 0
+    for factor in mix(np.arange(_COPY_KEY_TERMS, dtype=np.uint64)) | 1:
+        keys[has_terms] = mix(keys[has_terms] + np.minimum.reduceat(hashes * factor, offsets[:-1][has_terms]))
+    return keys.view(np.int64)
+
+
+def _originals(docs: DataFrame, vocabulary: HashIndex | None = None) -> DataFrame:
+    """One of each set of copies, with its ``terms`` as positions in a vocabulary or, without one, as hashes."""
+
+    def describe(texts: pa.Array) -> pa.StructArray:
+        hashes, offsets, n_words = _terms(texts)
+        terms, own = _known_terms(vocabulary, hashes, offsets) if vocabulary else row_sets(hashes, offsets)
+        terms = to_lists(terms.astype(np.int64), own)
+        return record(terms=terms, n_words=n_words, copy_key=_copy_keys(hashes, offsets))
+
+    described = array_function(describe, "terms array<bigint>, n_words bigint, copy_key bigint")("text")
+    return first_per_group(with_fields(docs.select("text"), described).drop("text"), ["copy_key"], ["n_words", "terms"])
+
+
+def _corpus_counts(docs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """How many of all documents have each candidate term, how many there are, and how many words they have."""
+    index, size = broadcast_object(docs.sparkSession, HashIndex(candidates)), len(candidates) + 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            hashes, offsets, n_words = _terms(texts)
+            counts += np.bincount(_known_terms(index.value, hashes, offsets)[0], minlength=size)
+            counts[-2:] += len(texts), n_words.sum()
+        yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    parts = docs.select("text").mapInArrow(count, "place bigint, count bigint")
+    sums = parts.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.bincount(sums["place"].to_numpy(), sums["count"].to_numpy(), size)
+    return counts[:-2], int(counts[-2]), int(counts[-1])
+
+
+def _telling_terms(examples: DataFrame, docs: DataFrame, prior: float, settings: PuSettings) -> tuple[np.ndarray, int]:
+    """Hashes of the terms that confirmed examples have markedly more often than the corpus, and its size."""
+    common = examples.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
+    common = common.orderBy(F.desc("count"), "term").limit(settings.max_candidates).toArrow()
+    candidates, seen = common["term"].to_numpy().view(np.uint64), common["count"].to_numpy()
+    if not len(candidates):
+        return candidates, 0
+    elsewhere, n_texts, n_words = _corpus_counts(docs, candidates)
+    n_examples, example_words = examples.agg(F.count("*"), F.sum("n_words")).first()
+    # The corpus has a term at least as often as its toxic share does, which also limits the lift.
+    expected = np.maximum(elsewhere * max(example_words / n_words, n_examples / n_texts), prior * seen)
+    lifted = np.flatnonzero(seen > expected * min(settings.min_lift, prior**-0.5))
+    evidence = (seen * (np.log(seen / expected) - 1) + expected)[lifted]
+    count = np.clip((evidence >= settings.min_evidence).sum(), settings.min_terms, settings.max_terms)
+    return candidates[lifted[np.argsort(-evidence, kind="stable")[:count]]], n_texts
+
+
+def _matrix(rows: pa.Table) -> TermRows:
+    rows = rows.sort_by("copy_key")
+    return TermRows.of(*from_lists(rows["terms"].combine_chunks()), rows["n_words"].to_numpy())
 
 
 def train_toxicity(
@@ -148,34 +188,29 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of ``docs`` that is toxic. The fit sees samples of both, within the bounds of
-    ``settings``. Without confirmed examples that have words in common, every text scores the prior.
+    ``prior`` is the share of ``docs`` that is toxic. Without confirmed examples that have telling words in
+    common, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the class prior must lie between 0 and 1")
-
-    def sample(ids: DataFrame, count: int, is_confirmed: bool) -> DataFrame:
-        drawn = draw(ids.select("doc_id").distinct(), count)
-        return with_texts(drawn, docs).withColumn("confirmed", F.lit(is_confirmed))
-
-    texts = sample(confirmed, settings.max_confirmed, True).unionByName(sample(docs, settings.max_unlabelled, False))
-    described = array_function(_term_sets, "terms array<bigint>, n_words bigint")("text")
-    with scratch_scope(docs.sparkSession):
-        examples = texts.select("doc_id", "confirmed", described.alias("text")).select("doc_id", "confirmed", "text.*")
-        summary = {"copy_key": F.xxhash64(F.slice("terms", 1, _COPY_KEY_TERMS)), "n_terms": F.size("terms")}
-        examples = materialize(examples.withColumns(summary))
-        originals = first_per_group(examples, ["confirmed", "copy_key"], ["doc_id"]).select("confirmed", "doc_id")
-        examples = examples.join(F.broadcast(materialize(originals)), originals.columns)
-        hashes = _telling_terms(examples, prior, settings)
-        vocabulary = HashIndex(hashes)
+    sample = with_texts(draw(confirmed.select("doc_id").distinct(), settings.max_confirmed), docs)
+    corpus = docs.select(whole_text().alias("text"))
+    with staged(docs.sparkSession, _originals(sample)) as examples:
+        hashes, n_texts = _telling_terms(examples, corpus, prior, settings)
+        vocabulary, size = HashIndex(hashes), len(hashes)
+        if not size:
+            return ToxicityModel(vocabulary, np.log([prior / (1 - prior)]))
         known = array_function(lambda terms: to_lists(*_known_terms(vocabulary, *from_lists(terms))), "array<int>")
-        rows = examples.select("doc_id", "confirmed", "n_words", known("terms").alias("terms")).toArrow()
+        positives = _matrix(examples.withColumn("terms", known("terms")).toArrow())
 
-    def matrix(is_confirmed: bool) -> TermRows:
-        own = rows.filter(pc.field("confirmed") == is_confirmed).sort_by("doc_id")
-        return TermRows.of(*from_lists(own["terms"].combine_chunks()), own["n_words"].to_numpy())
+    def fit_lane(lane: pa.Table) -> pa.Table:
+        weights = fit_weights(positives, _matrix(lane), size, prior, settings)
+        return pa.table({"place": np.arange(size + 1), "weight": weights})
 
-    return ToxicityModel(vocabulary, fit_weights(matrix(True), matrix(False), len(hashes), prior, settings))
+    lanes = _originals(corpus, vocabulary).groupBy(F.pmod("copy_key", math.ceil(n_texts / settings.texts_per_lane)))
+    fitted = lanes.applyInArrow(fit_lane, "place bigint, weight double")
+    mean = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")
+    return ToxicityModel(vocabulary, mean["weight"].to_numpy())
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, settings: PuSettings = PuSettings()) -> ToxicityModel:

@@ -33,7 +33,7 @@ def model(spark):
     """Trained on a corpus of which a fifth is toxic, and only a third of that confirmed."""
     docs = documents(spark, [*(text(number, number % 5 == 0) for number in range(900)), *ODD_TEXTS, (None, "no id")])
     confirmed = table(spark, "doc_id long", [(number,) for number in (*range(0, 900, 15), 0, None, 5000)])
-    return train_toxicity(with_clashes(docs, "confirmed", "terms"), confirmed, prior=0.2)
+    return train_toxicity(with_clashes(docs, "confirmed", "terms"), confirmed, 0.2, PuSettings(texts_per_lane=300))
 
 
 def test_toxic_text_is_recognised_although_most_of_it_was_unlabelled(spark, model):
