@@ -6,6 +6,7 @@ pair of the lowest rank and closes the gap; rows with nothing left to merge leav
 
 import base64
 import heapq
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -13,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rampwise.llm.arrays import HashIndex, from_binary, from_lists, offsets_of, ranges, to_binary, to_lists
-from rampwise.llm.batches import array_function, broadcast_object, whole_text
+from rampwise.llm.batches import array_function, broadcast_object, record, whole_text, with_fields
 from rampwise.llm.segments import SegmentCache
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
@@ -45,8 +46,8 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left.astype(np.int64) << 32) | right).view(np.uint64).ravel()
 
 
-class Merger:
-    """Applies a vocabulary's merges to many pieces of text at once."""
+class Vocabulary:
+    """Ranked tokens, whose merges are applied to many pieces of text at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
@@ -142,15 +143,34 @@ class Merger:
         """The same ids as ``encode_texts``, with each frequent word merged only once."""
         return self._cache.encode(texts, self.encode_texts)
 
+    def decode(self, lists: pa.Array) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        ids, offsets = from_lists(lists)
+        is_unknown = ~((ids >= 0) & (ids < len(self._tokens)))
+        tokens = self._tokens.take(pa.array(np.where(is_unknown, 0, ids).astype(np.int32), mask=is_unknown))
+        data, token_offsets = from_binary(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+        return to_binary(data, token_offsets[offsets])
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text, and what they decode to."""
+        ids = self.encode(texts)
+        return record(ids=ids, decoded=self.decode(ids))
+
+
+def _coding(
+    rows: DataFrame, ranks_file: str, step: Callable[[Vocabulary, pa.Array], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    vocabulary = broadcast_object(rows.sparkSession, Vocabulary(read_ranks(ranks_file)))
+    return array_function(lambda values: step(vocabulary.value, values), result_type)
+
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, without a shuffle. A null or empty text has none.
 
-    The spelling of a special token is ordinary text. Executors need no copy of ``ranks_file``.
+    The spelling of a special token is ordinary text. Which characters are letters or numbers follows the Unicode
+    version of the ``regex`` package. Executors need no copy of ``ranks_file``.
     """
-    encoder = broadcast_object(docs.sparkSession, Merger(read_ranks(ranks_file)))
-    ids_of = array_function(lambda texts: encoder.value.encode(texts), "array<int>")
-    return docs.withColumn("ids", ids_of(whole_text()))
+    return docs.withColumn("ids", _coding(docs, ranks_file, Vocabulary.encode, "array<int>")(whole_text()))
 
 
 def decode(rows: DataFrame, ranks_file: str) -> DataFrame:
@@ -158,14 +178,10 @@ def decode(rows: DataFrame, ranks_file: str) -> DataFrame:
 
     A null list gives no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
-    tokens = _tokens_by_id(read_ranks(ranks_file))
-    unknown = len(tokens)
-    spellings = pa.concat_arrays([tokens, pa.nulls(1, pa.binary())]).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+    return rows.withColumn("decoded", _coding(rows, ranks_file, Vocabulary.decode, "binary")("ids"))
 
-    def spell(lists: pa.Array) -> pa.BinaryArray:
-        ids, offsets = from_lists(lists)
-        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        data, token_offsets = from_binary(spellings.take(ids))
-        return to_binary(data, token_offsets[offsets])
 
-    return rows.withColumn("decoded", array_function(spell, "binary")("ids"))
+def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python worker per task instead of two."""
+    round_trip = _coding(docs, ranks_file, Vocabulary.round_trip, "ids array<int>, decoded binary")
+    return with_fields(docs, round_trip(whole_text()))

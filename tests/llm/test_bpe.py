@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rampwise.llm.bpe import BUCKET_WIDTHS, SPLIT_PATTERN, Merger, decode, encode, read_ranks
+from rampwise.llm.bpe import BUCKET_WIDTHS, SPLIT_PATTERN, Vocabulary, decode, encode, read_ranks
 from rampwise.llm.queries import RANKS_FILE, bpe_round_trip, vocabulary_path
 from rampwise.llm.segments import SegmentCache
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
@@ -20,8 +20,8 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def merger(ranks):
-    return Merger(ranks)
+def vocabulary(ranks):
+    return Vocabulary(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -31,22 +31,23 @@ def library(ranks):
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("stlA1'. \n\t\x1c\x85\xa0 　é漢—", max_size=30), max_size=8))
-def test_cached_segments_give_the_ids_of_the_whole_text(merger, library, texts):
+def test_cached_segments_give_the_ids_of_the_whole_text(vocabulary, library, texts):
     forgetful = SegmentCache(largest_id=60_000, slots=7)
     for batch in (texts, texts[::-1]):
-        assert forgetful.encode(pa.array(batch, pa.string()), merger.encode_texts).to_pylist() == list(map(library, batch))
+        ids = forgetful.encode(pa.array(batch, pa.string()), vocabulary.encode_texts)
+        assert ids.to_pylist() == list(map(library, batch))
 
 
-def test_segments_that_begin_alike_are_not_taken_for_each_other(merger, library):
+def test_segments_that_begin_alike_are_not_taken_for_each_other(vocabulary, library):
     for text in (letter * size for size in range(1, 30) for letter in "a\x00é"):
-        assert merger.encode(pa.array([text])).to_pylist() == [library(text)]
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [library(text)]
 
 
 @pytest.mark.parametrize("letters", ["a", "ab", "=-", "etaoinshré漢"])
-def test_pieces_at_every_bucket_edge_merge_leftmost_first(merger, library, letters):
+def test_pieces_at_every_bucket_edge_merge_leftmost_first(vocabulary, library, letters):
     chance = random.Random(letters)
     texts = ["".join(chance.choices(letters, k=width + more)) for width in BUCKET_WIDTHS for more in (-1, 0, 1, 900)]
-    assert merger.encode_texts(texts).to_pylist() == list(map(library, texts))
+    assert vocabulary.encode_texts(texts).to_pylist() == list(map(library, texts))
 
 
 def test_odd_and_repeated_rows_round_trip(spark, library):
