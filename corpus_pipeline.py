@@ -43,8 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ``ids``, their number, and whether they decode to its text again."""
-    ranks_file = vocabulary_path(RANKS_FILE)
-    return bpe.decode(bpe.encode(docs, ranks_file), ranks_file).select(
+    return bpe.encode_and_decode(docs, vocabulary_path(RANKS_FILE)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
