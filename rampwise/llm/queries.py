@@ -76,7 +76,7 @@ def token_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens has each document, and what are the digests of its ids and of the bytes they decode to?"""
     ranks_file = vocabulary_path(RANKS_FILE, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, folder), ranks_file), ranks_file).select(
+    return bpe.encode_and_decode(_documents(spark, folder), ranks_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
