@@ -26,15 +26,13 @@ _STARTS_VISIBLE = np.array([code > 0x20 and code not in _WIDE_SPACE_LEADS for co
 def split_segments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The segments of all texts, and the offsets at which each text's begin."""
     data, text_starts = from_binary(texts)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = _STARTS_VISIBLE[data[1:][spaces]]
-    line_feeds = np.flatnonzero(data[:-1] == 0x0A)
-    line_feeds = line_feeds[_STARTS_VISIBLE[data[1:][line_feeds]]]
-    is_cut[line_feeds] = is_cut[line_feeds + 1] = True
+    is_cut[text_starts] = True
+    gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+    gaps = gaps[_STARTS_VISIBLE[data[1:][gaps]] & ~is_cut[1:][gaps]]
+    is_cut[gaps] = is_cut[1:][gaps[data[gaps] == 0x0A]] = True
     is_letter = (data | 0x20) - ord("a") < 26
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, text_starts)
 

@@ -38,6 +38,12 @@ def test_cached_segments_give_the_ids_of_the_whole_text(vocabulary, library, tex
         assert ids.to_pylist() == list(map(library, batch))
 
 
+def test_white_space_at_the_end_of_a_text_does_not_see_the_next_text(vocabulary, library):
+    chance = random.Random(1)
+    texts = ["end\n\n", "next", *("".join(chance.choices("sA1'.  \n\n\r\xa0é—", k=9)) for _ in range(20_000))]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library, texts))
+
+
 def test_segments_that_begin_alike_are_not_taken_for_each_other(vocabulary, library):
     for text in (letter * size for size in range(1, 30) for letter in "a\x00é"):
         assert vocabulary.encode(pa.array([text])).to_pylist() == [library(text)]
