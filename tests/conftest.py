@@ -54,8 +54,8 @@ def dirty_extract(medium_extract, tmp_path_factory):
     """The medium extract in random row order, with one value in a hundred replaced by an odd one."""
     folder, chance = tmp_path_factory.mktemp("dirty"), random.Random(1)
     odd_values = {pa.string(): ODD_STRINGS, pa.float64(): ODD_PROBABILITIES}
-    left_alone = ("csv_files", "driver_playbook")
-    for name in ("flights", "bookings", "bags", "booking_remarks", "flight_risks", "airports", *left_alone):
+    left_alone, links = ("csv_files", "driver_playbook", "airport_time_zones"), ("flight_aircraft", "bag_owners")
+    for name in ("flights", "bookings", "bags", "booking_remarks", "flight_risks", "airports", *left_alone, *links):
         table = pq.read_table(f"{medium_extract}/{name}.parquet")
         rows = chance.sample(table.to_pylist(), table.num_rows)
         for field in table.schema:
