@@ -45,7 +45,7 @@ class PuSettings:
     max_confirmed: int = 5_000
     texts_per_lane: int = 20_000
     max_candidates: int = 200_000
-    min_terms: int = 24
+    min_terms: int = 96
     max_terms: int = 4_096
     min_lift: float = 3.0
     min_evidence: float = 5.0
