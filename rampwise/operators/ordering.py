@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rampwise.operators.keyed import MAX_BROADCAST_ROWS, attach
-from rampwise.storage import checkpoint, materialize
+from rampwise.storage import checkpoint, materialize, staged
 
 Order = Sequence[Column | str]
 
@@ -60,12 +60,13 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataF
 
 
 def sorted_with_position(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """``with_position`` with the rows left in order, ready to be written without another sort.
+    """``with_position`` with the rows read once and left in order, ready to be written without another sort.
 
     A checkpoint keeps the order of its slices, as does a broadcast join. Only if the groups are too
     many for a broadcast are the rows sorted again.
     """
-    sliced = checkpoint(_sorted_slices(rows, groups, order))
+    with staged(rows.sparkSession, rows) as stored:
+        sliced = checkpoint(_sorted_slices(stored, groups, order))
     shifts = _shifts(sliced, groups)
     if shifts.count() <= MAX_BROADCAST_ROWS:
         return _numbered(sliced, F.broadcast(shifts), groups)
