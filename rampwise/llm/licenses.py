@@ -27,19 +27,21 @@ _SENTENCE_BREAK = r"[.!?]\s+(?!\d)|\n(?=[^\w\n]*+(\n|[A-Z][a-z]|SPDX))"
 _PARAGRAPH_BREAK = r"\n\s*\n"
 
 
-def _has_cue(lower_case: Column) -> Column:
-    return reduce(or_, map(lower_case.contains, CUES))
-
-
-def _passages(is_license_file: Column) -> Column:
-    """What is compared: a licence file whole and by paragraphs, another file's notice whole and by sentences."""
-    cue = f"(?i){'|'.join(map(re.escape, CUES))}"
-    parts = (
-        F.when(is_license_file, F.split("text", _PARAGRAPH_BREAK))
-        .when(F.col("has_cue"), F.filter(F.split("text", _SENTENCE_BREAK), lambda sentence: sentence.rlike(cue)))
-        .otherwise(F.array())
+def _passages(files: DataFrame) -> DataFrame:
+    """Reduce each text to the ``passages`` to compare: a licence file's paragraphs, or the sentences with a cue."""
+    rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(?:\.?/)+", "/")
+    is_license_file = F.coalesce(F.substring_index("path", "/", -1).rlike(_LICENSE_FILE), F.lit(False))
+    # Searching a whole text for plain strings is much cheaper than splitting it into sentences.
+    has_cue, cue = reduce(or_, map(F.col("lower_case").contains, CUES)), f"(?i){'|'.join(map(re.escape, CUES))}"
+    paragraphs = F.when(is_license_file, F.split("text", _PARAGRAPH_BREAK))
+    sentences = F.when(has_cue, F.filter(F.split("text", _SENTENCE_BREAK), lambda sentence: sentence.rlike(cue)))
+    return files.withColumn("lower_case", F.lower("text")).select(
+        "doc_id",
+        "path",
+        F.regexp_replace(rooted, r"/[^/]*\z", "").alias("directory"),
+        is_license_file.alias("is_license_file"),
+        F.coalesce(paragraphs, sentences, F.array()).alias("passages"),
     )
-    return F.coalesce(parts, F.array())
 
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
@@ -90,7 +92,10 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
 
 
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best match of each distinct ``notice``. A grant outranks the bare reservation that often precedes it."""
+    """The best match of each distinct ``notice``, taken whole or else by its passages.
+
+    A grant outranks the bare reservation that often precedes it.
+    """
     notices = first_per_group(files.where(F.size("passages") > 0).select("notice", "passages"), ["notice"], ["notice"])
     whole_then_parts = F.array_prepend("passages", F.array_join("passages", "\n"))
     passages = notices.select("notice", F.posexplode(whole_then_parts).alias("part", "text"))
@@ -129,21 +134,9 @@ def scan_licenses(
     and hides those above it. A null text has no notice, and a null path no directory. Doubled and leading
     slashes do not matter. Repeated rows are all returned.
     """
-    rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(?:\.?/)+", "/")
-    is_license_file = F.coalesce(F.substring_index("path", "/", -1).rlike(_LICENSE_FILE), F.lit(False))
-    files = materialize(
-        files.select("doc_id", "path", "text", F.lower("text").alias("lower_case"))
-        .withColumn("has_cue", _has_cue(F.col("lower_case")))
-        .select(
-            "doc_id",
-            "path",
-            F.regexp_replace(rooted, r"/[^/]*\z", "").alias("directory"),
-            is_license_file.alias("is_license_file"),
-            _passages(is_license_file).alias("passages"),
-        )
-        # Files without a notice get keys of their own, which match nothing and crowd no task.
-        .withColumn("notice", F.xxhash64("passages", F.when(F.size("passages") == 0, F.struct("doc_id", "path"))))
-    )
+    # Files without a notice get keys of their own, which match nothing and crowd no task.
+    notice = F.xxhash64("passages", F.when(F.size("passages") == 0, F.struct("doc_id", "path")))
+    files = materialize(_passages(files).withColumn("notice", notice))
     own = materialize(_own_licenses(files, templates, min_similarity))
     inherited = materialize(_inherited_licenses(files, own))
     is_own = F.isnotnull("license") | F.col("is_license_file")
