@@ -46,6 +46,15 @@ def _keys(segments: pa.Array) -> np.ndarray:
     return keys
 
 
+def rejoin_segments(segments: pa.Array, at_most: int) -> pa.StringArray:
+    """Join runs of any segments wherever the split pattern will part them again."""
+    data, offsets = from_binary(segments)
+    may_join = (np.diff(offsets) > 1) & (np.arange(len(segments)) % at_most > 0)
+    starts = offsets[:-1][may_join]
+    may_join[may_join] = (data[starts] == 0x20) & _STARTS_VISIBLE[data[starts + 1]]
+    return to_binary(data, offsets[~np.append(may_join, False)]).view(pa.string())
+
+
 class SegmentCache:
     """Remembers the ids of short segments in a table of fixed size, where a newcomer evicts its slot's tenant."""
 

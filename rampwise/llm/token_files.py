@@ -31,12 +31,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rampwise.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from rampwise.llm.batches import broadcast_object, slices, whole_text
 from rampwise.llm.files import claim_folder, deal_files, new_file, open_file, read_parquet
-from rampwise.llm.segments import SegmentCache
+from rampwise.llm.segments import SegmentCache, rejoin_segments
 from rampwise.sources.tables import read_table, table_path
 from rampwise.storage import full_address, require_complete
 
 INDEX_TABLE = "index"
-_SEGMENTS_PER_CALL = 32
+# The library is fastest on strings of a few dozen words.
+_SEGMENTS_PER_RUN, _RUNS_PER_CALL = 32, 8
 _FILE_SCHEMA = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 
 
@@ -77,8 +78,10 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], **options)[0].ids
 
     def _encode_segments(self, segments: list[str]) -> pa.ListArray:
-        ids = np.fromiter(chain.from_iterable(map(self._ids, batched(segments, _SEGMENTS_PER_CALL))), np.int32)
-        _, byte_offsets = from_binary(pa.array(segments, pa.string()))
+        strings = pa.array(segments, pa.string())
+        runs = rejoin_segments(strings, _SEGMENTS_PER_RUN).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, batched(runs, _RUNS_PER_CALL))), np.int32)
+        _, byte_offsets = from_binary(strings)
         return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -30,7 +31,9 @@ def laid_out(rows):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_texts_are_encoded_as_the_library_encodes_them_whole(name):
     encoder = TextEncoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"))
-    assert encoder.encode(pa.array(ODD_TEXTS).fill_null("")).to_pylist() == encoded(ODD_TEXTS, name)
+    chance = random.Random(0)
+    texts = [*ODD_TEXTS, *("".join(chance.choices("stlA1'.   \n\t\x1c\x85\xa0é漢", k=30)) for _ in range(2000))]
+    assert encoder.encode(pa.array(texts).fill_null("")).to_pylist() == encoded(texts, name)
 
 
 def test_documents_and_sequences_are_read_back_across_batches_and_files(spark, output, many_slices):
