@@ -20,11 +20,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.llm.arrays import GOLDEN, mix, owners, row_sets, row_sums, to_binary
-from rampwise.llm.batches import array_function, record
+from rampwise.llm.batches import array_function, record, with_fields
 from rampwise.llm.components import connected_components, memberships
 from rampwise.llm.linking import MEMBERS_PER_CHUNK, spanning_links
 from rampwise.llm.prefixes import regroup_by_rare_elements
@@ -37,6 +37,7 @@ MISS_CHANCE = 1e-6
 _CELLS_PER_MATRIX = 1 << 22
 _TEXT_BYTES_PER_CALL = 1 << 19
 _MINIMUM = np.dtype("<u2")
+_IDENTITY = ["doc_id", "text_hash"]
 
 
 def _assured_successes(trials: int, chance: float) -> int:
@@ -167,7 +168,36 @@ def _confirmed_links(suspects: DataFrame, settings: MinHash, chunk: int) -> Data
         return spanning_links(regroup_by_rare_elements(cluster, threshold), similar, chunk)
 
     sets = suspects.withColumn("payload", array_function(settings.full_sets, "binary")("text")).drop("text")
-    return spanning_links(sets.where(F.length("payload") > 0), similar, chunk, with_many_strays=in_smaller_groups)
+    return spanning_links(sets.distinct(), similar, chunk, with_many_strays=in_smaller_groups)
+
+
+def _identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Ids may repeat, so a document is known by its id together with a hash of its text."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), *columns)
+
+
+def _originals(docs: DataFrame, settings: MinHash, chunk: int) -> DataFrame:
+    """Each row's identity and ``n_shingles``, with the smallest identity in its component as ``original``."""
+    docs, identity = _identified(docs, "text"), F.struct(*_IDENTITY)
+    sketch = array_function(settings.sketch, "n_shingles bigint, digest binary, signature binary", _TEXT_BYTES_PER_CALL)
+    sketches = with_fields(docs, sketch("text")).drop("text")
+    sketches = materialize(sketches.withColumn("id", F.monotonically_increasing_id()))
+    can_link = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
+
+    sets = sketches.where(can_link).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    copied = broadcast_if_few(materialize(sets.where("rows > 1").drop("rows")))
+    nodes = attach(sketches, copied, ["digest"]).withColumn("node", F.coalesce(F.when(can_link, F.col("first")), "id"))
+    signatures = nodes.where(can_link & (F.col("id") == F.col("node"))).select("id", "signature")
+
+    def find_suspects() -> DataFrame:
+        return _suspects(signatures, settings, chunk).join(sketches.select("id", *_IDENTITY), "id")
+
+    suspects = docs.join(broadcast_if_few(keep_result(docs.sparkSession, find_suspects)), _IDENTITY)
+    components = connected_components(_confirmed_links(suspects.drop(*_IDENTITY), settings, chunk))
+    rooted = attach(nodes, broadcast_if_few(components), ["node"]).withColumn("root", F.nvl("component_id", "node"))
+    smallest = rooted.groupBy("root").agg(F.min(identity).alias("original"), F.count("*").alias("rows"))
+    rooted = attach(rooted, broadcast_if_few(materialize(smallest.where("rows > 1"))), ["root"])
+    return rooted.select(*_IDENTITY, "n_shingles", F.coalesce("original", identity).alias("original"))
 
 
 def near_duplicates(
@@ -177,43 +207,29 @@ def near_duplicates(
 
     Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one
     shingle. A text that is null or has no words is linked with nothing, and so is a row without an id; both
-    are kept. Rows that share an id count as one document, which has the links of all its texts.
+    are kept. Rows that share an id are each placed by their own text.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketch = array_function(settings.sketch, "n_shingles bigint, digest binary, signature binary", _TEXT_BYTES_PER_CALL)
-    can_link = (F.col("n_shingles") > 0) & F.isnotnull("id")
-
-    def find() -> DataFrame:
-        sketches = materialize(docs.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"))
-        sets = sketches.where(can_link).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
-        copied = broadcast_if_few(materialize(sets.where("rows > 1").drop("rows")))
-        nodes = attach(sketches, copied, ["digest"]).withColumn("node", F.coalesce("first", "id"))
-        signatures = nodes.where(can_link & (F.col("id") == F.col("node"))).select("id", "signature")
-        suspects = keep_result(docs.sparkSession, lambda: _suspects(signatures, settings, members_per_chunk))
-        links = _confirmed_links(docs.join(broadcast_if_few(suspects), "id"), settings, members_per_chunk)
-        components = connected_components(links)
-        component = F.when(can_link, F.coalesce("component_id", "node")).otherwise(F.col("id"))
-        return attach(nodes, broadcast_if_few(components), ["node"]).select(
-            F.col("id").alias("doc_id"),
-            "n_shingles",
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("id")).alias("kept"),
-        )
-
-    return keep_result(docs.sparkSession, find)
+    placed = keep_result(docs.sparkSession, lambda: _originals(docs, settings, members_per_chunk))
+    component = F.col("original.doc_id")
+    return placed.select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns unchanged.
+    """One row of each component, one with its smallest id, with all its columns unchanged.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    Rows without an id all stay.
     """
-    per_id = near_duplicates(docs, settings).dropna(subset="doc_id").groupBy("doc_id")
-    per_id = per_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = materialize(per_id.where("NOT kept OR rows > 1"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti")
+
+    def not_simply_kept() -> DataFrame:
+        placed = _originals(docs, settings, MEMBERS_PER_CHUNK).dropna(subset="doc_id")
+        counted = placed.groupBy(*_IDENTITY, (F.struct(*_IDENTITY) == F.col("original")).alias("kept")).count()
+        return counted.where("NOT kept OR count > 1")
+
+    exceptions, rows = keep_result(docs.sparkSession, not_simply_kept), _identified(docs, F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_few(exceptions), _IDENTITY, "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        kept = kept.unionByName(first_per_group(copies, ["doc_id"], [F.desc_nulls_last("row.text")]))
+        copies = rows.join(broadcast_if_few(repeated), _IDENTITY, "left_semi")
+        kept = kept.unionByName(first_per_group(copies, _IDENTITY, [F.col("row").cast("string")]))
     return kept.select("row.*")

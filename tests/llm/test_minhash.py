@@ -92,13 +92,19 @@ def test_components_equal_those_of_all_pairs_even_where_groups_span_many_chunks(
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
-    kept = [(1, text), (3, None), (4, None), (None, text), (None, text)]
+    kept = [(1, text), (2, "another text under a used id"), (3, None), (4, None), (None, text), (None, text)]
     docs = with_clashes(documents(spark, [(2, f"{text} more"), (1, text), (5, text), *kept]), "kept", "rows", "_rank")
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert_same_rows(result.select("doc_id", "text", "kept"), [(*row, "own") for row in kept])
 
 
+def test_one_row_or_one_id_may_be_repeated_very_often(spark):
+    rows = [(5, prose(0, 100))] * 20_000 + [(7, f"{prose(0, 100)} {number}") for number in range(600)] + [(7, "other")]
+    components = near_duplicates(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert_same_rows(components, [(5, 5, 20_000), (7, 5, 600), (7, 7, 1)])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
