@@ -7,11 +7,10 @@ their names, the parts are in the report's order, so even the largest one is wri
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rampwise.columns import quoted
 from rampwise.session import run_together
 from rampwise.storage import exists, require_complete, write_note
 
@@ -35,12 +34,7 @@ def report_path(folder: str, name: str) -> str:
 def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a report, replacing an earlier one, and return it as read back. An empty one keeps its header."""
     path = report_path(folder, name)
-    strings = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
-    text = F.concat_ws("", F.lit("".join(rows.columns)), *strings)
-    breaks, written = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks"), Observation()
-    rows.observe(written, breaks).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
-    if written.get["breaks"] == 0:
-        write_note(rows.sparkSession, f"{path}/{SPLITTABLE_NOTE}", "")
+    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
     return read_report(rows.sparkSession, path, rows.schema)
 
 
@@ -50,6 +44,13 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
     return dict(zip(reports, run_together(spark, *writers)))
 
 
+def allow_splitting(spark: SparkSession, path: str) -> None:
+    """Leave the ``SPLITTABLE_NOTE`` in a written report, unless an unpaired quote shows that a value spans lines."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if spark.read.text(path).where(quotes % 2 == 1).count() == 0:
+        write_note(spark, f"{path}/{SPLITTABLE_NOTE}", "")
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a finished report, as strings unless a schema is given."""
     require_complete(spark, path)

@@ -7,7 +7,7 @@ from rampwise.columns import FEATURE_TYPES, FLIGHT_KEY, PUBLISHED_NAMES, SHORT_N
 from rampwise.errors import require_columns
 from rampwise.functions.parsing import as_date, as_number, as_time
 from rampwise.sources.csv_records import read_text_csv
-from rampwise.sources.csv_reports import read_report, report_path, write_report
+from rampwise.sources.csv_reports import allow_splitting, read_report, report_path, write_report
 from rampwise.storage import is_folder
 
 SCORE_FILE = "flight_scores"
@@ -26,7 +26,9 @@ def with_leading_columns(scored: DataFrame) -> DataFrame:
 def write_score_file(scored: DataFrame, folder: str) -> str:
     """Write the score file, replacing an earlier one, and return its path."""
     write_report(with_leading_columns(scored).withColumnsRenamed(PUBLISHED_NAMES), folder, SCORE_FILE)
-    return report_path(folder, SCORE_FILE)
+    path = report_path(folder, SCORE_FILE)
+    allow_splitting(scored.sparkSession, path)
+    return path
 
 
 def _typed(name: str) -> Column:

@@ -116,10 +116,10 @@ def test_airport_rows_that_came_as_text_are_ordered_as_numbers(spark):
 
 
 @pytest.mark.parametrize("value", ["one line", "two\nlines"])
-def test_a_report_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, output, value):
-    rows = spark.range(500, numPartitions=1).withColumn("note", F.lit(value))
+def test_the_score_file_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, output, value):
+    rows = spark.range(500, numPartitions=1).select(F.expr("double(id) AS fds"), F.lit(value).alias("note"))
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        written = write_report(rows, output, "report")
+        written = read_score_file(spark, write_score_file(rows, output)).select(*rows.columns)
         assert (written.rdd.getNumPartitions() > 1) == ("\n" not in value)
         assert_same_rows(written, rows)
 
