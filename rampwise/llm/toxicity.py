@@ -7,10 +7,13 @@ this estimate falls below zero, which only overfitting can cause, the step is sp
 
 The whole corpus serves as unlabelled text. It is hashed into lanes, each lane fits a classifier against the
 confirmed examples, and the weights of all lanes are averaged.
+
+What is learned is how dense telling terms are in toxic text. A text is then judged by its densest passage, so
+stray terms do not add up over a long clean text, and a long clean text does not dilute a toxic passage.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +28,14 @@ from rampwise.llm.training import draw, known_labels, with_texts
 from rampwise.llm.words import NOT_ALPHANUMERIC, Words
 from rampwise.model.trees import sigmoid
 from rampwise.operators.ordering import first_per_group
-from rampwise.storage import staged
+from rampwise.storage import materialize, staged
 
 TOXIC_FROM = 0.5
 STEM_BYTES = (5, 7)
+PASSAGE_WORDS = 400
 # Texts that have the same smallest term under so many hash functions are taken for copies, and teach only once.
 _COPY_KEY_TERMS = 4
+_WEIGHT_STEPS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -54,36 +59,74 @@ class PuSettings:
     steps: int = 300
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words and their stems, the offsets of the texts, and their numbers of words."""
-    words = Words.of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-    exists = (words.ends - words.starts)[:, None] >= (0, *STEM_BYTES)
-    hashes = np.column_stack([words.hashes(), *map(words.stems, STEM_BYTES)])
-    return hashes[exists], offsets_of(exists.ravel())[words.offsets * exists.shape[1]], words.counts
+@dataclass(frozen=True)
+class _Terms:
+    """The lower-cased words of several texts and their stems, hashed, each with the number of its ``word``."""
+
+    hashes: np.ndarray
+    word: np.ndarray
+    offsets: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Terms":
+        words = Words.of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+        exists = (words.ends - words.starts)[:, None] >= (0, *STEM_BYTES)
+        hashes = np.column_stack([words.hashes(), *map(words.stems, STEM_BYTES)])
+        word = np.flatnonzero(exists) // exists.shape[1]
+        return cls(hashes[exists], word, np.searchsorted(word, words.offsets), words.counts)
+
+    def occurrences(self, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the word and the position in the vocabulary of each known term, in text order."""
+        found, terms = vocabulary.matches(self.hashes)
+        return owners(np.searchsorted(found, self.offsets)), self.word[found], terms
+
+    def counted(self, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct positions in the vocabulary, how often it has them, and their offsets."""
+        texts, _, terms = self.occurrences(vocabulary)
+        pairs, counts = np.unique(texts << 32 | terms, return_counts=True)
+        return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(self.offsets)))
+
+    def copy_keys(self) -> np.ndarray:
+        """A number per text that its exact and near copies are likely to share."""
+        keys, has_terms = np.zeros(len(self.n_words), np.uint64), self.n_words > 0
+        for factor in mix(np.arange(_COPY_KEY_TERMS, dtype=np.uint64)) | 1:
+            smallest = np.minimum.reduceat(self.hashes * factor, self.offsets[:-1][has_terms])
+            keys[has_terms] = mix(keys[has_terms] + smallest)
+        return keys.view(np.int64)
+
+
+def _density(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Occurrences per 200 words, smoothed so that one term does not decide a text of a few words."""
+    return count * 200 / (n_words + 100)
 
 
 @dataclass(frozen=True)
 class TermRows:
-    """A sparse matrix of texts by vocabulary terms. A term counts once, and for less in a longer text."""
+    """A sparse matrix of texts by vocabulary terms, which holds each term's density in each text."""
 
     texts: np.ndarray
     terms: np.ndarray
-    scale: np.ndarray
+    densities: np.ndarray
+    n_texts: int
 
     @classmethod
-    def of(cls, terms: np.ndarray, offsets: np.ndarray, n_words: np.ndarray) -> "TermRows":
-        """Build the matrix from each text's distinct positions in the vocabulary."""
-        return cls(owners(offsets), terms, np.sqrt(200 / (n_words + 100)))
+    def of(
+        cls, terms: np.ndarray, offsets: np.ndarray, n_words: np.ndarray, counts: np.ndarray | int = 1
+    ) -> "TermRows":
+        """Build the matrix from each text's distinct positions in the vocabulary and their counts."""
+        texts = owners(offsets)
+        return cls(texts, terms, _density(counts, n_words[texts]), len(n_words))
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
         """Each text's score under one weight per term, followed by the intercept."""
-        return sigmoid(np.bincount(self.texts, weights[self.terms], len(self.scale)) * self.scale + weights[-1])
+        return sigmoid(np.bincount(self.texts, weights[self.terms] * self.densities, self.n_texts) + weights[-1])
 
     def mean_chance(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The sigmoid loss of calling these texts clean, and its gradient."""
         chances = self.chances(weights)
         slopes = chances * (1 - chances) / len(chances)
-        by_term = np.bincount(self.terms, (slopes * self.scale)[self.texts], len(weights) - 1)
+        by_term = np.bincount(self.terms, slopes[self.texts] * self.densities, len(weights) - 1)
         return chances.mean(), np.append(by_term, slopes.sum())
 
 
@@ -98,7 +141,7 @@ def fit_weights(
         on_unlabelled, unlabelled_slope = unlabelled.mean_chance(weights)
         clean_risk, clean_slope = on_unlabelled - prior * on_confirmed, unlabelled_slope - prior * confirmed_slope
         gradient = clean_slope - prior * confirmed_slope if clean_risk >= 0 else -clean_slope
-        gradient[:-1] += settings.l2_penalty / len(unlabelled.scale) * weights[:-1]
+        gradient[:-1] += settings.l2_penalty / unlabelled.n_texts * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= settings.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights[:-1] = np.maximum(weights[:-1], 0)
@@ -113,34 +156,47 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The score of each whole text."""
-        hashes, offsets, n_words = _terms(texts)
-        return pa.array(TermRows.of(*_known_terms(self.vocabulary, hashes, offsets), n_words).chances(self.weights))
+        """The score of each text: the highest among all its runs of ``PASSAGE_WORDS`` words, or fewer if short."""
+        found = _Terms.of(texts)
+        text, word, terms = found.occurrences(self.vocabulary)
+        # The gaps between texts keep a passage within its own, and whole numbers make its sum independent of them.
+        place = word + text * PASSAGE_WORDS
+        so_far = offsets_of(np.rint(self.weights[terms] * _WEIGHT_STEPS).astype(np.int64))
+        heaviest = np.zeros(len(texts), np.int64)
+        np.maximum.at(heaviest, text, so_far[np.searchsorted(place, place + PASSAGE_WORDS)] - so_far[:-1])
+        density = _density(heaviest / _WEIGHT_STEPS, np.minimum(found.n_words, PASSAGE_WORDS))
+        return pa.array(sigmoid(density + self.weights[-1]))
+
+
+def _originals(docs: DataFrame, describe: Callable[[_Terms], dict[str, pa.Array]], fields: str) -> DataFrame:
+    """One of each set of copies, with its ``copy_key``, ``n_words`` and the ``fields`` that ``describe`` gives."""
+
+    def described(texts: pa.Array) -> pa.StructArray:
+        found = _Terms.of(texts)
+        return record(n_words=found.n_words, copy_key=found.copy_keys(), **describe(found))
+
+    description = array_function(described, f"n_words bigint, copy_key bigint, {fields}")("text")
+    rows = with_fields(docs.select("text"), description).drop("text")
+    return first_per_group(rows, ["copy_key"], rows.drop("copy_key").columns)
 
 
-def _known_terms(vocabulary: HashIndex, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, terms = vocabulary.matches(hashes.view(np.uint64))
-    return row_sets(terms, np.searchsorted(found, offsets))
+def _term_sets(docs: DataFrame) -> DataFrame:
+    """The ``_originals`` with the hashes of their distinct ``terms``."""
 
+    def describe(found: _Terms) -> dict[str, pa.Array]:
+        return {"terms": to_lists(*row_sets(found.hashes.view(np.int64), found.offsets))}
 
-def _copy_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    keys, has_terms = np.zeros(len(offsets) - 1, np.uint64), np.diff(offsets) > 0
-    for factor in mix(np.arange(_COPY_KEY_TERMS, dtype=np.uint64)) | 1:
-        keys[has_terms] = mix(keys[has_terms] + np.minimum.reduceat(hashes * factor, offsets[:-1][has_terms]))
-    return keys.view(np.int64)
+    return _originals(docs, describe, "terms array<bigint>")
 
 
-def _originals(docs: DataFrame, vocabulary: HashIndex | None = None) -> DataFrame:
-    """One of each set of copies, with its ``terms`` as positions in a vocabulary or, without one, as hashes."""
+def _term_counts(docs: DataFrame, vocabulary: HashIndex) -> DataFrame:
+    """The ``_originals`` with their ``terms`` as positions in the vocabulary, and the ``counts`` of those."""
 
-    def describe(texts: pa.Array) -> pa.StructArray:
-        hashes, offsets, n_words = _terms(texts)
-        terms, own = _known_terms(vocabulary, hashes, offsets) if vocabulary else row_sets(hashes, offsets)
-        terms = to_lists(terms.astype(np.int64), own)
-        return record(terms=terms, n_words=n_words, copy_key=_copy_keys(hashes, offsets))
+    def describe(found: _Terms) -> dict[str, pa.Array]:
+        terms, counts, offsets = found.counted(vocabulary)
+        return {"terms": to_lists(terms, offsets), "counts": to_lists(counts, offsets)}
 
-    described = array_function(describe, "terms array<bigint>, n_words bigint, copy_key bigint")("text")
-    return first_per_group(with_fields(docs.select("text"), described).drop("text"), ["copy_key"], ["n_words", "terms"])
+    return _originals(docs, describe, "terms array<bigint>, counts array<bigint>")
 
 
 def _corpus_counts(docs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -150,9 +206,9 @@ def _corpus_counts(docs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for texts in (part for batch in batches for part in slices(batch["text"])):
-            hashes, offsets, n_words = _terms(texts)
-            counts += np.bincount(_known_terms(index.value, hashes, offsets)[0], minlength=size)
-            counts[-2:] += len(texts), n_words.sum()
+            found = _Terms.of(texts)
+            counts += np.bincount(found.counted(index.value)[0], minlength=size)
+            counts[-2:] += len(texts), found.n_words.sum()
         yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     parts = docs.select("text").mapInArrow(count, "place bigint, count bigint")
@@ -180,7 +236,8 @@ def _telling_terms(examples: DataFrame, docs: DataFrame, prior: float, settings:
 
 def _matrix(rows: pa.Table) -> TermRows:
     rows = rows.sort_by("copy_key")
-    return TermRows.of(*from_lists(rows["terms"].combine_chunks()), rows["n_words"].to_numpy())
+    (terms, offsets), (counts, _) = (from_lists(rows[name].combine_chunks()) for name in ("terms", "counts"))
+    return TermRows.of(terms, offsets, rows["n_words"].to_numpy(), counts)
 
 
 def train_toxicity(
@@ -195,19 +252,18 @@ def train_toxicity(
         raise ValueError("the class prior must lie between 0 and 1")
     sample = with_texts(draw(confirmed.select("doc_id").distinct(), settings.max_confirmed), docs)
     corpus = docs.select(whole_text().alias("text"))
-    with staged(docs.sparkSession, _originals(sample)) as examples:
-        hashes, n_texts = _telling_terms(examples, corpus, prior, settings)
+    with staged(docs.sparkSession, sample) as examples:
+        hashes, n_texts = _telling_terms(materialize(_term_sets(examples)), corpus, prior, settings)
         vocabulary, size = HashIndex(hashes), len(hashes)
         if not size:
             return ToxicityModel(vocabulary, np.log([prior / (1 - prior)]))
-        known = array_function(lambda terms: to_lists(*_known_terms(vocabulary, *from_lists(terms))), "array<int>")
-        positives = _matrix(examples.withColumn("terms", known("terms")).toArrow())
+        positives = _matrix(_term_counts(examples, vocabulary).toArrow())
 
     def fit_lane(lane: pa.Table) -> pa.Table:
         weights = fit_weights(positives, _matrix(lane), size, prior, settings)
         return pa.table({"place": np.arange(size + 1), "weight": weights})
 
-    lanes = _originals(corpus, vocabulary).groupBy(F.pmod("copy_key", math.ceil(n_texts / settings.texts_per_lane)))
+    lanes = _term_counts(corpus, vocabulary).groupBy(F.pmod("copy_key", math.ceil(n_texts / settings.texts_per_lane)))
     fitted = lanes.applyInArrow(fit_lane, "place bigint, weight double")
     mean = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")
     return ToxicityModel(vocabulary, mean["weight"].to_numpy())

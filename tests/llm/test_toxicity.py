@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rampwise.llm.queries import toxicity_scores
 from rampwise.llm.toxicity import (
+    PASSAGE_WORDS,
     PuSettings,
     TermRows,
     drop_toxic,
@@ -17,7 +19,7 @@ from rampwise.llm.toxicity import (
 )
 from rampwise.llm.training import is_held_out, known_labels
 from rampwise.sources.tables import read_table, table_path, write_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import assert_same_rows, connect, pairwise_roc_area, table
 
 # Made up for the test: nonsense that stands for insults.
@@ -48,6 +50,26 @@ def test_the_end_of_a_text_counts_and_odd_rows_are_clean(spark, model):
     assert all(0 <= row.score < 0.1 for row in scores.values())
 
 
+def test_a_long_text_neither_dilutes_a_toxic_passage_nor_adds_up_stray_terms(spark, model):
+    buried = f"{prose('before', 30_000)} {' '.join(INSULTS)} {prose('after', 30_000)}"
+    scattered = " ".join(f"{prose(number, PASSAGE_WORDS)} {insult}" for number, insult in enumerate(INSULTS * 10))
+    scores = by_id(score_toxicity(documents(spark, [buried, scattered]), model))
+    assert scores[1].score < 0.5 < scores[0].score
+
+
+def test_a_score_is_that_of_the_worst_passage_whatever_texts_stand_beside_it(model):
+    chance, texts = random.Random(2), []
+    for length in (0, 1, 50, PASSAGE_WORDS, PASSAGE_WORDS + 1, 900):
+        texts.append([chance.choice(INSULTS) if chance.random() < 0.01 else word for word in words(length, length)])
+
+    def worst(own):
+        passages = (own[at : at + PASSAGE_WORDS] for at in range(max(len(own) - PASSAGE_WORDS, 0) + 1))
+        return max(model.scores(pa.array([" ".join(passage)]))[0].as_py() for passage in passages)
+
+    texts = [own for text in texts for own in (text, INSULTS)]
+    assert model.scores(pa.array(map(" ".join, texts))).to_pylist() == list(map(worst, texts))
+
+
 def test_the_estimated_risk_on_clean_text_is_not_driven_below_zero():
     # Every confirmed example has a term of its own, so memorising them would take the estimate to -0.3.
     confirmed = TermRows.of(np.arange(20), np.arange(21), np.full(20, 100))
