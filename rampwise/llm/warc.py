@@ -1,9 +1,10 @@
-"""WARC 1.1 archives in which every record is a gzip member of its own."""
+"""WARC archives. They are written with a gzip member per record, and read in that form or uncompressed."""
 
 import base64
 import hashlib
 import re
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import batched, chain
 from urllib.parse import quote
@@ -20,7 +21,11 @@ from rampwise.llm.files import claim_folder, deal_files, new_file, open_file
 from rampwise.storage import full_address, materialize
 
 SUFFIX = ".warc.gz"
-_GZIP_START = b"\x1f\x8b\x08"
+_ARCHIVE_NAMES = "*.{warc,warc.gz}"
+_BLANK_LINE = b"\r\n\r\n"
+# Bytes that run on for longer without a blank line are damage, not a header.
+_MAX_HEADER_BYTES = 1 << 20
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES, _INFLATE_BYTES = 1 << 22, 1 << 13
 _RECORDS_PER_BATCH = 10_000
@@ -83,9 +88,11 @@ def _header_field(header: bytes, name: bytes) -> str | None:
     return found and found[1].decode(errors="replace")
 
 
-class _Archive:
+class _Archive(ABC):
     """Walks through an archive with bounded memory, however large or damaged its records are."""
 
+    _record_start: bytes
+
     def __init__(self, source: pa.NativeFile):
         self._source, self._size = source, source.size()
         self._window_start, self._window = 0, b""
@@ -97,25 +104,19 @@ class _Archive:
                 self._window_start, self._window = at, self._source.read_at(min(_READ_BYTES, self._size - at), at)
             yield at, self._window[at - self._window_start : stop - self._window_start]
 
+    def _digest(self, algorithm: str, start: int, end: int) -> bytes:
+        digest = hashlib.new(algorithm)
+        for _, block in self._blocks(start, end):
+            digest.update(block)
+        return digest.digest()
+
+    @abstractmethod
     def _record_at(self, start: int) -> tuple[int, bytes] | None:
         """The end and header of the record that begins here, if there is one and its checksum holds."""
-        inflater, header = zlib.decompressobj(_GZIP_FORMAT), b""
-        for at, block in self._blocks(start, self._size):
-            try:
-                content = inflater.decompress(block)
-            except zlib.error:
-                return None
-            if b"\r\n\r\n" not in header:
-                header += content
-            if not b"WARC/".startswith(header[:5]):
-                return None
-            if inflater.eof:
-                return at + len(block) - len(inflater.unused_data), header.partition(b"\r\n\r\n")[0]
-        return None
 
     def _next_record(self, after: int) -> int:
-        for at, block in self._blocks(after + 1, self._size, overlap=len(_GZIP_START) - 1):
-            for found in re.finditer(_GZIP_START, block):
+        for at, block in self._blocks(after + 1, self._size, overlap=len(self._record_start) - 1):
+            for found in re.finditer(self._record_start, block):
                 if self._record_at(at + found.start()):
                     return at + found.start()
         return self._size
@@ -126,13 +127,10 @@ class _Archive:
         while start < self._size:
             intact = self._record_at(start)
             end, header = intact or (self._next_record(start), b"")
-            digest = hashlib.sha256()
-            for _, block in self._blocks(start, end):
-                digest.update(block)
             yield {
                 "offset": start,
                 "length": end - start,
-                "sha256": digest.digest(),
+                "sha256": self._digest("sha256", start, end),
                 "intact": intact is not None,
                 "record_id": _header_field(header, b"WARC-Record-ID"),
                 "target_uri": _header_field(header, b"WARC-Target-URI"),
@@ -140,22 +138,82 @@ class _Archive:
             start = end
 
 
+class _GzipArchive(_Archive):
+    """A record is a gzip member, whose checksum covers header and block."""
+
+    _record_start = b"\x1f\x8b\x08"
+
+    def _record_at(self, start: int) -> tuple[int, bytes] | None:
+        inflater, header = zlib.decompressobj(_GZIP_FORMAT), b""
+        for at, block in self._blocks(start, self._size):
+            try:
+                content = inflater.decompress(block)
+            except zlib.error:
+                return None
+            if _BLANK_LINE not in header:
+                if len(header) > _MAX_HEADER_BYTES:
+                    return None
+                header += content
+            if not b"WARC/".startswith(header[:5]):
+                return None
+            if inflater.eof:
+                return at + len(block) - len(inflater.unused_data), header.partition(_BLANK_LINE)[0]
+        return None
+
+
+class _PlainArchive(_Archive):
+    """A record is as long as its header says. Its checksum, if it has one, is the digest of its block."""
+
+    _record_start = b"WARC/"
+
+    def _header_at(self, start: int) -> bytes:
+        header = b""
+        for _, block in self._blocks(start, min(start + _MAX_HEADER_BYTES, self._size)):
+            header, blank_line, _ = (header + block).partition(_BLANK_LINE)
+            if not header.startswith(self._record_start):
+                break
+            if blank_line:
+                return header
+        return b""
+
+    def _has_digest(self, start: int, end: int, stated: str) -> bool:
+        algorithm, _, value = stated.lower().replace("-", "").partition(":")
+        if algorithm not in _DIGEST_ALGORITHMS:
+            return True
+        digest = self._digest(algorithm, start, end)
+        return value.rstrip("= ") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+    def _record_at(self, start: int) -> tuple[int, bytes] | None:
+        header = self._header_at(start)
+        length = _header_field(header, b"Content-Length") or ""
+        if not re.fullmatch(r"[0-9]{1,19} *", length):
+            return None
+        block_start = start + len(header) + len(_BLANK_LINE)
+        block_end = block_start + int(length)
+        end = block_end + len(_BLANK_LINE)
+        closing = b"".join(block for _, block in self._blocks(block_end, min(end, self._size)))
+        stated = _header_field(header, b"WARC-Block-Digest") or ""
+        return (end, header) if closing == _BLANK_LINE and self._has_digest(block_start, block_end, stated) else None
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive at any depth, and its ``file`` name relative to the folder."""
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    """The ``path`` of each ``.warc`` and ``.warc.gz`` at any depth, and its ``file`` name relative to the folder."""
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=_ARCHIVE_NAMES, recursiveFileLookup=True)
     return listing.select("path", F.substr("path", F.lit(len(full_address(spark, folder)) + 2)).alias("file"))
 
 
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's ``file``, ``offset``, ``length``, the ``sha256`` of its stored bytes, and its id and address.
 
-    Bytes that are not a record with a valid gzip checksum form a row that is not ``intact``.
+    Bytes that are not a record form a row that is not ``intact``. So does a record that fails its gzip checksum or,
+    in an uncompressed archive, its stated length or block digest.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+            archive = _GzipArchive if entry["file"].endswith(SUFFIX) else _PlainArchive
             with open_file(entry["path"]) as source:
-                for records in batched(_Archive(source).records(), _RECORDS_PER_BATCH):
+                for records in batched(archive(source).records(), _RECORDS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist([entry | record for record in records], _RECORD)
 
     return deal_files(list_archives(spark, folder)).mapInArrow(scan, from_arrow_schema(_RECORD))

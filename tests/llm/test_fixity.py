@@ -78,6 +78,29 @@ def test_every_kind_of_damage_is_located_to_the_record(spark, archive, tmp_path)
     )
 
 
+def test_damage_to_uncompressed_archives_is_located_to_the_record(spark, archive, tmp_path):
+    content, records = archive
+    plain = [gzip.decompress(content[record.offset : record.offset + record.length]) for record in records]
+    for digest in (b"", b"WARC-Block-Digest: SHA-1:%s\r\n" % hashlib.sha1(b"hi").hexdigest().encode()):
+        plain.append(b"WARC/1.0\r\n%scontent-length: 2\r\n\r\nhi\r\n\r\n" % digest)
+    # The damage is made up for the test. No checksum covers a header, so the change of address blames neither side.
+    changed = {
+        2: plain[2].replace(b"<p>", b"<q>"),
+        4: re.sub(rb"Content-Length: \d", b"Content-Length: 9", plain[4]),
+        6: bytes(len(plain[6])),
+        8: plain[8].replace(b"example.org", b"example.com"),
+        len(plain) - 1: plain[-1].replace(b"hi", b"ho"),
+    }
+    for side, parts in (("primary", plain), ("replica", (dict(enumerate(plain)) | changed).values())):
+        (tmp_path / side).mkdir()
+        (tmp_path / side / "pages.warc").write_bytes(b"".join(parts))
+    found = audit_replicas(spark, str(tmp_path / "primary"), str(tmp_path / "replica"), SPANS)
+    assert_same_rows(
+        found.select("offset", "length", "primary_state", "repair_from"),
+        [(sum(map(len, plain[:at])), len(plain[at]), "intact", None if at == 8 else "primary") for at in changed],
+    )
+
+
 def test_nothing_beneath_equal_roots_is_compared(spark, archive, tmp_path):
     trees = MerkleTrees.build(hash_records(spark, lay_out(tmp_path, only=archive[0])), SPANS)
     without_leaves = MerkleTrees(SPANS, (trees.levels[0].limit(0), *trees.levels[1:]))
