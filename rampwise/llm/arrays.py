@@ -90,6 +90,11 @@ class HashIndex:
         self._keys = keys[self._order]
         self._chains = offsets_of(np.bincount(slots, minlength=1 << bits)).astype(np.int32)
 
+    @property
+    def keys(self) -> np.ndarray:
+        """The keys in the order in which they were given."""
+        return self._keys[np.argsort(self._order)]
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> self._shift).view(np.int64)
 

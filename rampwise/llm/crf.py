@@ -8,11 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from rampwise.llm.training import load_parameters, save_parameters
 from rampwise.model.trees import sigmoid
 
 _REMEMBERED_STEPS = 20
 _MAX_STEPS = 150
+_KIND = "conditional random field"
 
 
 def _messages(evidence: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int):
@@ -35,6 +38,15 @@ class ChainCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the field as a new file."""
+        save_parameters(spark, path, _KIND, weights=self.weights, transitions=self.transitions)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ChainCrf":
+        """Read what ``save`` wrote."""
+        return cls(**{name: np.array(values) for name, values in load_parameters(spark, path, _KIND).items()})
+
     def _forward_backward(self, evidence: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.diff(offsets)
         return (

@@ -5,18 +5,23 @@ hashes its children in order, so that two replicas' trees have the same shape ev
 Each site can build and keep its trees; an audit reads only the branches that lead to a difference.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.errors import InputError
+from rampwise.llm.files import claim_folder
 from rampwise.llm.warc import hash_records
 from rampwise.operators.keyed import broadcast_if_few
 from rampwise.session import run_together
-from rampwise.storage import keep_result, materialize
+from rampwise.sources.tables import read_table, table_path
+from rampwise.storage import exists, keep_result, materialize, publish_note, read_note
 
 # How many bytes the nodes of each level span. The first level is the records, the last a file's root.
 SPANS = (1, 2**16, 2**22, 2**28, 2**62)
+_SPANS_NOTE = "spans.json"
 
 
 def _sha256(*parts: Column) -> Column:
@@ -45,6 +50,27 @@ class MerkleTrees:
             levels.append(materialize(ranges.agg(_sha256(F.lit(f"range {span}"), children).alias("hash"))))
         return cls(spans, tuple(levels))
 
+    def save(self, folder: str) -> None:
+        """Write a table per level into the new ``folder``, and last a note of the spans, which marks it as whole."""
+        spark = self.levels[0].sparkSession
+        folder = claim_folder(spark, folder)
+        for span, nodes in zip(self.spans, self.levels):
+            nodes.write.parquet(table_path(folder, f"span_{span}"))
+        publish_note(spark, f"{folder}/{_SPANS_NOTE}", json.dumps(self.spans))
+
+    @staticmethod
+    def are_saved_in(spark: SparkSession, folder: str) -> bool:
+        """Whether ``save`` has finished writing this folder."""
+        return exists(spark, f"{folder}/{_SPANS_NOTE}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MerkleTrees":
+        """Read what ``save`` wrote."""
+        if not cls.are_saved_in(spark, folder):
+            raise InputError(f"{folder} holds no finished Merkle trees")
+        spans = tuple(json.loads(read_note(spark, f"{folder}/{_SPANS_NOTE}")))
+        return cls(spans, tuple(read_table(spark, folder, f"span_{span}") for span in spans))
+
     @property
     def roots(self) -> DataFrame:
         """The ``hash`` that vouches for every byte of each ``file``."""
@@ -112,3 +138,13 @@ def audit_replicas(spark: SparkSession, primary: str, replica: str, spans: tuple
         return locate_differences(*run_together(spark, lambda: trees_of(primary), lambda: trees_of(replica)))
 
     return keep_result(spark, audit)
+
+
+def audit_against_trees(spark: SparkSession, trees: str, archives: str) -> DataFrame:
+    """What has changed in a folder of archives since its trees were saved. The saved trees are the primary side."""
+    saved = MerkleTrees.load(spark, trees)
+
+    def audit() -> DataFrame:
+        return locate_differences(saved, MerkleTrees.build(hash_records(spark, archives), saved.spans))
+
+    return keep_result(spark, audit)

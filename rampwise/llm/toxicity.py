@@ -19,12 +19,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.llm.arrays import HashIndex, from_lists, mix, offsets_of, owners, row_sets, to_lists
 from rampwise.llm.batches import array_function, broadcast_object, record, slices, whole_text, with_fields
-from rampwise.llm.training import draw, known_labels, with_texts
+from rampwise.llm.training import draw, known_labels, load_parameters, save_parameters, with_texts
 from rampwise.llm.words import NOT_ALPHANUMERIC, Words
 from rampwise.model.trees import sigmoid
 from rampwise.operators.ordering import first_per_group
@@ -36,6 +36,7 @@ PASSAGE_WORDS = 400
 # Texts that have the same smallest term under so many hash functions are taken for copies, and teach only once.
 _COPY_KEY_TERMS = 4
 _WEIGHT_STEPS = 1 << 24
+_KIND = "toxicity classifier"
 
 
 @dataclass(frozen=True)
@@ -155,6 +156,16 @@ class ToxicityModel:
     vocabulary: HashIndex
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier as a new file."""
+        save_parameters(spark, path, _KIND, terms=self.vocabulary.keys, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` wrote."""
+        saved = load_parameters(spark, path, _KIND)
+        return cls(HashIndex(np.array(saved["terms"], np.uint64)), np.array(saved["weights"]))
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each text: the highest among all its runs of ``PASSAGE_WORDS`` words, or fewer if short."""
         found = _Terms.of(texts)

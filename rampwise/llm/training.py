@@ -1,10 +1,15 @@
-"""Choosing the bounded samples of documents from which classifiers learn."""
+"""Choosing the bounded samples of documents from which classifiers learn, and keeping what they have learned."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.errors import InputError
 from rampwise.llm.batches import whole_text
 from rampwise.operators.ordering import first_per_group
+from rampwise.storage import publish_note, read_note
 
 FOLDS = 5
 
@@ -30,3 +35,16 @@ def with_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``draw`` that have a document, each once and with its ``text``. The corpus is not shuffled."""
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", whole_text())
     return first_per_group(found, ["doc_id"], [F.xxhash64("text")])
+
+
+def save_parameters(spark: SparkSession, path: str, kind: str, **parameters: np.ndarray) -> None:
+    """Write a model of the named kind as a new JSON file, which appears whole or not at all and loses no digit."""
+    publish_note(spark, path, json.dumps({kind: {name: values.tolist() for name, values in parameters.items()}}))
+
+
+def load_parameters(spark: SparkSession, path: str, kind: str) -> dict[str, list]:
+    """Read what ``save_parameters`` wrote; stop if it is absent or of another kind."""
+    saved = json.loads(read_note(spark, path) or "{}")
+    if kind not in saved:
+        raise InputError(f"{path} holds no {kind}")
+    return saved[kind]

@@ -11,6 +11,7 @@ from rampwise.llm.toxicity import (
     PASSAGE_WORDS,
     PuSettings,
     TermRows,
+    ToxicityModel,
     drop_toxic,
     fit_weights,
     score_toxicity,
@@ -70,6 +71,12 @@ def test_a_score_is_that_of_the_worst_passage_whatever_texts_stand_beside_it(mod
     assert model.scores(pa.array(map(" ".join, texts))).to_pylist() == list(map(worst, texts))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, output):
+    model.save(spark, output)
+    texts = pa.array([text(number, number % 2) for number in range(20)])
+    assert ToxicityModel.load(spark, output).scores(texts) == model.scores(texts)
+
+
 def test_the_estimated_risk_on_clean_text_is_not_driven_below_zero():
     # Every confirmed example has a term of its own, so memorising them would take the estimate to -0.3.
     confirmed = TermRows.of(np.arange(20), np.arange(21), np.full(20, 100))
