@@ -36,6 +36,7 @@ from rampwise.sources.tables import read_table, table_path
 from rampwise.storage import full_address, require_complete
 
 INDEX_TABLE = "index"
+SEQUENCE_LENGTH = 2048
 # The library is fastest on strings of a few dozen words.
 _SEGMENTS_PER_RUN, _RUNS_PER_CALL = 32, 8
 _FILE_SCHEMA = "file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
@@ -134,7 +135,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    sequence_length: int = 2048,
+    sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_batch: int = 512,
 ) -> DataFrame:
     """Encode every row of ``docs`` into the new ``folder``, one file per range of ``doc_id``; return the index.
