@@ -71,7 +71,8 @@ def weighted_fingerprints(
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each whole text; one row per key, however often it is repeated.
 
-    Null texts and texts without words all have the same fingerprint.
+    Null texts and texts without words all have the same fingerprint. Null is a key like any other. Different texts
+    under one key count as one bag, in which each word has the largest of its weights.
     """
     return weighted_fingerprints(term_weights(docs, keys), keys, samples)
 

@@ -43,6 +43,11 @@ def test_words_weigh_as_often_as_they_occur(spark):
     assert_same_rows(term_weights(documents(spark, texts)).drop("term"), expected)
 
 
+def test_texts_under_one_key_give_each_word_its_largest_weight(spark):
+    prints = by_id(fingerprints(documents(spark, [(1, "a a b"), (1, "a c"), (2, "a a b c")]), samples=16))
+    assert prints[1].fingerprint == prints[2].fingerprint
+
+
 def test_only_equal_bags_of_words_have_equal_fingerprints_and_no_python_runs(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "Two  Words"), (None, "words two")]
     result = fingerprints(with_clashes(documents(spark, rows), "terms", "weight", "fingerprint"))

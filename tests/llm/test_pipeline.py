@@ -1,10 +1,10 @@
 import pytest
 
 import corpus_pipeline
-from rampwise.sources.tables import read_table
+from rampwise.sources.tables import read_table, write_table
 from rampwise.storage import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import connect
+from tests.support import assert_same_rows, connect
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,27 @@ def test_each_stage_removes_its_planted_cases_and_leaves_the_rest_as_it_was(spar
     assert sorted(encoded.select("doc_id", "round_trips").collect()) == [(1, True), (2, True)]
 
 
+def test_odd_rows_have_the_stated_fate_in_each_stage(spark, medium_extract, labelled):
+    (clean,) = labelled[(labelled.quality == 1) & (labelled.toxic == 0) & labelled.n_chars.between(1500, 2500)].text[:1]
+    # Made up for the test: a clean text reversed, repeated and without an id, and texts without words.
+    text = " ".join(clean.split(" ")[::-1])
+    filled, blank = [(1, text), (1, text), (None, text)], [(2, None), (3, ""), (4, " \n"), (None, None)]
+    docs, stages = documents(spark, filled + blank), dict(corpus_pipeline.STAGES)
+    encoded = stages.pop("byte_pair_encoding")(spark, docs, medium_extract)
+    expected = [(number, bool(own), True) for number, own in filled + blank]
+    assert_same_rows(encoded.selectExpr("doc_id", "n_tokens > 0", "round_trips"), expected)
+    survivors = {"quality": filled, "near_duplicates": filled[1:] + blank}
+    for name, stage in stages.items():
+        assert_same_rows(stage(spark, docs, medium_extract), survivors.get(name, filled + blank))
+
+
+def test_empty_tables_give_an_empty_result(spark, medium_extract, output):
+    for name in ("documents", "labels", "benchmark"):
+        write_table(read_table(spark, medium_extract, name).limit(0), output, name)
+    result = corpus_pipeline.run(spark, output)
+    assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "round_trips"], 0)
+
+
 def test_a_corpus_keeps_its_clean_texts_once_and_loses_its_poor_ones(spark, medium_extract, labelled):
     result = corpus_pipeline.run(spark, medium_extract).drop("ids").toPandas()
     kept = connect(medium_extract).table("documents").df().merge(result)
