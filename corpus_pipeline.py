@@ -2,6 +2,9 @@
 
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. The two classifiers learn
 from its labelled documents, and every stage judges all the documents that it is handed.
+
+Every stage reads whole texts and turns an empty table into an empty table. The four filters look at no column but
+``doc_id`` and ``text``, and pass all columns on unchanged, whatever their names and nulls.
 """
 
 from functools import partial
@@ -22,27 +25,42 @@ from rampwise.storage import keep_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the positive-unlabelled classifier scores 0.5 or more."""
+    """Drop the documents that the positive-unlabelled classifier scores 0.5 or more.
+
+    A null or empty text gets the lowest score. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which less than 30% is in good lines, empty ones included."""
+    """Drop the documents of which less than 30% is in good lines.
+
+    Null and blank texts have none, and go. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each chain of documents that share 80% of their five-word shingles."""
+    """Keep the first of each chain of documents that share 80% of their five-word shingles.
+
+    A repeated row stays once. Texts without words and rows without an id are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, their number, and whether they decode to its text again."""
+    """Give each document's token ``ids``, their number, and whether they decode to its text again.
+
+    Each row gives one row, repeated ones too. A null or empty text has no ids. Further columns are left behind.
+    """
     return bpe.encode_and_decode(docs, vocabulary_path(RANKS_FILE)).select(
         "doc_id",
         "ids",
