@@ -6,7 +6,8 @@ text is estimated as its risk on unlabelled text less that share of its risk on
 this estimate falls below zero, which only overfitting can cause, the step is spent on raising it again.
 
 The whole corpus serves as unlabelled text. It is hashed into lanes, each lane fits a classifier against the
-confirmed examples, and the weights of all lanes are averaged.
+confirmed examples, and the weights of all lanes are averaged. Copies of a text count as one text throughout: in
+the class prior, in the choice of terms and in the risk. So how often a text was copied changes no score.
 
 What is learned is how dense telling terms are in toxic text. A text is then judged by its densest passage, so
 stray terms do not add up over a long clean text, and a long clean text does not dilute a toxic passage.
@@ -27,6 +28,7 @@ from rampwise.llm.batches import array_function, broadcast_object, record, slice
 from rampwise.llm.training import draw, known_labels, load_parameters, save_parameters, with_texts
 from rampwise.llm.words import NOT_ALPHANUMERIC, Words
 from rampwise.model.trees import sigmoid
+from rampwise.operators.keyed import attach, broadcast_if_few
 from rampwise.operators.ordering import first_per_group
 from rampwise.storage import materialize, staged
 
@@ -179,15 +181,23 @@ class ToxicityModel:
         return pa.array(sigmoid(density + self.weights[-1]))
 
 
+def _copy_key() -> Column:
+    return array_function(lambda texts: pa.array(_Terms.of(texts).copy_keys()), "bigint")(whole_text())
+
+
+def _copy_keys(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _copy_key().alias("copy_key"))
+
+
 def _originals(docs: DataFrame, describe: Callable[[_Terms], dict[str, pa.Array]], fields: str) -> DataFrame:
     """One of each set of copies, with its ``copy_key``, ``n_words`` and the ``fields`` that ``describe`` gives."""
 
     def described(texts: pa.Array) -> pa.StructArray:
         found = _Terms.of(texts)
-        return record(n_words=found.n_words, copy_key=found.copy_keys(), **describe(found))
+        return record(n_words=found.n_words, **describe(found))
 
-    description = array_function(described, f"n_words bigint, copy_key bigint, {fields}")("text")
-    rows = with_fields(docs.select("text"), description).drop("text")
+    description = array_function(described, f"n_words bigint, {fields}")("text")
+    rows = with_fields(docs.select("text", _copy_key().alias("copy_key")), description).drop("text")
     return first_per_group(rows, ["copy_key"], rows.drop("copy_key").columns)
 
 
@@ -210,21 +220,29 @@ def _term_counts(docs: DataFrame, vocabulary: HashIndex) -> DataFrame:
     return _originals(docs, describe, "terms array<bigint>, counts array<bigint>")
 
 
+def _with_shares(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``text`` with its ``share`` of its set of copies. Summing shares spares shuffling texts to count sets."""
+    repeated = materialize(keys.groupBy("copy_key").count().where("count > 1"))
+    counted = attach(docs.withColumn("copy_key", _copy_key()), broadcast_if_few(repeated), ["copy_key"])
+    return counted.select("text", (1 / F.coalesce("count", F.lit(1))).alias("share"))
+
+
 def _corpus_counts(docs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """How many of all documents have each candidate term, how many there are, and how many words they have."""
+    """By their shares: how many texts have each candidate term, how many there are, and how many words they have."""
     index, size = broadcast_object(docs.sparkSession, HashIndex(candidates)), len(candidates) + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for texts in (part for batch in batches for part in slices(batch["text"])):
-            found = _Terms.of(texts)
-            counts += np.bincount(found.counted(index.value)[0], minlength=size)
-            counts[-2:] += len(texts), found.n_words.sum()
+        counts = np.zeros(size)
+        for rows in (part for batch in batches for part in slices(batch)):
+            found, shares = _Terms.of(rows["text"]), rows["share"].to_numpy()
+            terms, _, offsets = found.counted(index.value)
+            counts += np.bincount(terms, shares[owners(offsets)], size)
+            counts[-2:] += shares.sum(), (shares * found.n_words).sum()
         yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    parts = docs.select("text").mapInArrow(count, "place bigint, count bigint")
+    parts = docs.select("text", "share").mapInArrow(count, "place bigint, count double")
     sums = parts.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.bincount(sums["place"].to_numpy(), sums["count"].to_numpy(), size)
+    counts = np.rint(np.bincount(sums["place"].to_numpy(), sums["count"].to_numpy(), size))
     return counts[:-2], int(counts[-2]), int(counts[-1])
 
 
@@ -251,24 +269,16 @@ def _matrix(rows: pa.Table) -> TermRows:
     return TermRows.of(terms, offsets, rows["n_words"].to_numpy(), counts)
 
 
-def train_toxicity(
-    docs: DataFrame, confirmed: DataFrame, prior: float, settings: PuSettings = PuSettings()
-) -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all of ``docs`` as unlabelled text.
-
-    ``prior`` is the share of ``docs`` that is toxic. Without confirmed examples that have telling words in
-    common, every text scores the prior.
-    """
-    if not 0 < prior < 1:
-        raise ValueError("the class prior must lie between 0 and 1")
-    sample = with_texts(draw(confirmed.select("doc_id").distinct(), settings.max_confirmed), docs)
+def _train(docs: DataFrame, keys: DataFrame, confirmed: DataFrame, prior: float, settings: PuSettings) -> ToxicityModel:
+    # Copies are merged before the draw, or those of one text could crowd out all other examples.
+    firsts = keys.join(confirmed, "doc_id", "semi").groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"))
+    examples = materialize(with_texts(draw(firsts.select("doc_id").distinct(), settings.max_confirmed), docs))
     corpus = docs.select(whole_text().alias("text"))
-    with staged(docs.sparkSession, sample) as examples:
-        hashes, n_texts = _telling_terms(materialize(_term_sets(examples)), corpus, prior, settings)
-        vocabulary, size = HashIndex(hashes), len(hashes)
-        if not size:
-            return ToxicityModel(vocabulary, np.log([prior / (1 - prior)]))
-        positives = _matrix(_term_counts(examples, vocabulary).toArrow())
+    hashes, n_texts = _telling_terms(materialize(_term_sets(examples)), _with_shares(corpus, keys), prior, settings)
+    vocabulary, size = HashIndex(hashes), len(hashes)
+    if not size:
+        return ToxicityModel(vocabulary, np.log([prior / (1 - prior)]))
+    positives = _matrix(_term_counts(examples, vocabulary).toArrow())
 
     def fit_lane(lane: pa.Table) -> pa.Table:
         weights = fit_weights(positives, _matrix(lane), size, prior, settings)
@@ -280,11 +290,30 @@ def train_toxicity(
     return ToxicityModel(vocabulary, mean["weight"].to_numpy())
 
 
+def train_toxicity(
+    docs: DataFrame, confirmed: DataFrame, prior: float, settings: PuSettings = PuSettings()
+) -> ToxicityModel:
+    """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all of ``docs`` as unlabelled text.
+
+    ``prior`` is the toxic share of the texts in ``docs``, with copies counted once. Without confirmed examples
+    that have telling words in common, every text scores the prior.
+    """
+    if not 0 < prior < 1:
+        raise ValueError("the class prior must lie between 0 and 1")
+    with staged(docs.sparkSession, _copy_keys(docs)) as keys:
+        return _train(docs, keys, confirmed, prior, settings)
+
+
 def train_from_labels(docs: DataFrame, labels: DataFrame, settings: PuSettings = PuSettings()) -> ToxicityModel:
-    """Learn from a reviewed random sample with ``doc_id`` and ``toxic``. Its clean rows only give the prior."""
+    """Learn from a reviewed random sample with ``doc_id`` and ``toxic``. Its clean rows only give the prior.
+
+    A reviewed text counts once, as toxic if any of its copies is. A label without a document does not count.
+    """
     reviewed = known_labels(labels, "toxic")
-    toxic, total = reviewed.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    return train_toxicity(docs, reviewed.where("label = 1"), (toxic + 0.1) / (total + 1), settings)
+    with staged(docs.sparkSession, _copy_keys(docs)) as keys:
+        texts = keys.join(reviewed, "doc_id").groupBy("copy_key").agg(F.max("label").alias("label"))
+        toxic, total = texts.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        return _train(docs, keys, reviewed.where("label = 1"), (toxic + 0.1) / (total + 1), settings)
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -71,6 +71,28 @@ def test_a_score_is_that_of_the_worst_passage_whatever_texts_stand_beside_it(mod
     assert model.scores(pa.array(map(" ".join, texts))).to_pylist() == list(map(worst, texts))
 
 
+def scores_with_copies(spark, copies):
+    """Train on 900 texts and further copies of the first, which is toxic; score that text and 200 new ones."""
+    numbers = [*range(900), *[0] * copies]
+    docs = documents(spark, [text(number, number % 5 == 0) for number in numbers])
+    reviewed = [(doc_id, int(number % 5 == 0)) for doc_id, number in enumerate(numbers)][::3]
+    model = train_from_labels(docs, table(spark, "doc_id long, toxic int", reviewed), PuSettings(max_confirmed=60))
+    texts = [text(0, True), *(text(f"new {number}", number % 2) for number in range(200))]
+    return model.scores(pa.array(texts)).to_pylist()
+
+
+@pytest.fixture(scope="module")
+def scores_without_copies(spark):
+    return scores_with_copies(spark, 0)
+
+
+@pytest.mark.parametrize("share", [0.05, 1 / 3])
+def test_copies_of_a_toxic_text_change_no_score(spark, scores_without_copies, share):
+    scores = scores_with_copies(spark, round(900 * share / (1 - share)))
+    assert [score >= 0.5 for score in scores] == [True, *[False, True] * 100]
+    assert scores == pytest.approx(scores_without_copies)
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, output):
     model.save(spark, output)
     texts = pa.array([text(number, number % 2) for number in range(20)])
