@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.llm.arrays import HashIndex, from_lists, mix, offsets_of, owners, row_sets, to_lists
+from rampwise.llm.arrays import HashIndex, from_lists, offsets_of, owners, row_sets, to_lists
 from rampwise.llm.batches import array_function, broadcast_object, record, slices, whole_text, with_fields
 from rampwise.llm.training import draw, known_labels, load_parameters, save_parameters, with_texts
 from rampwise.llm.words import NOT_ALPHANUMERIC, Words
@@ -35,8 +35,6 @@ from rampwise.storage import materialize, staged
 TOXIC_FROM = 0.5
 STEM_BYTES = (5, 7)
 PASSAGE_WORDS = 400
-# Texts that have the same smallest term under so many hash functions are taken for copies, and teach only once.
-_COPY_KEY_TERMS = 4
 _WEIGHT_STEPS = 1 << 24
 _KIND = "toxicity classifier"
 
@@ -90,14 +88,6 @@ class _Terms:
         pairs, counts = np.unique(texts << 32 | terms, return_counts=True)
         return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(self.offsets)))
 
-    def copy_keys(self) -> np.ndarray:
-        """A number per text that its exact and near copies are likely to share."""
-        keys, has_terms = np.zeros(len(self.n_words), np.uint64), self.n_words > 0
-        for factor in mix(np.arange(_COPY_KEY_TERMS, dtype=np.uint64)) | 1:
-            smallest = np.minimum.reduceat(self.hashes * factor, self.offsets[:-1][has_terms])
-            keys[has_terms] = mix(keys[has_terms] + smallest)
-        return keys.view(np.int64)
-
 
 def _density(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Occurrences per 200 words, smoothed so that one term does not decide a text of a few words."""
@@ -182,7 +172,8 @@ class ToxicityModel:
 
 
 def _copy_key() -> Column:
-    return array_function(lambda texts: pa.array(_Terms.of(texts).copy_keys()), "bigint")(whole_text())
+    """A digest of the whole text, so that only equal texts are taken for copies."""
+    return F.unhex(F.sha2(whole_text(), 256))
 
 
 def _copy_keys(docs: DataFrame) -> DataFrame:
@@ -284,7 +275,8 @@ def _train(docs: DataFrame, keys: DataFrame, confirmed: DataFrame, prior: float,
         weights = fit_weights(positives, _matrix(lane), size, prior, settings)
         return pa.table({"place": np.arange(size + 1), "weight": weights})
 
-    lanes = _term_counts(corpus, vocabulary).groupBy(F.pmod("copy_key", math.ceil(n_texts / settings.texts_per_lane)))
+    n_lanes = math.ceil(n_texts / settings.texts_per_lane)
+    lanes = _term_counts(corpus, vocabulary).groupBy(F.pmod(F.xxhash64("copy_key"), n_lanes))
     fitted = lanes.applyInArrow(fit_lane, "place bigint, weight double")
     mean = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")
     return ToxicityModel(vocabulary, mean["weight"].to_numpy())

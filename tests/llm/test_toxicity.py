@@ -12,6 +12,7 @@ from rampwise.llm.toxicity import (
     PuSettings,
     TermRows,
     ToxicityModel,
+    _term_counts,
     drop_toxic,
     fit_weights,
     score_toxicity,
@@ -93,6 +94,11 @@ def test_copies_of_a_toxic_text_change_no_score(spark, scores_without_copies, sh
     assert scores == pytest.approx(scores_without_copies)
 
 
+def test_different_texts_of_the_same_words_all_enter_the_fit(spark, model):
+    texts = [" ".join(random.Random(seed).sample(words("shared", 40), 40)) for seed in range(50)]
+    assert _term_counts(documents(spark, texts * 2), model.vocabulary).count() == len(texts)
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, output):
     model.save(spark, output)
     texts = pa.array([text(number, number % 2) for number in range(20)])
