@@ -2,15 +2,15 @@
 
 Notices and licence files are compared with templates by the cosine of their sparse TF-IDF vectors over words
 and word pairs. A file without a licence of its own inherits that of the nearest directory above it that holds
-a licence file. Texts are reduced to their notices before anything is shuffled.
+a licence file. Texts are reduced to their notices before anything is shuffled, by cues that are derived from the
+templates so that no sentence which could match is left out.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rampwise.llm.license_templates import RESERVED, TEMPLATES
@@ -20,22 +20,34 @@ from rampwise.storage import materialize
 
 MIN_SIMILARITY = 0.5
 UNKNOWN = "Unknown"
-# A sentence is part of a file's notice if it has one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "warrant", "distribut", "released", "public domain")
+# Sentences with one of these, in any case, are also compared together, as one notice.
+_ABOUT_LICENSING = "(?i)licen|copyright|rights reserved|permission|warrant|distribut|released|public domain"
+_IN_WORD = r"[\p{L}\p{N}]"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
+_LINE_MARGIN = r"[^\p{L}\p{N}\n]*+"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_.](?!(py|js|ts|c|h|go|rs|rb|java|json)$)[\w.-]+)?$"
 _SENTENCE_BREAK = r"[.!?]\s+(?!\d)|\n(?=[^\w\n]*+(\n|[A-Z][a-z]|SPDX))"
 _PARAGRAPH_BREAK = r"\n\s*\n"
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Reduce each text to the ``passages`` to compare: a licence file's paragraphs, or the sentences with a cue."""
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for sorted, distinct terms that tries each common beginning only once."""
+    if len(terms) == 1:
+        return terms[0]
+    branches = (first + _any_of([term[1:] for term in own]) for first, own in groupby(terms, lambda term: term[:1]))
+    return f"(?:{'|'.join(branches)})"
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_WORD}+"), F.lit(0))
+
+
+def _passages(files: DataFrame, sentences: Column) -> DataFrame:
+    """Reduce each text to the ``passages`` to compare: a licence file's paragraphs, or else its ``sentences``."""
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(?:\.?/)+", "/")
     is_license_file = F.coalesce(F.substring_index("path", "/", -1).rlike(_LICENSE_FILE), F.lit(False))
-    # Searching a whole text for plain strings is much cheaper than splitting it into sentences.
-    has_cue, cue = reduce(or_, map(F.col("lower_case").contains, CUES)), f"(?i){'|'.join(map(re.escape, CUES))}"
     paragraphs = F.when(is_license_file, F.split("text", _PARAGRAPH_BREAK))
-    sentences = F.when(has_cue, F.filter(F.split("text", _SENTENCE_BREAK), lambda sentence: sentence.rlike(cue)))
-    return files.withColumn("lower_case", F.lower("text")).select(
+    return files.select(
         "doc_id",
         "path",
         F.regexp_replace(rooted, r"/[^/]*\z", "").alias("directory"),
@@ -46,14 +58,13 @@ def _passages(files: DataFrame) -> DataFrame:
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     """Per key and ``term``, a word or a pair of neighbouring words, one plus the logarithm of its count as ``tf``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     return (
-        texts.select(key, words.alias("words"))
+        texts.select(key, _words("text").alias("words"))
         .select("*", F.posexplode("words").alias("at", "word"))
         .selectExpr(key, "explode(array(word, concat(word, ' ', get(words, at + 1)))) AS term")
         .dropna()
         .groupBy(key, F.xxhash64("term").alias("term"))
-        .agg((1 + F.ln(F.count("*"))).alias("tf"))
+        .agg((1 + F.ln(F.count("*"))).alias("tf"), F.first("term").alias("spelling"))
     )
 
 
@@ -68,6 +79,76 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return materialize(vectors.withColumns({"weight": weight / norm, "license": names[F.col("template")]}).drop("tf"))
 
 
+def _unknown_idf(templates: Sequence[tuple[str, str]]) -> Column:
+    return 1 + F.ln(F.lit(1 + len(templates)))
+
+
+def _cues(vectors: DataFrame, min_similarity: float) -> dict[str, bool]:
+    """Whether each term of the templates is a cue. No text without a cue reaches ``min_similarity``.
+
+    A cosine is at most the length of the part of the template's unit vector whose terms the text has. So each
+    template can spare its lightest and shortest words while they stay under that length. Every word pair is a
+    cue, which keeps the sentences of a long notice together.
+    """
+    is_pair = F.col("spelling").contains(" ")
+    in_order = Window.partitionBy("template").orderBy(is_pair, F.col("weight") * F.length("spelling"), "spelling")
+    reach = F.round(F.sqrt(F.sum(F.col("weight") ** 2).over(in_order)), 9)
+    marked = vectors.withColumn("is_cue", is_pair | (reach >= min_similarity))
+    return dict(marked.groupBy("spelling").agg(F.bool_or("is_cue")).collect())
+
+
+def _knows_enough(words: Column, vectors: DataFrame, unknown_idf: Column, min_similarity: float) -> Column:
+    """Whether the templates' terms can make up ``min_similarity`` of a text's vector, which bounds its cosines too.
+
+    The squared tf of ``n`` occurrences is from 1 to 2n - 1, so no term has to be counted on its own.
+    """
+    by_idf = vectors.groupBy("idf").agg(F.collect_set("spelling")).orderBy("idf").collect()
+
+    def squared_idfs(terms: Column) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            return total + F.coalesce(*(F.when(term.isin(own), idf**2) for idf, own in by_idf), F.lit(0.0))
+
+        return F.aggregate(terms, F.lit(0.0), add)
+
+    def enough(terms: Column) -> Column:
+        known = F.filter(terms, lambda term: term.isin([spelling for _, own in by_idf for spelling in own]))
+        most_known = 2 * squared_idfs(known) - squared_idfs(F.array_distinct(known))
+        least_unknown = F.size(F.array_except(terms, known)) * unknown_idf**2
+        return F.round(F.sqrt(F.try_divide(most_known, most_known + least_unknown)), 9) >= min_similarity
+
+    def with_pairs(own: Column) -> Column:
+        pairs = F.transform(own, lambda word, at: F.concat(word, F.lit(" "), F.get(own, at + 1)))
+        return F.concat(own, F.array_compact(pairs))
+
+    # As the only element of an array, a value is computed once however often it is used.
+    return F.exists(F.transform(F.array(words), with_pairs), enough)
+
+
+def _candidate_sentences(spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> Column:
+    """The sentences of ``text`` that speak of licensing or could reach ``min_similarity`` with a template.
+
+    A single word names a licence only on a line of its own and spelled as in a template. Otherwise the German
+    "Mit." and a shouted "MIT!!" would grant one.
+    """
+    vectors = _template_vectors(spark, templates)
+    terms = _cues(vectors, min_similarity)
+    cue = _any_of(sorted(filter(terms.get, terms))).replace(" ", _BETWEEN_WORDS)
+    as_spelled = _any_of(sorted({word for _, text in templates for word in re.findall(r"[^\W_]+", text)}))
+    own_line = F.lit(rf"\n{_LINE_MARGIN}({as_spelled}){_LINE_MARGIN}(?![^\n])")
+    lone_words = F.regexp_extract_all(F.concat(F.lit("\n"), "text"), own_line)
+
+    def may_match(sentence: Column, alone: Column) -> Column:
+        is_name = F.array_contains(alone, F.regexp_extract(sentence, f"{_IN_WORD}+", 0))
+        return sentence.rlike(_ABOUT_LICENSING) | (
+            F.lower(sentence).rlike(f"(?<!{_IN_WORD}){cue}(?!{_IN_WORD})")
+            & (sentence.rlike(f"{_IN_WORD}{_BETWEEN_WORDS}{_IN_WORD}") | is_name)
+            & _knows_enough(_words(sentence), vectors, _unknown_idf(templates), min_similarity)
+        )
+
+    sentences = F.split("text", _SENTENCE_BREAK)
+    return F.transform(F.array(lone_words), lambda alone: F.filter(sentences, lambda own: may_match(own, alone)))[0]
+
+
 def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """For each distinct ``passage`` id and its ``text``: the ``license`` most like it, and their ``similarity``.
 
@@ -75,7 +156,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
     Ties go to the first name. A passage that has no word in common with any template gets no row.
     """
     vectors = _template_vectors(passages.sparkSession, templates)
-    idf = F.coalesce("idf", 1 + F.ln(F.lit(1 + len(templates))))
+    idf = F.coalesce("idf", _unknown_idf(templates))
     weights = materialize(
         _term_counts(passages, "passage")
         .join(broadcast_if_few(vectors.select("term", "idf").distinct()), "term", "left")
@@ -94,15 +175,18 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The best match of each distinct ``notice``, taken whole or else by its passages.
 
-    A grant outranks the bare reservation that often precedes it.
+    It is taken whole both with and without the sentences that do not speak of licensing, since those may be
+    ordinary text that happens to have a cue. A grant outranks the bare reservation that often precedes it.
     """
-    notices = first_per_group(files.where(F.size("passages") > 0).select("notice", "passages"), ["notice"], ["notice"])
-    whole_then_parts = F.array_prepend("passages", F.array_join("passages", "\n"))
-    passages = notices.select("notice", F.posexplode(whole_then_parts).alias("part", "text"))
+    notices = files.where(F.size("passages") > 0).select("notice", "is_license_file", "passages")
+    notices = first_per_group(notices, ["notice"], ["notice"])
+    on_topic = F.filter("passages", lambda text: F.col("is_license_file") | text.rlike(_ABOUT_LICENSING))
+    wholes = F.array(F.array_join(on_topic, "\n"), F.array_join("passages", "\n"))
+    passages = notices.select("notice", F.posexplode(F.concat(wholes, "passages")).alias("part", "text"))
     passages = materialize(passages.withColumn("passage", F.xxhash64("text")))
     matches = match_templates(passages.select("passage", "text").distinct(), templates)
     matched = attach(passages.drop("text"), matches, ["passage"]).where(F.col("similarity") >= min_similarity)
-    order = [F.col("license") == RESERVED, F.col("part") > 0, F.desc("similarity"), "part"]
+    order = [F.col("license") == RESERVED, F.col("part") > 1, F.desc("similarity"), "part"]
     return first_per_group(matched, ["notice"], order).select("notice", "license", "similarity")
 
 
@@ -135,8 +219,9 @@ def scan_licenses(
     slashes do not matter. Repeated rows are all returned.
     """
     # Files without a notice get keys of their own, which match nothing and crowd no task.
-    notice = F.xxhash64("passages", F.when(F.size("passages") == 0, F.struct("doc_id", "path")))
-    files = materialize(_passages(files).withColumn("notice", notice))
+    notice = F.xxhash64("passages", "is_license_file", F.when(F.size("passages") == 0, F.struct("doc_id", "path")))
+    sentences = _candidate_sentences(files.sparkSession, templates, min_similarity)
+    files = materialize(_passages(files, sentences).withColumn("notice", notice))
     own = materialize(_own_licenses(files, templates, min_similarity))
     inherited = materialize(_inherited_licenses(files, own))
     is_own = F.isnotnull("license") | F.col("is_license_file")

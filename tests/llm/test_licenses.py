@@ -63,6 +63,42 @@ def test_notices_are_recognised_in_comments_and_at_the_end_of_long_texts(spark):
     assert_same_rows(scan_licenses(table(spark, FILES, rows)).select("path", "license", "origin"), expected)
 
 
+def licenses_of(spark, texts, **options):
+    files = table(spark, FILES, [(number, f"{number}.txt", text) for number, text in enumerate(texts)])
+    return [row.license for row in sorted(scan_licenses(files, **options).collect())]
+
+
+def test_the_bare_name_of_a_licence_is_a_notice(spark):
+    names = ["CC BY-NC 4.0", "CC0 1.0 Universal", "Creative Commons Attribution 4.0 International"]
+    texts = [f"{name}\n\n{prose(name, 50)}" for name in names]
+    assert licenses_of(spark, texts) == ["CC-BY-NC-4.0", "CC0-1.0", "CC-BY-4.0"]
+
+
+def test_a_single_word_needs_its_own_line_and_the_spelling_of_the_licence(spark):
+    texts = ["# MIT\n\nx = 1", "Mit.", "KOMM!! MIT!! UNS!!"]
+    assert licenses_of(spark, texts) == ["MIT", None, None]
+
+
+def test_other_templates_bring_their_own_cues(spark):
+    # A licence made up for the test.
+    wording = "Frei für alle Zwecke. Nenne stets die Quelle. Teile Änderungen ebenso."
+    assert licenses_of(spark, [wording, "x = 1"], templates=[("Own", wording)], min_similarity=0.9) == ["Own", None]
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.5])
+def test_every_sentence_that_is_similar_enough_is_found(spark, min_similarity):
+    split = [re.findall(r"[^\W_]+", text) for _, text in TEMPLATES]
+    texts = sorted({" ".join(own[at : at + size]) for own in split for size in (1, 2, 5) for at in range(len(own))})
+    matches = match_templates(table(spark, "passage long, text string", list(enumerate(texts)))).collect()
+    expected = {number: name for number, name, similarity in matches if similarity >= min_similarity}
+    assert licenses_of(spark, texts, min_similarity=min_similarity) == list(map(expected.get, range(len(texts))))
+
+
+def test_ordinary_sentences_with_a_cue_do_not_dilute_a_notice(spark):
+    body = " ".join(f"The following conditions hold for {prose(number, 3)}" for number in range(100))
+    assert licenses_of(spark, [f"{text}\n\n{body}" for text in TEXTS.values()]) == list(TEXTS)
+
+
 def test_a_file_inherits_from_the_nearest_licence_file_above_it(spark):
     full_text = f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{prose('terms', 3000)}"
     cases = [
