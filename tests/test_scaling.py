@@ -5,14 +5,17 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from rampwise.features.table import feature_table
+from rampwise.features.loads import DATED_FLIGHT_KEY
+from rampwise.features.table import ExtractSettings, feature_table
 from rampwise.operators.graph import fixed_point
-from rampwise.operators.keyed import attach
+from rampwise.operators.keyed import MAX_BROADCAST_BYTES, DailyLookup, attach
 from rampwise.operators.ordering import top_per_group, with_position
+from rampwise.plans.scoring import publish_risk_scores
 from rampwise.queries.features import rolling_route_rates
 from rampwise.queries.scores import publish_daily_rankings
 from rampwise.session import changed_settings
-from rampwise.sources.tables import read_raw_tables
+from rampwise.sources.tables import RawTables, read_raw_tables
+from tests.support import assert_same_rows, raw_table, table
 
 ROWS = 30_000
 
@@ -105,3 +108,26 @@ def test_small_lookups_meet_the_flights_without_a_shuffle(spark, small_extract):
     plan = final_plan(feature_table(read_raw_tables(spark, small_extract)))
     assert "BroadcastHashJoin" in plan
     assert not any(step in plan for step in ("ShuffleQueryStage", "NestedLoop", "Cartesian", "Python"))
+
+
+def test_flights_are_shuffled_only_for_their_scores_and_their_loads(spark, output):
+    raw = RawTables(
+        raw_table(spark, "flights", [{"dep": "2024-03-01 10:00", "arr": "2024-03-01 12:00", "fleet_type": "T"}]),
+        *(raw_table(spark, name, [{}]) for name in ("bookings", "bags")),
+        table(spark, "airport_row long, airport_iata_code string", [(1, "AAA")]),
+    )
+    risks = table(spark, "flight_id long, probability double", [(1, 0.5)])
+    settings = ExtractSettings(load_keys=DATED_FLIGHT_KEY)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        *_, writing, _ = plans_run_by(spark, lambda: publish_risk_scores(raw, risks, output, settings))
+    assert writing.count("SortMergeJoin") == 2
+
+
+@pytest.mark.parametrize("bound", [MAX_BROADCAST_BYTES, 1000])
+def test_a_daily_lookup_equals_a_plain_join_and_is_broadcast_only_within_its_bound(spark, bound):
+    day = "date_from_unix_date(int(nullif(id div 3, 7)) - 100) AS day"
+    rows = spark.range(900).selectExpr("id", "nullif(id % 3, 2) AS key", day)
+    series = rows.where("id % 5 > 0 AND id < 600").selectExpr("key", "day", "id AS total", "nullif(id % 7, 0) / 7 rate")
+    joined = DailyLookup.store(series, ["key"], "day", bound).add_to(rows)
+    assert_same_rows(joined, attach(rows, series, ["key", "day"]))
+    assert ("BroadcastHashJoin" in final_plan(joined)) == (bound == MAX_BROADCAST_BYTES)

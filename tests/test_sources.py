@@ -1,6 +1,7 @@
 """Files and stored tables. All file contents are made up, and some are broken on purpose."""
 
 import csv
+import gzip
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -131,6 +132,20 @@ def test_a_report_replaces_the_earlier_one_and_keeps_its_header_when_empty(spark
     assert text_of(report_path(output, "report")) == "a,b\n"
 
 
+@pytest.mark.parametrize("value", ['São, "x"', "two\nlines"])
+def test_compressed_files_are_read_like_plain_ones(spark, output, value):
+    rows = table(spark, "fds string, note string", [("1.5", value), ("2.5", None)])
+    path = write_score_file(rows, output, compressed=True)
+    assert all(gzip.decompress(part.read_bytes()).startswith(b"company_id,") for part in Path(path).glob("part-*"))
+    assert_same_rows(read_text_csv(spark, path).select("fds", "note"), rows)
+    assert column(read_score_file(spark, path), "note", "fds") == [value, None]
+
+
+def test_a_long_compressed_report_is_read_by_several_tasks(spark, output):
+    written = write_report(spark.range(300_000, numPartitions=1), output, "numbers", compressed=True)
+    assert written.rdd.getNumPartitions() > 1 and written.count() == 300_000
+
+
 def test_absent_and_half_written_reports_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="absent"):
         read_report(spark, str(tmp_path / "report.csv"))
