@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rampwise.model.boosting import BoostingSettings, boost, fit_forests
 from rampwise.model.ensemble import DifficultyModel, FoldClassifiers
 from rampwise.model.explain import explain_scores, importances, most_important
-from rampwise.model.folds import training_rows, with_time_folds
+from rampwise.model.folds import training_rows, with_fold_roles, with_time_folds
 from rampwise.model.forecast import backtest
 from rampwise.model.inputs import label_balance
 from rampwise.model.recalibration import recalibrated_scores
+from rampwise.model.trees import sigmoid, to_bins, tree_depth
 from rampwise.queries import extract, models
 from rampwise.queries.extract_sql import SCORED
 from tests import plain_python
@@ -58,6 +59,25 @@ def exhaustive_tree(values, first, second, depth, settings):
     return leaves
 
 
+def paths(forest, row):
+    """Each tree with the nodes that one row passes in it."""
+    bins = to_bins(row[None], forest.edges)[:, 0]
+    for tree in forest.trees:
+        nodes = [1]
+        for _ in range(tree_depth(tree)):
+            node = tree[nodes[-1]]
+            nodes.append(2 * nodes[-1] + int(bins[node["input"]] > node["last_left_bin"]))
+        yield tree, nodes
+
+
+def random_forest(depth):
+    """A forest, and the random rows that it was fitted to. The last input is constant."""
+    generator = np.random.default_rng(3)
+    values = generator.normal(size=(1100, 4)) * [1, 1, 1, 0]
+    labels = values[:, 0] * values[:, 1] + generator.normal(size=len(values)) > 0
+    return boost(values, labels, 0.5, 1, BoostingSettings(trees=19, depth=depth)), values
+
+
 def test_folds_expand_and_calibrate_on_the_flights_that_follow(spark, many_slices):
     folded = with_time_folds(timeline(spark, [0] * 12))
     assert column(folded, "calibration_fold", "dep_ts") == [None] * 4 + [0, 0, 1, 1, 2, 2, 3, 3]
@@ -65,6 +85,28 @@ def test_folds_expand_and_calibrate_on_the_flights_that_follow(spark, many_slice
     assert_same_rows(sizes, [(0, 4, 4), (1, 6, 6), (2, 8, 8), (3, 10, 10)])
 
 
+@pytest.mark.parametrize(("count", "copies"), [(0, 1), (4, 1), (5, 1), (23, 1), (7, 3)])
+def test_fold_roles_are_those_of_the_sorted_flights(spark, count, copies):
+    times = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 15, 0, 1)]
+    rows = [(times[number % 3], 12 - number if number > 2 else None) for number in range(count)]
+    flights = table(spark, "dep_ts timestamp_ntz, flight_id long", rows * copies)
+    assert_same_rows(with_fold_roles(flights), with_time_folds(flights).drop("flight_position"))
+
+
+def test_training_makes_no_sorted_copy_of_the_features(classifiers, features):
+    assert sorted(classifiers.flights.inputFiles()) == sorted(features.inputFiles())
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+def test_rows_that_descend_together_reach_the_leaves_of_their_own_paths(depth):
+    forest, values = random_forest(depth)
+    values = values[:70]
+    ends = np.array([[nodes[-1] for _, nodes in paths(forest, row)] for row in values]).T
+    assert np.array_equal(list(forest.leaves(values)), ends - 2**depth)
+    total = sum(tree["value"][nodes] for tree, nodes in zip(forest.trees, ends))
+    assert np.array_equal(forest.probability(values), sigmoid(forest.start + total))
+
+
 def test_fewer_than_five_flights_make_no_folds(spark):
     flights = timeline(spark, [0, 1, 0, 1])
     assert with_time_folds(flights).select("calibration_fold", "training_folds").collect() == [(None, 0)] * 4

@@ -10,6 +10,7 @@ from rampwise.features.table import ExtractSettings, feature_table
 from rampwise.operators.graph import fixed_point
 from rampwise.operators.keyed import MAX_BROADCAST_BYTES, DailyLookup, attach
 from rampwise.operators.ordering import top_per_group, with_position
+from rampwise.plans import insights
 from rampwise.plans.scoring import publish_risk_scores
 from rampwise.queries.features import rolling_route_rates
 from rampwise.queries.scores import publish_daily_rankings
@@ -131,3 +132,14 @@ def test_a_daily_lookup_equals_a_plain_join_and_is_broadcast_only_within_its_bou
     joined = DailyLookup.store(series, ["key"], "day", bound).add_to(rows)
     assert_same_rows(joined, attach(rows, series, ["key", "day"]))
     assert ("BroadcastHashJoin" in final_plan(joined)) == (bound == MAX_BROADCAST_BYTES)
+
+
+def test_the_wide_score_file_is_parsed_by_methods_that_the_jvm_compiles(spark, monkeypatch):
+    def note_the_limit(*_):
+        return table(spark, "bytes string", [(spark.conf.get(setting),)])
+
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(insights, "_write_insights", note_the_limit)
+    assert insights.publish_insights(spark, "scores", "output").first().bytes == "8000"
+    assert spark.conf.get(setting) == before
