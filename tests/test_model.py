@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rampwise.model import trees
 from rampwise.model.boosting import BoostingSettings, boost, fit_forests
 from rampwise.model.ensemble import DifficultyModel, FoldClassifiers
 from rampwise.model.explain import explain_scores, importances, most_important
@@ -107,6 +108,21 @@ def test_rows_that_descend_together_reach_the_leaves_of_their_own_paths(depth):
     assert np.array_equal(forest.probability(values), sigmoid(forest.start + total))
 
 
+def test_paths_are_valued_once_per_forest_and_credit_every_split_in_order(monkeypatch):
+    forest, values = random_forest(4)
+    means, wanted = trees._expected_values(forest.trees), np.zeros(values.shape)
+    for row, credits in zip(values, wanted):
+        for mean, (tree, nodes) in zip(means, paths(forest, row)):
+            for parent, node in zip(nodes, nodes[1:]):
+                credits[tree["input"][parent]] += mean[node] - mean[parent]
+
+    forest.attribute(values[:1])
+    monkeypatch.setattr(trees, "_expected_values", None)
+    baseline, contributions = forest.attribute(values)
+    assert np.array_equal(contributions, wanted)
+    assert sigmoid(baseline + contributions.sum(axis=1)) == pytest.approx(forest.probability(values), abs=1e-12)
+
+
 def test_fewer_than_five_flights_make_no_folds(spark):
     flights = timeline(spark, [0, 1, 0, 1])
     assert with_time_folds(flights).select("calibration_fold", "training_folds").collect() == [(None, 0)] * 4
