missed_connections: drop rows that cannot connect early

Symptom: missed_connections shuffled about eight times its input and was stopped at the disk limit on 0.10 GB.
Evidence: Every booked leg met the flights and went up to three times into the sort, 314 of 829 MB; bags without transfers and all their owners were shuffled twice.
Fix: Follow only bookings in which one leg could begin where another ends, with their bag owners, and only bags with a transfer count. No broadcast is forced, and Spark can split a hot locator in the new joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 1090 s, shuffle 9.69 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.55 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 495 MB; at 6 GB of input CPU 5852 -> 4750 s, shuffle 58.88 -> 33.27 GB, spill 2.08 -> 0.00 GB, read 7.69 -> 9.36 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 1249 -> 1258 s, shuffle 8.13 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.56 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 587 MB.

@@ -14,7 +14,7 @@ def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
     flights = extract.flights(spark, folder)
     bags = tagged_bags(read_table(spark, folder, "bags"))
     owners = standard_bag_owners(read_table(spark, folder, "bag_owners"))
-    legs = connections.booked_legs(flights, extract.bookings(spark, folder), bags, owners)
+    legs = connections.booked_legs(flights, extract.bookings(spark, folder), bags, owners, for_connections=True)
     return connections.hub_connections(legs, hub_airports(flights))
 
 

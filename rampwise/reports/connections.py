@@ -18,11 +18,29 @@ _INBOUND = ("flight_id", "arr_ts", "actual_arr_ts", "actual_arrival_delay_minute
 _OUTBOUND = ("dep_ts", "flight_id", "actual_dep_ts", "cancellation_flag", "passengers", "bags")
 
 
-def booked_legs(flights: DataFrame, bookings: DataFrame, bags: DataFrame, owners: DataFrame) -> DataFrame:
+def _may_connect(bookings: DataFrame) -> DataFrame:
+    """Each ``record_locator`` in which one leg could begin where another ends.
+
+    Two such legs leave from different airports, unless the first returns to its own origin.
+    """
+    onward = (F.min("origin") != F.max("origin")) | F.bool_or(F.col("origin") == F.col("dest"))
+    return bookings.groupBy("record_locator").agg(onward.alias("onward")).where("onward").drop("onward")
+
+
+def _of_locators(rows: DataFrame, locators: DataFrame) -> DataFrame:
+    """The rows of the given locators. Spark would push a semi join beneath the parsing of its key."""
+    marked = attach(rows, locators.withColumn("listed", F.lit(True)), ["record_locator"], match_nulls=True)
+    return marked.where("listed").drop("listed")
+
+
+def booked_legs(
+    flights: DataFrame, bookings: DataFrame, bags: DataFrame, owners: DataFrame, for_connections: bool = False
+) -> DataFrame:
     """Each booking's ``passengers`` and transfer ``bags`` per flight key and day, with the flight that flew them.
 
     A leg is left out unless exactly one current flight has its key and day. ``bags`` and ``owners`` have
-    ``bag_tag_number``; a tag that two bookings own counts for both.
+    ``bag_tag_number``; a tag that two bookings own counts for both. ``for_connections`` leaves out the bookings
+    that cannot have any ``hub_connections``, before their legs are summed and meet the flights.
     """
     flight = F.struct(*_INBOUND, "dep_ts", "actual_dep_ts")
     unambiguous = (
@@ -31,12 +49,16 @@ def booked_legs(flights: DataFrame, bookings: DataFrame, bags: DataFrame, owners
         .groupBy(*DATED_FLIGHT_KEY)
         .agg(F.when(F.count("*") == 1, F.first(flight)).alias("flight"))
     )
-    tag = ["bag_tag_number"]
-    tagged = drop_incomplete(bags, tag).groupBy(*tag, *DATED_FLIGHT_KEY).agg(F.sum("transfer_bag_count").alias("bags"))
-    owned = tagged.join(owners.dropna().distinct(), tag).select(*_LEG_KEY, "bags")
-    booked = bookings.select(*_LEG_KEY, F.zeroifnull("total_pax").alias("passengers"))
+    booked = drop_incomplete(bookings.select(*_LEG_KEY, F.zeroifnull("total_pax").alias("passengers")), _LEG_KEY)
+    if for_connections:
+        locators = materialize(_may_connect(bookings))
+        booked, owners = _of_locators(booked, locators), _of_locators(owners, locators)
+    tagged_leg = ("bag_tag_number", *DATED_FLIGHT_KEY)
+    transfers = drop_incomplete(bags.withColumn("bags", F.nullifzero("transfer_bag_count")), [*tagged_leg, "bags"])
+    tagged = transfers.groupBy(*tagged_leg).agg(F.sum("bags").alias("bags"))
+    owned = tagged.join(owners.dropna().distinct(), "bag_tag_number").select(*_LEG_KEY, "bags")
     legs = (
-        drop_incomplete(booked.unionByName(owned, allowMissingColumns=True), _LEG_KEY)
+        booked.unionByName(owned, allowMissingColumns=True)
         .groupBy(*_LEG_KEY)
         .agg(F.sum("passengers").alias("passengers"), sum_or_zero("bags").alias("bags"))
     )

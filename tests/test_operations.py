@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from rampwise.features.flights import labelled_flights
 from rampwise.reports.connections import booked_legs, hub_connections, losses_by_inbound
 from rampwise.reports.rotations import aircraft_turns, block_times, carryover, slack_band
@@ -49,6 +51,42 @@ def test_a_booking_connects_to_its_earliest_reachable_leg_at_a_hub(spark):
     assert_same_rows(losses_by_inbound(connections), [(1, "H", 1, 1, 4.0, 2.0)])
 
 
+@pytest.mark.parametrize("for_connections", [False, True])
+def test_leaving_out_bookings_that_cannot_connect_loses_no_connection(spark, for_connections):
+    inbound, onward, loop, unplaced = timetable = [
+        leg("1", "AH", "01 08:00", "01 10:00"),
+        leg("2", "HB", "01 11:00", "01 12:00"),
+        leg("3", "HH", "01 08:00", "01 09:00"),
+        leg("4", (None, "H"), "01 08:00", "01 10:00"),
+    ]
+    trips = {
+        "repeated": (inbound, inbound, onward, onward, unplaced),
+        "loop": (loop, onward | {"total_pax": None}),
+        "one leg": (onward, onward),
+        "no origin": (unplaced, onward),
+        "no date": (inbound | {"date": None}, onward),
+        None: (inbound, onward),
+    }
+    booked = [{"record_locator": name, "total_pax": "2"} | row for name in trips for row in trips[name]]
+    counts = [("t1", "3"), ("t1", "3"), ("t1", "-1"), ("t1", None), ("t2", "0"), ("t2", "-0"), (None, "7")]
+    tagged = [onward | {"bag_tag_number": tag, "transfer_bag_count": count} for tag, count in counts]
+    owners = [("t1", "repeated"), ("t1", "repeated"), ("t1", "one leg"), ("t1", None), ("t2", "loop"), (None, "loop")]
+
+    def connections(bookings):
+        legs = booked_legs(
+            labelled_flights(raw_table(spark, "flights", timetable)),
+            standard_bookings(raw_table(spark, "bookings", bookings)),
+            tagged_bags(raw_table(spark, "bags", tagged)),
+            table(spark, "bag_tag_number string, record_locator string", owners),
+            for_connections,
+        )
+        return hub_connections(legs, table(spark, "airport string", [("H",)]))
+
+    expected = [("repeated", 1, 2, "H", 60.0, False, 4.0, 5.0), ("loop", 3, 2, "H", 120.0, False, 0.0, 0.0)]
+    assert_same_rows(connections(booked), expected)
+    assert_same_rows(connections([]), [])
+
+
 def test_turns_follow_the_aircraft_in_utc_and_carry_at_most_the_inbound_delay(spark):
     # The clock of E is ten hours ahead, so its 15:00 comes before 08:00 at A.
     timetable = [

@@ -1,6 +1,7 @@
 """Properties of plans and partitions that decide whether the jobs hold up on large, skewed data."""
 
 import threading
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from rampwise.operators.ordering import top_per_group, with_position
 from rampwise.plans import insights
 from rampwise.plans.scoring import publish_risk_scores
 from rampwise.queries.features import rolling_route_rates
+from rampwise.queries.operations import missed_connections
 from rampwise.queries.scores import publish_daily_rankings
 from rampwise.session import changed_settings
-from rampwise.sources.tables import RawTables, read_raw_tables
+from rampwise.sources.tables import RawTables, read_raw_tables, write_table
 from tests.support import assert_same_rows, raw_table, table
 
 ROWS = 30_000
@@ -46,6 +48,33 @@ def plans_run_by(spark, job) -> list[str]:
     return [plan.partition("== Initial Plan ==")[0].partition("\n\n")[0] for plan in plans]
 
 
+def stages_run_by(spark, job) -> list:
+    """The counters of each stage that a job runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    running = context._jsc.sc()
+    running.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, running.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return [running.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def test_bookings_that_cannot_connect_and_their_bags_leave_the_shuffles_early(spark, output):
+    flown = {"dep": "2024-03-01 10:00", "arr": "2024-03-01 12:00", "transfer_bag_count": "0"}
+    trips = [flown | {"record_locator": f"R{number}", "bag_tag_number": f"T{number}"} for number in range(1000)]
+    for name, rows in (("flights", [flown]), ("bookings", trips), ("bags", trips)):
+        write_table(raw_table(spark, name, rows), output, name)
+    write_table(table(spark, "bag_tag_number string, record_locator string", trips), output, "bag_owners")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_run_by(spark, lambda: missed_connections(spark, output).collect())
+    shuffles_per_trip = sum(stage.shuffleWriteRecords() for stage in stages) // len(trips)
+    assert 0 < shuffles_per_trip <= len(["locator", "booking", "bag owner"])
+
+
 def test_rankings_parse_the_score_file_once_and_sort_the_flights_once(spark, small_extract):
     plans = plans_run_by(spark, lambda: publish_daily_rankings(spark, small_extract))
     (parsing,) = (plan for plan in plans if "Scan csv" in plan)
