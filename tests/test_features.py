@@ -144,3 +144,39 @@ def test_feature_table_needs_nothing_but_the_keys(spark):
         features.select("pax_proxy", "total_bags", "transfer_checked_ratio", "turn_slack", "intl_flag", "difficult"),
         [(3.0, 1.0, None, None, 1, 0)] * 2 + [(None, None, None, None, 1, 0)],
     )
+
+
+def test_traffic_features_count_repeated_flights_and_those_with_unknown_keys(spark):
+    def traffic_features(rows):
+        raw = RawTables(
+            raw_table(spark, "flights", rows),
+            *(raw_table(spark, name, []) for name in ("bookings", "bags")),
+            table(spark, "airport_row int, airport_iata_code string, iso_country_code string", [(1, "AAA", "US")]),
+        )
+        by_route = ("dep_hub_flag", "arr_hub_flag", "dep_iso_country_code", "intl_flag")
+        return feature_table(raw).select("flight_id", *by_route, "type_diff_rate", "is_peak_season")
+
+    def flown(month, **others):
+        return {"dep": f"2024-{month:02}-01 10:00", "fleet_type": "T"} | others
+
+    # AAA and May have the most flights, but neither has more routes or aircraft types than its rivals.
+    rows = [
+        *[flown(5, flight_id=1)] * 3,
+        flown(5, cancelled="1"),
+        flown(1, origin="CCC", dest="AAA", fleet_type=None),
+        flown(2, origin="CCC", dest=None),
+        flown(3, origin=None, dest="AAA"),
+        *[flown(4, origin=None, dest=None, flight_id=8)] * 2,
+        {"origin": None, "dest": None},
+    ]
+    expected = [
+        *[(1, 1, 0, "US", 1, 0.25, 1)] * 3,
+        (4, 1, 0, "US", 1, 0.25, 1),
+        (5, 0, 1, None, 1, None, 1),
+        (6, 0, 0, None, 1, 0.0, 1),
+        (7, 0, 1, None, 1, 0.0, 0),
+        *[(8, 0, 0, None, 1, 0.0, 1)] * 2,
+        (10, 0, 0, None, 1, None, 0),
+    ]
+    assert_same_rows(traffic_features(rows), expected)
+    assert_same_rows(traffic_features([]), [])

@@ -140,6 +140,17 @@ def test_small_lookups_meet_the_flights_without_a_shuffle(spark, small_extract):
     assert not any(step in plan for step in ("ShuffleQueryStage", "NestedLoop", "Cartesian", "Python"))
 
 
+def test_routes_hubs_type_rates_and_peak_months_share_one_pass_over_the_flights(spark):
+    flights = [{"dep": "2024-03-01 10:00", "arr": "2024-03-01 12:00", "fleet_type": "T"}] * 1000
+    raw = RawTables(
+        raw_table(spark, "flights", flights),
+        *(raw_table(spark, name, [{}]) for name in ("bookings", "bags")),
+        table(spark, "airport_row long, airport_iata_code string", [(1, "AAA")]),
+    )
+    passes = sum(stage.inputRecords() for stage in stages_run_by(spark, lambda: feature_table(raw))) // len(flights)
+    assert passes == len(["traffic", "turns", "departure slots", "hourly arrivals", "arrival slots", "route days"])
+
+
 def test_flights_are_shuffled_only_for_their_scores_and_their_loads(spark, output):
     raw = RawTables(
         raw_table(spark, "flights", [{"dep": "2024-03-01 10:00", "arr": "2024-03-01 12:00", "fleet_type": "T"}]),
