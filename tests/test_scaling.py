@@ -17,6 +17,7 @@ from rampwise.queries.features import rolling_route_rates
 from rampwise.queries.operations import missed_connections
 from rampwise.queries.scores import publish_daily_rankings
 from rampwise.session import changed_settings
+from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.tables import RawTables, read_raw_tables, write_table
 from tests.support import assert_same_rows, raw_table, table
 
@@ -82,6 +83,15 @@ def test_rankings_parse_the_score_file_once_and_sort_the_flights_once(spark, sma
     assert sum(" Sort " in plan and "Aggregate" not in plan for plan in plans) == 1
 
 
+# Made up for the test: values that are meant to trip up a CSV reader.
+@pytest.mark.parametrize("carriers", [[], [None, "#z", "#z", 'a"b,', " é ", "back\\"], ["a\nb", "a\r\nb", "a\rb"]])
+def test_a_compressed_score_file_is_written_without_being_read_again(spark, output, carriers):
+    scored = table(spark, "company_id string, fds double", [(carrier, 1.5) for carrier in carriers])
+    plans = plans_run_by(spark, lambda: write_score_file(scored, output, compressed=True))
+    assert not any("Scan text" in plan or "Scan csv" in plan for plan in plans)
+    assert_same_rows(read_score_file(spark, f"{output}/flight_scores.csv").select(*scored.columns), scored)
+
+
 def test_a_fixed_point_is_found_by_joins_alone(spark):
     terms = spark.sql("FROM VALUES (0, 1, NULL, 1D), (0, 1, 1, 0.01D) AS terms(system, node, source, factor)")
     plans = "".join(plans_run_by(spark, lambda: fixed_point(terms, "system", 0.01)))
