@@ -17,6 +17,7 @@ from rampwise.queries.features import rolling_route_rates
 from rampwise.queries.operations import missed_connections
 from rampwise.queries.scores import publish_daily_rankings
 from rampwise.session import changed_settings
+from rampwise.sources.csv_reports import read_report, report_path
 from rampwise.sources.score_file import read_score_file, write_score_file
 from rampwise.sources.tables import RawTables, read_raw_tables, write_table
 from tests.support import assert_same_rows, raw_table, table
@@ -193,3 +194,19 @@ def test_the_wide_score_file_is_parsed_by_methods_that_the_jvm_compiles(spark, m
     monkeypatch.setattr(insights, "_write_insights", note_the_limit)
     assert insights.publish_insights(spark, "scores", "output").first().bytes == "8000"
     assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_insights_choose_their_priorities_once_and_write_them_in_order(spark, output, copies):
+    flights = [(dest, "2024-03-01 10:00", 5.0, late, 90.0 * late, -late) for dest in ("BBB", None) for late in (0, 1)]
+    schema = "dest string, dep_ts string, fds double, difficult int, total_seats double, red_eye int"
+    score_file = write_score_file(table(spark, schema, flights * copies), output)
+    plans = plans_run_by(spark, lambda: insights.publish_insights(spark, score_file, output))
+    assert sum("WindowGroupLimit" in plan for plan in plans) <= 1
+
+    def written(name, *columns):
+        return [tuple(row) for row in read_report(spark, report_path(output, name)).select(*columns).collect()]
+
+    drivers, unknown = ([("BBB", "total_seats"), ("BBB", "red_eye")], [(None, None)]) if copies else ([], [])
+    assert written("destination_drivers", "arr_ap", "feature") == drivers
+    assert written("recommended_priorities", "arr_ap", "feature") == drivers + unknown
